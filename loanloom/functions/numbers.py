@@ -21,8 +21,9 @@ def finite(value: Column | str) -> Column:
 
 def all_finite(*values: Column | str) -> Column:
     """Whether none of the values is null, NaN or infinite. Never null."""
-    sizes = [F.abs(F.coalesce(as_column(value).cast("double"), F.lit(math.inf))) for value in values]
-    return F.greatest(F.lit(0.0), *sizes) < math.inf if sizes else F.lit(True)
+    numbers = F.array(*values).cast("array<double>")
+    # Without a match, the overlap is null if a value is null and otherwise false.
+    return F.arrays_overlap(numbers, F.lit([math.nan, math.inf, -math.inf])).eqNullSafe(False)
 
 
 def plain_decimal(text: Column | str) -> Column:

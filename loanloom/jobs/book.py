@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from loanloom.operators.keys import distinct_loans, join_lookup, newest_per_key
+from loanloom.operators.keys import distinct_loans, join_lookup
 from loanloom.operators.ordering import batch_number
-from loanloom.operators.records import rejected_lines, typed_loans
+from loanloom.operators.records import QUARANTINED, VALID, parse_lines
 from loanloom.schema import BIGINT, INSTANT, LINE_SCHEMA, LOAN_COLUMNS, LOAN_SCHEMA
 from loanloom.sources import storage
 from loanloom.sources.commits import Commits, KeyedTable
@@ -22,7 +22,7 @@ BATCHES = 3
 class LoanBook:
     """One row per loan, in which the newest export wins whatever the order of delivery.
 
-    A batch stores its winning rows, its rejected lines and the ids of its files in one commit. After
+    A batch stores its valid rows, its rejected lines and the ids of its files in one commit. After
     a stop the book is readable, and the next `merge` picks up the files that are not yet recorded.
     """
 
@@ -81,14 +81,15 @@ class LoanBook:
         batch = batch_number(log.where(is_pending), F.unix_micros("delivered_at"), batches)
         log = storage.materialize(log.select("file_id", "exported_at", "applied", batch.alias("batch")), f"{work}/log")
         pending = join_lookup(lines, log, "file_id", spread_by="line_no").where(is_pending).drop("applied")
-        pending.write.partitionBy("batch").parquet(f"{work}/lines")
-        return self._spark.read.schema(pending.schema).parquet(f"{work}/lines")
+        return storage.materialize(pending, f"{work}/lines", partition_by="batch")
 
     def _apply(self, lines: DataFrame) -> None:
         table = self._table
         with table.changes.commit(_next(table.changes.numbers() + table.snapshots.numbers())) as folder:
-            newest_per_key(typed_loans(lines), table.key, table.version).write.parquet(f"{folder}/rows")
-            rejected_lines(lines.drop("exported_at")).write.parquet(f"{folder}/rejected")
+            parse_lines(lines).write.parquet(folder, partitionBy="status")
+            for status, name in ((VALID, "rows"), (QUARANTINED, "rejected")):
+                storage.make_folder(self._spark, f"{folder}/status={status}")
+                storage.rename(self._spark, f"{folder}/status={status}", f"{folder}/{name}")
             lines.select("file_id").distinct().write.parquet(f"{folder}/files")
 
 

@@ -1,16 +1,15 @@
 """Publish the portfolio reports from delivered CSV text.
 
-The text is read once, into a narrow extract that keeps skipped lines as such, so that the reported
-line counts are exact. A report's folder appears only when it is complete, and is never replaced.
+The text is read once, however many reports are made of it, and skipped lines are counted on the way.
+A report's folder appears only when it is complete, and is never replaced.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.jobs.summary import read_summary, write_summary
@@ -93,34 +92,34 @@ PORTFOLIO = (AMOUNT_HISTOGRAM, EMPLOYER_SHARE, INTEREST_DUE, LONG_TENURE)
 REPORTS = (INDUSTRY_RANKING, *PORTFOLIO, TENURE_STATUS_SHARE)
 
 
-@contextmanager
-def _extract(
-    spark: SparkSession, input_path: str, wanted: Sequence[Report]
-) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
-    """Yield the fields that the reports need from every record, and an account of the input."""
-    fields = list(dict.fromkeys(name for report in wanted for name in report.fields))
+def _publish(spark: SparkSession, input_path: str, folders: Mapping[Report, str], one_file: bool) -> None:
+    """Publish each report to its folder, with an account of the input."""
+    fields = list(dict.fromkeys(name for report in folders for name in report.fields))
     lines = flag_records(read_lines(spark, input_path), fields).drop("line")
-    if all(isinstance(report, Summary) for report in wanted):
-        lines = count_by(lines, *lines.columns)
-    else:
-        lines = lines.withColumn("loans", F.lit(1))
-    with storage.temporary_table(lines) as extract:
-        counts = dict(count_by(extract, "is_record", weight="loans").collect())
-        account = {
-            "input": storage.qualified(spark, input_path),
-            "records": counts.get(True, 0),
-            "skipped_lines": counts.get(False, 0),
-        }
-        yield extract.where("is_record"), account
+    only_summaries = all(isinstance(report, Summary) for report in folders)
+    lines = count_by(lines, *lines.columns) if only_summaries else lines.withColumn("loans", F.lit(1))
+
+    # Lines are counted in a stage that writes files, because there a repeated task is not counted again.
+    account, is_record = Observation(), F.col("is_record")
+    counts = [
+        F.coalesce(F.sum(F.when(kind, F.col("loans"))), F.lit(0)).alias(name)
+        for name, kind in (("records", is_record), ("skipped_lines", ~is_record))
+    ]
+    records = lines.observe(account, *counts).where(is_record)
+    straight_to_files = len(folders) == 1 and not only_summaries and not one_file
+    with nullcontext(records) if straight_to_files else storage.temporary_table(records) as extract:
+        for report, path in folders.items():
+            with storage.publishing(spark, path) as folder:
+                report.write(extract, folder, one_file)
+                write_summary(spark, folder, report.name, input=storage.qualified(spark, input_path), **account.get)
 
 
 def publish_report(
     spark: SparkSession, report: Report, input_path: str, output_path: str, one_file: bool = False
 ) -> DataFrame:
     """Publish one report as a new folder and return its stored rows."""
-    with storage.publishing(spark, output_path) as folder, _extract(spark, input_path, [report]) as (records, account):
-        report.write(records, folder, one_file)
-        write_summary(spark, folder, report.name, **account)
+    storage.require_absent(spark, output_path)
+    _publish(spark, input_path, {report: output_path}, one_file)
     return report.read(spark, output_path)
 
 
@@ -132,17 +131,12 @@ def publish_portfolio(spark: SparkSession, input_path: str, output_path: str, on
     if not input_path:
         raise ValueError("usage: publish_portfolio(spark, INPUT_PATH, OUTPUT_PATH)")
     folders = {report: f"{output_path}/{report.name}" for report in PORTFOLIO}
-    pending = [report for report in PORTFOLIO if not storage.exists(spark, folders[report])]
-    for report in set(PORTFOLIO) - set(pending):
+    pending = {report: folder for report, folder in folders.items() if not storage.exists(spark, folder)}
+    for report in folders.keys() - pending.keys():
         if read_summary(spark, folders[report])["input"] != storage.qualified(spark, input_path):
             raise FileExistsError(f"{folders[report]} was made from another input")
-
     if pending:
-        with _extract(spark, input_path, pending) as (records, account):
-            for report in pending:
-                with storage.publishing(spark, folders[report]) as folder:
-                    report.write(records, folder, one_file)
-                    write_summary(spark, folder, report.name, **account)
+        _publish(spark, input_path, pending, one_file)
 
     stored_counts = (
         report.read(spark, folder).agg(

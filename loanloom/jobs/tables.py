@@ -5,36 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.numbers import all_finite
 from loanloom.jobs.summary import CountMismatch, write_summary
 from loanloom.operators.categories import CategoryIndex, index_name
-from loanloom.operators.features import assemble, drop_incomplete, missing_count, missing_names
+from loanloom.operators.distributions import count_by
+from loanloom.operators.features import assemble, drop_incomplete, missing_features
 from loanloom.operators.keys import distinct_loans
-from loanloom.operators.records import invalid_lines, typed_loans
+from loanloom.operators.records import REJECT_COLUMNS, STATUSES, VALID, parse_lines
 from loanloom.schema import LABEL, TEXT_FEATURES
 from loanloom.sources import storage
 from loanloom.sources.csv import read_csv, write_csv
 
 
 def ingest_lines(lines: DataFrame, output_path: str) -> DataFrame:
-    """Publish the valid lines as the typed table `loans` and return it.
+    """Publish the valid lines as the typed table `status=valid` and return it.
 
-    Other lines, except headers, go to `quarantine` with their text, origin and reason. Nothing is
-    published unless valid, header and quarantined lines add up to the input.
+    Other lines, except headers, go to `status=quarantined` with their text, origin and reason. As
+    partitions of one table they take a single pass over the text. Nothing is published unless the
+    stored valid, header and quarantined lines add up to the input.
     """
-    spark = lines.sparkSession
-    with storage.publishing(spark, output_path) as folder, storage.temporary_table(invalid_lines(lines)) as invalid:
-        loans = storage.materialize(typed_loans(lines), f"{folder}/loans")
-        is_header = F.col("reason") == "header"
-        counts = {
-            "valid_lines": loans.count(),
-            "header_lines": invalid.where(is_header).count(),
-            "quarantined_lines": storage.materialize(invalid.where(~is_header), f"{folder}/quarantine").count(),
-        }
+    spark, parsed = lines.sparkSession, parse_lines(lines)
+    with storage.publishing(spark, output_path) as folder:
+        stored = dict(count_by(storage.materialize(parsed, folder, partition_by="status"), "status").collect())
+        counts = {f"{status}_lines": stored.get(status, 0) for status in STATUSES}
         received = lines.count()
         if sum(counts.values()) != received:
             raise CountMismatch(f"{received} lines were received, but {counts} were accounted for")
         write_summary(spark, folder, "ingest", input_lines=received, **counts)
-    return spark.read.schema(loans.schema).parquet(f"{output_path}/loans")
+    table = spark.read.schema(parsed.schema).parquet(output_path)
+    return table.where(F.col("status") == VALID).drop(*REJECT_COLUMNS, "status")
 
 
 def export_csv(table: DataFrame, output_path: str) -> DataFrame:
@@ -55,12 +54,13 @@ def keep_complete_loans(loans: DataFrame, features: Sequence[str], output_path:
     Returns one row for every loan, saying whether it was kept and why not.
     """
     spark = loans.sparkSession
-    gaps = loans.select(
-        "loan_id", missing_count(features).alias("missing_count"), missing_names(features).alias("missing_columns")
+    incomplete = loans.where(~all_finite(*features)).withColumn("missing", missing_features(features))
+    gaps = distinct_loans(incomplete, "missing").select(
+        "loan_id", F.size("missing").alias("missing_count"), F.concat_ws(",", "missing").alias("missing_columns")
     )
     with storage.publishing(spark, output_path) as folder:
         kept = storage.materialize(distinct_loans(drop_incomplete(loans, features)), f"{folder}/loans")
-        dropped = storage.materialize(gaps.where(F.col("missing_count") > 0).distinct(), f"{folder}/dropped")
+        dropped = storage.materialize(gaps, f"{folder}/dropped")
         write_summary(spark, folder, "drop_incomplete", kept_loans=kept.count(), dropped_loans=dropped.count())
     account = spark.read.schema(gaps.schema).parquet(f"{output_path}/loans", f"{output_path}/dropped")
     return account.fillna({"missing_count": 0, "missing_columns": ""}).withColumn("kept", F.col("missing_count") == 0)
@@ -74,11 +74,10 @@ def store_vectors(loans: DataFrame, features: Sequence[str], output_path: str) -
     spark = loans.sparkSession
     categories = [name for name in features if name in TEXT_FEATURES]
     with storage.publishing(spark, output_path) as folder:
-        rows = distinct_loans(loans, LABEL, *features)
         if categories:
-            rows = CategoryIndex.fit(loans, categories, f"{folder}/categories").encode(rows, categories)
+            loans = CategoryIndex.fit(loans, categories, f"{folder}/categories").encode(loans, categories)
         slots = [index_name(name) if name in categories else name for name in features]
-        vectors = assemble(rows, slots).select("loan_id", LABEL, "features")
+        vectors = assemble(distinct_loans(loans, LABEL, *slots), slots).select("loan_id", LABEL, "features")
         vectors.write.parquet(f"{folder}/vectors")
         write_summary(spark, folder, "feature_vectors", features=list(features))
     return spark.read.schema(vectors.schema).parquet(f"{output_path}/vectors")

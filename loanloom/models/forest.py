@@ -14,7 +14,6 @@ from loanloom.functions.scores import vector_element
 from loanloom.operators.categories import CategoryIndex, index_name
 from loanloom.operators.features import SEED, assemble, feature_means, fill_missing
 from loanloom.operators.keys import distinct_loans
-from loanloom.operators.risk import count_defaults
 from loanloom.schema import ALL_FEATURES, CORE_FEATURES, LABEL, TEXT_FEATURES
 from loanloom.sources import storage
 
@@ -106,7 +105,7 @@ class Forest:
     def train(cls, loans: DataFrame, spec: ForestSpec) -> Self:
         """Learn `is_default` from all usable rows. They are read several times; see `modelling_table`."""
         training = loans.where(spec.can_use())
-        size, defaults = count_defaults(training).first()
+        size, defaults = training.agg(F.count("*"), F.sum(LABEL)).first()
         if not size:
             raise ValueError("there are no loans to learn from")
         encoder = FeatureEncoder.fit(training, spec)

@@ -1,22 +1,25 @@
 """Dictionaries that turn text into numbers, most frequent value first.
 
-MLlib's `StringIndexer` gathers every label in one process and breaks ties in UTF-16 order. These
-dictionaries are a stored table of any size, and break ties in UTF-8 byte order as Spark SQL does.
+Fitting MLlib's `StringIndexer` gathers every label in one process and breaks ties in UTF-16 order.
+These dictionaries are a stored table of any size, and break ties in UTF-8 byte order as Spark SQL does.
 """
 
 from collections.abc import Sequence
 from functools import cached_property
 from typing import Self
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.operators.distributions import count_by, stack_columns
-from loanloom.operators.keys import BROADCAST_BYTES, ROW_OVERHEAD_BYTES, salt, with_salts
+from loanloom.operators.keys import ROW_OVERHEAD_BYTES, salt, with_salts
 from loanloom.operators.ordering import running_totals
 from loanloom.sources import storage
 from loanloom.sources.tables import literal_table
 
+# How much of a column's dictionary is sent to every task: about 18,000 short values.
+HEAD_BYTES = 1024 * 1024
 _STORED_SCHEMA = "column_name string, category_index int, category string, loans bigint, running_bytes bigint"
 
 
@@ -51,8 +54,9 @@ class CategoryIndex:
     stands for nulls and for values that the dictionaries were not fitted on.
     """
 
-    def __init__(self, stored: DataFrame):
+    def __init__(self, stored: DataFrame, head_bytes: int = HEAD_BYTES):
         self._stored = stored
+        self._in_head = F.col("category").isNull() | (F.col("running_bytes") <= head_bytes)
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], path: str | None = None) -> Self:
@@ -62,8 +66,8 @@ class CategoryIndex:
             return cls(storage.materialize(_number_categories(counts, columns), path))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(spark.read.schema(_STORED_SCHEMA).parquet(path))
+    def load(cls, spark: SparkSession, path: str, head_bytes: int = HEAD_BYTES) -> Self:
+        return cls(spark.read.schema(_STORED_SCHEMA).parquet(path), head_bytes)
 
     def save(self, path: str) -> None:
         self._stored.write.parquet(path)
@@ -72,35 +76,33 @@ class CategoryIndex:
         return self._stored.drop("running_bytes")
 
     @cached_property
-    def _extents(self) -> dict[str, Row]:
-        per_column = self._stored.groupBy("column_name").agg(
-            F.max("category_index").alias("reserved"), F.coalesce(F.max("running_bytes"), F.lit(0)).alias("bytes")
-        )
-        return {row.column_name: row for row in per_column.collect()}
+    def _heads(self) -> dict[str, list[Row]]:
+        """Each column's most frequent entries, as many as fit the byte budget, and last its reserved one."""
+        heads: dict[str, list[Row]] = {}
+        for entry in sorted(self._stored.where(self._in_head).collect(), key=lambda row: row.category_index):
+            heads.setdefault(entry.column_name, []).append(entry)
+        return heads
 
     def size(self, column: str) -> int:
         """How many numbers the column uses, the reserved one included."""
-        return self._extents[column].reserved + 1
+        return self._heads[column][-1].category_index + 1
 
-    def encode(
-        self, df: DataFrame, columns: Sequence[str], key: str = "loan_id", broadcast_bytes: int = BROADCAST_BYTES
-    ) -> DataFrame:
+    def encode(self, df: DataFrame, columns: Sequence[str], key: str = "loan_id") -> DataFrame:
         """Add each column's number under its `index_name`. No row is lost and no number is null.
 
-        The most frequent entries, as many as fit `broadcast_bytes`, are broadcast, which normally is
-        all of them. Any others are joined by a shuffle that is salted by `key`.
+        The head of a dictionary, which normally is all of it, is looked up without a shuffle. Any other
+        entries are joined, salted by `key`.
         """
         encoded = df
         for column in columns:
-            index, extent = index_name(column), self._extents[column]
-            entries = self._stored.where(F.col("column_name") == column)
-            names = (F.col("category").alias(column), F.col("category_index").alias(index))
-            frequent = F.col("running_bytes") <= broadcast_bytes
-            encoded = encoded.join(F.broadcast(entries.where(frequent).select(*names)), column, "left")
-            if extent.bytes > broadcast_bytes:
-                encoded = _look_up_rare(encoded, entries.where(~frequent).select(*names), column, key)
-        indexes = [F.coalesce(index_name(c), F.lit(self._extents[c].reserved)).alias(index_name(c)) for c in columns]
-        return encoded.select(*df.columns, *indexes)
+            index, labels = index_name(column), [entry.category for entry in self._heads[column][:-1]]
+            encoded = StringIndexerModel.from_labels(labels, column, index, handleInvalid="keep").transform(encoded)
+            if len(labels) < self.size(column) - 1:
+                tail = self._stored.where((F.col("column_name") == column) & ~self._in_head)
+                rare = tail.select(F.col("category").alias(column), F.col("category_index").alias(index))
+                encoded = encoded.withColumn(index, F.when(F.col(index) < len(labels), F.col(index)))
+                encoded = _look_up_rare(encoded, rare, column, key).fillna(self.size(column) - 1, index)
+        return encoded.select(*df.columns, *(F.col(index_name(column)).cast("int") for column in columns))
 
 
 def _look_up_rare(df: DataFrame, rare: DataFrame, column: str, key: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.delimited import csv_contents, raw_field, raw_fields, raw_token
+from loanloom.functions.numbers import PLAIN_DECIMAL
 from loanloom.operators.distributions import count_by
 from loanloom.operators.keys import newest_per_key
 from loanloom.operators.records import flag_records, is_record
@@ -72,15 +73,19 @@ def recount_current_copies(lines: DataFrame, files: DataFrame, column: str) -> D
 
 
 def _field_kind(text: Column) -> Column:
-    integer_kind = (
-        F.when(text.try_cast("int").isNotNull(), _INT)
-        .when(text.try_cast("bigint").isNotNull(), _BIGINT)
+    # Ranges are compared on a decimal, because every cast that overflows costs an exception.
+    number = text.try_cast("decimal(38,0)")
+    long_integer_kind = (
+        F.when(number.between(-(2**31), 2**31 - 1), _INT)
+        .when(number.between(-(2**63), 2**63 - 1), _BIGINT)
         .otherwise(_HUGE_INTEGER)
     )
+    integer_kind = F.when(F.octet_length(text) < 10, _INT).otherwise(long_integer_kind)
     return (
         F.when(text == "", _EMPTY)
+        .when(text.contains("."), F.when(text.rlike(rf"\A{PLAIN_DECIMAL}\z"), _DECIMAL).otherwise(_TEXT))
         .when(text.rlike(r"\A-?[0-9]++\z"), integer_kind)
-        .when(text.rlike(r"\A(?:-?[0-9]++\.[0-9]++|NaN|-?Inf)\z"), _DECIMAL)
+        .when(text.isin("NaN", "Inf", "-Inf"), _DECIMAL)
         .otherwise(_TEXT)
     )
 

@@ -23,13 +23,13 @@ def drop_incomplete(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.where(all_finite(*features))
 
 
-def missing_count(features: Sequence[str]) -> Column:
-    return sum((finite(name).isNull().cast("int") for name in features), F.lit(0))
+def missing_features(features: Sequence[str]) -> Column:
+    """The names of the row's missing features, in the given order.
 
-
-def missing_names(features: Sequence[str]) -> Column:
-    """The names of the row's missing features, joined with commas."""
-    return F.concat_ws(",", *(F.when(finite(name).isNull(), name) for name in features))
+    A test per column would make Spark generate a method too long for the JVM to compile, hence the loop.
+    """
+    values = F.array(*features).cast("array<double>")
+    return F.array_compact(F.zip_with(values, F.lit(list(features)), lambda x, name: F.when(finite(x).isNull(), name)))
 
 
 def feature_means(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -45,7 +45,7 @@ def fill_missing(df: DataFrame, fills: Mapping[str, Column | float | None]) -> D
 def fill_with_own_means(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Fill each feature with its mean over `df`, and count each row's gaps in `missing_count`."""
     means = feature_means(df, features).select(F.struct(*features)).scalar()
-    marked = df.withColumns({"missing_count": missing_count(features), "_means": means})
+    marked = df.withColumns({"missing_count": F.size(missing_features(features)), "_means": means})
     return fill_missing(marked, {name: F.col(f"_means.{name}") for name in features}).drop("_means")
 
 
@@ -57,8 +57,8 @@ def assemble(df: DataFrame, features: Sequence[str], output: str = "features") -
 def unpack(df: DataFrame, length: int, vector: str = "features") -> DataFrame:
     """Replace a vector by the columns `slot_00`, `slot_01`, ..., with null for missing entries."""
     others = [name for name in df.columns if name != vector]
-    slots = [finite(F.col(vector)[slot]).alias(f"slot_{slot:02d}") for slot in range(length)]
-    return df.withColumn(vector, vector_to_array(F.col(vector))).select(*others, *slots)
+    slots = [F.get(vector, slot).alias(f"slot_{slot:02d}") for slot in range(length)]
+    return df.withColumn(vector, F.transform(vector_to_array(F.col(vector)), finite)).select(*others, *slots)
 
 
 def _uniform(key: str, seed: int) -> Column:
@@ -86,4 +86,6 @@ def label_balance(split_loans: DataFrame) -> DataFrame:
         F.count_if(F.col("split") == TRAIN).alias("train_loans"),
         F.count_if(F.col("split") == TEST).alias("test_loans"),
     )
-    return with_share(with_share(counts, count="train_loans", name="train_share"), count="test_loans", name="test_share")
+    for side in (TRAIN, TEST):
+        counts = with_share(counts, count=f"{side}_loans", name=f"{side}_share")
+    return counts

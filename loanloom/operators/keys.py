@@ -4,23 +4,35 @@ Both ways of reducing to one row are aggregations. Every task first reduces its
 with a huge number of copies sends only one row per task into the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 # What a row costs in a broadcast hash table, apart from its text.
 ROW_OVERHEAD_BYTES = 48
 SALTS = 32
+NARROW_COLUMNS = 10
+
+
+def _one_per_key(df: DataFrame, key: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
+    row = F.struct(*(name for name in df.columns if name not in key))
+    return df.groupBy(*key).agg(choose(row).alias("_row")).select(*key, "_row.*").select(*df.columns)
 
 
 def without_copies(df: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
     """One row per key of a table in which rows with equal keys are copies.
 
-    Naming the `columns` that are needed keeps the others out of the shuffle.
+    Naming the `columns` that are needed keeps the others out of the shuffle. `dropDuplicates` keeps an
+    aggregate for every column, which suits a few numbers; wider rows are carried as a single value.
     """
-    return (df.select(*key, *columns) if columns else df).dropDuplicates(list(key))
+    rows = df.select(*key, *columns) if columns else df
+    carried = [field.dataType for field in rows.schema if field.name not in key]
+    if len(carried) <= NARROW_COLUMNS and all(isinstance(kind, NumericType) for kind in carried):
+        return rows.dropDuplicates(list(key))
+    return _one_per_key(rows, key, F.first)
 
 
 def distinct_loans(loans: DataFrame, *columns: str) -> DataFrame:
@@ -30,9 +42,7 @@ def distinct_loans(loans: DataFrame, *columns: str) -> DataFrame:
 
 def newest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row of each key whose `version` columns sort last; null sorts first."""
-    others = [name for name in df.columns if name not in key]
-    newest = F.max_by(F.struct(*others), F.struct(*version)).alias("_row")
-    return df.groupBy(*key).agg(newest).select(*key, "_row.*").select(*df.columns)
+    return _one_per_key(df, key, lambda row: F.max_by(row, F.struct(*version)))
 
 
 def matching(df: DataFrame, keys: DataFrame, keep: bool = True) -> DataFrame:

@@ -5,10 +5,12 @@ first. Windows then run within a slice, and each slice starts from the total of
 it. Where the cuts fall affects only the balance of the work, never a result.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
@@ -26,11 +28,14 @@ def slice_number(df: DataFrame, order: Sequence[Column]) -> Column:
     keys = df.select(*parts)
     draw = F.xxhash64(*keys.columns)
     chosen = keys.groupBy(F.pmod(draw, F.lit(slices - 1))).agg(*(F.min_by(c, draw).alias(c) for c in keys.columns))
-    in_order = chosen.agg(F.sort_array(F.collect_list(F.struct(*keys.columns))).alias("cuts"))
-    cuts = F.from_json(F.lit(in_order.select(F.to_json("cuts")).first()[0]), in_order.schema["cuts"].dataType)
+    rows = sorted(chosen.select(*keys.columns).collect())
+    # Comparing bare values is several times cheaper than comparing structs of one field.
+    key = F.struct(*parts) if len(parts) > 1 else order[0]
+    values = [row.asDict() if len(parts) > 1 else row[0] for row in rows]
+    cuts = F.from_json(F.lit(json.dumps(values)), ArrayType(df.select(key).schema[0].dataType))
 
     def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= F.struct(*parts), passed + step).otherwise(passed)
+        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
 
     steps = [2**power for power in reversed(range((slices - 1).bit_length()))]
     return F.aggregate(F.lit(steps), F.lit(0), bisect)

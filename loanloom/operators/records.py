@@ -16,6 +16,8 @@ from loanloom.schema import BIGINT, DOUBLE, INT, LABEL, LOAN_COLUMNS, LOAN_SCHEM
 from loanloom.sources.csv import DIALECT
 
 REQUIRED_COLUMNS = ("loan_id", "user_id", LABEL)
+REJECT_COLUMNS = ("reason", "bad_column", "line")
+STATUSES = VALID, HEADER, QUARANTINED = "valid", "header", "quarantined"
 
 
 def _digits_up_to(limit: int) -> str:
@@ -85,26 +87,50 @@ def flag_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return flagged.withColumns({name: F.when(F.col("is_record"), field(name)) for name in columns})
 
 
-def typed_loans(lines: DataFrame) -> DataFrame:
-    """The valid lines, with `line` replaced by the 42 typed columns."""
-    origin = [name for name in lines.columns if name != "line"]
-    loan = F.from_csv("line", LOAN_SCHEMA.simpleString(), DIALECT)
-    return lines.where(is_valid()).select(*origin, loan.alias("loan")).select(*origin, "loan.*")
+def _bad_column() -> Column:
+    """The leftmost column that breaks a rule in an invalid line of the right shape."""
+    first_fault = F.size(csv_contents(F.regexp_extract("line", _VALID_START, 0)))
+    return F.element_at(F.lit(list(LOAN_COLUMNS)), first_fault)
 
 
-def invalid_lines(lines: DataFrame) -> DataFrame:
-    """Every other line with its `reason`: `header`, `shape`, or `value` with the leftmost `bad_column`."""
-    origin = [name for name in lines.columns if name != "line"]
-    reason = F.when(~has_loan_shape(), "shape").when(_names_its_column(), "header").otherwise("value")
-    first_fault = F.size(csv_contents(F.regexp_extract("line", _VALID_START, 0)))
-    bad_column = F.when(F.col("reason") == "value", F.element_at(F.lit(list(LOAN_COLUMNS)), first_fault))
+def _fault() -> Column:
+    """What keeps an invalid line out of typed tables."""
+    return F.when(~has_loan_shape(), "shape").when(_names_its_column(), HEADER).otherwise("value")
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The invalid lines other than headers, with the `reason`: `shape`, or `value` and the `bad_column`."""
+    reason = F.col("reason")
     return (
-        lines.where(~is_valid())
-        .withColumn("reason", reason)
-        .select(*origin, "reason", bad_column.alias("bad_column"), "line")
+        lines.where(~is_valid() & ~is_header())
+        .withColumn("reason", _fault())
+        .select(*_origin(lines), reason, F.when(reason == "value", _bad_column()).alias("bad_column"), "line")
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The invalid lines that a sender has to fix, which are all but the headers."""
-    return invalid_lines(lines).where(F.col("reason") != "header")
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its `status`, found in one pass over the text.
+
+    A `valid` line fills the 42 typed columns, a `quarantined` one the columns of `rejected_lines`, and
+    a `header` neither.
+    """
+    verdict = F.col("verdict")
+    is_rejected = ~verdict.isin(VALID, HEADER)
+    loan = F.from_csv(F.when(verdict == VALID, F.col("line")), LOAN_SCHEMA.simpleString(), DIALECT)
+    return (
+        lines.withColumn("verdict", F.when(is_valid(), VALID).otherwise(_fault()))
+        .withColumns(
+            {
+                "loan": loan,
+                "reason": F.when(is_rejected, verdict),
+                "bad_column": F.when(verdict == "value", _bad_column()),
+                "line": F.when(is_rejected, F.col("line")),
+                "status": F.when(is_rejected, QUARANTINED).otherwise(verdict),
+            }
+        )
+        .select(*_origin(lines), "loan.*", *REJECT_COLUMNS, "status")
+    )
+
+
+def _origin(lines: DataFrame) -> list[str]:
+    return [name for name in lines.columns if name != "line"]

@@ -8,33 +8,33 @@ from pyspark.sql import functions as F
 from loanloom.functions.buckets import AMOUNT_LIMIT, AMOUNT_WIDTH, amount_bucket
 from loanloom.functions.dates import month_label, month_number, parse_date
 from loanloom.functions.tenure import tenure_years
-from loanloom.operators.distributions import stack_columns, with_share
+from loanloom.operators.distributions import count_by, stack_columns, with_share
 from loanloom.schema import LABEL
 
 TRAILING_MONTHS = 12
 
 
-def count_defaults(loans: DataFrame, *keys: Column | str) -> DataFrame:
-    """The `loans` and `defaults` of each group."""
-    return loans.groupBy(*keys).agg(F.count("*").alias("loans"), F.count_if(F.col(LABEL) == 1).alias("defaults"))
+def _outcomes(loans: DataFrame, *keys: str) -> DataFrame:
+    """The `loans` of each group and label. Whatever is derived from this one count shares one scan."""
+    return count_by(loans, *keys, LABEL)
 
 
-def _rates(counts: DataFrame, *keys: Column | str) -> DataFrame:
-    """Regroup counts and add the rate. Keys derived here cost one evaluation per spelling, not per loan."""
+def _rates(outcomes: DataFrame, *keys: Column | str) -> DataFrame:
+    """Regroup outcomes into rates. Keys derived here cost one evaluation per spelling, not per loan."""
     return (
-        counts.groupBy(*keys)
-        .agg(F.sum("loans").alias("loans"), F.sum("defaults").alias("defaults"))
+        outcomes.groupBy(*keys)
+        .agg(F.sum("loans").alias("loans"), F.sum(F.col("loans") * (F.col(LABEL) == 1).cast("int")).alias("defaults"))
         .withColumn("default_rate", F.try_divide("defaults", "loans"))
     )
 
 
 def rate_by_category(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The default rate of each value of each column, and its `lift` over the rate of all loans."""
-    counts = count_defaults(stack_columns(loans, columns, "category", keep=[LABEL]), "column_name", "category")
-    # Every column counts every loan once, so the ratio over all of them is the book's rate.
-    book_rate = counts.agg(F.sum("defaults") / F.sum("loans")).scalar()
-    rate = F.col("defaults") / F.col("loans")
-    return counts.withColumns({"default_rate": rate, "lift": F.try_divide(rate, book_rate)})
+    outcomes = _outcomes(stack_columns(loans, columns, "category", keep=[LABEL]), "column_name", "category")
+    # Every column counts every loan once, so this is the book's rate, in one row per column.
+    book = _rates(outcomes, "column_name").select("column_name", F.col("default_rate").alias("book_rate"))
+    rates = _rates(outcomes, "column_name", "category").join(F.broadcast(book), "column_name", "left")
+    return rates.withColumn("lift", F.try_divide("default_rate", "book_rate")).drop("book_rate")
 
 
 def rate_by_amount_band(loans: DataFrame, by: str) -> DataFrame:
@@ -42,16 +42,15 @@ def rate_by_amount_band(loans: DataFrame, by: str) -> DataFrame:
     banded = loans.withColumn("bucket_lo", amount_bucket()).where(F.col("bucket_lo").isNotNull())
     bands = F.sequence(F.lit(0).cast("bigint"), F.lit(AMOUNT_LIMIT - AMOUNT_WIDTH), F.lit(AMOUNT_WIDTH))
     # Each count is offered to all 41 bands and adds zero to the other 40, which fills the gaps.
-    offered = count_defaults(banded, by, "bucket_lo").withColumn("band", F.explode(bands))
-    own_band = (F.col("band") == F.col("bucket_lo")).cast("int")
-    filled = offered.withColumns({name: F.col(name) * own_band for name in ("loans", "defaults")})
+    offered = _outcomes(banded, by, "bucket_lo").withColumn("band", F.explode(bands))
+    filled = offered.withColumn("loans", F.when(F.col("band") == F.col("bucket_lo"), F.col("loans")).otherwise(0))
     return _rates(filled, by, F.col("band").alias("bucket_lo"))
 
 
 def rate_by_tenure(loans: DataFrame, status: str) -> DataFrame:
     """The default rate of each status within each tenure, and its share of that tenure."""
-    counts = count_defaults(loans, "work_year", status)
-    return with_share(_rates(counts, tenure_years().alias("years"), status), within=["years"])
+    outcomes = _outcomes(loans, "work_year", status)
+    return with_share(_rates(outcomes, tenure_years().alias("years"), status), within=["years"])
 
 
 def rate_by_vintage(loans: DataFrame, by: str) -> DataFrame:
@@ -59,7 +58,7 @@ def rate_by_vintage(loans: DataFrame, by: str) -> DataFrame:
     month = F.trunc(parse_date("issue_date"), "month")
     trailing = Window.partitionBy(by).orderBy(month_number("month")).rangeBetween(1 - TRAILING_MONTHS, 0)
     trailing_rate = F.sum("defaults").over(trailing) / F.sum("loans").over(trailing)
-    return _rates(count_defaults(loans, by, "issue_date"), by, month.alias("month")).select(
+    return _rates(_outcomes(loans, by, "issue_date"), by, month.alias("month")).select(
         by,
         month_label("month").alias("issue_month"),
         "loans",

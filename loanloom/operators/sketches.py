@@ -29,26 +29,26 @@ def _by_lane(df: DataFrame, *keys: str) -> GroupedData:
     return df.withColumn("_lane", F.spark_partition_id() % MERGE_LANES).groupBy(*keys, "_lane")
 
 
-def quantiles(df: DataFrame, by: Sequence[str], value: str, fractions: Sequence[float]) -> DataFrame:
-    """Each group's exact number of non-null values as `rows`, and one of them per fraction as `estimates`."""
+def quantiles(df: DataFrame, by: Sequence[str], columns: Sequence[str], fractions: Sequence[float]) -> DataFrame:
+    """Per group and `column_name`: the exact number of finite `rows`, and a value per fraction as `estimates`.
+
+    A column without finite values in a group has no row.
+    """
+    lanes = _by_lane(df, *by).agg(*(F.kll_sketch_agg_double(finite(name), KLL_SIZE).alias(name) for name in columns))
     sketches = (
-        _by_lane(df.where(F.col(value).isNotNull()), *by)
-        .agg(F.kll_sketch_agg_double(value, KLL_SIZE).alias("sketch"))
-        .groupBy(*by)
+        stack_columns(lanes, columns, "sketch", keep=by)
+        .groupBy(*by, "column_name")
         .agg(F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
+        .withColumn("rows", F.kll_sketch_get_n_double("sketch"))
     )
     ranks = F.expr(f"array({', '.join(f'{fraction!r}D' for fraction in fractions)})")
-    return sketches.select(
-        *by,
-        F.kll_sketch_get_n_double("sketch").alias("rows"),
-        F.kll_sketch_get_quantile_double("sketch", ranks).alias("estimates"),
-    )
+    estimates = F.kll_sketch_get_quantile_double("sketch", ranks).alias("estimates")
+    return sketches.where(F.col("rows") > 0).select(*by, "column_name", "rows", estimates)
 
 
 def column_percentiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Estimated percentiles of the finite values of each column; null for a column without any."""
-    values = stack_columns(df.select(*(finite(name).alias(name) for name in columns)), columns, "value")
-    found = quantiles(values, ["column_name"], "value", [percent / 100 for percent in percents])
+    found = quantiles(df, [], columns, [percent / 100 for percent in percents])
     wanted = literal_table(
         df.sparkSession,
         [(name, percent, place) for name in columns for place, percent in enumerate(percents)],
@@ -68,7 +68,7 @@ def approximate_auc(scored: DataFrame, by: Sequence[str], points: int = 1000) ->
     The points follow the scores wherever they bunch, so the error stays within 1 / `points` plus that
     of the two sketches.
     """
-    classes = quantiles(scored, [*by, LABEL], "score", [(point + 0.5) / points for point in range(points)])
+    classes = quantiles(scored, [*by, LABEL], ["score"], [(point + 0.5) / points for point in range(points)])
     weight = F.col("rows") / points
     tallies = (
         classes.withColumn("score", F.explode("estimates"))

@@ -10,13 +10,14 @@ from loanloom.plans import sql_parts as sql
 from loanloom.schema import PRICE_COLUMNS
 from loanloom.sources.storage import scratch_path, temporary_folder
 from loanloom.sources.tables import read_table
+from loanloom.sources.text import write_lines
 
 
 @contextmanager
 def _delivered_text(spark: SparkSession, data_dir: str) -> Iterator[str]:
     """Unpack the archive into the text files that the report jobs read."""
     with temporary_folder(spark) as work:
-        read_table(spark, data_dir, "loan_lines").select("line").write.text(f"{work}/lines")
+        write_lines(read_table(spark, data_dir, "loan_lines"), f"{work}/lines")
         yield f"{work}/lines"
 
 

@@ -79,12 +79,12 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The shared checkpoint folder. Only a session on one machine may fall back on a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="loanloom-"))
     return context.getCheckpointDir()
@@ -124,14 +124,14 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         rename(spark, f"{folder}/draft", path)
 
 
-def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write the rows as a Parquet table, by default in scratch space, and return the stored table.
 
     Later steps then share one evaluation, and a lost executor costs a re-read, not a recomputation.
     """
     spark = df.sparkSession
     path = path or scratch_path(spark, "table")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 
 

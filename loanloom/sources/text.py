@@ -9,21 +9,17 @@ from pyspark.sql import functions as F
 from loanloom.sources import storage
 
 
-def as_lines(text: DataFrame) -> DataFrame:
-    """Text that was split at LF as the column `line`, without the CR of a CRLF ending."""
-    value = F.col("value")
-    without_cr = F.left(value, F.length(value) - 1)
-    return text.select(F.when(value.endswith("\r"), without_cr).otherwise(value).alias("line"))
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of UTF-8 text. Lines end in LF or CRLF; a lone CR is an ordinary character."""
-    return as_lines(spark.read.text(path, lineSep="\n"))
+    """One `line` per line of UTF-8 text. Lines end in LF or CRLF; a lone CR is an ordinary character."""
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return spark.read.text(path, lineSep="\n").select(line.alias("line"))
 
 
-def in_file_order(df: DataFrame, *order: Column | str) -> DataFrame:
-    """Aggregated rows as the one sorted partition that a single report file is written from."""
-    return df.repartition(1).sortWithinPartitions(*order)
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write each `line` to a new folder of text files. One that ends in a CR gets a CRLF, and so keeps it."""
+    line = F.col("line")
+    lines.select(F.when(line.endswith("\r"), F.concat(line, F.lit("\r"))).otherwise(line)).write.text(path)
 
 
 @contextmanager
@@ -36,6 +32,6 @@ def single_file(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def write_report_file(df: DataFrame, line: Column | str, order: Column | str, path: str) -> None:
-    """Write one line per row of a summary, in the given order, as the single text file `path`."""
+    """Write one line per row of a stored summary, in the given order, as the single text file `path`."""
     with single_file(df.sparkSession, path) as folder:
-        in_file_order(df, order).select(line).write.option("maxRecordsPerFile", 0).text(folder)
+        df.coalesce(1).sortWithinPartitions(order).select(line).write.option("maxRecordsPerFile", 0).text(folder)

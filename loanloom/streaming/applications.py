@@ -6,6 +6,7 @@ from loanloom.functions.money import interest_due
 from loanloom.functions.scores import decision
 from loanloom.jobs.decisions import assess
 from loanloom.models.forest import Forest
+from loanloom.schema import PRICE_COLUMNS
 from loanloom.sources import storage
 from loanloom.streaming.base import LARGE_STATE_SETTINGS, StreamJob, first_arrivals
 
@@ -13,6 +14,7 @@ from loanloom.streaming.base import LARGE_STATE_SETTINGS, StreamJob, first_arriv
 class InterestQuotes(StreamJob):
     """Appends the total interest of each submission to a table."""
 
+    inputs = ("submission_id", "loan_id", "user_id", *PRICE_COLUMNS)
     schema = "submission_id bigint, loan_id bigint, user_id bigint, total_money double"
     settings = LARGE_STATE_SETTINGS
 
@@ -34,6 +36,7 @@ class ApplicationDecisions(StreamJob):
     def __init__(self, spark: SparkSession, path: str, model_path: str):
         super().__init__(spark, path)
         self.forest = Forest.load(spark, model_path)
+        self.inputs = ("submission_id", "loan_id", *self.forest.spec.features)
         binding = {"model": storage.qualified(spark, model_path)}
         if not storage.exists(spark, f"{path}/model.json"):
             with storage.publishing(spark, f"{path}/model.json") as draft:

@@ -51,8 +51,11 @@ class StreamJob(ABC):
 
     Each batch is published as the commit of its own number. Spark repeats the last batch after a
     stop, and a repeated batch that finds its commit stores nothing.
+
+    A job names the columns that it reads as `inputs`, and those that it stores as `schema`.
     """
 
+    inputs: tuple[str, ...]
     schema: str
     output_mode = "update"
     settings: Mapping[str, str] = {}
@@ -85,7 +88,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. The query ends when it has caught up, unless it is to run `every` interval."""
         writer = (
-            self.transform(stream)
+            self.transform(stream.select(*self.inputs))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self.commit)

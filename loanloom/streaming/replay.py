@@ -23,11 +23,11 @@ def replay(job: StreamJob, table: DataFrame, arrival: Column, deliveries: int =
     """Deliver the table in parts, by a numeric `arrival`, and return the job's final result.
 
     The job stops after each part and resumes from its checkpoint for the next, as it does when it is
-    run on a schedule.
+    run on a schedule. The stream has the table's schema, but only the job's `inputs` are copied.
     """
     spark = table.sparkSession
     with storage.temporary_folder(spark) as work:
-        parts = table.withColumn("delivery", batch_number(table, arrival, deliveries))
+        parts = table.select(*job.inputs, batch_number(table, arrival, deliveries).alias("delivery"))
         parts.write.partitionBy("delivery").parquet(f"{work}/outbox")
         storage.make_folder(spark, f"{work}/inbox")
         stream = watch_folder(spark, f"{work}/inbox", table.schema)

@@ -11,7 +11,7 @@ from loanloom.operators.keys import newest_per_key
 from loanloom.operators.metrics import CONFUSION_COLUMNS, confusion_counts, with_confusion_ratios
 from loanloom.operators.predictions import judged_predictions
 from loanloom.operators.records import records
-from loanloom.schema import SUBMISSION_ORDER
+from loanloom.schema import LABEL, SUBMISSION_ORDER
 from loanloom.sources import storage
 from loanloom.streaming.base import LARGE_STATE_SETTINGS, KeyedStreamJob, StreamJob, first_arrivals
 
@@ -21,6 +21,7 @@ LATE_AFTER_MICROS = SECONDS_PER_DAY * 1_000_000
 class IndustryRanking(StreamJob):
     """From delivered lines: records per industry, ranked anew after each batch."""
 
+    inputs = ("line",)
     schema = "industry string, loans bigint, loans_rank bigint"
     output_mode = "complete"
 
@@ -42,6 +43,7 @@ class AmountHistogram(KeyedStreamJob):
     touches, takes them out of their old bands and puts them into their new ones.
     """
 
+    inputs = ("loan_id", *SUBMISSION_ORDER, "total_loan")
     schema = "loan_id bigint, submitted_at timestamp, submission_id bigint, bucket_lo bigint"
     key = ("loan_id",)
     version = SUBMISSION_ORDER
@@ -69,6 +71,7 @@ class AmountHistogram(KeyedStreamJob):
 class DailyEmployerShare(KeyedStreamJob):
     """From applications: each day's mix of employer types. A batch restates only the days it touches."""
 
+    inputs = ("submission_id", "submitted_at", "received_at", "employer_type")
     schema = (
         "submitted_day date, employer_type string, submissions bigint, late_submissions bigint, "
         "share double, batch_id bigint"
@@ -100,6 +103,7 @@ class DailyEmployerShare(KeyedStreamJob):
 class DailyModelMetrics(KeyedStreamJob):
     """From the prediction log: each model's accuracy and F1 per day. Late rows correct their day."""
 
+    inputs = ("model_name", "scored_at", "probability", LABEL)
     schema = (
         "model_name string, scored_day date, tp bigint, fp bigint, fn bigint, tn bigint, "
         "accuracy_score double, f1_score double, batch_id bigint"
