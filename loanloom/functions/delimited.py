@@ -10,6 +10,7 @@ Positions count from 0.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Possessive quantifiers keep matching linear, and off the stack however long a field is.
 _BARE = r'[^,"]*+'
@@ -42,6 +43,14 @@ def csv_contents(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(raw_fields(line))
 
 
+def csv_row(line: Column, schema: StructType) -> Column:
+    """A well-formed line whose fields fit the schema, as a struct. Empty fields become null."""
+    # from_csv takes U+FFFF for the end of the line unless it stands between quotes.
+    all_quoted = F.concat(F.lit('"'), F.array_join(csv_contents(line), '","'), F.lit('"'))
+    safe = F.when(line.contains("\uffff"), all_quoted).otherwise(line)
+    return F.from_csv(safe, schema.simpleString(), {"escape": '"'})
+
+
 def raw_fields(line: Column) -> Column:
     """Every piece between commas, empty and trailing ones included."""
     return F.split(line, ",", -1)

@@ -19,6 +19,11 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def finite_or(value: Column | str, fill: Column | float) -> Column:
+    """The value as a double, or `fill` if it is null, NaN or infinite."""
+    return F.coalesce(finite(value), F.lit(fill))
+
+
 def all_finite(*values: Column | str) -> Column:
     """Whether none of the values is null, NaN or infinite. Never null."""
     numbers = F.array(*values).cast("array<double>")

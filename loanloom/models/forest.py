@@ -9,10 +9,10 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.numbers import all_finite
+from loanloom.functions.numbers import all_finite, finite_or
 from loanloom.functions.scores import vector_element
 from loanloom.operators.categories import CategoryIndex, index_name
-from loanloom.operators.features import SEED, assemble, feature_means, fill_missing
+from loanloom.operators.features import SEED, assemble, feature_means
 from loanloom.operators.keys import distinct_loans
 from loanloom.schema import ALL_FEATURES, CORE_FEATURES, LABEL, TEXT_FEATURES
 from loanloom.sources import storage
@@ -58,9 +58,9 @@ TRIAL_FOREST = ForestSpec(CORE_FEATURES, trees=50, depth=5)
 PRESETS = {"numeric": NUMERIC_FOREST, "full": FULL_FOREST, "trial": TRIAL_FOREST}
 
 
-def _nominal(name: str, values: int) -> Column:
-    """The column, marked for MLlib as unordered categories numbered from 0."""
-    return F.col(name).cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
+def _nominal(column: str, values: int, name: str) -> Column:
+    """The column under `name`, marked for MLlib as unordered categories numbered from 0."""
+    return F.col(column).cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
 
 
 @dataclass(frozen=True)
@@ -83,11 +83,13 @@ class FeatureEncoder:
         return {name: self.index.size(name) for name in self.spec.categories}
 
     def transform(self, loans: DataFrame) -> DataFrame:
-        loans = fill_missing(loans, self.means)
-        if self.index:
-            indexes = [_nominal(index_name(name), size) for name, size in self.arities().items()]
-            loans = self.index.encode(loans, self.spec.categories).select(*loans.columns, *indexes)
-        return assemble(loans, [index_name(name) if name in TEXT_FEATURES else name for name in self.spec.features])
+        """Add `features`. The loans' own columns keep their gaps and their text."""
+        slots = {name: F.col(name).alias(f"_{name}") for name in self.spec.features}
+        slots |= {name: finite_or(name, mean).alias(f"_{name}") for name, mean in self.means.items()}
+        slots |= {name: _nominal(index_name(name), size, f"_{name}") for name, size in self.arities().items()}
+        encoded = self.index.encode(loans, self.spec.categories) if self.index else loans
+        prepared = encoded.select(*loans.columns, *slots.values())
+        return assemble(prepared, [f"_{name}" for name in slots]).select(*loans.columns, "features")
 
 
 @dataclass(frozen=True)
@@ -119,7 +121,7 @@ class Forest:
             cacheNodeIds=True,
             checkpointInterval=-1,
         )
-        examples = encoder.transform(training).select("features", _nominal(LABEL, 2))
+        examples = encoder.transform(training).select("features", _nominal(LABEL, 2, LABEL))
         if spec.balanced:
             class_size = F.when(F.col(LABEL) == 1, defaults).otherwise(size - defaults)
             examples = examples.withColumn("weight", size / 2 / class_size)

@@ -25,7 +25,8 @@ def count_by(df: DataFrame, *keys: Column | str, weight: str | None = None, name
 
 def stack_columns(df: DataFrame, columns: Sequence[str], value: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and column, as `column_name` and `value`, so one scan serves all the columns."""
-    return df.unpivot(list(keep), list(columns), "column_name", value)
+    # Without the aliases Spark cannot tell that two uses of the result are the same, and scans twice.
+    return df.unpivot([F.col(name).alias(name) for name in keep], list(columns), "column_name", value)
 
 
 def with_total(counts: DataFrame, name: str, within: Sequence[str] = (), count: str = "loans") -> DataFrame:

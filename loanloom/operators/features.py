@@ -3,14 +3,14 @@
 A numeric value is missing if it is null, NaN or infinite.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.numbers import all_finite, finite
+from loanloom.functions.numbers import all_finite, finite, finite_or
 from loanloom.operators.distributions import with_share
 from loanloom.schema import LABEL
 
@@ -37,16 +37,11 @@ def feature_means(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.agg(*(F.avg(finite(name)).alias(name) for name in features))
 
 
-def fill_missing(df: DataFrame, fills: Mapping[str, Column | float | None]) -> DataFrame:
-    """Turn the named features into doubles, with the given value wherever they are missing."""
-    return df.withColumns({name: F.coalesce(finite(name), F.lit(fill)) for name, fill in fills.items()})
-
-
 def fill_with_own_means(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Fill each feature with its mean over `df`, and count each row's gaps in `missing_count`."""
     means = feature_means(df, features).select(F.struct(*features)).scalar()
     marked = df.withColumns({"missing_count": F.size(missing_features(features)), "_means": means})
-    return fill_missing(marked, {name: F.col(f"_means.{name}") for name in features}).drop("_means")
+    return marked.withColumns({name: finite_or(name, F.col(f"_means.{name}")) for name in features}).drop("_means")
 
 
 def assemble(df: DataFrame, features: Sequence[str], output: str = "features") -> DataFrame:

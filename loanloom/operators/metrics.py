@@ -151,15 +151,10 @@ def best_f1(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def score_deciles(scored: DataFrame, by: Sequence[str] = (), scores_like: DataFrame | None = None) -> DataFrame:
-    """Predicted against observed risk in each tenth of a group, riskiest first; `loan_id` breaks ties.
-
-    `scores_like` is a table with much the same rows that is cheaper to read, such as the input before
-    copies were removed. It only serves to choose the slices.
-    """
-    order = [-F.col("score"), F.col("loan_id")]
-    slices = slice_number(scored if scores_like is None else scores_like, order)
-    placed = running_totals(scored.withColumn("loans", F.lit(1)), by, order, ["loans", LABEL], slices)
+def score_deciles(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Predicted against observed risk in each tenth of a group, riskiest first; `loan_id` breaks ties."""
+    loans = materialize(scored.select(*by, "loan_id", "score", LABEL)).withColumn("loans", F.lit(1))
+    placed = running_totals(loans, by, [-F.col("score"), F.col("loan_id")], ["loans", LABEL])
     decile = F.expr("1 + 10 * (running_loans - 1) div total_loans").cast("int")
     return placed.groupBy(*by, decile.alias("decile")).agg(
         F.count("*").alias("loans"),

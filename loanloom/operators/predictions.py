@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.money import money_sum
-from loanloom.functions.numbers import finite
+from loanloom.functions.numbers import finite_or
 from loanloom.functions.scores import default_score, predicts_default
 from loanloom.operators.keys import distinct_loans, without_copies
 from loanloom.operators.metrics import CONFUSION_COLUMNS, confusion_counts, with_confusion_ratios
@@ -101,7 +101,8 @@ def value_at_cutoffs(log: DataFrame, loans: DataFrame, cutoff_percents: Sequence
 
 def flagged_borrowers(log: DataFrame, loans: DataFrame) -> DataFrame:
     """Each model's borrowers with a flagged loan, beside everything that the book has lent them."""
-    amounts = loans.withColumn("principal", F.coalesce(finite("total_loan"), F.lit(0.0)))
+    amounts = loans.withColumn("principal", finite_or("total_loan", 0.0))
+    # The join would add this filter to one use of the book only, and the two could not share a shuffle.
     book = distinct_loans(amounts.where(F.col("loan_id").isNotNull()), "user_id", "principal")
     flagged = (
         flagged_loans(log)

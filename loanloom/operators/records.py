@@ -1,8 +1,8 @@
 """What a delivered line is, and how it becomes a typed loan.
 
 A *record* is a line of 42 well-formed fields that is not a header; reports count records whatever
-their fields hold. A *valid* line is a record whose ids are filled, whose label is 0 or 1 and whose
-numbers fit their columns; only valid lines enter typed tables. The text is in the column `line`.
+their fields hold. A *valid* line has 42 well-formed fields, filled ids, a label of 0 or 1 and numbers
+that fit their columns; only valid lines enter typed tables. The text is in the column `line`.
 """
 
 from collections.abc import Sequence
@@ -10,10 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.delimited import CSV_FIELD, csv_contents, csv_field, csv_has_fields
+from loanloom.functions.delimited import CSV_FIELD, csv_contents, csv_field, csv_has_fields, csv_row
 from loanloom.functions.numbers import PLAIN_DECIMAL
 from loanloom.schema import BIGINT, DOUBLE, INT, LABEL, LOAN_COLUMNS, LOAN_SCHEMA, LOAN_TYPES, TEXT
-from loanloom.sources.csv import DIALECT
 
 REQUIRED_COLUMNS = ("loan_id", "user_id", LABEL)
 REJECT_COLUMNS = ("reason", "bad_column", "line")
@@ -116,12 +115,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     verdict = F.col("verdict")
     is_rejected = ~verdict.isin(VALID, HEADER)
-    loan = F.from_csv(F.when(verdict == VALID, F.col("line")), LOAN_SCHEMA.simpleString(), DIALECT)
     return (
         lines.withColumn("verdict", F.when(is_valid(), VALID).otherwise(_fault()))
         .withColumns(
             {
-                "loan": loan,
+                "loan": F.when(verdict == VALID, csv_row(F.col("line"), LOAN_SCHEMA)),
                 "reason": F.when(is_rejected, verdict),
                 "bad_column": F.when(verdict == "value", _bad_column()),
                 "line": F.when(is_rejected, F.col("line")),

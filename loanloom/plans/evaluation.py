@@ -87,8 +87,7 @@ BEST_F1_THRESHOLD_SQL = f"""
 
 def score_decile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed default rates per score decile, and the defaults caught so far."""
-    scored = predictions.distinct_predictions(_log(spark, data_dir))
-    return metrics.score_deciles(scored, BY_MODEL, scores_like=_judged(spark, data_dir))
+    return metrics.score_deciles(predictions.distinct_predictions(_log(spark, data_dir)), BY_MODEL)
 
 
 SCORE_DECILE_REPORT_SQL = f"""

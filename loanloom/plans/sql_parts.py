@@ -33,7 +33,7 @@ SHAPED_LINES = f"""(
 RECORDS = f"(SELECT * FROM {SHAPED_LINES} WHERE industry IS DISTINCT FROM 'industry')"
 BAD_COLUMN = "CASE " + " ".join(f"WHEN NOT {_fits(name)} THEN '{name}'" for name in LOAN_COLUMNS) + " END"
 _TYPED = ", ".join(f'TRY_CAST("{name}" AS {kind.simpleString()}) AS "{name}"' for name, kind in LOAN_TYPES.items())
-VALID_LOANS = f"(SELECT file_id, line_no, {_TYPED} FROM (SELECT * FROM {RECORDS} WHERE {BAD_COLUMN} IS NULL))"
+VALID_LOANS = f"(SELECT file_id, line_no, {_TYPED} FROM (SELECT * FROM {SHAPED_LINES} WHERE {BAD_COLUMN} IS NULL))"
 
 BOOK = "(SELECT DISTINCT * FROM loans)"
 SUBMISSIONS = "(SELECT DISTINCT * FROM loan_applications)"

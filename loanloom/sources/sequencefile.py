@@ -6,6 +6,8 @@ Spark offers this format on RDDs only, so these are the two places where rows le
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.sources import storage
+
 LARGEST_VALUE = 2**31 - 1
 
 
@@ -19,7 +21,13 @@ def write_counts(counts: DataFrame, key: str, count: str, path: str) -> None:
     pairs = counts.select(key, count, F.explode(already_stored).alias("_stored")).select(
         F.coalesce(key, F.lit("")), F.least(total - F.col("_stored"), F.lit(LARGEST_VALUE))
     )
-    pairs.rdd.map(tuple).saveAsSequenceFile(path)
+    records = pairs.rdd.map(tuple)
+    with storage.publishing(counts.sparkSession, path) as folder:
+        # Spark takes the file's types from the first pair, so it cannot write a file without one.
+        if records.isEmpty():
+            storage.make_folder(counts.sparkSession, folder)
+        else:
+            records.saveAsSequenceFile(folder)
 
 
 def read_counts(spark: SparkSession, path: str, key: str, count: str) -> DataFrame:

@@ -6,7 +6,8 @@ import duckdb
 import numpy as np
 
 from loanloom.schema import TABLE_SCHEMAS
-from loanloom.sources.tables import table_path
+from loanloom.sources import storage
+from loanloom.sources.tables import literal_table, table_path
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -52,3 +53,23 @@ def pairwise_auc(labels, scores):
     if not defaults.size or not repaid.size:
         return None
     return float(((defaults > repaid).sum() + (defaults == repaid).sum() / 2) / (defaults.size * repaid.size))
+
+
+def computed(spark, expression, schema, inputs):
+    """The expression's value for each input, which is one value or a tuple that fits `schema`.
+
+    The rows pass through a shuffle, so that they meet Spark's generated code as real data does.
+    """
+    rows = [(place, *(given if isinstance(given, tuple) else [given])) for place, given in enumerate(inputs)]
+    table = literal_table(spark, rows, f"place int, {schema}").repartition(1)
+    return [value for _, value in sorted(table.select("place", expression).collect())]
+
+
+def files_below(folder):
+    """Each file's path and time of change, to show that nothing was touched."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def scratch_work(spark):
+    """The working folders that jobs have left in scratch space."""
+    return [name for name in storage.list_names(spark, f"{storage.scratch_root(spark)}/loanloom") if "_work" in name]
