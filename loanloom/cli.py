@@ -157,7 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(stream, "inbox", "output", names=list(STREAMS))
     command.add_argument("--model", help="the saved forest that makes the decisions")
-    command.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every interval like '1 minute'")
+    command.add_argument("--every", metavar="INTERVAL", help="keep running, a batch per interval like '1 minute'")
 
     histograms, counts = add(merge_histograms, "reports"), add(rank_counts, "counts")
     histograms.add_argument("--width", type=int, default=5000, help="the width of the merged bands")

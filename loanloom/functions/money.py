@@ -30,6 +30,18 @@ def interest_due(
     return F.coalesce(F.when(close_to_half, exact), finite(nearest) / 100 + 0.0)
 
 
+def annuity(
+    principal: Column | str = "total_loan", years: Column | str = "year_of_loan", percent: Column | str = "interest"
+) -> Column:
+    """The monthly instalment, in whole cents, that repays the principal at a yearly rate in percent.
+
+    Null if an input is null, NaN or infinite, the term is not positive or the rate is negative.
+    """
+    months, rate = as_column(years).cast("double") * 12, finite(percent) / 1200
+    per_unit = F.when(rate == 0, 1 / months).when(rate > 0, rate / -F.expm1(-months * F.log1p(rate)))
+    return F.when(months > 0, finite(F.rint(as_column(principal) * per_unit * 100)) / 100)
+
+
 def money_sum(amount: Column | str) -> Column:
     """Aggregate: the sum of the amounts without binary drift. Fractions of a cent are kept."""
     amount = as_column(amount)

@@ -50,7 +50,8 @@ def evaluate_forest(spark: SparkSession, csv_path: str, spec: ForestSpec, output
         loans, is_test = table.where(spec.can_use()).withColumn("split", split_side()), F.col("split") == TEST
         forest = Forest.train(loans.where(F.col("split") == TRAIN), spec)
         scores = forest.score(loans, only=is_test).select("loan_id", "user_id", LABEL, "split", "score")
-        scores = storage.materialize(scores.withColumn("prediction", predicts_default().cast("int")), f"{folder}/scores")
+        scores = scores.withColumn("prediction", predicts_default().cast("int"))
+        scores = storage.materialize(scores, f"{folder}/scores")
         scores.where(F.col("prediction") == 1).write.parquet(f"{folder}/predicted_defaulters")
         metrics = evaluate(scores.where(is_test)).withColumn("auc_percent", format_percent("auc"))
         write_summary(

@@ -16,11 +16,12 @@ from loanloom.models.forest import Forest, ForestSpec
 from loanloom.operators.features import TEST, TRAIN, fold_number, split_side
 from loanloom.operators.metrics import CONFUSION_COLUMNS, confusion_counts, evaluate, with_confusion_ratios
 from loanloom.schema import LABEL
-from loanloom.sources.storage import materialize
+from loanloom.sources.storage import materialize, temporary_table
 from loanloom.sources.tables import literal_table
 
 # While one fit chooses the splits of its next level, the tasks of another keep the executors busy.
 CONCURRENT_FITS = 3
+RINGS_PER_TASK = 4
 
 Task = TypeVar("Task")
 Outcome = TypeVar("Outcome")
@@ -110,9 +111,46 @@ def eliminate_features(table: DataFrame, spec: ForestSpec, steps: int, drop_per_
     for step in range(1, steps + 1):
         forest = Forest.train(training, spec)
         ranked = list(forest.importances())
-        auc = evaluate(materialize(forest.score(test).select(LABEL, "score"))).first().auc
-        results.append((step, len(ranked), size, ",".join(ranked), auc))
+        with temporary_table(forest.score(test).select(LABEL, "score")) as scores:
+            results.append((step, len(ranked), size, ",".join(ranked), evaluate(scores).first().auc))
         survivors = ranked[: len(ranked) - drop_per_step]
         spec = replace(spec, features=tuple(name for name in spec.features if name in survivors))
     schema = "round_no int, feature_count int, loans bigint, features string, auc double"
     return literal_table(table.sparkSession, results, schema)
+
+
+def _with_each_feature_shuffled(loans: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each loan once as it is, with a null `feature`, and once for each `feature` with another loan's value of it.
+
+    Loans are dealt at random into a few rings per task, and borrow from their neighbour in the ring.
+    """
+    # A fixed number of tasks, or Spark would size them by the rows before they are multiplied.
+    tasks = int(loans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ring = Window.partitionBy("ring").orderBy(F.xxhash64("loan_id"), "loan_id")
+    last = F.last("own").over(ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    place = F.col("place")
+    mixed = F.transform("own", lambda own, slot: F.when(slot == place, F.get("borrowed", slot)).otherwise(own))
+    return (
+        loans.select("loan_id", LABEL, F.array(*features).alias("own"))
+        .withColumn("ring", F.pmod(F.hash("loan_id"), F.lit(tasks * RINGS_PER_TASK)))
+        .repartition(tasks, "ring")
+        .withColumn("borrowed", F.coalesce(F.lag("own").over(ring), last))
+        .select("*", F.posexplode(F.lit([*features, None])).alias("place", "feature"))
+        .withColumn("mixed", mixed)
+        .select(LABEL, "feature", *(F.get("mixed", slot).alias(name) for slot, name in enumerate(features)))
+    )
+
+
+def permutation_importances(table: DataFrame, spec: ForestSpec) -> DataFrame:
+    """The test `auc` when one numeric feature is shuffled between loans, and its `auc_loss` against none.
+
+    Gini importance is measured on training loans and favours features with many values; this is not.
+    """
+    if spec.categories:
+        raise ValueError("only numeric features can be shuffled")
+    training, test = (table.where(spec.can_use() & (split_side() == side)) for side in (TRAIN, TEST))
+    scores = Forest.train(training, spec).score(_with_each_feature_shuffled(test, spec.features))
+    with temporary_table(scores.select("feature", LABEL, "score")) as stored:
+        found = materialize(evaluate(stored, ["feature"]).select("feature", "auc"))
+    unshuffled = found.where(F.col("feature").isNull()).select("auc").scalar()
+    return found.dropna(subset="feature").withColumn("auc_loss", unshuffled - F.col("auc"))

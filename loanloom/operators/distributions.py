@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.buckets import (
     OTHER_BUCKET,
+    amount_bucket,
     bucket_floor,
     bucket_label,
     label_bounds,
@@ -64,6 +65,33 @@ def with_report_position(summary: DataFrame, *order: Column | str) -> DataFrame:
     return summary.withColumn("report_position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
+def rank_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The count, share and rank of each value of each column."""
+    counts = count_by(stack_columns(df, columns, "category"), "column_name", "category")
+    return with_rank(with_share(counts, ["column_name"]), ["column_name"])
+
+
+def mix_against_book(df: DataFrame, by: str, of: str) -> DataFrame:
+    """The `share` of each value of a column in each group, its `book_share` in all rows, and their ratio."""
+    counts = count_by(df, by, of)
+    return (
+        with_share(counts, [by])
+        .transform(with_total, "value_loans", [of])
+        .withColumn("book_share", F.col("value_loans") / counts.agg(F.sum("loans")).scalar())
+        .select(*counts.columns, "share", "book_share", (F.col("share") / F.col("book_share")).alias("lift"))
+    )
+
+
+def amount_shares(loans: DataFrame, by: str) -> DataFrame:
+    """Each occupied amount band's share of its group, alone and with all lower bands."""
+    banded = loans.withColumn("bucket_lo", amount_bucket()).dropna(subset="bucket_lo")
+    # A group has at most 41 bands.
+    group = Window.partitionBy(by)
+    total, so_far = F.sum("loans").over(group), F.sum("loans").over(group.orderBy("bucket_lo"))
+    shares = {"share": F.col("loans") / total, "cumulative_share": so_far / total}
+    return count_by(banded, by, "bucket_lo").withColumns(shares)
+
+
 def histograms(df: DataFrame, widths: Mapping[str, float]) -> DataFrame:
     """Count the rows in each occupied bucket of each column. Non-finite values share null bounds."""
     floors = df.select(*(bucket_floor(name, width).alias(name) for name, width in widths.items()))

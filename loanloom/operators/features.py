@@ -84,3 +84,22 @@ def label_balance(split_loans: DataFrame) -> DataFrame:
     for side in (TRAIN, TEST):
         counts = with_share(counts, count=f"{side}_loans", name=f"{side}_share")
     return counts
+
+
+def borrower_overlap(split_loans: DataFrame) -> DataFrame:
+    """The test loans of borrowers who also have a training loan, beside those of borrowers who have none."""
+    is_test = F.col("split") == TEST
+    borrowers = split_loans.groupBy("user_id").agg(
+        F.bool_or(~is_test).alias("in_training"),
+        F.count_if(is_test).alias("test_loans"),
+        F.count_if(is_test & (F.col(LABEL) == 1)).alias("defaults"),
+    )
+    return (
+        borrowers.where(F.col("test_loans") > 0)
+        .groupBy("in_training")
+        .agg(
+            F.count("*").alias("borrowers"),
+            F.sum("test_loans").alias("test_loans"),
+            (F.sum("defaults") / F.sum("test_loans")).alias("default_rate"),
+        )
+    )

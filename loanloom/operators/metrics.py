@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import finite, ratio_or_zero
 from loanloom.functions.scores import predicts_default
-from loanloom.operators.distributions import stack_columns
+from loanloom.operators.distributions import count_by, stack_columns
 from loanloom.operators.ordering import running_totals, slice_number
 from loanloom.schema import LABEL
-from loanloom.sources.storage import materialize
+from loanloom.sources.storage import materialize, temporary_table
 from loanloom.sources.tables import literal_table
 
 CONFUSION_COLUMNS = ("tp", "fp", "fn", "tn")
+# A prediction that was certain and wrong counts as having left this chance, so that log loss stays finite.
+LEAST_CHANCE = 1e-15
 
 
 def confusion_counts(flagged: Column) -> list[Column]:
@@ -98,9 +100,16 @@ def evaluate_segments(scored: DataFrame, segments: DataFrame, by: Sequence[str])
     return evaluate_tallies(tallies, by, slice_number(scored, [F.col("score")]))
 
 
-def evaluator_auc(scored: DataFrame, score: str = "score") -> float:
-    """The AUC from MLlib's evaluator, without its binning; `score` may be a raw prediction vector."""
-    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=LABEL, numBins=0).evaluate(scored)
+def evaluator_auc(scored: DataFrame, score: str = "score") -> float | None:
+    """The AUC from MLlib's evaluator, without its binning; None if a class is absent.
+
+    The evaluator is given one weighted row per distinct score and label, not every row.
+    """
+    with temporary_table(count_by(scored, score, LABEL)) as counts:
+        if counts.select(LABEL).distinct().count() < 2:
+            return None
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=LABEL, weightCol="loans", numBins=0)
+        return evaluator.evaluate(counts)
 
 
 def screen_features(loans: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -116,8 +125,8 @@ def screen_features(loans: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _counts_at_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    order = [-F.col("score")]
-    running = running_totals(tally_scores(scored, by), by, order, ["positives", "negatives"], slice_number(scored, order))
+    tallies, order = tally_scores(scored, by), [-F.col("score")]
+    running = running_totals(tallies, by, order, ["positives", "negatives"], slice_number(scored, order))
     return running.withColumnsRenamed({"score": "threshold", "running_positives": "tp", "running_negatives": "fp"})
 
 
@@ -151,6 +160,31 @@ def best_f1(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def score_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Measures that need no cutoff: how close the scores come to the outcomes, and how well they rank them.
+
+    `ks_statistic` is the widest gap between recall and the false positive rate at any threshold.
+    """
+    score, positives, negatives = F.col("threshold"), F.col("positives"), F.col("negatives")
+
+    def mean(for_default: Column, for_repaid: Column) -> Column:
+        return F.sum(positives * for_default + negatives * for_repaid) / F.sum(positives + negatives)
+
+    surprises = (-F.log(F.greatest(chance, F.lit(LEAST_CHANCE))) for chance in (score, 1 - score))
+    gap = F.try_divide("tp", "total_positives") - F.try_divide("fp", "total_negatives")
+    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
+    return (
+        _counts_at_thresholds(scored, by)
+        .groupBy(*by)
+        .agg(
+            mean((1 - score) ** 2, score**2).alias("brier_score"),
+            mean(*surprises).alias("log_loss"),
+            F.max(F.abs(gap)).alias("ks_statistic"),
+            F.try_divide(F.sum(positives * precision), F.sum(positives)).alias("average_precision"),
+        )
+    )
+
+
 def score_deciles(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Predicted against observed risk in each tenth of a group, riskiest first; `loan_id` breaks ties."""
     loans = materialize(scored.select(*by, "loan_id", "score", LABEL)).withColumn("loans", F.lit(1))

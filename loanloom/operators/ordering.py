@@ -14,6 +14,8 @@ from pyspark.sql.types import ArrayType
 
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
+# Cutting at only every few of the chosen keys evens out the sizes of the slices.
+KEYS_PER_SLICE = 4
 
 
 def slice_number(df: DataFrame, order: Sequence[Column]) -> Column:
@@ -27,8 +29,9 @@ def slice_number(df: DataFrame, order: Sequence[Column]) -> Column:
     parts = [part.alias(f"part{i}") for i, part in enumerate(order)]
     keys = df.select(*parts)
     draw = F.xxhash64(*keys.columns)
-    chosen = keys.groupBy(F.pmod(draw, F.lit(slices - 1))).agg(*(F.min_by(c, draw).alias(c) for c in keys.columns))
-    rows = sorted(chosen.select(*keys.columns).collect())
+    hash_class = F.pmod(draw, F.lit(slices * KEYS_PER_SLICE))
+    chosen = keys.groupBy(hash_class).agg(*(F.min_by(name, draw).alias(name) for name in keys.columns))
+    rows = sorted(chosen.select(*keys.columns).collect())[KEYS_PER_SLICE::KEYS_PER_SLICE]
     # Comparing bare values is several times cheaper than comparing structs of one field.
     key = F.struct(*parts) if len(parts) > 1 else order[0]
     values = [row.asDict() if len(parts) > 1 else row[0] for row in rows]

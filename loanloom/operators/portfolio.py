@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.money import interest_due, money_sum
-from loanloom.functions.numbers import all_finite
+from loanloom.functions.money import annuity, interest_due, money_sum
+from loanloom.functions.numbers import all_finite, finite
 from loanloom.functions.tenure import LONG_TENURE_YEARS, long_by_text, strip_suffix, tenure_years
 from loanloom.operators.keys import distinct_loans
 from loanloom.schema import LABEL, PRICE_COLUMNS
@@ -27,6 +27,20 @@ def priced_loans(loans: DataFrame, *columns: str) -> DataFrame:
     return distinct_loans(amounts, *columns, "principal", "total_money")
 
 
+def mispriced_loans(loans: DataFrame, tolerance: float) -> DataFrame:
+    """Each loan, once, whose instalment is off the annuity of its terms by more than the fraction `tolerance`.
+
+    `total_money` is the interest due as reported, and `expected_money` what the annuity would give.
+    """
+    expected = F.col("expected_payment")
+    mispriced = (
+        loans.withColumn("expected_payment", annuity())
+        .where(F.abs(finite("monthly_payment") - expected) > F.abs(expected) * tolerance)
+        .withColumns({"total_money": interest_due(), "expected_money": interest_due(payment=expected)})
+    )
+    return distinct_loans(mispriced, "user_id", "monthly_payment", "expected_payment", "total_money", "expected_money")
+
+
 def _money_totals() -> list[Column]:
     return [money_sum(name).alias(name) for name in ("principal", "total_money")]
 

@@ -35,7 +35,8 @@ def flagged_loans(log: DataFrame) -> DataFrame:
 
 def confusion_by_model(log: DataFrame) -> DataFrame:
     """Each model's confusion counts and ratios, and how many of its rows could not be judged."""
-    counts = log.groupBy(*BY_MODEL).agg(F.count("*").alias("logged"), *confusion_counts(predicts_default(default_score())))
+    flagged = predicts_default(default_score())
+    counts = log.groupBy(*BY_MODEL).agg(F.count("*").alias("logged"), *confusion_counts(flagged))
     skipped = F.col("logged") - sum(F.col(name) for name in CONFUSION_COLUMNS)
     return with_confusion_ratios(counts.select(*BY_MODEL, skipped.alias("skipped"), *CONFUSION_COLUMNS))
 
@@ -99,6 +100,22 @@ def value_at_cutoffs(log: DataFrame, loans: DataFrame, cutoff_percents: Sequence
     )
 
 
+def expected_defaults(log: DataFrame, loans: DataFrame, by: str) -> DataFrame:
+    """Per model and group of priced loans: the principal its scores expected to default, and what did."""
+    principal = F.col("principal")
+    return (
+        distinct_predictions(log)
+        .join(priced_loans(loans, by), "loan_id")
+        .groupBy(*BY_MODEL, by)
+        .agg(
+            F.count("*").alias("loans"),
+            money_sum(principal).alias("principal"),
+            F.sum(principal * F.col("score")).alias("principal_expected"),
+            money_sum(principal * F.col(LABEL)).alias("principal_defaulted"),
+        )
+    )
+
+
 def flagged_borrowers(log: DataFrame, loans: DataFrame) -> DataFrame:
     """Each model's borrowers with a flagged loan, beside everything that the book has lent them."""
     amounts = loans.withColumn("principal", finite_or("total_loan", 0.0))

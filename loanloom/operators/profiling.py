@@ -13,6 +13,8 @@ from pyspark.sql.types import NumericType
 from loanloom.functions.numbers import finite
 from loanloom.operators.distributions import count_by, stack_columns, with_share
 from loanloom.operators.features import assemble, drop_incomplete
+from loanloom.operators.metrics import screen_features
+from loanloom.schema import LABEL
 from loanloom.sources import storage
 from loanloom.sources.tables import literal_table
 
@@ -93,9 +95,10 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def category_drift(book: DataFrame, submissions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each category's count and share in both tables; `unseen` marks values that the book lacks."""
-    sides = [table.select(*columns, F.lit(table is book).alias("in_book")) for table in (book, submissions)]
+    old = book.select(*columns, F.lit(True).alias("in_book"))
+    new = submissions.select(*columns, F.lit(False).alias("in_book"))
     counts = (
-        stack_columns(sides[0].unionByName(sides[1]), columns, "category", keep=["in_book"])
+        stack_columns(old.unionByName(new), columns, "category", keep=["in_book"])
         .groupBy("column_name", "category")
         .agg(F.count_if("in_book").alias("book_loans"), F.count_if(~F.col("in_book")).alias("submissions"))
     )
@@ -104,3 +107,17 @@ def category_drift(book: DataFrame, submissions: DataFrame, columns: Sequence[st
         .transform(with_share, ["column_name"], "submissions", "submission_share")
         .withColumn("unseen", F.col("category").isNotNull() & (F.col("book_loans") == 0))
     )
+
+
+def numeric_drift(book: DataFrame, submissions: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature, the chance that a submission's value is above a book loan's, ties counting half.
+
+    It is 0.5 without drift. Unlike a difference of means it needs no scale, and outliers hardly move it.
+    """
+    old, new = (table.select(*features, F.lit(side).alias(LABEL)) for side, table in enumerate([book, submissions]))
+    return screen_features(old.unionByName(new), features).select(
+        "feature",
+        (F.col("loans") - F.col("defaults")).alias("book_loans"),
+        F.col("defaults").alias("submissions"),
+        F.col("auc").alias("chance_higher"),
+    )

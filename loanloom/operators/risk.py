@@ -37,6 +37,22 @@ def rate_by_category(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rates.withColumn("lift", F.try_divide("default_rate", "book_rate")).drop("book_rate")
 
 
+def information_values(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How differently defaults and repaid loans are spread over the categories of each column.
+
+    The information value is the mean log odds of default over the defaults, less that over the repaid
+    loans. Every category gets half a loan more of either kind, so that its odds are finite.
+    """
+    outcomes = _outcomes(stack_columns(loans, columns, "category", keep=[LABEL]), "column_name", "category")
+    defaults, repaid = F.col("defaults") + 0.5, F.col("loans") - F.col("defaults") + 0.5
+    over_defaults, over_repaid = (F.sum(kind * F.log(defaults / repaid)) / F.sum(kind) for kind in (defaults, repaid))
+    return (
+        _rates(outcomes, "column_name", "category")
+        .groupBy("column_name")
+        .agg(F.count("*").alias("categories"), (over_defaults - over_repaid).alias("information_value"))
+    )
+
+
 def rate_by_amount_band(loans: DataFrame, by: str) -> DataFrame:
     """The default rate of every amount band in each group, empty bands included."""
     banded = loans.withColumn("bucket_lo", amount_bucket()).where(F.col("bucket_lo").isNotNull())

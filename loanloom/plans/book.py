@@ -1,12 +1,10 @@
 """The loan book as a table: export, ad hoc SQL, data quality and the distribution of its values."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.buckets import amount_bucket
 from loanloom.jobs.tables import export_csv
 from loanloom.operators import profiling
-from loanloom.operators.distributions import count_by, histograms, stack_columns, with_rank, with_share, with_total
+from loanloom.operators.distributions import amount_shares, histograms, mix_against_book, rank_categories
 from loanloom.operators.keys import distinct_loans, without_copies
 from loanloom.plans import sql_parts as sql
 from loanloom.schema import LOAN_TYPES, SEGMENT_COLUMNS, TEXT, TEXT_FEATURES
@@ -22,10 +20,12 @@ HISTOGRAM_WIDTHS = {
     "interest": 1,
 }
 
-# The tenth id is found from one column, so that only the rows up to it are read whole.
+# The smallest ids of ten hash classes are ten different ids, so the preview holds none above them. That
+# bound takes one column and hardly any shuffle, and only the few rows up to it are then read whole.
 PREVIEW_STATEMENT = """
+    WITH firsts AS (SELECT min(loan_id) AS id FROM loan_book GROUP BY pmod(hash(loan_id), 1000) ORDER BY id LIMIT 10)
     SELECT DISTINCT * FROM loan_book
-    WHERE loan_id <= (SELECT max(loan_id) FROM (SELECT DISTINCT loan_id FROM loan_book ORDER BY loan_id LIMIT 10))
+    WHERE loan_id <= (SELECT if(count(*) = 10, max(id), 9223372036854775807) FROM firsts)
     ORDER BY loan_id LIMIT 10"""
 
 
@@ -78,8 +78,7 @@ LOAN_TABLE_PROFILE_SQL = " UNION ALL ".join(
 
 def category_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the values of every text column by number of loans, with their shares."""
-    values = stack_columns(read_table(spark, data_dir, "loans"), TEXT_FEATURES, "category")
-    return with_rank(with_share(count_by(values, "column_name", "category"), ["column_name"]), ["column_name"])
+    return rank_categories(read_table(spark, data_dir, "loans"), TEXT_FEATURES)
 
 
 CATEGORY_RANKINGS_SQL = f"""
@@ -125,13 +124,7 @@ APPLICATION_CATEGORY_DRIFT_SQL = sql.for_each(
 
 def amount_histogram_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of loan sizes within each industry, with running shares."""
-    banded = read_table(spark, data_dir, "loans").withColumn("bucket_lo", amount_bucket()).dropna(subset="bucket_lo")
-    # An industry has at most 41 bands.
-    industry = Window.partitionBy("industry")
-    total = F.sum("loans").over(industry)
-    return count_by(banded, "industry", "bucket_lo").withColumns(
-        {"share": F.col("loans") / total, "cumulative_share": F.sum("loans").over(industry.orderBy("bucket_lo")) / total}
-    )
+    return amount_shares(read_table(spark, data_dir, "loans"), by="industry")
 
 
 AMOUNT_HISTOGRAM_BY_INDUSTRY_SQL = f"""
@@ -143,13 +136,7 @@ AMOUNT_HISTOGRAM_BY_INDUSTRY_SQL = f"""
 
 def employer_share_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each industry's mix of employer types with that of the whole book."""
-    counts = count_by(read_table(spark, data_dir, "loans"), "industry", "employer_type")
-    book_share = F.col("employer_loans") / counts.agg(F.sum("loans")).scalar()
-    return (
-        with_total(with_share(counts, ["industry"]), "employer_loans", ["employer_type"])
-        .select(*counts.columns, "share", book_share.alias("book_share"))
-        .withColumn("lift", F.col("share") / F.col("book_share"))
-    )
+    return mix_against_book(read_table(spark, data_dir, "loans"), by="industry", of="employer_type")
 
 
 EMPLOYER_SHARE_BY_INDUSTRY_SQL = """

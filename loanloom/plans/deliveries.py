@@ -34,7 +34,8 @@ LOAN_LINE_REJECTS_SQL = f"""
     SELECT file_id, line_no, 'value' AS reason, {sql.BAD_COLUMN} AS bad_column, line
     FROM {sql.RECORDS} JOIN loan_lines USING (file_id, line_no) WHERE bad_column IS NOT NULL
     UNION ALL
-    SELECT file_id, line_no, 'shape', NULL, line FROM loan_lines ANTI JOIN {sql.SHAPED_LINES} USING (file_id, line_no)"""
+    SELECT file_id, line_no, 'shape', NULL, line
+    FROM loan_lines ANTI JOIN {sql.SHAPED_LINES} USING (file_id, line_no)"""
 
 
 def delivery_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONFUSION_METRICS_SQL = f"""
     SELECT model_name, logged - tp - fp - fn - tn AS skipped, tp, fp, fn, tn,
-           coalesce(tp / nullif(tp + fp, 0), 0) AS precision_score, coalesce(tp / nullif(tp + fn, 0), 0) AS recall_score,
+           coalesce(tp / nullif(tp + fp, 0), 0) AS precision_score,
+           coalesce(tp / nullif(tp + fn, 0), 0) AS recall_score,
            {sql.F1} AS f1_score, (tp + tn) / nullif(logged - skipped, 0) AS accuracy_score
     FROM (SELECT model_name, count(*) AS logged, {sql.CONFUSION}
           FROM (SELECT *, if(probability[2] BETWEEN 0 AND 1, probability[2], NULL) AS score FROM loan_scores)
@@ -52,7 +53,7 @@ def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROC_AUC_EXACT_SQL = f"""
-    SELECT model_name, positives, negatives, auc, round_even(round(100 * auc, 12), 0)::INT || '%' AS auc_percent
+    SELECT model_name, positives, negatives, auc, {sql.AUC_PERCENT} AS auc_percent
     FROM {sql.rank_sum_auc(sql.JUDGED, "model_name")}"""
 
 
@@ -85,6 +86,19 @@ BEST_F1_THRESHOLD_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY f1_score DESC, threshold DESC) = 1"""
 
 
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's Brier score, log loss, Kolmogorov-Smirnov statistic and average precision."""
+    return metrics.score_quality(_judged(spark, data_dir), BY_MODEL)
+
+
+SCORE_QUALITY_SQL = f"""
+    SELECT j.model_name, avg((score - is_default) ** 2) AS brier_score,
+           avg(-ln(greatest(if(is_default = 1, score, 1 - score), 1e-15))) AS log_loss,
+           max(abs(tp / nullif(tp + fn, 0) - fp / nullif(fp + tn, 0))) AS ks_statistic,
+           avg(tp / (tp + fp)) FILTER (is_default = 1) AS average_precision
+    FROM {sql.JUDGED} j JOIN {_CURVE} c ON j.model_name = c.model_name AND score = threshold GROUP BY j.model_name"""
+
+
 def score_decile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed default rates per score decile, and the defaults caught so far."""
     return metrics.score_deciles(predictions.distinct_predictions(_log(spark, data_dir)), BY_MODEL)
@@ -109,7 +123,7 @@ def metrics_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(*by, *metrics.CONFUSION_COLUMNS, "f1_score", "auc")
 
 
-_WITH_INDUSTRY = f"(SELECT * FROM {sql.JUDGED} LEFT JOIN (SELECT DISTINCT loan_id, industry FROM loans) USING (loan_id))"
+_WITH_INDUSTRY = f"(SELECT * FROM {sql.JUDGED} LEFT JOIN (SELECT loan_id, industry FROM {sql.BOOK}) USING (loan_id))"
 METRICS_BY_INDUSTRY_SQL = f"""
     SELECT model_name, industry, tp, fp, fn, tn, {sql.F1} AS f1_score, auc
     FROM {sql.rank_sum_auc(_WITH_INDUSTRY, "model_name, industry")}"""
@@ -146,6 +160,18 @@ APPROVAL_CUTOFF_VALUE_SQL = f"""
     FROM (SELECT *, score <= cutoff_percent / 100 AS passes FROM offers) GROUP BY model_name, cutoff_percent"""
 
 
+def expected_defaults_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The principal that each model expected to default in each grade, beside what did default."""
+    return predictions.expected_defaults(_log(spark, data_dir), read_table(spark, data_dir, "loans"), by="class")
+
+
+EXPECTED_DEFAULTS_BY_GRADE_SQL = f"""
+    SELECT model_name, class, count(*) AS loans, sum(amount)::DOUBLE AS principal,
+           sum(amount::DOUBLE * score) AS principal_expected, sum(amount * is_default)::DOUBLE AS principal_defaulted
+    FROM {sql.JUDGED_ONCE} JOIN (SELECT loan_id, class, amount FROM {sql.PRICED_BOOK}) USING (loan_id)
+    GROUP BY model_name, class"""
+
+
 def borrower_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The borrowers whom each model expects to default, with all the principal lent to them."""
     return predictions.flagged_borrowers(_log(spark, data_dir), read_table(spark, data_dir, "loans"))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.jobs.tables import keep_complete_loans, store_vectors
 from loanloom.operators.categories import CategoryIndex
-from loanloom.operators.features import fill_with_own_means, label_balance, split_side, unpack
+from loanloom.operators.features import borrower_overlap, fill_with_own_means, label_balance, split_side, unpack
 from loanloom.operators.keys import distinct_loans, without_copies
 from loanloom.operators.metrics import screen_features
-from loanloom.operators.profiling import correlations
+from loanloom.operators.profiling import correlations, numeric_drift
+from loanloom.operators.risk import information_values
 from loanloom.plans import sql_parts as sql
 from loanloom.schema import ALL_FEATURES, CORE_FEATURES, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 from loanloom.sources.storage import scratch_path
@@ -113,6 +114,28 @@ def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_balance(train_test_split(spark, data_dir))
 
 
+def split_borrower_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test loans belong to borrowers known from training, which can flatter a model."""
+    return borrower_overlap(train_test_split(spark, data_dir))
+
+
+def category_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each text feature alone says about default, to decide whether it is worth encoding."""
+    loans = distinct_loans(read_table(spark, data_dir, "loans"), LABEL, *TEXT_FEATURES)
+    return information_values(loans, TEXT_FEATURES)
+
+
+CATEGORY_INFORMATION_VALUE_SQL = sql.for_each(
+    f"""
+    SELECT '{{name}}' AS column_name, count(*) AS categories, sum((bad - good) * ln(bad / good)) AS information_value
+    FROM (SELECT defaults / sum(defaults) OVER () AS bad, repaid / sum(repaid) OVER () AS good
+          FROM (SELECT sum(is_default) + 0.5::DOUBLE AS defaults, sum(1 - is_default) + 0.5::DOUBLE AS repaid
+                FROM {sql.BOOK} GROUP BY {{column}}))
+    HAVING count(*) > 0""",
+    TEXT_FEATURES,
+)
+
+
 def feature_auc_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric feature alone separates defaults from repaid loans."""
     loans = distinct_loans(read_table(spark, data_dir, "loans"), LABEL, *NUMERIC_FEATURES)
@@ -123,11 +146,25 @@ _FEATURE_VALUES = sql.for_each(
     "SELECT '{name}' AS feature, {column}::DOUBLE AS score, is_default FROM book WHERE isfinite(score)",
     NUMERIC_FEATURES,
 )
-FEATURE_AUC_SCREENING_SQL = f"""
-    WITH book AS MATERIALIZED {sql.BOOK}
+_SCREENING = f"""
     SELECT feature, coalesce(positives + negatives, 0) AS loans, coalesce(positives, 0) AS defaults, auc
     FROM (SELECT unnest({list(NUMERIC_FEATURES)}) AS feature)
     LEFT JOIN {sql.rank_sum_auc(f"({_FEATURE_VALUES})", "feature")} USING (feature)"""
+FEATURE_AUC_SCREENING_SQL = f"WITH book AS MATERIALIZED {sql.BOOK} {_SCREENING}"
+
+
+def application_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which numeric features run higher or lower in new submissions than in the book the model learns from."""
+    book = distinct_loans(read_table(spark, data_dir, "loans"), *NUMERIC_FEATURES)
+    submissions = without_copies(read_table(spark, data_dir, "loan_applications"), ["submission_id"], *NUMERIC_FEATURES)
+    return numeric_drift(book, submissions, NUMERIC_FEATURES)
+
+
+APPLICATION_FEATURE_DRIFT_SQL = f"""
+    WITH book AS MATERIALIZED (
+        SELECT * REPLACE (0 AS is_default) FROM {sql.BOOK}
+        UNION ALL BY NAME SELECT *, 1 AS is_default FROM {sql.SUBMISSIONS})
+    SELECT feature, loans - defaults AS book_loans, defaults AS submissions, auc AS chance_higher FROM ({_SCREENING})"""
 
 _CORRELATED = (*CORE_FEATURES, LABEL)
 

@@ -5,12 +5,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.functions.numbers import format_percent
 from loanloom.jobs import training
 from loanloom.jobs.decisions import decide_applications, train_model
-from loanloom.models.experiments import cross_validate, eliminate_features
+from loanloom.models.experiments import cross_validate, eliminate_features, permutation_importances
 from loanloom.models.forest import FULL_FOREST, NUMERIC_FOREST, TRIAL_FOREST, Forest, ForestSpec, modelling_table
 from loanloom.operators.features import TRAIN, drop_incomplete, split_side
-from loanloom.schema import CORE_FEATURES, NUMERIC_FEATURES
+from loanloom.operators.keys import distinct_loans
+from loanloom.operators.metrics import evaluator_auc
+from loanloom.plans import sql_parts as sql
+from loanloom.schema import CORE_FEATURES, LABEL, NUMERIC_FEATURES
 from loanloom.sources.csv import write_csv
 from loanloom.sources.storage import scratch_path, temporary_folder
 from loanloom.sources.tables import literal_table, read_table
@@ -47,6 +51,12 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, rows, "feature string, slot int, importance double, importance_rank int")
 
 
+def forest_permutation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much test AUC a forest loses when each of its features is shuffled between loans."""
+    with modelling_table(_complete_loans(spark, data_dir), CORE_FEATURES) as table:
+        return permutation_importances(table, TRIAL_FOREST)
+
+
 def application_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the default model, then load it to decide the current version of every application."""
     folder = scratch_path(spark, "application_decisions")
@@ -78,7 +88,8 @@ def forest_balanced_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score held-out loans with a forest that leaves incomplete loans out and one that fills in means."""
     specs = {"score_drop": TRIAL_FOREST, "score_mean": replace(TRIAL_FOREST, missing="mean")}
-    return training.compare_forests(read_table(spark, data_dir, "loans"), specs, scratch_path(spark, "missing_policies"))
+    loans = read_table(spark, data_dir, "loans")
+    return training.compare_forests(loans, specs, scratch_path(spark, "missing_policies"))
 
 
 def forest_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +107,16 @@ def forest_out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame
 def default_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic baseline to convergence and score the book with it."""
     return training.fit_baseline(read_table(spark, data_dir, "loans"), CORE_FEATURES, scratch_path(spark, "baseline"))
+
+
+def interest_rate_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The AUC, by MLlib's evaluator, of the rate that the lender already charges: the bar for any model."""
+    rates = distinct_loans(_complete_loans(spark, data_dir, ("interest",)), LABEL, "interest")
+    found = literal_table(spark, [(evaluator_auc(rates, "interest"),)], "auc double")
+    return found.withColumn("auc_percent", format_percent("auc"))
+
+
+_RATES = f"(SELECT 'rate' AS model, interest AS score, is_default FROM {sql.BOOK} WHERE isfinite(interest))"
+INTEREST_RATE_BASELINE_SQL = f"""
+    SELECT auc, {sql.AUC_PERCENT} AS auc_percent
+    FROM (SELECT max(auc) AS auc FROM {sql.rank_sum_auc(_RATES, "model")})"""

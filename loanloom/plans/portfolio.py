@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.functions.tenure import long_by_number, long_by_text, tenure_years
 from loanloom.operators import portfolio
 from loanloom.operators.distributions import count_by
+from loanloom.operators.reports import tenure_status_share
 from loanloom.plans import sql_parts as sql
 from loanloom.sources.tables import read_table
 
@@ -43,6 +44,32 @@ INTEREST_BY_GRADE_AND_TERM_SQL = f"""
     FROM {sql.PRICED_BOOK} GROUP BY ROLLUP (class, year_of_loan) HAVING count(*) > 0"""
 
 
+def instalment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans whose interest due is suspect, as the instalment is over 1% off their amount, term and rate."""
+    return portfolio.mispriced_loans(read_table(spark, data_dir, "loans"), tolerance=0.01)
+
+
+INSTALMENT_AUDIT_SQL = f"""
+    SELECT loan_id, user_id, monthly_payment, expected_payment, money::DOUBLE AS total_money,
+           {sql.TOTAL_MONEY.replace("monthly_payment", "expected_payment")}::DOUBLE AS expected_money
+    FROM (SELECT *, 12 * year_of_loan AS months, interest / 1200 AS rate,
+                 round_even(total_loan * if(rate = 0, 1 / months, rate / (1 - pow(1 + rate, -months))) * 100, 0) / 100
+                     AS expected_payment
+          FROM {sql.PRICED_BOOK} WHERE year_of_loan > 0 AND interest >= 0 AND isfinite(interest))
+    WHERE abs(monthly_payment - expected_payment) > abs(expected_payment) * 0.01"""
+
+
+def long_tenure_mortgage_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mix of mortgage statuses among the book's rows with more than five years of work."""
+    counted = count_by(read_table(spark, data_dir, "loans"), "work_year", "house_loan_status")
+    return tenure_status_share(counted, status="house_loan_status")
+
+
+LONG_TENURE_MORTGAGE_SHARE_SQL = f"""
+    SELECT house_loan_status, count(*) AS loans, count(*) / sum(count(*)) OVER () AS share
+    FROM loans WHERE {sql.YEARS} > 5 GROUP BY house_loan_status"""
+
+
 def long_tenure_text_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-tenure listing as it used to be made, by comparing text, to reconcile with old reports."""
     listing = portfolio.long_tenure_by_text(read_table(spark, data_dir, "loans"))

@@ -54,6 +54,7 @@ CONFUSION = """
     count(*) FILTER (score > 0.5 AND is_default = 1) AS tp, count(*) FILTER (score > 0.5 AND is_default = 0) AS fp,
     count(*) FILTER (score <= 0.5 AND is_default = 1) AS fn, count(*) FILTER (score <= 0.5 AND is_default = 0) AS tn"""
 F1 = "coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0)"
+AUC_PERCENT = "round_even(round(100 * auc, 12), 0)::INT || '%'"
 
 
 def rank_sum_auc(scored: str, by: str) -> str:

@@ -37,7 +37,8 @@ def stream_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_AMOUNT_HISTOGRAM_SQL = f"""
     SELECT {sql.BUCKET} AS bucket, bucket_lo, count(*) AS applications
     FROM (SELECT {sql.BUCKET_LO} AS bucket_lo FROM loan_applications
-          QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY submitted_at DESC NULLS LAST, submission_id DESC) = 1)
+          QUALIFY row_number() OVER (
+              PARTITION BY loan_id ORDER BY submitted_at DESC NULLS LAST, submission_id DESC) = 1)
     GROUP BY bucket_lo"""
 
 

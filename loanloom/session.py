@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sketches per industry and region stay in a hash table instead of forcing a sort of the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The JVM never compiles longer methods, which stages over many columns can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column expression is slow on tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

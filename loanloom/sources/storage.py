@@ -4,11 +4,14 @@ Publishing relies on an atomic rename, as Spark's streaming checkpoints do. The
 removed are the uniquely named ones that this module has just made itself.
 """
 
+import atexit
 import json
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +89,9 @@ def scratch_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanloom-"))
+    own_folder = tempfile.mkdtemp(prefix="loanloom-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(Path(own_folder).as_uri())
     return context.getCheckpointDir()
 
 

@@ -48,7 +48,8 @@ def _side(loan_id):
 
 
 def test_a_loans_side_depends_on_nothing_but_its_id(spark, odd_dir):
-    loans = {(row["loan_id"], row["user_id"], row["is_default"], _side(row["loan_id"])) for row in odd_tables()["loans"]}
+    rows = odd_tables()["loans"]
+    loans = {(row["loan_id"], row["user_id"], row["is_default"], _side(row["loan_id"])) for row in rows}
     assert_same_rows(features.train_test_split(spark, odd_dir).collect(), loans)
 
     cells, sides = Counter(row[2:] for row in loans), Counter(row[3] for row in loans)
@@ -57,6 +58,17 @@ def test_a_loans_side_depends_on_nothing_but_its_id(spark, odd_dir):
     assert_same_rows(features.split_label_balance(spark, odd_dir).collect(), balance)
 
 
+def test_test_loans_are_grouped_by_whether_their_borrower_is_in_training(spark, odd_dir):
+    loans = {row["loan_id"]: (row["user_id"], row["is_default"]) for row in odd_tables()["loans"]}
+    known = {user for loan_id, (user, _) in loans.items() if _side(loan_id) == "train"}
+    test = [row for loan_id, row in loans.items() if _side(loan_id) == "test"]
+    expected = []
+    for in_training in (False, True):
+        users, labels = zip(*(row for row in test if (row[0] in known) == in_training))
+        expected.append((in_training, len(set(users)), len(users), sum(labels) / len(labels)))
+    assert_same_rows(features.split_borrower_overlap(spark, odd_dir).collect(), expected)
+
+
 def test_an_empty_side_has_no_shares(spark, tmp_path):
     training = [loan(loan_id) for loan_id in range(9) if _side(loan_id) == "train"]
     (row,) = features.split_label_balance(spark, write_tables(tmp_path, loans=training)).collect()
@@ -65,10 +77,9 @@ def test_an_empty_side_has_no_shares(spark, tmp_path):
 
 @pytest.mark.parametrize("step", [1, 4, 1000, 2**32])
 def test_splits_and_folds_are_even_in_every_range_of_ids(spark, step):
-    ids = spark.range(100_000).select((F.col("id") * step).alias("loan_id"), F.floor(F.col("id") / 10_000).alias("part"))
-    for _, training, first_fold in ids.groupBy("part").agg(
-        F.count_if(split_side() == "train"), F.count_if(fold_number(3) == 0)
-    ).collect():
+    ids = spark.range(100_000).withColumn("loan_id", F.col("id") * step)
+    counts = [F.count_if(split_side() == "train"), F.count_if(fold_number(3) == 0)]
+    for _, training, first_fold in ids.groupBy(F.floor(F.col("id") / 10_000)).agg(*counts).collect():
         assert abs(training - 7500) < 220 and abs(first_fold - 3333) < 240
 
 

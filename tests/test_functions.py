@@ -120,7 +120,7 @@ def test_csv_fields_of_every_short_line(spark):
     lines = ["".join(parts) for length in range(9) for parts in itertools.product('a,"', repeat=length)]
     text = F.col("x")
     fields = F.when(delimited.csv_has_fields(text, 3), F.array(*(delimited.csv_field(text, i) for i in range(3))))
-    expected = [[value or None for value in found] if len(found or "") == 3 else None for found in map(fields_of, lines)]
+    expected = [[part or None for part in found] if len(found or "") == 3 else None for found in map(fields_of, lines)]
     assert computed(spark, fields, "x string", lines) == expected
 
 
@@ -153,6 +153,12 @@ def test_interest_due_equals_decimal_arithmetic(spark, prices):
     assert computed(spark, money.interest_due(), PRICES, doubles) == list(map(float, exact))
 
 
+def test_an_annuity_repays_the_principal(check):
+    priced = {(12000.0, 5, 11.47): 263.73, (3600.0, 3, 0.0): 100.0, (3600.0, 3, 1e-300): 100.0}
+    others = dict.fromkeys([(1.0, 0, 5.0), (1.0, 0, 0.0), (1.0, 3, -1.0), (1.0, 3, nan), (inf, 3, 5.0)])
+    check(money.annuity(), "total_loan double, year_of_loan int, interest double", priced | others)
+
+
 def test_money_sums_do_not_drift(spark):
     cents = random.Random(1).choices(range(-(10**6), 10**9), k=20_000)
     amounts = literal_table(spark, [(amount / 100,) for amount in cents], "x double")

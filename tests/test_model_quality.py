@@ -59,8 +59,8 @@ def test_the_presets_are_compared_on_the_same_loans(run, usable_ids):
 
 def test_balanced_classes_raise_the_recall(run):
     scores = run(models.forest_balanced_classes)
-    plain, balanced = (_held_out(scores, name).query("is_default == 1")[name] for name in ("score_plain", "score_balanced"))
-    assert (balanced > 0.5).mean() > (plain > 0.5).mean()
+    plain, balanced = (_held_out(scores, name).query("is_default == 1") for name in ("score_plain", "score_balanced"))
+    assert (balanced.score_balanced > 0.5).mean() > (plain.score_plain > 0.5).mean()
 
 
 def test_filling_in_means_scores_every_test_loan(run, usable_ids):

@@ -13,7 +13,8 @@ from tests.strict_csv import judge
 
 EDGES = [sign * (2**bits + step) for sign in (1, -1) for bits in (31, 63) for step in (-1, 0, 1)]
 NUMBERS = [*EDGES, "0" * 30 + "7", "-0", "01", "2", "1.50", "1.", ".5", "+1", "1e3", "-", " 1", "NaN", "٣", ""]
-QUOTING = ['""', '"1"', '"1,5"', '"a ""b"""', '""""', '"open', 'in"side', '"a"b', "a,b", "\\", '"\\"', "#", " ", "industry"]
+QUOTING = ['""', '"1"', '"1,5"', '"a ""b"""', '""""', '"open', 'in"side', '"a"b', "a,b", "\\", '"\\"']
+ODD_FIELDS = [*NUMBERS, *QUOTING, "#", " ", "industry"]
 
 
 def _lines(spark, texts):
@@ -22,8 +23,8 @@ def _lines(spark, texts):
 
 def test_every_odd_field_in_every_column_is_judged_as_the_rules_say(spark):
     rng = random.Random(3)
-    texts = [line(**{column: odd}) for column in LOAN_COLUMNS for odd in NUMBERS + QUOTING]
-    texts += [line(**{column: rng.choice(NUMBERS + QUOTING) for column in rng.sample(LOAN_COLUMNS, 3)}) for _ in texts]
+    texts = [line(**{column: odd}) for column in LOAN_COLUMNS for odd in ODD_FIELDS]
+    texts += [line(**{column: rng.choice(ODD_FIELDS) for column in rng.sample(LOAN_COLUMNS, 3)}) for _ in texts]
     texts += ["", HEADER, "\ufeff" + HEADER, "\ufeff" + line(), line() + ",", line()[:-2]]
     expected = [(number, *judge(text)) for number, text in enumerate(texts, 1)]
     lines = _lines(spark, texts)

@@ -104,7 +104,7 @@ def test_a_stopped_portfolio_run_is_finished_by_the_next(spark, text, tmp_path,
     finished = files_below(out)
 
     result = reports.publish_portfolio(spark, text, str(out))
-    assert_same_rows(result.collect(), [(report.name, 6, rows) for report, rows in zip(reports.PORTFOLIO, [3, 2, 6, 2])])
+    assert_same_rows(result.collect(), [(report.name, 6, n) for report, n in zip(reports.PORTFOLIO, [3, 2, 6, 2])])
     assert finished.items() < files_below(out).items()
 
     with pytest.raises(FileExistsError, match="another input"):
