@@ -24,10 +24,11 @@ def _undouble_quotes(text: Column) -> Column:
 
 
 def csv_has_fields(line: Column, count: int) -> Column:
-    """Whether the line consists of exactly `count` well-formed fields."""
+    """Whether the line consists of exactly `count` well-formed fields, for a count of two or more."""
     quoted = line.rlike(rf"\A{CSV_FIELD}(?:,{CSV_FIELD}){{{count - 1}}}\z")
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(line.contains('"'), quoted).otherwise(commas == count - 1)
+    # The line has that many pieces if all but one of them, a comma and the last piece make up its length.
+    leading, last = (F.octet_length(F.substring_index(line, ",", pieces)) for pieces in (count - 1, -1))
+    return F.when(line.contains('"'), quoted).otherwise(leading + 1 + last == F.octet_length(line))
 
 
 def csv_field(line: Column, position: int) -> Column:

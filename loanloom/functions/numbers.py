@@ -26,9 +26,8 @@ def finite_or(value: Column | str, fill: Column | float) -> Column:
 
 def all_finite(*values: Column | str) -> Column:
     """Whether none of the values is null, NaN or infinite. Never null."""
-    numbers = F.array(*values).cast("array<double>")
-    # Without a match, the overlap is null if a value is null and otherwise false.
-    return F.arrays_overlap(numbers, F.lit([math.nan, math.inf, -math.inf])).eqNullSafe(False)
+    # Only a finite number gives 0 when multiplied by 0; anything else makes the sum null or NaN.
+    return sum((as_column(value) * 0.0 for value in values), F.lit(0.0)).eqNullSafe(0.0)
 
 
 def plain_decimal(text: Column | str) -> Column:

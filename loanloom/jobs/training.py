@@ -45,9 +45,10 @@ def evaluate_forest(spark: SparkSession, csv_path: str, spec: ForestSpec, output
     typed = rows.withColumns(
         {name: F.col(name).cast(LOAN_TYPES[name]) for name in ("loan_id", "user_id", LABEL)}
         | {name: F.col(name).try_cast("double") for name in spec.numbers}
-    )
-    with storage.publishing(spark, output_path) as folder, modelling_table(typed, ["user_id", *spec.features]) as table:
-        loans, is_test = table.where(spec.can_use()).withColumn("split", split_side()), F.col("split") == TEST
+    ).withColumn("usable", spec.can_use())
+    columns = ["user_id", "usable", *spec.features]
+    with storage.publishing(spark, output_path) as folder, modelling_table(typed, columns) as table:
+        loans, is_test = table.where("usable").withColumn("split", split_side()), F.col("split") == TEST
         forest = Forest.train(loans.where(F.col("split") == TRAIN), spec)
         scores = forest.score(loans, only=is_test).select("loan_id", "user_id", LABEL, "split", "score")
         scores = scores.withColumn("prediction", predicts_default().cast("int"))
@@ -61,7 +62,7 @@ def evaluate_forest(spark: SparkSession, csv_path: str, spec: ForestSpec, output
             rows=rows.count(),
             columns=len(rows.columns),
             schema=dict(rows.dtypes),
-            loans_left_out=table.where(~spec.can_use()).count(),
+            loans_left_out=table.where("NOT usable").count(),
             forest=asdict(spec),
             importances=forest.importances(),
             metrics=metrics.first().asDict(),

@@ -101,22 +101,28 @@ def cross_validate(
     )
 
 
+def _stored_auc(scores: DataFrame, by: str) -> DataFrame:
+    """The `auc` of each group. The forests score once, and the result outlives the modelling table."""
+    with temporary_table(scores.select(by, LABEL, "score")) as stored:
+        return materialize(evaluate(stored, [by]).select(by, "auc"))
+
+
 def eliminate_features(table: DataFrame, spec: ForestSpec, steps: int, drop_per_step: int) -> DataFrame:
     """Train, note the test AUC, drop the least important features, and repeat on the same split."""
     if (steps - 1) * drop_per_step >= len(spec.features):
         raise ValueError("the last step would have no features left")
     loans = table.where(spec.can_use())
     training, test = (loans.where(split_side() == side) for side in (TRAIN, TEST))
-    size, results = loans.count(), []
+    size, lists, scores = loans.count(), [], []
     for step in range(1, steps + 1):
         forest = Forest.train(training, spec)
         ranked = list(forest.importances())
-        with temporary_table(forest.score(test).select(LABEL, "score")) as scores:
-            results.append((step, len(ranked), size, ",".join(ranked), evaluate(scores).first().auc))
+        lists.append((step, len(ranked), size, ",".join(ranked)))
+        scores.append(forest.score(test).withColumn("round_no", F.lit(step)))
         survivors = ranked[: len(ranked) - drop_per_step]
         spec = replace(spec, features=tuple(name for name in spec.features if name in survivors))
-    schema = "round_no int, feature_count int, loans bigint, features string, auc double"
-    return literal_table(table.sparkSession, results, schema)
+    found = literal_table(table.sparkSession, lists, "round_no int, feature_count int, loans bigint, features string")
+    return found.join(_stored_auc(reduce(DataFrame.unionByName, scores), "round_no"), "round_no", "left")
 
 
 def _with_each_feature_shuffled(loans: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -150,7 +156,6 @@ def permutation_importances(table: DataFrame, spec: ForestSpec) -> DataFrame:
         raise ValueError("only numeric features can be shuffled")
     training, test = (table.where(spec.can_use() & (split_side() == side)) for side in (TRAIN, TEST))
     scores = Forest.train(training, spec).score(_with_each_feature_shuffled(test, spec.features))
-    with temporary_table(scores.select("feature", LABEL, "score")) as stored:
-        found = materialize(evaluate(stored, ["feature"]).select("feature", "auc"))
+    found = _stored_auc(scores, "feature")
     unshuffled = found.where(F.col("feature").isNull()).select("auc").scalar()
     return found.dropna(subset="feature").withColumn("auc_loss", unshuffled - F.col("auc"))

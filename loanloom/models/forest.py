@@ -1,6 +1,6 @@
 """The random forest that predicts default, together with the preparation of its features."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Literal, Self
@@ -82,11 +82,12 @@ class FeatureEncoder:
     def arities(self) -> dict[str, int]:
         return {name: self.index.size(name) for name in self.spec.categories}
 
-    def transform(self, loans: DataFrame) -> DataFrame:
-        """Add `features`. The loans' own columns keep their gaps and their text."""
+    def transform(self, loans: DataFrame, arities: Mapping[str, int] | None = None) -> DataFrame:
+        """Add `features`, in which categories declare the given `arities`. The loans' own columns are unchanged."""
         slots = {name: F.col(name).alias(f"_{name}") for name in self.spec.features}
         slots |= {name: finite_or(name, mean).alias(f"_{name}") for name, mean in self.means.items()}
-        slots |= {name: _nominal(index_name(name), size, f"_{name}") for name, size in self.arities().items()}
+        for name, arity in (arities or self.arities()).items():
+            slots[name] = _nominal(index_name(name), arity, f"_{name}")
         encoded = self.index.encode(loans, self.spec.categories) if self.index else loans
         prepared = encoded.select(*loans.columns, *slots.values())
         return assemble(prepared, [f"_{name}" for name in slots]).select(*loans.columns, "features")
@@ -111,17 +112,19 @@ class Forest:
         if not size:
             raise ValueError("there are no loans to learn from")
         encoder = FeatureEncoder.fit(training, spec)
+        # MLlib refuses more categories than rows, which only the unused reserved number can bring about.
+        arities = {name: min(arity, size) for name, arity in encoder.arities().items()}
         classifier = RandomForestClassifier(
             labelCol=LABEL,
             numTrees=spec.trees,
             maxDepth=spec.depth,
-            maxBins=max([spec.bins, *encoder.arities().values()]),
+            maxBins=max([spec.bins, *arities.values()]),
             seed=spec.seed,
             # Each row remembers its node, so no level sends the trees to the tasks and walks them again.
             cacheNodeIds=True,
             checkpointInterval=-1,
         )
-        examples = encoder.transform(training).select("features", _nominal(LABEL, 2, LABEL))
+        examples = encoder.transform(training, arities).select("features", _nominal(LABEL, 2, LABEL))
         if spec.balanced:
             class_size = F.when(F.col(LABEL) == 1, defaults).otherwise(size - defaults)
             examples = examples.withColumn("weight", size / 2 / class_size)

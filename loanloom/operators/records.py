@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.delimited import CSV_FIELD, csv_contents, csv_field, csv_has_fields, csv_row
-from loanloom.functions.numbers import PLAIN_DECIMAL
+from loanloom.functions.numbers import PLAIN_DECIMAL, as_column
 from loanloom.schema import BIGINT, DOUBLE, INT, LABEL, LOAN_COLUMNS, LOAN_SCHEMA, LOAN_TYPES, TEXT
 
 REQUIRED_COLUMNS = ("loan_id", "user_id", LABEL)
@@ -49,9 +49,9 @@ _VALID_LINE = r"\A" + ",".join(_FIELD_PATTERNS) + r"\z"
 _VALID_START = r"\A" + "".join(f"(?:{field}," for field in _FIELD_PATTERNS) + ")?" * len(_FIELD_PATTERNS)
 
 
-def field(column: str) -> Column:
+def field(column: str, line: Column | str = "line") -> Column:
     """A record's text for one of the loan columns; null if it is empty."""
-    return csv_field(F.col("line"), LOAN_COLUMNS.index(column))
+    return csv_field(as_column(line), LOAN_COLUMNS.index(column))
 
 
 def has_loan_shape() -> Column:
@@ -82,8 +82,8 @@ def records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def flag_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `is_record` and the named fields, which are null on other lines, so that no line is lost."""
-    flagged = lines.withColumn("is_record", is_record())
-    return flagged.withColumns({name: F.when(F.col("is_record"), field(name)) for name in columns})
+    record = F.when(F.col("is_record"), F.col("line"))
+    return lines.withColumn("is_record", is_record()).withColumns({name: field(name, record) for name in columns})
 
 
 def _bad_column() -> Column:

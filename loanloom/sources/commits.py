@@ -83,8 +83,7 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of `wanted`, which holds some or all of the key columns."""
         base, changed = self._stored(*self._live_commits())
-        if few_enough_to_broadcast(wanted):
-            wanted = F.broadcast(wanted)
+        wanted = F.broadcast(wanted) if few_enough_to_broadcast(wanted) else wanted.distinct()
         return newest_per_key(matching(base.unionByName(changed), wanted), self.key, self.version)
 
     def compact(self, after_batches: int = 1) -> None:
