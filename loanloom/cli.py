@@ -51,6 +51,12 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.write.parquet(folder)
 
 
+def _describe(name: str | None) -> str:
+    if name:
+        return inspect.getdoc(QUERIES[name])
+    return "\n".join(f"{name:34}{_describe(name).splitlines()[0]}" for name in QUERIES)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish one report from delivered CSV text."""
     reports.publish_report(spark, REPORTS[args.name], args.input, args.output, args.one_file)
@@ -165,7 +171,8 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (histograms, counts, add(query, "data_dir", names=list(QUERIES)), add(sql, "data_dir", "statement")):
         command.add_argument("--output", help="publish all rows as Parquet instead of showing the first ones")
 
-    commands.add_parser("list", help="List the named queries.")
+    command = commands.add_parser("list", help="List the named queries, or describe one.")
+    command.add_argument("name", nargs="?", choices=list(QUERIES), metavar="NAME")
     return parser
 
 
@@ -173,8 +180,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, in the given session or else in a new one, and return the exit status."""
     args = build_parser().parse_args(argv)
     if args.command == "list":
-        for name, function in QUERIES.items():
-            print(f"{name:34}{inspect.getdoc(function).splitlines()[0]}")
+        print(_describe(args.name))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from loanloom.jobs.summary import write_summary
 from loanloom.operators.keys import distinct_loans, join_lookup
 from loanloom.operators.ordering import batch_number
-from loanloom.operators.records import QUARANTINED, VALID, parse_lines
+from loanloom.operators.records import HEADER, QUARANTINED, VALID, parse_lines
 from loanloom.schema import BIGINT, INSTANT, LINE_SCHEMA, LOAN_COLUMNS, LOAN_SCHEMA
 from loanloom.sources import storage
 from loanloom.sources.commits import Commits, KeyedTable
@@ -16,6 +17,7 @@ from loanloom.sources.commits import Commits, KeyedTable
 # Where a row came from, in the order that decides which row of a loan wins. Null in the opening book.
 _ORIGIN = (StructField("exported_at", INSTANT), StructField("file_id", BIGINT), StructField("line_no", BIGINT))
 _REJECT_SCHEMA = "file_id bigint, line_no bigint, reason string, bad_column string, line string"
+_TABLE_BY_STATUS = {VALID: "rows", HEADER: "headers", QUARANTINED: "rejected"}
 BATCHES = 3
 
 
@@ -66,8 +68,7 @@ class LoanBook:
             raise FileNotFoundError("the book has to be created before deliveries are merged into it")
         with storage.temporary_folder(self._spark) as work:
             sorted_lines = self._sort_into_batches(lines, files, batches, work)
-            with self._unlisted.commit(_next(self._unlisted.numbers())) as folder:
-                sorted_lines.where(F.col("batch").isNull()).select(*LINE_SCHEMA.names).write.parquet(f"{folder}/lines")
+            self._set_aside(sorted_lines.where(F.col("batch").isNull()))
             for batch in range(batches):
                 if storage.exists(self._spark, f"{work}/lines/batch={batch}"):
                     self._apply(sorted_lines.where(F.col("batch") == batch).drop("batch"))
@@ -83,14 +84,21 @@ class LoanBook:
         pending = join_lookup(lines, log, "file_id", spread_by="line_no").where(is_pending).drop("applied")
         return storage.materialize(pending, f"{work}/lines", partition_by="batch")
 
+    def _set_aside(self, lines: DataFrame) -> None:
+        with self._unlisted.commit(_next(self._unlisted.numbers())) as folder:
+            stored = storage.materialize(lines.select(*LINE_SCHEMA.names), f"{folder}/lines")
+            write_summary(self._spark, folder, "merge_book", unlisted_lines=stored.count())
+
     def _apply(self, lines: DataFrame) -> None:
-        table = self._table
+        table, account = self._table, Observation()
+        counts = [F.count_if(F.col("status") == status).alias(f"{status}_lines") for status in _TABLE_BY_STATUS]
         with table.changes.commit(_next(table.changes.numbers() + table.snapshots.numbers())) as folder:
-            parse_lines(lines).write.parquet(folder, partitionBy="status")
-            for status, name in ((VALID, "rows"), (QUARANTINED, "rejected")):
+            parse_lines(lines).observe(account, *counts).write.parquet(folder, partitionBy="status")
+            for status, name in _TABLE_BY_STATUS.items():
                 storage.make_folder(self._spark, f"{folder}/status={status}")
                 storage.rename(self._spark, f"{folder}/status={status}", f"{folder}/{name}")
             lines.select("file_id").distinct().write.parquet(f"{folder}/files")
+            write_summary(self._spark, folder, "merge_book", **account.get)
 
 
 def _next(numbers: Sequence[int]) -> int:

@@ -14,10 +14,11 @@ from loanloom.sources import storage
 
 def train_model(loans: DataFrame, spec: ForestSpec, model_path: str) -> None:
     """Train on every usable loan, each once, and publish the forest as a new folder."""
-    spark = loans.sparkSession
-    storage.require_absent(spark, model_path)
-    with modelling_table(loans.where(spec.can_use()), spec.features) as table:
-        Forest.train(table, spec).save(spark, model_path)
+    spark, usable = loans.sparkSession, loans.where(spec.can_use())
+    with storage.publishing(spark, model_path) as folder, modelling_table(usable, spec.features) as table:
+        forest = Forest.train(table, spec)
+        forest.save(spark, folder)
+        write_summary(spark, folder, "train_model", training_loans=table.count(), importances=forest.importances())
 
 
 def assess(applications: DataFrame, forest: Forest) -> DataFrame:

@@ -7,7 +7,7 @@ A report's folder appears only when it is complete, and is never replaced.
 from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -67,14 +67,16 @@ def _write_ranking(rows: DataFrame, folder: str) -> None:
     _write_lines(rows, folder)
 
 
-def _write_shares(rows: DataFrame, folder: str) -> None:
+def _write_shares(rows: DataFrame, folder: str, precision: str = "double") -> None:
     with single_file(rows.sparkSession, f"{folder}/shares.csv") as parts:
-        write_csv(rows.drop("loans").withColumn("share", F.col("share").cast("float")), parts, one_part=True)
+        write_csv(rows.drop("loans").withColumn("share", F.col("share").cast(precision)), parts, one_part=True)
 
 
 INDUSTRY_RANKING = Summary("industry_ranking_job", ("industry",), reports.industry_ranking, _write_ranking)
 AMOUNT_HISTOGRAM = Summary("amount_histogram_job", ("total_loan",), reports.amount_histogram, _write_lines)
-EMPLOYER_SHARE = Summary("employer_share_job", ("employer_type",), reports.employer_share, _write_shares)
+EMPLOYER_SHARE = Summary(
+    "employer_share_job", ("employer_type",), reports.employer_share, partial(_write_shares, precision="float")
+)
 TENURE_STATUS_SHARE = Summary(
     "tenure_status_share_job", ("work_year", "censor_status"), reports.tenure_status_share, _write_shares
 )

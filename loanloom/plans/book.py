@@ -30,7 +30,10 @@ PREVIEW_STATEMENT = """
 
 
 def loans_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the book as CSV and return what the files hold."""
+    """Export the book as CSV and return what the files hold.
+
+    Every row and value comes back as it was, except that CSV cannot tell empty text from null.
+    """
     return export_csv(read_table(spark, data_dir, "loans"), scratch_path(spark, "loans_csv"))
 
 
@@ -59,7 +62,11 @@ TABLE_SHAPE_SQL = """
 
 
 def loan_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type, gaps, distinct values, range and mean of each column of the book."""
+    """The type, gaps, distinct values, range and mean of each column of the book.
+
+    All figures are exact and include repeated rows. NaN and infinities are counted on their own and take no
+    part in the distinct values, the range or the mean.
+    """
     return profiling.profile_columns(read_table(spark, data_dir, "loans"))
 
 
@@ -77,7 +84,10 @@ LOAN_TABLE_PROFILE_SQL = " UNION ALL ".join(
 
 
 def category_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the values of every text column by number of loans, with their shares."""
+    """Rank the values of every text column by number of loans, with their shares.
+
+    Repeated rows count. Values with equal counts share a rank, and the ranks after them skip.
+    """
     return rank_categories(read_table(spark, data_dir, "loans"), TEXT_FEATURES)
 
 
@@ -88,7 +98,11 @@ CATEGORY_RANKINGS_SQL = f"""
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixed-width histograms of the main amounts, rates and scores, over their whole range."""
+    """Fixed-width histograms of the main amounts, rates and scores, over their whole range.
+
+    Only occupied buckets appear. Missing values have a bucket without bounds, so that each column's counts
+    add up to the book's rows.
+    """
     return histograms(read_table(spark, data_dir, "loans"), HISTOGRAM_WIDTHS)
 
 
@@ -102,7 +116,11 @@ NUMERIC_HISTOGRAMS_SQL = " UNION ALL ".join(
 
 
 def application_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the category mix of new submissions with the book's, and expose unseen categories."""
+    """Compare the category mix of new submissions with the book's, and expose unseen categories.
+
+    Each loan and each submission counts once. A model cannot tell an unseen category from a missing one, so
+    a growing share of them is a reason to train again.
+    """
     book = distinct_loans(read_table(spark, data_dir, "loans"), *SEGMENT_COLUMNS)
     submissions = without_copies(read_table(spark, data_dir, "loan_applications"), ["submission_id"], *SEGMENT_COLUMNS)
     return profiling.category_drift(book, submissions, SEGMENT_COLUMNS)
@@ -123,7 +141,10 @@ APPLICATION_CATEGORY_DRIFT_SQL = sql.for_each(
 
 
 def amount_histogram_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of loan sizes within each industry, with running shares."""
+    """The distribution of loan sizes within each industry, with running shares.
+
+    Only rows in the 41 reporting bands count, repeats included.
+    """
     return amount_shares(read_table(spark, data_dir, "loans"), by="industry")
 
 
@@ -135,7 +156,11 @@ AMOUNT_HISTOGRAM_BY_INDUSTRY_SQL = f"""
 
 
 def employer_share_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each industry's mix of employer types with that of the whole book."""
+    """Compare each industry's mix of employer types with that of the whole book.
+
+    A `lift` above 1 marks an employer type that is more common in the industry than overall. Repeated rows
+    count.
+    """
     return mix_against_book(read_table(spark, data_dir, "loans"), by="industry", of="employer_type")
 
 

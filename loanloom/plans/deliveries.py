@@ -18,7 +18,10 @@ def _lines_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def loan_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the valid delivered lines into a typed table, and quarantine the others."""
+    """Load the valid delivered lines into a typed table, and quarantine the others.
+
+    Every valid line becomes a row with its file and line number, even if its loan has come before.
+    """
     return ingest_lines(read_table(spark, data_dir, "loan_lines"), scratch_path(spark, "ingest"))
 
 
@@ -26,7 +29,11 @@ LOAN_INGEST_SQL = f"SELECT * FROM {sql.VALID_LOANS}"
 
 
 def loan_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered lines that cannot be used, with the reason and the column at fault."""
+    """The delivered lines that cannot be used, with the reason and the column at fault.
+
+    The reason is `shape` if the line is not 42 CSV fields, and `value` if a field breaks its column's rule;
+    the first such column is named. Headers are no fault and are not listed.
+    """
     return rejected_lines(read_table(spark, data_dir, "loan_lines"))
 
 
@@ -39,7 +46,11 @@ LOAN_LINE_REJECTS_SQL = f"""
 
 
 def delivery_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the copies of files that differ in size from what was sent."""
+    """Find the copies of files that differ in size from what was sent.
+
+    Every copy that was logged or received gets a row with its shortfall in lines and bytes. It is
+    `complete`, a `mismatch`, `unchecked` if the sender gave no size, or `unlisted` if the log lacks it.
+    """
     return deliveries.check_completeness(*_lines_and_log(spark, data_dir))
 
 
@@ -54,7 +65,11 @@ DELIVERY_COMPLETENESS_CHECK_SQL = f"""
 
 
 def industry_recount_after_recopy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count records per industry with one copy of each file, and show what the other copies add."""
+    """Count records per industry with one copy of each file, and show what the other copies add.
+
+    A file that was cut short and sent again would otherwise count twice. The copy with the most bytes
+    stands for its file.
+    """
     return deliveries.recount_current_copies(*_lines_and_log(spark, data_dir), "industry")
 
 
@@ -68,7 +83,11 @@ INDUSTRY_RECOUNT_AFTER_RECOPY_SQL = f"""
 
 
 def loan_book_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the loan book, merge all deliveries into it, newest export winning, and return it."""
+    """Store the loan book, merge all deliveries into it, newest export winning, and return it.
+
+    A valid line of a logged file replaces or adds its whole loan. Between equally new exports the higher
+    file id wins, then the later line. `source_file_id` tells which file a row came from.
+    """
     book = LoanBook(spark, scratch_path(spark, "loan_book"))
     book.create(read_table(spark, data_dir, "loans"))
     book.merge(*_lines_and_log(spark, data_dir))
@@ -84,7 +103,11 @@ LOAN_BOOK_UPSERT_SQL = f"""
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each delivered column's type, and count the stray values that keep it from being numeric."""
+    """Infer each delivered column's type, and count the stray values that keep it from being numeric.
+
+    Fields are counted as empty, integer, decimal or text. A single text value makes its column a string, so
+    a small count of them points to dirt and not to a text column.
+    """
     return deliveries.infer_column_types(read_table(spark, data_dir, "loan_lines"))
 
 
@@ -103,7 +126,10 @@ CSV_TYPE_INFERENCE_SQL = f"WITH records AS MATERIALIZED {sql.RECORDS} " + sql.fo
 
 
 def line_field_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every raw value at every field position, to expose junk and shifted columns."""
+    """Count every raw value at every field position, to expose junk and shifted columns.
+
+    All lines take part and are cut at every comma, quoted or not, so that nothing is repaired or hidden.
+    """
     pieces = deliveries.explode_fields(read_table(spark, data_dir, "loan_lines"))
     return count_by(pieces, "field_position", "field_value", name="occurrences")
 
@@ -116,7 +142,10 @@ LINE_FIELD_VALUE_COUNTS_SQL = """
 
 
 def industry_token_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the lines on which a reader that skips empty fields takes the wrong value for the industry."""
+    """Find the lines on which a reader that skips empty fields takes the wrong value for the industry.
+
+    Returns the industry's field by position beside the value that such a reader would have counted.
+    """
     return deliveries.token_shifts(read_table(spark, data_dir, "loan_lines"), LOAN_COLUMNS.index("industry"))
 
 

@@ -12,20 +12,33 @@ CODE_COLUMNS = ("user_id", "title", "post_code")
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's area under the ROC curve to within 0.002, without sorting its scores."""
+    """Each model's area under the ROC curve to within 0.002, without sorting its scores.
+
+    It is read from a thousand quantiles of the scores of each outcome. The class sizes are exact.
+    """
     return sketches.approximate_auc(judged_predictions(read_table(spark, data_dir, "loan_scores")), BY_MODEL)
 
 
 def numeric_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of every numeric feature, each within 0.1% of the rows of its true place."""
+    """Percentiles of every numeric feature, each within 0.1% of the rows of its true place.
+
+    Each estimate is a value that occurs in the column. Missing values are not counted.
+    """
     return sketches.column_percentiles(read_table(spark, data_dir, "loans"), NUMERIC_FEATURES, PERCENTS)
 
 
 def distinct_borrowers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many borrowers stand behind the loans of each industry and region, with totals."""
+    """About how many borrowers stand behind the loans of each industry and region, with totals.
+
+    Row counts are exact and borrowers have a standard error below 1%. `row_level` is `region`, `industry`
+    or `total`, and a borrower in several groups counts once in their total.
+    """
     return sketches.distinct_borrowers(read_table(spark, data_dir, "loans"), outer="industry", inner="region")
 
 
 def frequent_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The borrowers, titles and postal areas that each fill more than 1% of the book."""
+    """The borrowers, titles and postal areas that each fill more than 1% of the book.
+
+    No such value is missed. A count may be too high by up to 0.1% of the rows.
+    """
     return sketches.frequent_codes(read_table(spark, data_dir, "loans"), CODE_COLUMNS)

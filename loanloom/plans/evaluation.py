@@ -1,4 +1,8 @@
-"""How the models in use are doing, from their prediction log."""
+"""How the models in use are doing, from their prediction log.
+
+A row is judged if its score lies in [0, 1] and its outcome is known. Unless a query says otherwise,
+all judged rows count, repeated ones too.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +25,10 @@ def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_defaulters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loans and borrowers that each model expects to default."""
+    """The loans and borrowers that each model expects to default.
+
+    A loan is listed once per model that scores it above 0.5, whether or not its outcome is known.
+    """
     return predictions.flagged_loans(_log(spark, data_dir))
 
 
@@ -31,7 +38,10 @@ PREDICTED_DEFAULTERS_SQL = """
 
 
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's confusion counts, precision, recall, F1 and accuracy."""
+    """Each model's confusion counts, precision, recall, F1 and accuracy.
+
+    Every row of the log counts; those without a valid score or a known outcome are counted as `skipped`.
+    """
     return predictions.confusion_by_model(_log(spark, data_dir))
 
 
@@ -46,7 +56,11 @@ CONFUSION_METRICS_SQL = f"""
 
 
 def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's exact area under the ROC curve, also as a whole percentage."""
+    """Each model's exact area under the ROC curve, also as a whole percentage.
+
+    The area is the chance that a default scores higher than a repaid loan, with ties counting half. It is
+    null for a model that has seen only one outcome.
+    """
     return metrics.evaluate(_judged(spark, data_dir), BY_MODEL).select(
         *BY_MODEL, "positives", "negatives", "auc", format_percent("auc").alias("auc_percent")
     )
@@ -58,7 +72,10 @@ ROC_AUC_EXACT_SQL = f"""
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's full ROC and precision-recall curves."""
+    """Each model's full ROC and precision-recall curves.
+
+    There is a point for every distinct score, at which that score and all higher ones are flagged.
+    """
     return metrics.curve_points(_judged(spark, data_dir), BY_MODEL)
 
 
@@ -76,7 +93,10 @@ THRESHOLD_CURVE_SQL = f"""
 
 
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cutoff that gives each model its best F1, beside the F1 at the usual 0.5."""
+    """The cutoff that gives each model its best F1, beside the F1 at the usual 0.5.
+
+    Scores at or above the threshold are flagged. Of equally good thresholds the highest is chosen.
+    """
     return metrics.best_f1(_judged(spark, data_dir), BY_MODEL)
 
 
@@ -87,7 +107,11 @@ BEST_F1_THRESHOLD_SQL = f"""
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's Brier score, log loss, Kolmogorov-Smirnov statistic and average precision."""
+    """Each model's Brier score, log loss, Kolmogorov-Smirnov statistic and average precision.
+
+    The first two judge the scores as probabilities and should be low; the others judge their order and
+    should be high.
+    """
     return metrics.score_quality(_judged(spark, data_dir), BY_MODEL)
 
 
@@ -100,7 +124,10 @@ SCORE_QUALITY_SQL = f"""
 
 
 def score_decile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted against observed default rates per score decile, and the defaults caught so far."""
+    """Predicted against observed default rates per score decile, and the defaults caught so far.
+
+    Decile 1 holds a model's riskiest tenth of loans. Each loan counts once, and ids break ties in score.
+    """
     return metrics.score_deciles(predictions.distinct_predictions(_log(spark, data_dir)), BY_MODEL)
 
 
@@ -116,7 +143,10 @@ SCORE_DECILE_REPORT_SQL = f"""
 
 
 def metrics_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's confusion counts, F1 and AUC per industry; unknown loans join the null industry."""
+    """Each model's confusion counts, F1 and AUC per industry; unknown loans join the null industry.
+
+    A model that does well overall can still fail in one industry. Outcomes are those of the log.
+    """
     judged, by = _judged(spark, data_dir), [*BY_MODEL, "industry"]
     industries = distinct_loans(read_table(spark, data_dir, "loans"), "industry")
     found = metrics.evaluate_segments(judged, industries, by)
@@ -130,7 +160,10 @@ METRICS_BY_INDUSTRY_SQL = f"""
 
 
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many loans would change sides between two models, and which of them was right."""
+    """How many loans would change sides between two models, and which of them was right.
+
+    One row per pair of models, over the loans that both have scored, each once.
+    """
     return predictions.compare_models(_log(spark, data_dir))
 
 
@@ -145,7 +178,11 @@ MODEL_DISAGREEMENT_SQL = f"""
 
 
 def approval_cutoff_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interest earned against principal lent to defaulters, at each approval cutoff of each model."""
+    """Interest earned against principal lent to defaulters, at each approval cutoff of each model.
+
+    Cutoffs run from 5% to 100% in steps of 5, and approve the scores up to them. Only priced loans of the
+    book count, each once, and only repaid ones earn interest.
+    """
     return predictions.value_at_cutoffs(_log(spark, data_dir), read_table(spark, data_dir, "loans"), CUTOFF_PERCENTS)
 
 
@@ -161,7 +198,11 @@ APPROVAL_CUTOFF_VALUE_SQL = f"""
 
 
 def expected_defaults_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The principal that each model expected to default in each grade, beside what did default."""
+    """The principal that each model expected to default in each grade, beside what did default.
+
+    A loan is expected to lose its score times its principal. Only priced loans of the book count, each
+    once.
+    """
     return predictions.expected_defaults(_log(spark, data_dir), read_table(spark, data_dir, "loans"), by="class")
 
 
@@ -173,7 +214,11 @@ EXPECTED_DEFAULTS_BY_GRADE_SQL = f"""
 
 
 def borrower_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The borrowers whom each model expects to default, with all the principal lent to them."""
+    """The borrowers whom each model expects to default, with all the principal lent to them.
+
+    One flagged loan puts a borrower on a model's list. The book says who holds a loan; loans that it lacks
+    are ignored.
+    """
     return predictions.flagged_borrowers(_log(spark, data_dir), read_table(spark, data_dir, "loans"))
 
 

@@ -16,7 +16,11 @@ from loanloom.sources.tables import read_table
 
 
 def category_index_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store the dictionaries that number the values of the text columns."""
+    """Learn and store the dictionaries that number the values of the text columns.
+
+    Numbers start at 0 with the value in the most rows. Each column ends with a reserved entry for nulls and
+    unseen values, whose count is that of the null rows.
+    """
     loans = read_table(spark, data_dir, "loans")
     return CategoryIndex.fit(loans, TEXT_FEATURES, scratch_path(spark, "categories")).entries()
 
@@ -35,7 +39,11 @@ _INDEX = """(SELECT min(category_index) FROM dictionary
 
 
 def category_index_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each submission with the book's dictionaries, keeping nulls and unseen values."""
+    """Encode each submission with the book's dictionaries, keeping nulls and unseen values.
+
+    A column's number is named after it, like `class2`. Submissions have no say in the numbering, and a
+    redelivered one appears once.
+    """
     index = CategoryIndex.fit(read_table(spark, data_dir, "loans"), TEXT_FEATURES)
     submissions = read_table(spark, data_dir, "loan_applications").select("submission_id", "loan_id", *TEXT_FEATURES)
     # Copies are removed after encoding, when the rows to shuffle are a few integers.
@@ -49,7 +57,10 @@ CATEGORY_INDEX_APPLY_SQL = f"""
 
 
 def incomplete_loans_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the loans that have every numeric feature, and account for each loan that is dropped."""
+    """Store the loans that have every numeric feature, and account for each loan that is dropped.
+
+    Returns every loan once, with the names of the features it lacks and whether it was kept.
+    """
     loans = read_table(spark, data_dir, "loans")
     return keep_complete_loans(loans, NUMERIC_FEATURES, scratch_path(spark, "complete_loans"))
 
@@ -65,7 +76,10 @@ INCOMPLETE_LOANS_DROP_SQL = f"""
 
 
 def missing_mean_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill each loan's missing numeric features with the means of the book."""
+    """Fill each loan's missing numeric features with the means of the book.
+
+    Each loan counts once, in the means as well. `missing_count` says how many of its values were filled.
+    """
     loans = distinct_loans(read_table(spark, data_dir, "loans"), *CORE_FEATURES)
     return fill_with_own_means(loans, CORE_FEATURES).select("loan_id", "missing_count", *CORE_FEATURES)
 
@@ -89,7 +103,10 @@ def _slots_sql(features: tuple[str, ...]) -> str:
 
 
 def feature_vectors_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each loan's 26 numeric features as one vector beside its label, and show the slots."""
+    """Store each loan's 26 numeric features as one vector beside its label, and show the slots.
+
+    Slots follow the order of the table. No loan is dropped: a missing value shows as a null slot.
+    """
     return _stored_vectors(spark, data_dir, CORE_FEATURES)
 
 
@@ -97,7 +114,10 @@ FEATURE_VECTORS_NUMERIC_SQL = f"SELECT loan_id, is_default, {_slots_sql(CORE_FEA
 
 
 def feature_vectors_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all 39 features of each loan, text as numbers, as one vector, and show the slots."""
+    """Store all 39 features of each loan, text as numbers, as one vector, and show the slots.
+
+    The numbers are those of `category_index_fit`, and their dictionaries are stored with the vectors.
+    """
     return _stored_vectors(spark, data_dir, ALL_FEATURES)
 
 
@@ -105,22 +125,34 @@ FEATURE_VECTORS_FULL_SQL = f"{_DICTIONARY} SELECT loan_id, is_default, {_slots_s
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each loan on the training or the test side, about three to one, the same way every time."""
+    """Put each loan on the training or the test side, about three to one, the same way every time.
+
+    The side is a hash of the id, so copies of a loan stay together and new loans move no old ones.
+    """
     return distinct_loans(read_table(spark, data_dir, "loans"), "user_id", LABEL).withColumn("split", split_side())
 
 
 def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How defaults and repaid loans are represented on the two sides of the split."""
+    """How defaults and repaid loans are represented on the two sides of the split.
+
+    One row per label, with its loans on each side and its share of that side.
+    """
     return label_balance(train_test_split(spark, data_dir))
 
 
 def split_borrower_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many test loans belong to borrowers known from training, which can flatter a model."""
+    """How many test loans belong to borrowers known from training, which can flatter a model.
+
+    The test side is divided by `in_training`, with the borrowers, loans and default rate of either part.
+    """
     return borrower_overlap(train_test_split(spark, data_dir))
 
 
 def category_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each text feature alone says about default, to decide whether it is worth encoding."""
+    """How much each text feature alone says about default, to decide whether it is worth encoding.
+
+    Each loan counts once. Rare categories inflate the value, so read it beside their number.
+    """
     loans = distinct_loans(read_table(spark, data_dir, "loans"), LABEL, *TEXT_FEATURES)
     return information_values(loans, TEXT_FEATURES)
 
@@ -137,7 +169,11 @@ CATEGORY_INFORMATION_VALUE_SQL = sql.for_each(
 
 
 def feature_auc_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each numeric feature alone separates defaults from repaid loans."""
+    """How well each numeric feature alone separates defaults from repaid loans.
+
+    The feature's value serves as the score of each loan that has it. An AUC of 0.5 means no signal, and one
+    below it a feature that falls with risk.
+    """
     loans = distinct_loans(read_table(spark, data_dir, "loans"), LABEL, *NUMERIC_FEATURES)
     return screen_features(loans, NUMERIC_FEATURES)
 
@@ -154,7 +190,10 @@ FEATURE_AUC_SCREENING_SQL = f"WITH book AS MATERIALIZED {sql.BOOK} {_SCREENING}"
 
 
 def application_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which numeric features run higher or lower in new submissions than in the book the model learns from."""
+    """Which numeric features run higher or lower in new submissions than in the book the model learns from.
+
+    `chance_higher` is the exact chance that a submission's value beats a book loan's: 0.5 without drift.
+    """
     book = distinct_loans(read_table(spark, data_dir, "loans"), *NUMERIC_FEATURES)
     submissions = without_copies(read_table(spark, data_dir, "loan_applications"), ["submission_id"], *NUMERIC_FEATURES)
     return numeric_drift(book, submissions, NUMERIC_FEATURES)
@@ -170,7 +209,11 @@ _CORRELATED = (*CORE_FEATURES, LABEL)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linear correlation between every two model features, and of each with default."""
+    """The linear correlation between every two model features, and of each with default.
+
+    All pairs are measured on the same loans, the complete ones, each once. A pair with a constant column
+    has no correlation.
+    """
     return correlations(distinct_loans(read_table(spark, data_dir, "loans"), *_CORRELATED), _CORRELATED)
 
 

@@ -33,17 +33,28 @@ def _evaluate_on_export(spark: SparkSession, data_dir: str, spec: ForestSpec) ->
 
 
 def default_forest_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From a CSV export of the book to metrics, with the deep forest on 26 numeric features."""
+    """From a CSV export of the book to metrics, with the deep forest on 26 numeric features.
+
+    Returns every complete loan once with its side of the split; test loans also have a score and a
+    prediction. The metrics and importances are logged and stored in the run's summary.
+    """
     return _evaluate_on_export(spark, data_dir, NUMERIC_FOREST)
 
 
 def default_forest_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From a CSV export of the book to metrics, with the shallow forest on all 39 features."""
+    """From a CSV export of the book to metrics, with the shallow forest on all 39 features.
+
+    The eight text features, dates among them, are unordered categories learned from the training side. The
+    result has the form of `default_forest_numeric_job`.
+    """
     return _evaluate_on_export(spark, data_dir, FULL_FOREST)
 
 
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the numeric features by how much the default forest relies on them."""
+    """Rank the numeric features by how much the default forest relies on them.
+
+    Importance is the share of the decrease in Gini impurity on the training side; an unused feature has 0.
+    """
     loans = _complete_loans(spark, data_dir).where(split_side() == TRAIN)
     with modelling_table(loans, CORE_FEATURES) as table:
         shares = Forest.train(table, NUMERIC_FOREST).importances()
@@ -52,13 +63,20 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_permutation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much test AUC a forest loses when each of its features is shuffled between loans."""
+    """How much test AUC a forest loses when each of its features is shuffled between loans.
+
+    A loss near 0 means that the forest can do without the feature, perhaps because another one repeats it.
+    """
     with modelling_table(_complete_loans(spark, data_dir), CORE_FEATURES) as table:
         return permutation_importances(table, TRIAL_FOREST)
 
 
 def application_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the default model, then load it to decide the current version of every application."""
+    """Train and save the default model, then load it to decide the current version of every application.
+
+    The latest submission is current. It is declined if its score is above 0.5 and otherwise approved; one
+    that lacks a feature gets no score and goes to review.
+    """
     folder = scratch_path(spark, "application_decisions")
     train_model(read_table(spark, data_dir, "loans"), NUMERIC_FOREST, f"{folder}/model")
     applications = read_table(spark, data_dir, "loan_applications")
@@ -66,46 +84,71 @@ def application_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_tuning_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search forest size, depth and cutoff for the best F1 by three-fold cross-validation."""
+    """Search forest size, depth and cutoff for the best F1 by three-fold cross-validation.
+
+    One row per setting, with confusion counts over all complete loans, each scored by a forest that has not
+    seen it. `chosen` marks the one best setting.
+    """
     with modelling_table(_complete_loans(spark, data_dir), CORE_FEATURES) as table:
         return cross_validate(table, NUMERIC_FOREST, sizes=(50, 100), depths=(5, 10), cutoff_percents=(20, 30, 40, 50))
 
 
 def forest_preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the same held-out loans with the 26-feature and the 39-feature forest."""
+    """Score the same held-out loans with the 26-feature and the 39-feature forest.
+
+    Only loans that both forests can use take part. Their metrics stand side by side in the run's summary.
+    """
     specs = {"score_numeric": NUMERIC_FOREST, "score_full": FULL_FOREST}
     loans = _complete_loans(spark, data_dir, NUMERIC_FEATURES)
     return training.compare_forests(loans, specs, scratch_path(spark, "preset_comparison")).drop("complete")
 
 
 def forest_balanced_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score held-out loans with a plain forest and with one that weighs both classes equally."""
+    """Score held-out loans with a plain forest and with one that weighs both classes equally.
+
+    Balancing catches more defaults and declines more good loans; the run's summary shows the trade.
+    """
     specs = {"score_plain": TRIAL_FOREST, "score_balanced": replace(TRIAL_FOREST, balanced=True)}
     loans = _complete_loans(spark, data_dir)
     return training.compare_forests(loans, specs, scratch_path(spark, "class_weights")).drop("complete")
 
 
 def missing_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score held-out loans with a forest that leaves incomplete loans out and one that fills in means."""
+    """Score held-out loans with a forest that leaves incomplete loans out and one that fills in means.
+
+    The means come from the training side. Both forests are judged on the complete test loans, and the run's
+    summary also gives the share of test loans that each can score.
+    """
     specs = {"score_drop": TRIAL_FOREST, "score_mean": replace(TRIAL_FOREST, missing="mean")}
     loans = read_table(spark, data_dir, "loans")
     return training.compare_forests(loans, specs, scratch_path(spark, "missing_policies"))
 
 
 def forest_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the five least important features four times over, and show what each cut costs in AUC."""
+    """Drop the five least important features four times over, and show what each cut costs in AUC.
+
+    One row per step, listing its features from most to least important. All steps share one split.
+    """
     with modelling_table(_complete_loans(spark, data_dir), CORE_FEATURES) as table:
         return eliminate_features(table, TRIAL_FOREST, steps=5, drop_per_step=5)
 
 
 def forest_out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the loans issued from 2025 on with a forest that has seen only earlier ones."""
+    """Score the loans issued from 2025 on with a forest that has seen only earlier ones.
+
+    A random split hides changes over time. The run's summary holds AUC, mean score and default rate by
+    month.
+    """
     loans = read_table(spark, data_dir, "loans")
     return training.backtest_forest(loans, TRIAL_FOREST, BACKTEST_FROM, scratch_path(spark, "backtest"))
 
 
 def default_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the logistic baseline to convergence and score the book with it."""
+    """Fit the logistic baseline to convergence and score the book with it.
+
+    It learns from all complete loans and scores the same ones. The run's summary holds the weights, which
+    apply to standardised features.
+    """
     return training.fit_baseline(read_table(spark, data_dir, "loans"), CORE_FEATURES, scratch_path(spark, "baseline"))
 
 

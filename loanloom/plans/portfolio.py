@@ -11,7 +11,11 @@ from loanloom.sources.tables import read_table
 
 
 def borrower_interest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The principal and the interest that each borrower will pay over all their loans."""
+    """The principal and the interest that each borrower will pay over all their loans.
+
+    Each loan counts once. The sums cover the priced loans, those with a finite amount, term and instalment,
+    and are null for a borrower without any.
+    """
     return portfolio.borrower_totals(read_table(spark, data_dir, "loans"))
 
 
@@ -22,7 +26,10 @@ BORROWER_INTEREST_TOTALS_SQL = f"""
 
 
 def top_borrowers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten borrowers who owe the most interest in each region."""
+    """The ten borrowers who owe the most interest in each region.
+
+    Each priced loan counts once, in its own region, so a borrower can appear in several.
+    """
     return portfolio.top_borrowers(read_table(spark, data_dir, "loans"), by="region", places=10)
 
 
@@ -33,7 +40,11 @@ TOP_BORROWERS_BY_REGION_SQL = f"""
 
 
 def interest_by_grade_and_term(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Principal and interest due by grade and term, with subtotals and a grand total."""
+    """Principal and interest due by grade and term, with subtotals and a grand total.
+
+    Each priced loan counts once. `row_level` is `term`, `class` or `total`, and tells a subtotal from a
+    loan without a grade.
+    """
     return portfolio.totals_by_grade_and_term(read_table(spark, data_dir, "loans"))
 
 
@@ -45,7 +56,10 @@ INTEREST_BY_GRADE_AND_TERM_SQL = f"""
 
 
 def instalment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loans whose interest due is suspect, as the instalment is over 1% off their amount, term and rate."""
+    """The loans whose interest due is suspect, as the instalment is over 1% off their amount, term and rate.
+
+    Each such loan appears once, with the instalment and the interest as reported and as its terms imply.
+    """
     return portfolio.mispriced_loans(read_table(spark, data_dir, "loans"), tolerance=0.01)
 
 
@@ -71,7 +85,10 @@ LONG_TENURE_MORTGAGE_SHARE_SQL = f"""
 
 
 def long_tenure_text_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long-tenure listing as it used to be made, by comparing text, to reconcile with old reports."""
+    """The long-tenure listing as it used to be made, by comparing text, to reconcile with old reports.
+
+    That rule loses `10+ years` and keeps `n/a`. `years_text` is the tenure less its last five characters.
+    """
     listing = portfolio.long_tenure_by_text(read_table(spark, data_dir, "loans"))
     return listing.select("user_id", "censor_status", "years_text")
 
@@ -82,7 +99,10 @@ LONG_TENURE_TEXT_RULE_SQL = """
 
 
 def tenure_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each spelling of tenure is read, and whether the numeric and the text rule keep it."""
+    """How each spelling of tenure is read, and whether the numeric and the text rule keep it.
+
+    The spellings on which the two rules differ explain every difference between old and new listings.
+    """
     return count_by(read_table(spark, data_dir, "loans"), "work_year").withColumns(
         {"years": tenure_years(), "kept_by_number": long_by_number(), "kept_by_text": long_by_text()}
     )

@@ -27,7 +27,11 @@ def _publish(spark: SparkSession, data_dir: str, report: reports.Report) -> Data
 
 
 def industry_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the number of delivered records per industry, largest first."""
+    """Publish the number of delivered records per industry, largest first.
+
+    Returns each industry with its count, its line of the report and that line's number. Records without an
+    industry are a group of their own, and equal counts go in byte order.
+    """
     return _publish(spark, data_dir, reports.INDUSTRY_RANKING)
 
 
@@ -38,7 +42,11 @@ INDUSTRY_RANKING_JOB_SQL = f"""
 
 
 def amount_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the number of delivered records per 1,000-wide band of principal."""
+    """Publish the number of delivered records per 1,000-wide band of principal.
+
+    Returns the occupied bands below 41,000 with their report lines. Amounts that are missing, badly written
+    or out of range are gathered in a last band, `other`, so the counts add up to the records.
+    """
     return _publish(spark, data_dir, reports.AMOUNT_HISTOGRAM)
 
 
@@ -56,7 +64,10 @@ AMOUNT_HISTOGRAM_JOB_SQL = f"""
 
 
 def employer_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each employer type's share of the delivered records."""
+    """Publish each employer type's share of the delivered records.
+
+    Returns exact counts and fractions; the CSV file holds the fractions as 32-bit floats.
+    """
     return _publish(spark, data_dir, reports.EMPLOYER_SHARE)
 
 
@@ -66,7 +77,11 @@ EMPLOYER_SHARE_JOB_SQL = f"""
 
 
 def interest_due_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the total interest that the borrower will pay on each delivered record."""
+    """Publish the total interest that the borrower will pay on each delivered record.
+
+    Borrowers are not added up. A record whose amount, term or instalment is no plain number stays in the
+    listing, without a figure.
+    """
     return _publish(spark, data_dir, reports.INTEREST_DUE)
 
 
@@ -74,7 +89,10 @@ INTEREST_DUE_JOB_SQL = f"SELECT user_id, {sql.TOTAL_MONEY}::DOUBLE AS total_mone
 
 
 def long_tenure_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the borrowers with more than five years of work, once per delivered record."""
+    """Publish the borrowers with more than five years of work, once per delivered record.
+
+    Tenure is read as a number, so `10+ years` qualifies and `n/a` does not.
+    """
     return _publish(spark, data_dir, reports.LONG_TENURE)
 
 
@@ -82,7 +100,10 @@ LONG_TENURE_LISTING_JOB_SQL = f"SELECT user_id, censor_status, {sql.YEARS} AS ye
 
 
 def tenure_status_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the mix of review statuses among borrowers with more than five years of work."""
+    """Publish the mix of review statuses among borrowers with more than five years of work.
+
+    It summarises the long-tenure listing: records are counted, not borrowers.
+    """
     return _publish(spark, data_dir, reports.TENURE_STATUS_SHARE)
 
 
@@ -92,7 +113,10 @@ TENURE_STATUS_SHARE_JOB_SQL = f"""
 
 
 def portfolio_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the histogram, employer, interest and tenure reports in one resumable run."""
+    """Publish the histogram, employer, interest and tenure reports in one resumable run.
+
+    Returns one row per report, with the records read and the rows found in its stored folder.
+    """
     with _delivered_text(spark, data_dir) as text:
         return reports.publish_portfolio(spark, text, scratch_path(spark, "portfolio_reports"))
 

@@ -1,4 +1,4 @@
-"""Where in the book defaults happen."""
+"""Where in the book defaults happen. Every row counts, repeated ones too."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,10 @@ _RATE = "count(is_default) AS loans, count(*) FILTER (is_default = 1) AS default
 
 
 def default_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which grades, industries, employers and tenures default more often than the book."""
+    """Which grades, industries, employers and tenures default more often than the book.
+
+    `lift` is the category's default rate as a multiple of the book's. Small categories are shown too.
+    """
     return risk.rate_by_category(read_table(spark, data_dir, "loans"), SEGMENT_COLUMNS)
 
 
@@ -25,7 +28,10 @@ DEFAULT_RATE_BY_CATEGORY_SQL = sql.for_each(
 
 
 def default_rate_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the default rate changes with loan size for each term, with no gaps in the bands."""
+    """How the default rate changes with loan size for each term, with no gaps in the bands.
+
+    Every term gets all 41 bands; an empty one has no rate. Amounts outside the bands are not counted.
+    """
     return risk.rate_by_amount_band(read_table(spark, data_dir, "loans"), by="year_of_loan")
 
 
@@ -38,7 +44,10 @@ DEFAULT_RATE_BY_AMOUNT_BAND_SQL = f"""
 
 
 def default_rate_by_tenure_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of review statuses at every tenure, and the default rate of each."""
+    """The mix of review statuses at every tenure, and the default rate of each.
+
+    Spellings that stand for the same number of years are merged, and unreadable ones have null years.
+    """
     return risk.rate_by_tenure(read_table(spark, data_dir, "loans"), status="censor_status")
 
 
@@ -48,7 +57,11 @@ DEFAULT_RATE_BY_TENURE_STATUS_SQL = f"""
 
 
 def default_rate_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Default rates by grade and month of issue, with a trailing twelve-month rate."""
+    """Default rates by grade and month of issue, with a trailing twelve-month rate.
+
+    The trailing rate spans calendar months, with or without loans. Loans whose date cannot be read are
+    shown under a null month, which has no trailing rate.
+    """
     return risk.rate_by_vintage(read_table(spark, data_dir, "loans"), by="class")
 
 

@@ -19,7 +19,10 @@ def _replay_applications(job: StreamJob, data_dir: str) -> DataFrame:
 
 
 def stream_industry_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the industry ranking current as delivered lines arrive."""
+    """Keep the industry ranking current as delivered lines arrive.
+
+    Returns the ranking after the last batch. Records count as in the published report; ties share a rank.
+    """
     job = IndustryRanking(spark, scratch_path(spark, "live_ranking"))
     return replay(job, read_table(spark, data_dir, "loan_lines"), F.col("line_no"))
 
@@ -30,7 +33,10 @@ STREAM_INDUSTRY_RANKING_SQL = f"""
 
 
 def stream_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a histogram of requested amounts in which an amended application changes its band."""
+    """Keep a histogram of requested amounts in which an amended application changes its band.
+
+    An application counts once, by its latest submission, in whatever order its submissions arrive.
+    """
     return _replay_applications(AmountHistogram(spark, scratch_path(spark, "live_histogram")), data_dir)
 
 
@@ -43,7 +49,10 @@ STREAM_AMOUNT_HISTOGRAM_SQL = f"""
 
 
 def stream_interest_due(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quote the total interest of each submission as it arrives, exactly once."""
+    """Quote the total interest of each submission as it arrives, exactly once.
+
+    Returns all stored quotes. An amendment is quoted anew; a redelivery is not, however late it comes.
+    """
     return _replay_applications(InterestQuotes(spark, scratch_path(spark, "live_quotes")), data_dir)
 
 
@@ -52,7 +61,11 @@ STREAM_INTEREST_DUE_SQL = f"""
 
 
 def stream_daily_employer_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each day's mix of employer types among submissions, correcting past days for late ones."""
+    """Follow each day's mix of employer types among submissions, correcting past days for late ones.
+
+    Days are those of the sender's clock, in UTC. A submission that took over 24 hours to arrive is counted
+    on its own day, and also as late.
+    """
     return _replay_applications(DailyEmployerShare(spark, scratch_path(spark, "live_employer_share")), data_dir)
 
 
@@ -65,14 +78,21 @@ STREAM_DAILY_EMPLOYER_SHARE_SQL = f"""
 
 
 def stream_application_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the default model, then decide each submission as it arrives, exactly once."""
+    """Train and save the default model, then decide each submission as it arrives, exactly once.
+
+    Returns all stored decisions. They follow the rules of `application_decisions`, but amendments are
+    decided one by one.
+    """
     folder = scratch_path(spark, "live_decisions")
     train_model(read_table(spark, data_dir, "loans"), NUMERIC_FOREST, f"{folder}/model")
     return _replay_applications(ApplicationDecisions(spark, f"{folder}/decisions", f"{folder}/model"), data_dir)
 
 
 def stream_daily_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each model's daily accuracy and F1 as its predictions are logged."""
+    """Follow each model's daily accuracy and F1 as its predictions are logged.
+
+    Days are in UTC. Every judged row counts, repeated or late.
+    """
     job = DailyModelMetrics(spark, scratch_path(spark, "live_model_metrics"))
     return replay(job, read_table(spark, data_dir, "loan_scores"), F.unix_micros("scored_at"))
 

@@ -11,11 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from loanloom.sources.commits import Commits, KeyedTable
 
 # State with a row per submission is kept off the heap, and each batch uploads only its changes.
+# Keeping count of the rows would cost a further lookup for every one that is stored.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 COMPACT_AFTER_BATCHES = 20
 

@@ -2,6 +2,7 @@ import pytest
 
 from loanloom.jobs import book as book_job
 from loanloom.jobs.book import LoanBook
+from loanloom.jobs.summary import read_summary
 from loanloom.operators import keys
 from loanloom.operators.records import parse_lines
 from tests.compare import assert_same_rows, files_below
@@ -38,6 +39,8 @@ def test_the_newest_export_wins_and_no_file_is_applied_twice(spark, book, tmp_pa
     assert_same_rows(_contents(book), MERGED)
     assert book.rejected_lines().drop("line").collect() == [(2, 2, "value", "use")]
     assert book.unlisted_lines().collect() == [tuple(LINES[-1].values())]
+    first_batch = {"job": "merge_book", "valid_lines": 4, "header_lines": 1, "quarantined_lines": 0}
+    assert read_summary(spark, str(tmp_path / "changes/00000001")) == first_batch
 
     stored = files_below(tmp_path / "changes") | files_below(tmp_path / "snapshots")
     _merge(spark, book)

@@ -23,6 +23,7 @@ def test_a_missing_input_path_ends_with_a_usage_message(pytestconfig):
 def test_every_query_is_listed_with_its_purpose(run, capsys):
     assert run("list") == 0
     assert list(dict(text.split(maxsplit=1) for text in capsys.readouterr().out.splitlines())) == list(QUERIES)
+    assert run("list", "roc_auc_exact") == 0 and "ties counting half" in capsys.readouterr().out
 
 
 def test_a_report_is_published_once_and_failures_give_status_1(run, tmp_path, capsys):
