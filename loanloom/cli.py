@@ -133,9 +133,17 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(run_sql(spark, args.statement, **views), args.output)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loanloom", description="Loan portfolio analytics and default prediction.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    parser.add_argument("--conf", action="append", type=_setting, metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(job: Callable[..., None], *paths: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
@@ -186,7 +194,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loanloom").setLevel(logging.INFO)
     try:
-        args.job(spark or build_session(args.master), args)
+        args.job(spark or build_session(args.master, dict(args.conf or [])), args)
     except (OSError, ValueError, RuntimeError, PySparkException, Py4JError) as error:
         logger.error("%s failed: %s", args.command, error)
         return 1

@@ -14,7 +14,7 @@ from loanloom.operators.keys import distinct_loans
 from loanloom.operators.records import REJECT_COLUMNS, STATUSES, VALID, parse_lines
 from loanloom.schema import LABEL, TEXT_FEATURES
 from loanloom.sources import storage
-from loanloom.sources.csv import read_csv, write_csv
+from loanloom.sources.csv import read_csv, write_csv_table
 
 
 def ingest_lines(lines: DataFrame, output_path: str) -> DataFrame:
@@ -40,8 +40,8 @@ def export_csv(table: DataFrame, output_path: str) -> DataFrame:
     """Publish a table as CSV files with headers, if they read back as many rows, and return those rows."""
     spark = table.sparkSession
     with storage.publishing(spark, output_path) as folder:
-        write_csv(table, folder, header=True)
-        written, read_back = table.count(), read_csv(spark, folder, table.schema, header=True).count()
+        written = write_csv_table(table, folder)
+        read_back = read_csv(spark, folder, table.schema, header=True).count()
         if written != read_back:
             raise CountMismatch(f"{written} rows were written, but {read_back} were read back")
         write_summary(spark, folder, "export", rows=written, schema=dict(table.dtypes))

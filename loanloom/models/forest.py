@@ -15,6 +15,7 @@ from loanloom.operators.categories import CategoryIndex, index_name
 from loanloom.operators.features import SEED, assemble, feature_means
 from loanloom.operators.keys import distinct_loans
 from loanloom.schema import ALL_FEATURES, CORE_FEATURES, LABEL, TEXT_FEATURES
+from loanloom.session import megabytes_per_task
 from loanloom.sources import storage
 
 
@@ -63,6 +64,11 @@ def _nominal(column: str, values: int, name: str) -> Column:
     return F.col(column).cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
 
 
+def _histogram_megabytes(spark: SparkSession) -> int:
+    """What a task may spend on the histograms of one pass. Less means more passes, but small heaps survive."""
+    return min(max(megabytes_per_task(spark) // 6, 16), 256)
+
+
 @dataclass(frozen=True)
 class FeatureEncoder:
     """What was learned from the training loans to turn any loan into the vector `features`."""
@@ -123,6 +129,7 @@ class Forest:
             # Each row remembers its node, so no level sends the trees to the tasks and walks them again.
             cacheNodeIds=True,
             checkpointInterval=-1,
+            maxMemoryInMB=_histogram_megabytes(loans.sparkSession),
         )
         examples = encoder.transform(training, arities).select("features", _nominal(LABEL, 2, LABEL))
         if spec.balanced:

@@ -1,11 +1,16 @@
-"""A ridge logistic regression on standardised features: the transparent baseline for the forest."""
+"""A ridge logistic regression on standardised features: the transparent baseline for the forest.
+
+With a few dozen features, Newton's method reaches the minimum in under ten passes over the loans and
+caches nothing. MLlib's L-BFGS needs some fifty passes and still stops short of it.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +20,51 @@ from loanloom.schema import LABEL
 
 # The loss is the mean log loss plus this factor times the sum of the squared weights.
 PENALTY = 0.0005
-GRADIENT_TOLERANCE = 1e-6
-MAX_ITERATIONS = 1000
+# Each step squares the error, so a step this small leaves one near the precision of a double.
+FINAL_STEP = 1e-7
+LOSS_NOISE = 1e-12
+MAX_PASSES = 100
+
+
+def _log_loss(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean log loss, its gradient and its Hessian. Columns are the label and then one per weight.
+
+    Each task adds up its own rows and passes on a single set of sums.
+    """
+    size = len(weights)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(2 + size + size * size)
+        for batch in batches:
+            label, x = batch.column(0).to_numpy(), np.array([column.to_numpy() for column in batch.columns[1:]])
+            margin = weights @ x
+            log_total = np.logaddexp(0, margin)
+            chance = np.exp(margin - log_total)
+            loss, hessian = (log_total - label * margin).sum(), (x * (chance * (1 - chance))) @ x.T
+            sums += np.concatenate([[len(label), loss], x @ (chance - label), hessian.ravel()])
+        yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+
+    totals = examples.mapInArrow(add_up, "place bigint, value double").groupBy("place").sum("value").collect()
+    rows, *sums = (total for _, total in sorted(totals))
+    means = np.array(sums) / rows
+    return means[0], means[1 : 1 + size], means[1 + size :].reshape(size, size)
+
+
+def _minimise(examples: DataFrame, start: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, int, bool]:
+    """The best weights found, the passes taken and whether they converged. A step that overshoots is halved."""
+    best, lowest, step = start, math.inf, np.zeros_like(start)
+    for passes in range(1, MAX_PASSES + 1):
+        trial = best - step
+        loss, gradient, hessian = _log_loss(examples, trial)
+        loss += penalties @ trial**2
+        if loss > lowest + LOSS_NOISE:
+            step /= 2
+            continue
+        best, lowest = trial, loss
+        step = np.linalg.solve(hessian + np.diag(2 * penalties), gradient + 2 * penalties * best)
+        if np.abs(step).max() < FINAL_STEP:
+            return best - step, passes, True
+    return best, MAX_PASSES, False
 
 
 @dataclass(frozen=True)
@@ -30,15 +78,15 @@ class Logistic:
     deviations: dict[str, float]
     weights: dict[str, float]
     intercept: float
-    iterations: int = 0
+    passes: int = 0
     converged: bool = True
 
     @classmethod
     def fit(cls, loans: DataFrame, features: Sequence[str], penalty: float = PENALTY) -> Self:
-        """Fit on loans without missing features, then check that the loss is flat at the result."""
-        moments = Summarizer.metrics("mean", "std").summary(F.col("features"))
+        """Fit on a stored table of loans without missing features. The intercept is not penalised."""
         if loans.isEmpty():
             raise ValueError("there are no loans to learn from")
+        moments = Summarizer.metrics("mean", "std").summary(F.col("features"))
         (means, deviations), rate = assemble(loans, features).agg(moments, F.avg(LABEL)).first()
         model = cls(
             means=dict(zip(features, means.toArray().tolist())),
@@ -49,17 +97,11 @@ class Logistic:
         if rate in (0, 1):
             return model
 
-        standard = loans.select(LABEL, *(model._standard(name).alias(name) for name in features))
-        # MLlib halves its penalty. Its tolerance is on the loss, which flattens well before the weights settle.
-        solver = LogisticRegression(labelCol=LABEL, regParam=2 * penalty, tol=1e-13, maxIter=MAX_ITERATIONS)
-        fitted = solver.fit(assemble(standard, features))
-        model = replace(
-            model,
-            weights=dict(zip(features, fitted.coefficients.toArray().tolist())),
-            intercept=fitted.intercept,
-            iterations=fitted.summary.totalIterations,
-        )
-        return replace(model, converged=model._steepest_slope(loans, penalty) < GRADIENT_TOLERANCE)
+        examples = loans.select(LABEL, F.lit(1.0).alias("one"), *(model._standard(f).alias(f) for f in features))
+        start = np.array([math.log(rate / (1 - rate))] + [0.0] * len(features))
+        found, passes, converged = _minimise(examples, start, np.array([0.0] + [penalty] * len(features)))
+        intercept, weights = found[0].item(), dict(zip(features, found[1:].tolist()))
+        return replace(model, weights=weights, intercept=intercept, passes=passes, converged=converged)
 
     def _standard(self, name: str) -> Column:
         deviation = self.deviations[name]
@@ -69,8 +111,3 @@ class Logistic:
         """Add the probability of default as `score`."""
         margin = sum((self._standard(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
         return loans.withColumn("score", 1 / (1 + F.exp(-margin)))
-
-    def _steepest_slope(self, loans: DataFrame, penalty: float) -> float:
-        error = F.col("score") - F.col(LABEL)
-        slopes = [F.avg(error * self._standard(name)) + 2 * penalty * weight for name, weight in self.weights.items()]
-        return max(map(abs, self.score(loans).agg(F.avg(error), *slopes).first()))

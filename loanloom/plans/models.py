@@ -15,7 +15,7 @@ from loanloom.operators.keys import distinct_loans
 from loanloom.operators.metrics import evaluator_auc
 from loanloom.plans import sql_parts as sql
 from loanloom.schema import CORE_FEATURES, LABEL, NUMERIC_FEATURES
-from loanloom.sources.csv import write_csv
+from loanloom.sources.csv import write_csv_table
 from loanloom.sources.storage import scratch_path, temporary_folder
 from loanloom.sources.tables import literal_table, read_table
 
@@ -28,7 +28,7 @@ def _complete_loans(spark: SparkSession, data_dir: str, features: tuple[str, ...
 
 def _evaluate_on_export(spark: SparkSession, data_dir: str, spec: ForestSpec) -> DataFrame:
     with temporary_folder(spark) as work:
-        write_csv(read_table(spark, data_dir, "loans"), f"{work}/loans", header=True)
+        write_csv_table(read_table(spark, data_dir, "loans"), f"{work}/loans")
         return training.evaluate_forest(spark, f"{work}/loans", spec, scratch_path(spark, "forest_evaluation"))
 
 

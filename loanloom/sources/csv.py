@@ -1,24 +1,46 @@
-"""CSV files with RFC 4180 quoting, written so that every value reads back as it was."""
+"""UTF-8 CSV files with RFC 4180 quoting.
 
+Every value reads back as it was written, except that empty text comes back as null.
+"""
+
+import math
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from loanloom.functions.delimited import csv_quoted
+
 # Quotes are escaped by doubling, and white space belongs to the value.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# A file with line breaks inside its fields can only be read by one task, so files are kept small.
-ROWS_PER_FILE = 500_000
+FEWEST_ROWS_PER_FILE = 10_000
+MOST_ROWS_PER_FILE = 500_000
 
 
-def write_csv(df: DataFrame, path: str, header: bool = False, one_part: bool = False) -> None:
-    """Write a new folder of UTF-8 CSV files. Null and empty text both become an empty field.
+def write_csv(df: DataFrame, path: str, one_part: bool = False) -> None:
+    """Write a new folder of headerless CSV files.
 
     With `one_part` the rows are still computed in parallel, but one task writes them all.
     """
-    rows, limit = (df.repartition(1), 0) if one_part else (df, ROWS_PER_FILE)
-    rows.write.options(**DIALECT, maxRecordsPerFile=limit).csv(path, header=header, emptyValue="", lineSep="\n")
+    # Spark's writer leaves a byte order mark unquoted, and at the start of a file readers would drop it.
+    fields = (csv_quoted(df[name]) if kind == "string" else df[name].cast("string") for name, kind in df.dtypes)
+    lines = df.select(F.array_join(F.array(*fields), ",", ""))
+    (lines.repartition(1) if one_part else lines).write.option("maxRecordsPerFile", 0).text(path)
+
+
+def write_csv_table(table: DataFrame, path: str) -> int:
+    """Write a stored table as a new folder of CSV files, each with a header, and return its number of rows.
+
+    A file with line breaks inside its fields can only be read by one task. The files are therefore kept
+    small, and numerous enough to give every core one to read.
+    """
+    rows = table.count()
+    per_core = math.ceil(rows / table.sparkSession.sparkContext.defaultParallelism)
+    per_file = min(max(per_core, FEWEST_ROWS_PER_FILE), MOST_ROWS_PER_FILE)
+    table.write.options(**DIALECT, maxRecordsPerFile=per_file).csv(path, header=True, emptyValue="", lineSep="\n")
+    return rows
 
 
 def read_csv(
@@ -30,11 +52,11 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files by position; without a schema or a header the columns are text named `_c0`, ...
 
-    A row or header that does not fit the schema fails the read. Pass `line_breaks=False` when no
-    field holds a line break, so that large files are split between tasks.
+    A row or header that does not fit the schema fails the read. Pass `line_breaks=False` when rows end
+    in a bare LF and no field holds one, so that large files are split between tasks.
     """
     reader = spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema=not header)
-    return reader.csv(path, schema=schema, header=header, multiLine=line_breaks)
+    return reader.csv(path, schema=schema, header=header, multiLine=line_breaks, lineSep=None if line_breaks else "\n")
 
 
 def read_csv_inferred(spark: SparkSession, path: str, keep_as_text: Collection[str] = ()) -> DataFrame:

@@ -8,8 +8,9 @@ from tests.rows import odd_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # A failed task is tried once more, as it would be on a cluster.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",

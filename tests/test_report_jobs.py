@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from loanloom.jobs import reports
@@ -77,6 +78,26 @@ def test_long_tenure_listing_gives_years_as_a_number(publish):
     assert sorted(_lines_in(publish(reports.LONG_TENURE), "part-*")) == ["1,2,10", "2,,6"]
 
 
+def test_tasks_that_fail_once_change_neither_rows_nor_counts(publish):
+    def fail_after_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    def build(records):
+        return reports.LONG_TENURE.build(records).mapInArrow(fail_after_first_attempt, reports.LONG_TENURE.schema)
+
+    assert sorted(_lines_in(publish(replace(reports.LONG_TENURE, build=build)), "part-*")) == ["1,2,10", "2,,6"]
+
+
+def test_a_listing_reads_back_any_borrower_text(spark, tmp_path):
+    users = ["\ufeff1", " 2 ", "a\rb", '"', ",", "\\", "#", "\0", "\uffff", ""]
+    for number, user in enumerate(users):
+        (tmp_path / f"{number}.csv").write_bytes(line(user_id='"' + user.replace('"', '""') + '"').encode())
+    listing = reports.publish_report(spark, reports.INTEREST_DUE, f"{tmp_path}/*.csv", str(tmp_path / "out"))
+    assert_same_rows(listing.collect(), [(user or None, 3846.0) for user in users])
+
+
 @pytest.mark.parametrize("report", reports.REPORTS, ids=lambda report: report.name)
 def test_an_existing_folder_is_never_replaced(spark, text, tmp_path, report):
     before = files_below(tmp_path)

@@ -1,0 +1,19 @@
+from types import SimpleNamespace
+
+import pytest
+
+from loanloom.session import megabytes_per_task
+
+
+def test_local_tasks_share_the_one_heap(spark):
+    assert megabytes_per_task(spark) == pytest.approx(8192 / spark.sparkContext.defaultParallelism, rel=0.15)
+
+
+def test_cluster_tasks_share_the_heap_of_their_executor(spark):
+    settings = spark._jsc.getConf().set("spark.executor.memory", "6g")
+    cluster = SimpleNamespace(
+        sparkContext=SimpleNamespace(master="yarn"),
+        conf={"spark.executor.cores": "4"},
+        _jsc=SimpleNamespace(getConf=lambda: settings),
+    )
+    assert megabytes_per_task(cluster) == 1536
