@@ -20,6 +20,7 @@ from loanloom.schema import TABLE_SCHEMAS
 from loanloom.session import build_session
 from loanloom.sources import storage
 from loanloom.sources.tables import read_table, run_sql, table_path
+from loanloom.sources.text import read_lines
 from loanloom.streaming.applications import ApplicationDecisions, InterestQuotes
 from loanloom.streaming.replay import watch_folder
 from loanloom.streaming.reports import AmountHistogram, DailyEmployerShare, DailyModelMetrics, IndustryRanking
@@ -79,7 +80,11 @@ def rank_counts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load delivered lines into a typed table and quarantine the invalid ones."""
-    tables.ingest_lines(_read(spark, args.lines, "loan_lines"), args.output)
+    if args.text:
+        lines = read_lines(spark, args.lines).select("_metadata.file_path", "line")
+    else:
+        lines = _read(spark, args.lines, "loan_lines")
+    tables.ingest_lines(lines, args.output)
 
 
 def merge_book(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,7 +163,8 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (add(report, "input", "output", names=list(REPORTS)), add(portfolio, "input", "output")):
         command.add_argument("--one-file", action="store_true", help="write a listing as one file, from one task")
 
-    add(ingest, "lines", "output")
+    command = add(ingest, "lines", "output")
+    command.add_argument("--text", action="store_true", help="read CSV files instead of a table of their lines")
     command = add(merge_book, "book", "lines", "files")
     command.add_argument("--opening", metavar="LOANS", help="the loans to create the book from if there is none")
     command.add_argument("--batches", type=int, default=BATCHES, help="commits to spread the deliveries over")

@@ -60,8 +60,11 @@ def few_enough_to_broadcast(df: DataFrame) -> bool:
 
 
 def with_salts(lookup: DataFrame) -> DataFrame:
-    """Each row once for every value of `_salt` that `salt` can give."""
-    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    """Each row once for every value of `_salt` that `salt` can give, to be joined by a shuffle.
+
+    Spark's estimate of the size overlooks the copies, so left to itself it might broadcast them all.
+    """
+    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
 
 
 def salt(spread_by: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanloom.sources import storage
 from loanloom.sources.commits import Commits, KeyedTable
 
 # State with a row per submission is kept off the heap, and each batch uploads only its changes.
@@ -89,10 +90,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. The query ends when it has caught up, unless it is to run `every` interval."""
+        checkpoint = f"{self.path}/checkpoint"
+        if not storage.exists(self.spark, checkpoint) and self.commits.numbers():
+            raise FileNotFoundError(f"without {checkpoint}, new batches would be taken for repeats of stored ones")
         writer = (
             self.transform(stream.select(*self.inputs))
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(self.commit)
         )
         with _unless_chosen(self.spark, self.settings):

@@ -6,7 +6,7 @@ import pytest
 from loanloom.cli import main
 from loanloom.jobs.book import LoanBook
 from loanloom.plans.catalog import QUERIES
-from tests.rows import delivery, line, listed, loan, submission, write_file, write_tables
+from tests.rows import HEADER, delivery, line, listed, loan, submission, write_file, write_tables
 
 
 @pytest.fixture
@@ -52,6 +52,13 @@ def test_deliveries_are_ingested_and_merged(spark, run, tmp_path):
     assert LoanBook(spark, str(tmp_path / "book")).read().count() == 2
 
 
+def test_csv_files_are_ingested_with_their_paths(spark, run, tmp_path):
+    (tmp_path / "in.csv").write_text(f"{HEADER}\n{line(8)}\n")
+    assert run("ingest", "--text", tmp_path / "in.csv", tmp_path / "typed") == 0
+    (stored,) = spark.read.parquet(f"{tmp_path}/typed/status=valid").collect()
+    assert stored.loan_id == 8 and stored.file_path.endswith("/in.csv")
+
+
 def test_a_model_goes_from_evaluation_to_live_decisions(spark, run, tmp_path, capsys):
     write_tables(tmp_path, loans=[loan(n, is_default=1) for n in range(40)])
     loans, model, inbox = tmp_path / "loans.parquet", tmp_path / "model", tmp_path / "inbox"

@@ -61,7 +61,7 @@ def test_the_text_rule_is_pushed_into_the_scan(spark, small_dir):
     assert re.search(r"PushedFilters: .*GreaterThan\(work_year,5 years\)", plan)
 
 
-def test_a_lookup_beyond_the_broadcast_budget_is_salted(spark, small_dir, monkeypatch):
+def test_a_lookup_beyond_the_broadcast_budget_is_salted_and_shuffled(spark, small_dir, monkeypatch):
     monkeypatch.setattr(keys, "BROADCAST_BYTES", 10)
     lines, files = (read_table(spark, small_dir, name) for name in ("loan_lines", "loan_files"))
-    assert re.search(r"Join \[file_id, _salt\]", _executed_plan(keys.join_lookup(lines, files, "file_id", "line_no")))
+    assert "SortMergeJoin [file_id, _salt]" in _executed_plan(keys.join_lookup(lines, files, "file_id", "line_no"))

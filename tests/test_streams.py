@@ -55,6 +55,13 @@ def test_the_ranking_is_current_after_each_batch(spark, feed, home):
     assert_same_rows(found, [("mining", 2, 1), (None, 2, 1), ("art", 1, 3)])
 
 
+def test_stored_batches_without_their_checkpoint_are_not_resumed(spark, feed, home):
+    job = InterestQuotes(spark, home)
+    job.commit(job.result(), 0)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        feed(job, "loan_applications", [submission(1, 7)])
+
+
 @pytest.mark.parametrize("step", ["write", "commit"])
 def test_a_submission_is_quoted_once_despite_copies_and_crashes(spark, feed, home, step):
     job, first, second = InterestQuotes(spark, home), submission(1, 7), submission(2, 7, total_loan=None)
