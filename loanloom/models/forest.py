@@ -1,5 +1,6 @@
 """The random forest that predicts default, together with the preparation of its features."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -57,6 +58,8 @@ FULL_FOREST = ForestSpec(ALL_FEATURES, trees=50, depth=5, bins=700)
 # The forest for experiments that train many and compare them with each other.
 TRIAL_FOREST = ForestSpec(CORE_FEATURES, trees=50, depth=5)
 PRESETS = {"numeric": NUMERIC_FOREST, "full": FULL_FOREST, "trial": TRIAL_FOREST}
+# MLlib caches about a kilobyte for each loan, far more than the stored size by which scans are split.
+TRAINING_ROWS_PER_TASK = 250_000
 
 
 def _nominal(column: str, values: int, name: str) -> Column:
@@ -64,6 +67,14 @@ def _nominal(column: str, values: int, name: str) -> Column:
     return F.col(column).cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
 
 
+def _in_cacheable_parts(examples: DataFrame, size: int) -> DataFrame:
+    """Cut a large training set into partitions that fit in memory, each in a repeatable order."""
+    parts = math.ceil(size / TRAINING_ROWS_PER_TASK)
+    if parts <= examples.sparkSession.sparkContext.defaultParallelism:
+        return examples
+    return examples.repartition(parts, "loan_id").sortWithinPartitions("loan_id")
+
+
 def _histogram_megabytes(spark: SparkSession) -> int:
     """What a task may spend on the histograms of one pass. Less means more passes, but small heaps survive."""
     return min(max(megabytes_per_task(spark) // 6, 16), 256)
@@ -131,7 +142,8 @@ class Forest:
             checkpointInterval=-1,
             maxMemoryInMB=_histogram_megabytes(loans.sparkSession),
         )
-        examples = encoder.transform(training, arities).select("features", _nominal(LABEL, 2, LABEL))
+        examples = _in_cacheable_parts(encoder.transform(training, arities).select("loan_id", "features", LABEL), size)
+        examples = examples.select("features", _nominal(LABEL, 2, LABEL))
         if spec.balanced:
             class_size = F.when(F.col(LABEL) == 1, defaults).otherwise(size - defaults)
             examples = examples.withColumn("weight", size / 2 / class_size)

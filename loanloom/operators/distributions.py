@@ -60,9 +60,10 @@ def with_rank(counts: DataFrame, within: Sequence[str] = (), count: str = "loans
     return keyed.join(ranks, "_tier", "left").drop("_tier")
 
 
-def with_report_position(summary: DataFrame, *order: Column | str) -> DataFrame:
-    """Number the rows of a summary that is published as a single file with their lines, from 1."""
-    return summary.withColumn("report_position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+def with_band_position(histogram: DataFrame, lower_bound: str) -> DataFrame:
+    """Number the few bands of a report from 1 as `report_position`: lowest first, `other` last."""
+    in_order = Window.orderBy(F.asc_nulls_last(lower_bound))
+    return histogram.withColumn("report_position", F.row_number().over(in_order).cast("bigint"))
 
 
 def rank_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -118,4 +119,4 @@ def merge_histogram_reports(lines: DataFrame, width: int) -> DataFrame:
         .agg(F.count("*").alias("report_lines"), F.sum(F.when(mergeable, count).otherwise(refusal)).alias("loans"))
         .select("band_lo", bucket_label("band_lo", width).alias("band"), "report_lines", "loans")
     )
-    return with_report_position(bands, F.asc_nulls_last("band_lo"))
+    return with_band_position(bands, "band_lo")

@@ -77,6 +77,12 @@ def running_totals(
     return sliced.join(offsets, "_slice", "left").withColumns(running).drop("_slice")
 
 
+def with_row_number(df: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
+    """Number any amount of rows from 1, in an ascending `order` that tells them apart."""
+    counted = running_totals(df.withColumn("rows", F.lit(1)), [], order, ["rows"])
+    return counted.select(*df.columns, F.col("running_rows").alias(name))
+
+
 def batch_number(df: DataFrame, arrival: Column, batches: int) -> Column:
     """An expression that cuts rows into batches of about equal size, from 0, by a numeric `arrival`."""
     fractions = [batch / batches for batch in range(1, batches)]

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from loanloom.functions.buckets import AMOUNT_WIDTH, amount_bucket, bucket_label, histogram_line
 from loanloom.functions.money import interest_due
 from loanloom.functions.numbers import plain_decimal
-from loanloom.operators.distributions import count_by, with_report_position, with_share
+from loanloom.operators.distributions import count_by, with_band_position, with_share
+from loanloom.operators.ordering import with_row_number
 from loanloom.operators.portfolio import long_tenure
 from loanloom.schema import PRICE_COLUMNS
 
 
 def industry_ranking(counted: DataFrame) -> DataFrame:
     """Records per industry, largest first, with lines like `mining 17`."""
-    line = F.concat_ws(" ", F.coalesce("industry", F.lit("")), "loans")
-    ranking = count_by(counted, "industry", weight="loans").withColumn("report_line", line)
-    return with_report_position(ranking, F.desc("loans"), "industry")
+    label = F.coalesce("industry", F.lit(""))
+    ranking = count_by(counted, "industry", weight="loans").withColumn("report_line", F.concat_ws(" ", label, "loans"))
+    return with_row_number(ranking, "report_position", [-F.col("loans"), label])
 
 
 def amount_histogram(counted: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def amount_histogram(counted: DataFrame) -> DataFrame:
         "loans",
         histogram_line(label, "loans").alias("report_line"),
     )
-    return with_report_position(histogram, F.asc_nulls_last("bucket_lo"))
+    return with_band_position(histogram, "bucket_lo")
 
 
 def employer_share(counted: DataFrame) -> DataFrame:
