@@ -52,12 +52,6 @@ def csv_row(line: Column, schema: StructType) -> Column:
     return F.from_csv(safe, schema.simpleString(), {"escape": '"'})
 
 
-def csv_quoted(text: Column) -> Column:
-    """The text as a field: quoted if it holds a delimiter, a quote, a line break or a byte order mark."""
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike('[,"\r\n\ufeff]'), quoted).otherwise(text)
-
-
 def raw_fields(line: Column) -> Column:
     """Every piece between commas, empty and trailing ones included."""
     return F.split(line, ",", -1)

@@ -85,6 +85,8 @@ def with_row_number(df: DataFrame, name: str, order: Sequence[Column]) -> DataFr
 
 def batch_number(df: DataFrame, arrival: Column, batches: int) -> Column:
     """An expression that cuts rows into batches of about equal size, from 0, by a numeric `arrival`."""
+    if batches < 1:
+        raise ValueError(f"at least one batch is needed, not {batches}")
     fractions = [batch / batches for batch in range(1, batches)]
     cuts = df.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01) if fractions else []
     return sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))

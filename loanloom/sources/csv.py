@@ -7,11 +7,8 @@ import math
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loanloom.functions.delimited import csv_quoted
-
 # Quotes are escaped by doubling, and white space belongs to the value.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -19,15 +16,18 @@ FEWEST_ROWS_PER_FILE = 10_000
 MOST_ROWS_PER_FILE = 500_000
 
 
+def _write(df: DataFrame, path: str, header: bool, rows_per_file: int) -> None:
+    # Readers drop a byte order mark that starts a line. Calling it the comment sign has it quoted there.
+    writer = df.write.options(**DIALECT, comment="\ufeff", maxRecordsPerFile=rows_per_file)
+    writer.csv(path, header=header, emptyValue="", lineSep="\n")
+
+
 def write_csv(df: DataFrame, path: str, one_part: bool = False) -> None:
     """Write a new folder of headerless CSV files.
 
     With `one_part` the rows are still computed in parallel, but one task writes them all.
     """
-    # Spark's writer leaves a byte order mark unquoted, and at the start of a file readers would drop it.
-    fields = (csv_quoted(df[name]) if kind == "string" else df[name].cast("string") for name, kind in df.dtypes)
-    lines = df.select(F.array_join(F.array(*fields), ",", ""))
-    (lines.repartition(1) if one_part else lines).write.option("maxRecordsPerFile", 0).text(path)
+    _write(df.repartition(1) if one_part else df, path, header=False, rows_per_file=0)
 
 
 def write_csv_table(table: DataFrame, path: str) -> int:
@@ -38,8 +38,7 @@ def write_csv_table(table: DataFrame, path: str) -> int:
     """
     rows = table.count()
     per_core = math.ceil(rows / table.sparkSession.sparkContext.defaultParallelism)
-    per_file = min(max(per_core, FEWEST_ROWS_PER_FILE), MOST_ROWS_PER_FILE)
-    table.write.options(**DIALECT, maxRecordsPerFile=per_file).csv(path, header=True, emptyValue="", lineSep="\n")
+    _write(table, path, header=True, rows_per_file=min(max(per_core, FEWEST_ROWS_PER_FILE), MOST_ROWS_PER_FILE))
     return rows
 
 

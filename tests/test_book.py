@@ -71,6 +71,11 @@ def test_a_stop_leaves_a_readable_book_and_a_restart_completes_it(spark, book, t
     assert_same_rows(restarted.applied_files().collect(), [(1,), (2,), (3,)])
 
 
+def test_a_merge_without_batches_is_refused(spark, book):
+    with pytest.raises(ValueError, match="at least one batch"):
+        _merge(spark, book, batches=0)
+
+
 def test_deliveries_need_a_book(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         _merge(spark, LoanBook(spark, str(tmp_path)))

@@ -70,12 +70,12 @@ def test_tenure_status_shares_include_the_missing_status(publish):
 @pytest.mark.parametrize("one_file", [False, True])
 def test_interest_listing_is_one_file_only_on_request(publish, one_file):
     folder = publish(reports.INTEREST_DUE, one_file=one_file)
-    assert sorted(_lines_in(folder, "part-*")) == ["1,13346.0", "2,5846.0", "3,", *["4,12846.01"] * 3]
-    assert len(list(folder.glob("part-*"))) == (1 if one_file else 2)
+    assert sorted(_lines_in(folder, "*.csv")) == ["1,13346.0", "2,5846.0", "3,", *["4,12846.01"] * 3]
+    assert len(list(folder.glob("*.csv"))) == (1 if one_file else 2)
 
 
 def test_long_tenure_listing_gives_years_as_a_number(publish):
-    assert sorted(_lines_in(publish(reports.LONG_TENURE), "part-*")) == ["1,2,10", "2,,6"]
+    assert sorted(_lines_in(publish(reports.LONG_TENURE), "*.csv")) == ["1,2,10", "2,,6"]
 
 
 def test_tasks_that_fail_once_change_neither_rows_nor_counts(publish):
@@ -87,7 +87,7 @@ def test_tasks_that_fail_once_change_neither_rows_nor_counts(publish):
     def build(records):
         return reports.LONG_TENURE.build(records).mapInArrow(fail_after_first_attempt, reports.LONG_TENURE.schema)
 
-    assert sorted(_lines_in(publish(replace(reports.LONG_TENURE, build=build)), "part-*")) == ["1,2,10", "2,,6"]
+    assert sorted(_lines_in(publish(replace(reports.LONG_TENURE, build=build)), "*.csv")) == ["1,2,10", "2,,6"]
 
 
 def test_a_listing_reads_back_any_borrower_text(spark, tmp_path):
