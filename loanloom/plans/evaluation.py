@@ -32,9 +32,9 @@ def predicted_defaulters(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.flagged_loans(_log(spark, data_dir))
 
 
-PREDICTED_DEFAULTERS_SQL = """
+PREDICTED_DEFAULTERS_SQL = f"""
     SELECT DISTINCT model_name, loan_id, user_id, probability[2] AS score, is_default
-    FROM loan_scores WHERE score > 0.5 AND score <= 1"""
+    FROM loan_scores WHERE {sql.VALID_SCORE} AND score > 0.5"""
 
 
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ CONFUSION_METRICS_SQL = f"""
            coalesce(tp / nullif(tp + fn, 0), 0) AS recall_score,
            {sql.F1} AS f1_score, (tp + tn) / nullif(logged - skipped, 0) AS accuracy_score
     FROM (SELECT model_name, count(*) AS logged, {sql.CONFUSION}
-          FROM (SELECT *, if(probability[2] BETWEEN 0 AND 1, probability[2], NULL) AS score FROM loan_scores)
+          FROM (SELECT *, if({sql.VALID_SCORE}, probability[2], NULL) AS score FROM loan_scores)
           GROUP BY model_name)"""
 
 

@@ -39,7 +39,10 @@ BOOK = "(SELECT DISTINCT * FROM loans)"
 SUBMISSIONS = "(SELECT DISTINCT * FROM loan_applications)"
 
 YEARS = "CASE WHEN work_year LIKE '<%' THEN 0 ELSE TRY_CAST(regexp_extract(work_year, '[0-9]+') AS INT) END"
-BUCKET_LO = "CASE WHEN total_loan >= 0 AND total_loan < 41000 THEN floor(total_loan / 1000)::BIGINT * 1000 END"
+# Ranges rule out NaN by name: Parquet statistics omit it, and DuckDB skips a test that they seem to settle.
+IN_A_BUCKET = "isfinite(total_loan) AND total_loan >= 0 AND total_loan < 41000"
+VALID_SCORE = "isfinite(probability[2]) AND probability[2] BETWEEN 0 AND 1"
+BUCKET_LO = f"CASE WHEN {IN_A_BUCKET} THEN floor(total_loan / 1000)::BIGINT * 1000 END"
 BUCKET = "coalesce('[' || bucket_lo || ',' || (bucket_lo + 1000) || ')', 'other')"
 PRINCIPAL = "TRY_CAST(total_loan AS DECIMAL(28, 8))"
 TOTAL_MONEY = f"""round(
@@ -48,7 +51,7 @@ PRICED_BOOK = f"(SELECT *, {PRINCIPAL} AS amount, {TOTAL_MONEY} AS money FROM {B
 
 CATEGORY_VALUES = "(" + for_each("SELECT '{name}' AS column_name, {column} AS category FROM loans", TEXT_FEATURES) + ")"
 
-JUDGED = "(SELECT *, probability[2] AS score FROM loan_scores WHERE score BETWEEN 0 AND 1 AND is_default IN (0, 1))"
+JUDGED = f"(SELECT *, probability[2] AS score FROM loan_scores WHERE {VALID_SCORE} AND is_default IN (0, 1))"
 JUDGED_ONCE = f"(SELECT DISTINCT model_name, loan_id, score, is_default FROM {JUDGED})"
 CONFUSION = """
     count(*) FILTER (score > 0.5 AND is_default = 1) AS tp, count(*) FILTER (score > 0.5 AND is_default = 0) AS fp,

@@ -24,7 +24,7 @@ def comparisons(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["data_dir", "small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if equivalent_sql(name)])
 def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
