@@ -62,16 +62,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
-    """Store a small document, such as a run's summary, as a new file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store something small as a new file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps(document, ensure_ascii=False, indent=2).encode() + b"\n")
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
+    """Store a small document, such as a run's summary, as a new file."""
+    write_bytes(spark, path, json.dumps(document, ensure_ascii=False, indent=2).encode() + b"\n")
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
