@@ -20,15 +20,27 @@ HOT_KEYS = 10_000
 Store = Callable[[DataFrame], DataFrame]
 
 
-def stow(df: DataFrame, **working: Column | str) -> DataFrame:
-    """Add working columns and move the table's own out of their way, whatever they are called."""
-    return df.select("*", *working.values()).toDF(*(f"_own{i}" for i in range(len(df.columns))), *working)
+def own_columns(df: DataFrame) -> list[str]:
+    """The names under which `stow` keeps the columns of a table."""
+    return [f"_own{i}" for i in range(len(df.columns))]
+
+
+def stow(df: DataFrame, without: str | None = None, **working: Column | str) -> DataFrame:
+    """Add working columns and move the table's own, perhaps `without` one, out of their way, whatever they are called."""
+    kept = df.drop(without) if without else df
+    own = (F.col(f"`{name.replace('`', '``')}`") for name in kept.columns)
+    return df.select(*own, *working.values()).toDF(*own_columns(kept), *working)
 
 
 def unstow(stowed: DataFrame, original: DataFrame, *outputs: str) -> DataFrame:
     """The columns of `original`, followed by `outputs`. An output replaces a column of the same name."""
-    own = [F.col(f"_own{i}").alias(name) for i, name in enumerate(original.columns) if name.lower() not in outputs]
-    return stowed.select(*own, *outputs)
+    names = zip(own_columns(original), original.columns, strict=True)
+    return stowed.select(*(F.col(own).alias(name) for own, name in names if name.lower() not in outputs), *outputs)
+
+
+def row_digest(original: DataFrame) -> Column:
+    """A hash of the stowed columns of `original`, of whatever types they are."""
+    return F.xxhash64(F.lit(0), *(F.col(own).cast("string") for own in own_columns(original)))
 
 
 @contextmanager

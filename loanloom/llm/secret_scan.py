@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.expressions import locate_all
-from loanloom.llm.frames import attach, fits_broadcast, stow, unstow
+from loanloom.llm.frames import attach, fits_broadcast, row_digest, stow, unstow
 from loanloom.sources import storage
 from loanloom.sources.commits import Commits
 
@@ -92,11 +92,8 @@ class BlobLedger:
         if not rules or len({rule.kind for rule in rules}) < len(rules):
             raise ValueError("at least one rule is needed, and each needs a kind of its own")
         places = versions.drop(text)
-        content = F.coalesce(versions[text], F.lit(""))
-        where = F.xxhash64(*(F.col(f"`{name}`").cast("string") for name in places.columns), F.lit(0))
-        addressed = versions.select(
-            *(F.col(f"`{name}`") for name in places.columns), F.unhex(F.sha2(content, 256)), where, content
-        ).toDF(*stow(places).columns, "blob", "place", "text")
+        addressed = stow(versions, without=text, text=F.coalesce(text, F.lit("")))
+        addressed = addressed.withColumns({"blob": F.unhex(F.sha2("text", 256)), "place": row_digest(places)})
         manifest = storage.materialize(addressed.drop("text"))
         self._record_unseen(manifest, addressed.select("blob", "place", "text"), rules)
 

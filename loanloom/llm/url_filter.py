@@ -10,7 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.frames import attach, stow, unstow
+from loanloom.llm.frames import attach, row_digest, stow, unstow
 from loanloom.sources import storage
 
 ALLOW, BLOCK = "allow", "block"
@@ -80,7 +80,7 @@ def judge_urls(
     is, it has no more expressions than the rules have shapes. Repeated rows stay repeated, an empty table
     gives an empty one, and input columns named like the four outputs are replaced.
     """
-    rows = stow(pages, url=url, host=url_host(url), path=url_path(url))
+    rows = stow(pages, host=url_host(url), path=url_path(url))
     host, path = F.col("host"), F.col("path")
     with storage.temporary_table(_compiled(rules, prefix_bytes)) as compiled:
         shapes = compiled.agg(F.collect_set(F.size(F.split(host, r"\."))), F.collect_set(F.length(path)))
@@ -96,6 +96,5 @@ def judge_urls(
         rule = F.concat(host, path)
         winner = F.max_by(F.struct(rule.alias("rule"), "verdict"), F.struct(F.length(rule), F.length(host)))
         decided = storage.materialize(hits.groupBy("site").agg(winner.alias("winner")).select("site", "winner.*"))
-    own_columns = F.struct(*stow(pages).columns).cast("string")
-    judged = attach(rows, decided, "site", spread_by=own_columns).fillna({"verdict": default})
+    judged = attach(rows, decided, "site", spread_by=row_digest(pages)).fillna({"verdict": default})
     return unstow(judged, pages, "host", "path", "rule", "verdict")
