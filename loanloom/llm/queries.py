@@ -3,18 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.llm.bpe import compile_codec, encode, load_tokenizer
 from loanloom.llm.embedding_dedup import near_duplicate_vectors
 from loanloom.llm.expressions import word_count
 from loanloom.llm.jaccard import near_duplicate_groups
 from loanloom.llm.mixing import cyclic_weights, mix_sources
 from loanloom.llm.multi_index import build_index, nearest_neighbours
 from loanloom.llm.pseudonyms import pseudonymise
+from loanloom.llm.quality import fit_quality, score_quality
 from loanloom.llm.secret_scan import BASE_RULES, BlobLedger
+from loanloom.llm.toxicity import fit_toxicity, score_toxicity
 from loanloom.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from loanloom.sources import storage
 from loanloom.sources.tables import literal_table, table_path
 
 URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+TOKENIZER_FILE = "word_bpe_49k.json"
+FOLDS = 5
 QUERY_EVERY = 20
 NEIGHBOURS = 20
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -50,6 +55,21 @@ def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_PSEUDONYM_KEY)
 
 
+def held_out() -> Column:
+    """Whether a document is in the fifth whose labels no classifier learns from; one without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+
+
+def judged_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`score_quality` for documents without a URL: the source stands for the host, and the language for the path."""
+    return score_quality(docs, fit_quality(docs, labels.where(~held_out())), host="source", path="lang")
+
+
+def tokenized(docs: DataFrame) -> DataFrame:
+    """The documents encoded with the production tokenizer, and decoded again."""
+    return encode(docs, compile_codec(docs, load_tokenizer(docs.sparkSession, TOKENIZER_FILE)), decoded=True)
+
+
 def training_mix(sized: DataFrame) -> DataFrame:
     """`mix_sources` with the production weights, budget and epochs, for documents with a `size`."""
     return mix_sources(sized, cyclic_weights(sized, SOURCE_WEIGHTS), MIX_BUDGET, MAX_EPOCHS)
@@ -92,17 +112,36 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of their ids and of the text that they decode to."""
+    tokens = tokenized(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    return tokens.select("doc_id", "n_tokens", *(F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")))
+
+
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a Jaccard similarity of 0.8 over shingles of five words."""
     return near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was held out of training."""
+    docs = read_corpus(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~held_out()))
+    return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with pseudonyms for its personal data, and the number of values replaced."""
     docs = pseudonymise(read_corpus(spark, data_dir, "documents"), pseudonym_key(spark))
     return docs.select("doc_id", F.col("pseudonymised").alias("text"), F.size("replaced").cast("bigint").alias("n_pii"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, from its text and from the rest of its source, and whether it is kept."""
+    judged = judged_quality(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels"))
+    return judged.select("doc_id", "score", "keep", "text_score", "site_prior")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, beside the size and target of its source."""
     docs = read_corpus(spark, data_dir, "documents")
