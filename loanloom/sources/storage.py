@@ -1,20 +1,22 @@
 """Folders on the cluster's shared file system: scratch space and all-or-nothing publishing.
 
 Publishing relies on an atomic rename, as Spark's streaming checkpoints do. The only folders ever
-removed are the uniquely named ones that this module has just made itself.
+removed are those that this run has made itself.
 """
 
 import atexit
 import json
+import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -43,6 +45,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def list_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The sorted numbers that name entries of a folder, fetched from the JVM in one piece."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(map(int, re.findall(re.escape(qualified(spark, folder)) + "/([0-9]+)[,}]", listing)))
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of change of the files that Spark reads for a path."""
+    files = spark.read.format("binaryFile").load(path)
+    count, digest = files.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    return f"{count}:{digest}"
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     if not file_system.mkdirs(location):
@@ -73,8 +92,9 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
-    """Store a small document, such as a run's summary, as a new file."""
-    write_bytes(spark, path, json.dumps(document, ensure_ascii=False, indent=2).encode() + b"\n")
+    """Store a small document, such as a run's summary, as a new file. JSON lacks NaN and infinity, so they become null."""
+    finite = json.loads(json.dumps(document), parse_constant=lambda _: None)
+    write_bytes(spark, path, json.dumps(finite, ensure_ascii=False, indent=2).encode() + b"\n")
 
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
@@ -134,6 +154,26 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         rename(spark, f"{folder}/draft", path)
 
 
+class Publisher:
+    """Publishes folders and remembers them, so that it can withdraw those, and only those, again."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._published: set[str] = set()
+
+    @contextmanager
+    def publishing(self, path: str) -> Iterator[str]:
+        with publishing(self._spark, path) as draft:
+            yield draft
+        self._published.add(path)
+
+    def withdraw(self, unwanted: Callable[[str], bool]) -> None:
+        for path in sorted(filter(unwanted, self._published)):
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+            self._published.remove(path)
+
+
 def materialize(df: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write the rows as a Parquet table, by default in scratch space, and return the stored table.
 

@@ -27,6 +27,11 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: St
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def evaluated(summary: DataFrame) -> DataFrame:
+    """A summary of a few rows, computed now, so that it no longer depends on the tables it was made from."""
+    return literal_table(summary.sparkSession, summary.collect(), summary.schema)
+
+
 def run_sql(spark: SparkSession, statement: str, **views: DataFrame) -> DataFrame:
     """Register each keyword's table as a temporary view of that name and answer the statement."""
     for name, table in views.items():
