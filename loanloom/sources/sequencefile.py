@@ -1,4 +1,4 @@
-"""Partial counts as Hadoop SequenceFiles of `(Text, IntWritable)`, the form MapReduce jobs exchange.
+"""Partial counts as Hadoop SequenceFiles of `(Text, LongWritable)`, the form MapReduce jobs exchange.
 
 Spark offers this format on RDDs only, so these are the two places where rows leave the DataFrame API.
 """
@@ -8,26 +8,22 @@ from pyspark.sql import functions as F
 
 from loanloom.sources import storage
 
-LARGEST_VALUE = 2**31 - 1
-
 
 def write_counts(counts: DataFrame, key: str, count: str, path: str) -> None:
-    """Write one pair per row. The format has no null, so a null key becomes empty text.
+    """Write one pair per row. The format has no null, so a null key becomes empty text and a null count 0.
 
-    A count beyond 32 bits is stored as several pairs that add up to it.
+    PySpark would choose 32 or 64 bits by the size of each number, so the rows stay in the JVM and are
+    handed straight to the writer behind `RDD.saveAsHadoopFile`.
     """
-    total = F.col(count).cast("bigint")
-    already_stored = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(LARGEST_VALUE))
-    pairs = counts.select(key, count, F.explode(already_stored).alias("_stored")).select(
-        F.coalesce(key, F.lit("")), F.least(total - F.col("_stored"), F.lit(LARGEST_VALUE))
-    )
-    records = pairs.rdd.map(tuple)
-    with storage.publishing(counts.sparkSession, path) as folder:
-        # Spark takes the file's types from the first pair, so it cannot write a file without one.
-        if records.isEmpty():
-            storage.make_folder(counts.sparkSession, folder)
-        else:
-            records.saveAsSequenceFile(folder)
+    spark = counts.sparkSession
+    jvm, encoders = spark._jvm, spark._jvm.org.apache.spark.sql.Encoders
+    rows = counts.select(F.coalesce(key, F.lit("")), F.coalesce(count, F.lit(0)).cast("bigint")).toDF("key", "count")
+    pairs = getattr(rows._jdf, "as")(encoders.tuple(encoders.STRING(), encoders.LONG())).rdd()
+    converter = jvm.JavaToWritableConverter()
+    writables = jvm.JavaPairRDD.fromJavaRDD(jvm.PythonHadoopUtil.convertRDD(pairs, converter, converter).toJavaRDD())
+    classes = ("io.Text", "io.LongWritable", "mapred.SequenceFileOutputFormat")
+    with storage.publishing(spark, path) as folder:
+        writables.saveAsHadoopFile(folder, *(jvm.Class.forName(f"org.apache.hadoop.{name}") for name in classes))
 
 
 def read_counts(spark: SparkSession, path: str, key: str, count: str) -> DataFrame:
