@@ -1,12 +1,14 @@
 """UTF-8 CSV files with RFC 4180 quoting.
 
-Every value reads back as it was written, except that empty text comes back as null.
+Every value reads back as it was written, except that empty text comes back as null. With `empty_text`
+on both sides it is written as `""` and kept apart from null, which is an empty field.
 """
 
 import math
+import uuid
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Quotes are escaped by doubling, and white space belongs to the value.
@@ -16,21 +18,21 @@ FEWEST_ROWS_PER_FILE = 10_000
 MOST_ROWS_PER_FILE = 500_000
 
 
-def _write(df: DataFrame, path: str, header: bool, rows_per_file: int) -> None:
+def _write(df: DataFrame, path: str, header: bool, rows_per_file: int, empty_text: bool) -> None:
     # Readers drop a byte order mark that starts a line. Calling it the comment sign has it quoted there.
     writer = df.write.options(**DIALECT, comment="\ufeff", maxRecordsPerFile=rows_per_file)
-    writer.csv(path, header=header, emptyValue="", lineSep="\n")
+    writer.csv(path, header=header, emptyValue='""' if empty_text else "", lineSep="\n")
 
 
-def write_csv(df: DataFrame, path: str, one_part: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, one_part: bool = False, empty_text: bool = False) -> None:
     """Write a new folder of headerless CSV files.
 
     With `one_part` the rows are still computed in parallel, but one task writes them all.
     """
-    _write(df.repartition(1) if one_part else df, path, header=False, rows_per_file=0)
+    _write(df.repartition(1) if one_part else df, path, header=False, rows_per_file=0, empty_text=empty_text)
 
 
-def write_csv_table(table: DataFrame, path: str) -> int:
+def write_csv_table(table: DataFrame, path: str, empty_text: bool = False) -> int:
     """Write a stored table as a new folder of CSV files, each with a header, and return its number of rows.
 
     A file with line breaks inside its fields can only be read by one task. The files are therefore kept
@@ -38,31 +40,43 @@ def write_csv_table(table: DataFrame, path: str) -> int:
     """
     rows = table.count()
     per_core = math.ceil(rows / table.sparkSession.sparkContext.defaultParallelism)
-    _write(table, path, header=True, rows_per_file=min(max(per_core, FEWEST_ROWS_PER_FILE), MOST_ROWS_PER_FILE))
+    rows_per_file = min(max(per_core, FEWEST_ROWS_PER_FILE), MOST_ROWS_PER_FILE)
+    _write(table, path, header=True, rows_per_file=rows_per_file, empty_text=empty_text)
     return rows
 
 
+def _reader(spark: SparkSession, header: bool, line_breaks: bool, empty_text: bool) -> DataFrameReader:
+    # The parser turns an empty field into the null marker. A marker that no file holds leaves `""` as it is.
+    null_marker = uuid.uuid4().hex if empty_text else ""
+    return spark.read.options(
+        **DIALECT, mode="FAILFAST", header=header, enforceSchema=not header, multiLine=line_breaks, nullValue=null_marker
+    )
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
     header: bool = False,
     line_breaks: bool = True,
+    empty_text: bool = False,
 ) -> DataFrame:
     """Read CSV files by position; without a schema or a header the columns are text named `_c0`, ...
 
     A row or header that does not fit the schema fails the read. Pass `line_breaks=False` when rows end
     in a bare LF and no field holds one, so that large files are split between tasks.
     """
-    reader = spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema=not header)
-    return reader.csv(path, schema=schema, header=header, multiLine=line_breaks, lineSep=None if line_breaks else "\n")
+    return _reader(spark, header, line_breaks, empty_text).csv(path, schema, lineSep=None if line_breaks else "\n")
 
 
-def read_csv_inferred(spark: SparkSession, path: str, keep_as_text: Collection[str] = ()) -> DataFrame:
-    """Read CSV files with a header, inferring types from all rows.
+def read_csv_inferred(
+    spark: SparkSession, path: str, keep_as_text: Collection[str] = (), line_breaks: bool = False, empty_text: bool = False
+) -> DataFrame:
+    """Read CSV files with a header, inferring types from all rows. Large files are split between tasks.
 
-    Columns in `keep_as_text` keep their exact text even where it looks like a date or a number.
+    Columns in `keep_as_text` keep their exact text even where it looks like a date or a number. Pass
+    `line_breaks` if quoted fields may hold some; each file is then read by a single task.
     """
-    inferred = spark.read.options(**DIALECT).csv(path, header=True, multiLine=True, inferSchema=True).schema
+    inferred = _reader(spark, True, line_breaks, empty_text).csv(path, inferSchema=True).schema
     fields = [StructField(f.name, StringType()) if f.name in keep_as_text else f for f in inferred]
-    return read_csv(spark, path, StructType(fields), header=True)
+    return _reader(spark, True, line_breaks, empty_text).csv(path, StructType(fields))

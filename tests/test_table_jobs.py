@@ -57,6 +57,22 @@ def test_csv_is_read_by_position_or_with_inferred_types(spark, tmp_path):
     assert inferred.collect() == [(1, 2.5, "2021-07-01", "007")]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_large_file_with_inferred_types_is_read_by_several_tasks(spark, tmp_path, ending):
+    (tmp_path / "a.csv").write_bytes(ending.join(["name,id", *(f'"a, b",{n}' for n in range(20_000))]).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    rows = csv.read_csv_inferred(session, str(tmp_path))
+    assert rows.rdd.getNumPartitions() >= 4
+    assert sorted(rows.collect()) == [("a, b", n) for n in range(20_000)]
+
+
+def test_line_breaks_and_empty_text_survive_when_asked_for(spark, out):
+    rows = [(1, "two\nlines", 0.5), (2, "", None), (3, None, 1.5)]
+    csv.write_csv_table(literal_table(spark, rows, "id int, name string, rate double"), out, empty_text=True)
+    assert sorted(csv.read_csv_inferred(spark, out, line_breaks=True, empty_text=True).collect()) == rows
+
+
 def test_csv_with_other_columns_than_declared_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("rate,id\n2,1\n")
     with pytest.raises(Exception, match="does not conform to the schema"):
@@ -82,10 +98,16 @@ def test_vectors_are_stored_at_full_length(spark, out):
 def test_sequence_files_carry_counts_beyond_32_bits(spark, out, tmp_path):
     counts = [("农、林", 2**32 + 5), ("b", 2), ("b", 1), (None, 3), ("none", 0)]
     sequencefile.write_counts(literal_table(spark, counts, "k string, n bigint"), "k", "n", out)
-    expected = [("农、林", 3, 2**32 + 5, 1), ("b", 2, 3, 2), ("", 1, 3, 2), ("none", 1, 0, 4)]
+    expected = [("农、林", 1, 2**32 + 5, 1), ("b", 2, 3, 2), ("", 1, 3, 2), ("none", 1, 0, 4)]
     assert_same_rows(handover.rank_partial_counts(spark, out, "industry").collect(), expected)
     header = next(tmp_path.glob("out/part-*")).read_bytes()
-    assert b"hadoop.io.Text" in header and b"hadoop.io.IntWritable" in header
+    assert b"hadoop.io.Text" in header and b"hadoop.io.LongWritable" in header
+
+
+def test_sequence_files_with_32_bit_counts_still_load(spark, out, tmp_path):
+    spark.sparkContext.parallelize([("a", 1), ("a", 2)], 1).saveAsSequenceFile(out)
+    assert b"hadoop.io.IntWritable" in next(tmp_path.glob("out/part-*")).read_bytes()
+    assert handover.rank_partial_counts(spark, out, "industry").collect() == [("a", 2, 3, 1)]
 
 
 def test_no_counts_give_an_empty_ranking(spark, out):
