@@ -5,6 +5,7 @@ their fields hold. A *valid* line has 42 well-formed fields, filled ids, a label
 that fit their columns; only valid lines enter typed tables. The text is in the column `line`.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from loanloom.schema import BIGINT, DOUBLE, INT, LABEL, LOAN_COLUMNS, LOAN_SCHEM
 REQUIRED_COLUMNS = ("loan_id", "user_id", LABEL)
 REJECT_COLUMNS = ("reason", "bad_column", "line")
 STATUSES = VALID, HEADER, QUARANTINED = "valid", "header", "quarantined"
+# The largest double has this many digits before the point.
+_DOUBLE_DIGITS = 309
 
 
 def _digits_up_to(limit: int) -> str:
@@ -71,8 +74,18 @@ def is_record() -> Column:
     return has_loan_shape() & ~_names_its_column()
 
 
+def _first_overflow() -> Column:
+    """The place, from 1, of the first field that is too large for its double column; otherwise null."""
+    line, is_double = F.col("line"), F.lit([LOAN_TYPES[column] == DOUBLE for column in LOAN_COLUMNS])
+    infinite = F.zip_with(
+        csv_contents(line), is_double, lambda text, double: double & (F.abs(text.try_cast("double")) == math.inf)
+    )
+    possible = (F.octet_length(line) > _DOUBLE_DIGITS) & line.rlike(f"[0-9]{{{_DOUBLE_DIGITS}}}")
+    return F.when(possible & F.array_contains(infinite, True), F.array_position(infinite, True).cast("int"))
+
+
 def is_valid() -> Column:
-    return F.col("line").rlike(_VALID_LINE)
+    return F.col("line").rlike(_VALID_LINE) & _first_overflow().isNull()
 
 
 def records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -89,7 +102,7 @@ def flag_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _bad_column() -> Column:
     """The leftmost column that breaks a rule in an invalid line of the right shape."""
     first_fault = F.size(csv_contents(F.regexp_extract("line", _VALID_START, 0)))
-    return F.element_at(F.lit(list(LOAN_COLUMNS)), first_fault)
+    return F.element_at(F.lit(list(LOAN_COLUMNS)), F.least(first_fault, _first_overflow()))
 
 
 def _fault() -> Column:

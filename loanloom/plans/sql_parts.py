@@ -17,7 +17,8 @@ def all_finite(columns: Iterable[str]) -> str:
 def _fits(name: str) -> str:
     column, kind = f'"{name}"', LOAN_TYPES[name]
     integer = f"regexp_full_match({column}, '-?[0-9]+') AND TRY_CAST({column} AS {kind.simpleString()}) IS NOT NULL"
-    by_type = {BIGINT: integer, INT: integer, DOUBLE: f"regexp_full_match({column}, '{DECIMAL}')", TEXT: "true"}
+    double = f"regexp_full_match({column}, '{DECIMAL}') AND coalesce(isfinite(TRY_CAST({column} AS DOUBLE)), false)"
+    by_type = {BIGINT: integer, INT: integer, DOUBLE: double, TEXT: "true"}
     test = f"{column} IN ('0', '1')" if name == LABEL else by_type[kind]
     return f"CASE WHEN {column} IS NULL THEN {name not in ('loan_id', 'user_id', LABEL)} ELSE {test} END"
 

@@ -122,6 +122,7 @@ def odd_tables(seed=7):
 
     loans = [loan(loan_id, **details()) for loan_id in [*range(-2, 300), 2**53, 2**53 + 1]]
     lines = [row for file_id in range(1, 9) for row in delivery(file_id, *(_odd_line(rng) for _ in range(50)))]
+    lines += delivery(10, line(1, total_loan="9" * 400, year_of_loan=""))
     files = [
         listed(n, rng.randrange(3), rng.randrange(5), file_name=f"{n % 4}.csv", sent_lines=rng.choice([None, 50, 51]))
         for n in range(2, 11)

@@ -1,6 +1,7 @@
 """A slow, plain reading of delivered lines to hold the Spark expressions against."""
 
 import csv
+import math
 import re
 
 from loanloom.schema import BIGINT, DOUBLE, LABEL, LOAN_COLUMNS, LOAN_TYPES, TEXT
@@ -24,7 +25,7 @@ def _typed(column, text):
         return None
     if kind == TEXT:
         return text
-    if kind == DOUBLE and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text):
+    if kind == DOUBLE and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) and math.isfinite(float(text)):
         return float(text)
     limit = 2**63 if kind == BIGINT else 2**31
     if re.fullmatch("[01]" if column == LABEL else "-?[0-9]+", text) and -limit <= int(text) < limit:

@@ -14,7 +14,10 @@ from tests.strict_csv import judge
 EDGES = [sign * (2**bits + step) for sign in (1, -1) for bits in (31, 63) for step in (-1, 0, 1)]
 NUMBERS = [*EDGES, "0" * 30 + "7", "-0", "01", "2", "1.50", "1.", ".5", "+1", "1e3", "-", " 1", "NaN", "٣", ""]
 QUOTING = ['""', '"1"', '"1,5"', '"a ""b"""', '""""', '"open', 'in"side', '"a"b', "a,b", "\\", '"\\"']
-ODD_FIELDS = [*NUMBERS, *QUOTING, "#", " ", "industry"]
+# The first integer that rounds to infinity as a double, its neighbours, and long numbers that do fit.
+TOO_LARGE = 2**1024 - 2**970
+HUGE = [TOO_LARGE, f"{TOO_LARGE - 1}.9", f'"-{"9" * 400}.5"', "0" * 400 + "1", "0." + "3" * 400]
+ODD_FIELDS = [*NUMBERS, *HUGE, *QUOTING, "#", " ", "industry"]
 
 
 def _lines(spark, texts):
