@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.distributions import merge_histogram_reports, with_rank
 from loanloom.sources.sequencefile import read_counts
-from loanloom.sources.storage import materialize
+from loanloom.sources.storage import materialize, temporary_table
 from loanloom.sources.text import read_lines
 
 
 def rank_partial_counts(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Add up the `(key, count)` pairs in SequenceFiles and rank the keys; ties share a rank."""
     pairs = read_counts(spark, path, key, "loans")
-    return with_rank(materialize(pairs.groupBy(key).agg(F.count("*").alias("pairs"), F.sum("loans").alias("loans"))))
+    with temporary_table(pairs.groupBy(key).agg(F.count("*").alias("pairs"), F.sum("loans").alias("loans"))) as totals:
+        return materialize(with_rank(totals))
 
 
 def merge_published_histograms(spark: SparkSession, path: str, width: int) -> DataFrame:

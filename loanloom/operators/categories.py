@@ -16,7 +16,7 @@ from loanloom.operators.distributions import count_by, stack_columns
 from loanloom.operators.keys import ROW_OVERHEAD_BYTES, salt, with_salts
 from loanloom.operators.ordering import running_totals
 from loanloom.sources import storage
-from loanloom.sources.tables import literal_table
+from loanloom.sources.tables import evaluated, literal_table
 
 # How much of a column's dictionary is sent to every task: about 18,000 short values.
 HEAD_BYTES = 1024 * 1024
@@ -60,10 +60,17 @@ class CategoryIndex:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], path: str | None = None) -> Self:
-        """Learn all dictionaries in one scan and store them at `path`, by default in scratch space."""
+        """Learn all dictionaries in one scan and store them at `path`.
+
+        Without a path they go to scratch space, unless they are small enough to stay in memory.
+        """
         values = stack_columns(df, columns, "category")
         with storage.temporary_table(count_by(values, "column_name", "category")) as counts:
-            return cls(storage.materialize(_number_categories(counts, columns), path))
+            entries = _number_categories(counts, columns)
+            size = F.sum(F.coalesce(F.octet_length("category"), F.lit(0)) + ROW_OVERHEAD_BYTES)
+            if path is None and (counts.agg(size).first()[0] or 0) <= HEAD_BYTES:
+                return cls(evaluated(entries))
+            return cls(storage.materialize(entries, path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, head_bytes: int = HEAD_BYTES) -> Self:

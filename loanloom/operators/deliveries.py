@@ -9,7 +9,7 @@ from loanloom.operators.distributions import count_by
 from loanloom.operators.keys import newest_per_key
 from loanloom.operators.records import flag_records, is_record
 from loanloom.schema import LOAN_COLUMNS
-from loanloom.sources.storage import materialize
+from loanloom.sources.storage import materialize, temporary_table
 from loanloom.sources.tables import literal_table
 
 # Kinds of field, from the narrowest to the widest type that is needed to hold one.
@@ -55,7 +55,12 @@ def recount_current_copies(lines: DataFrame, files: DataFrame, column: str) -> D
     Of the copies with one name the fullest is current, then the last delivered; an unlisted copy is
     always current. The text is read once and joined as counts per file, so a huge file is no hot key.
     """
-    counts = materialize(flag_records(lines, [column]).groupBy("file_id", "is_record", column).agg(*_received()))
+    per_file = flag_records(lines, [column]).groupBy("file_id", "is_record", column).agg(*_received())
+    with temporary_table(per_file) as counts:
+        return materialize(_recount(counts, files, column))
+
+
+def _recount(counts: DataFrame, files: DataFrame, column: str) -> DataFrame:
     sizes = count_by(counts, "file_id", weight="received_bytes", name="received_bytes")
     copies = files.select("file_id", "file_name", "delivered_at").join(sizes, "file_id")
     fullest = newest_per_key(copies, ["file_name"], ["received_bytes", "delivered_at", "file_id"])

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import finite, ratio_or_zero
-from loanloom.functions.scores import predicts_default
+from loanloom.functions.scores import DEFAULT_CUTOFF, predicts_default
 from loanloom.operators.distributions import count_by, stack_columns
 from loanloom.operators.ordering import running_totals, slice_number
 from loanloom.schema import LABEL
 from loanloom.sources.storage import materialize, temporary_table
-from loanloom.sources.tables import literal_table
+from loanloom.sources.tables import evaluated, literal_table
 
 CONFUSION_COLUMNS = ("tp", "fp", "fn", "tn")
 # A prediction that was certain and wrong counts as having left this chance, so that log loss stays finite.
@@ -55,13 +55,13 @@ def tally_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def evaluate_tallies(tallies: DataFrame, by: Sequence[str], slices: Column) -> DataFrame:
+def evaluate_tallies(tallies: DataFrame, by: Sequence[str], slices: Column, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Class sizes, confusion counts and ratios, and the exact `auc` of each group of tallies.
 
     A default wins against every repaid loan with a lower score, and half against one that ties. Wins
     are counted within each slice first; then each slice's defaults win against all lower slices.
     """
-    positives, negatives, flagged = F.col("positives"), F.col("negatives"), predicts_default().cast("int")
+    positives, negatives, flagged = F.col("positives"), F.col("negatives"), predicts_default(cutoff=cutoff).cast("int")
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("positives", "negatives", "tp", "fp", "wins")]
 
     def negatives_below(partition: Sequence[str], order: str) -> Column:
@@ -84,9 +84,9 @@ def evaluate_tallies(tallies: DataFrame, by: Sequence[str], slices: Column) -> D
     )
 
 
-def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def evaluate(scored: DataFrame, by: Sequence[str] = (), cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """All metrics of each group over all its rows; `auc` is null if a class is absent."""
-    return evaluate_tallies(tally_scores(scored, by), by, slice_number(scored, [F.col("score")]))
+    return evaluate_tallies(tally_scores(scored, by), by, slice_number(scored, [F.col("score")]), cutoff)
 
 
 def evaluate_segments(scored: DataFrame, segments: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -116,10 +116,9 @@ def screen_features(loans: DataFrame, features: Sequence[str]) -> DataFrame:
     """The AUC of each feature taken as a score, over the loans in which it is present."""
     present = loans.select(LABEL, *(finite(name).alias(name) for name in features))
     values = stack_columns(present, features, "score", keep=[LABEL]).where(F.col("score").isNotNull())
-    tallies = materialize(tally_scores(values.withColumnRenamed("column_name", "feature"), ["feature"]))
-    found = evaluate_tallies(tallies, ["feature"], slice_number(tallies, [F.col("score")])).select(
-        "feature", (F.col("positives") + F.col("negatives")).alias("loans"), F.col("positives").alias("defaults"), "auc"
-    )
+    with temporary_table(tally_scores(values.withColumnRenamed("column_name", "feature"), ["feature"])) as tallies:
+        found = evaluate_tallies(tallies, ["feature"], slice_number(tallies, [F.col("score")]))
+        found = evaluated(found.selectExpr("feature", "positives + negatives AS loans", "positives AS defaults", "auc"))
     names = literal_table(loans.sparkSession, [(name,) for name in features], "feature string")
     return names.join(found, "feature", "left").fillna(0, ["loans", "defaults"])
 
@@ -185,9 +184,8 @@ def score_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def score_deciles(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Predicted against observed risk in each tenth of a group, riskiest first; `loan_id` breaks ties."""
-    loans = materialize(scored.select(*by, "loan_id", "score", LABEL)).withColumn("loans", F.lit(1))
+def _deciles(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    loans = scored.withColumn("loans", F.lit(1))
     placed = running_totals(loans, by, [-F.col("score"), F.col("loan_id")], ["loans", LABEL])
     decile = F.expr("1 + 10 * (running_loans - 1) div total_loans").cast("int")
     return placed.groupBy(*by, decile.alias("decile")).agg(
@@ -197,3 +195,9 @@ def score_deciles(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.avg(LABEL).alias("default_rate"),
         F.try_divide(F.max(f"running_{LABEL}"), F.max(f"total_{LABEL}")).alias("captured_share"),
     )
+
+
+def score_deciles(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Predicted against observed risk in each tenth of a group, riskiest first; `loan_id` breaks ties."""
+    with temporary_table(scored.select(*by, "loan_id", "score", LABEL)) as stored:
+        return materialize(_deciles(stored, by))

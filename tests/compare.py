@@ -1,6 +1,7 @@
 """Holding Spark results against DuckDB and against plain Python."""
 
 import math
+import re
 
 import duckdb
 import numpy as np
@@ -65,6 +66,18 @@ def computed(spark, expression, schema, inputs):
     return [value for _, value in sorted(table.select("place", expression).collect())]
 
 
+def executed_plan(result):
+    """The plan that ran, without the drafts that adaptive execution replaced."""
+    result.collect()
+    kept, draft_indent = [], None
+    for text in result._jdf.queryExecution().executedPlan().toString().splitlines():
+        indent = len(text) - len(text.lstrip(" :"))
+        if draft_indent is None or indent <= draft_indent:
+            draft_indent = indent if "== Initial Plan ==" in text else None
+            kept.append(re.sub(r"#\d+L?", "", text))
+    return "\n".join(kept)
+
+
 def files_below(folder):
     """Each file's path and time of change, to show that nothing was touched."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

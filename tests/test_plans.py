@@ -2,11 +2,14 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
-from loanloom.operators import keys
+from loanloom.operators import keys, metrics
 from loanloom.plans.catalog import QUERIES
+from loanloom.sources import storage
 from loanloom.sources.tables import read_table
+from tests.compare import executed_plan
 
 # Queries that use one aggregation several times over, with the only columns they may read.
 COLUMNS_READ = {
@@ -21,47 +24,43 @@ COLUMNS_READ = {
 }
 
 
-def _executed_plan(result):
-    """The plan that ran, without the drafts that adaptive execution replaced."""
-    result.collect()
-    kept, draft_indent = [], None
-    for text in result._jdf.queryExecution().executedPlan().toString().splitlines():
-        indent = len(text) - len(text.lstrip(" :"))
-        if draft_indent is None or indent <= draft_indent:
-            draft_indent = indent if "== Initial Plan ==" in text else None
-            kept.append(re.sub(r"#\d+L?", "", text))
-    return "\n".join(kept)
-
-
 @pytest.mark.parametrize("name", COLUMNS_READ)
 def test_a_table_is_scanned_once_and_only_for_the_columns_needed(spark, small_dir, name):
-    plan = _executed_plan(QUERIES[name](spark, small_dir))
+    plan = executed_plan(QUERIES[name](spark, small_dir))
     assert sorted(re.findall(r"FileScan parquet \[(.*?)\]", plan)) == COLUMNS_READ[name]
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
 
 
-def test_deciles_are_cut_from_stored_scores_without_going_back_to_the_log(spark, small_dir):
-    plan = _executed_plan(QUERIES["score_decile_report"](spark, small_dir))
+def test_deciles_are_cut_from_stored_scores_without_going_back_to_the_log(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(metrics, "materialize", executed_plan)
+    plan = QUERIES["score_decile_report"](spark, small_dir)
     assert "probability" not in plan and "windowspecdefinition(_slice" in plan
 
 
 def test_top_borrowers_are_cut_before_a_region_is_gathered(spark, small_dir):
-    plan = _executed_plan(QUERIES["top_borrowers_by_region"](spark, small_dir))
+    plan = executed_plan(QUERIES["top_borrowers_by_region"](spark, small_dir))
     assert re.search(r"Exchange hashpartitioning\(region, \d+\).*\n.*WindowGroupLimit .*Partial", plan)
 
 
 @pytest.mark.parametrize("columns", [(), ("user_id",)], ids=["wide", "narrow"])
 def test_copies_are_combined_before_the_shuffle(spark, small_dir, columns):
-    plan = _executed_plan(keys.distinct_loans(read_table(spark, small_dir, "loans"), *columns))
+    plan = executed_plan(keys.distinct_loans(read_table(spark, small_dir, "loans"), *columns))
     assert re.search(r"Exchange hashpartitioning\(loan_id, \d+\).*\n.*partial_first", plan)
 
 
 def test_the_text_rule_is_pushed_into_the_scan(spark, small_dir):
-    plan = _executed_plan(QUERIES["long_tenure_text_rule"](spark, small_dir))
+    plan = executed_plan(QUERIES["long_tenure_text_rule"](spark, small_dir))
     assert re.search(r"PushedFilters: .*GreaterThan\(work_year,5 years\)", plan)
 
 
 def test_a_lookup_beyond_the_broadcast_budget_is_salted_and_shuffled(spark, small_dir, monkeypatch):
     monkeypatch.setattr(keys, "BROADCAST_BYTES", 10)
     lines, files = (read_table(spark, small_dir, name) for name in ("loan_lines", "loan_files"))
-    assert "SortMergeJoin [file_id, _salt]" in _executed_plan(keys.join_lookup(lines, files, "file_id", "line_no"))
+    assert "SortMergeJoin [file_id, _salt]" in executed_plan(keys.join_lookup(lines, files, "file_id", "line_no"))
+
+
+@pytest.mark.parametrize("name", ["score_decile_report", "feature_auc_screening", "industry_recount_after_recopy"])
+def test_nothing_but_the_result_is_left_in_scratch_space(spark, small_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(storage, "scratch_root", lambda _: str(tmp_path))
+    rows = QUERIES[name](spark, small_dir).count()
+    assert sum(pq.read_metadata(part).num_rows for part in tmp_path.rglob("*.parquet")) <= rows
