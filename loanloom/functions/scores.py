@@ -25,7 +25,7 @@ def predicts_default(score: Column | str = "score", cutoff: Column | float = DEF
     return as_column(score) > cutoff
 
 
-def decision(score: Column | str = "score") -> Column:
+def decision(score: Column | str = "score", cutoff: float = DEFAULT_CUTOFF) -> Column:
     """`decline` for a predicted default, `review` without a score, otherwise `approve`."""
     score = as_column(score)
-    return F.when(score.isNull(), "review").when(predicts_default(score), "decline").otherwise("approve")
+    return F.when(score.isNull(), "review").when(predicts_default(score, cutoff), "decline").otherwise("approve")

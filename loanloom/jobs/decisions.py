@@ -1,24 +1,51 @@
 """Train the default model for use, and decide applications with it."""
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import all_finite
 from loanloom.functions.scores import decision
 from loanloom.jobs.summary import write_summary
+from loanloom.models.experiments import cross_validate
 from loanloom.models.forest import Forest, ForestSpec, modelling_table
 from loanloom.operators.keys import newest_per_key
 from loanloom.schema import SUBMISSION_ORDER
 from loanloom.sources import storage
 
 
-def train_model(loans: DataFrame, spec: ForestSpec, model_path: str) -> None:
-    """Train on every usable loan, each once, and publish the forest as a new folder."""
-    spark, usable = loans.sparkSession, loans.where(spec.can_use())
+@dataclass(frozen=True)
+class Search:
+    """The settings among which tuning chooses."""
+
+    sizes: tuple[int, ...] = (50, 100)
+    depths: tuple[int, ...] = (5, 10)
+    cutoff_percents: tuple[int, ...] = (20, 30, 40, 50)
+
+    def run(self, table: DataFrame, spec: ForestSpec) -> DataFrame:
+        return cross_validate(table, spec, self.sizes, self.depths, self.cutoff_percents)
+
+
+def train_model(
+    loans: DataFrame, spec: ForestSpec, model_path: str, search: Search | None = None, allow_empty: bool = False
+) -> None:
+    """Train on every usable loan, each once, and publish the forest as a new folder.
+
+    With a `search`, the trees, depth and cutoff with the best cross-validated F1 replace those of the spec,
+    and the summary gives the F1 of every setting. For `allow_empty` see `Forest.train`.
+    """
+    spark, usable, figures = loans.sparkSession, loans.where(spec.can_use()), {}
     with storage.publishing(spark, model_path) as folder, modelling_table(usable, spec.features) as table:
-        forest = Forest.train(table, spec)
+        if search:
+            tried = search.run(table, spec).select("trees", "max_depth", "cutoff_percent", "f1_score", "chosen").collect()
+            (best,) = (setting for setting in tried if setting.chosen)
+            spec = replace(spec, trees=best.trees, depth=best.max_depth, cutoff=best.cutoff_percent / 100)
+            figures["search"] = [setting.asDict() for setting in sorted(tried)]
+        forest = Forest.train(table, spec, allow_empty)
         forest.save(spark, folder)
-        write_summary(spark, folder, "train_model", training_loans=table.count(), importances=forest.importances())
+        figures |= {"training_loans": table.count(), "importances": forest.importances()}
+        write_summary(spark, folder, "train_model", **figures)
 
 
 def assess(applications: DataFrame, forest: Forest) -> DataFrame:
@@ -27,14 +54,15 @@ def assess(applications: DataFrame, forest: Forest) -> DataFrame:
 
 
 def decide_applications(applications: DataFrame, model_path: str, output_path: str) -> DataFrame:
-    """Decide the current submission of every application with a saved forest; publish and return the table."""
+    """Decide the current submission of every application with a saved forest and its cutoff; publish the table."""
     spark = applications.sparkSession
     with storage.publishing(spark, output_path) as folder:
         forest = Forest.load(spark, model_path)
         submissions = applications.select("loan_id", "user_id", *SUBMISSION_ORDER, *forest.spec.features)
         decisions = assess(newest_per_key(submissions, ["loan_id"], SUBMISSION_ORDER), forest).select(
-            "loan_id", "submission_id", "user_id", "complete", "score", decision().alias("decision")
+            "loan_id", "submission_id", "user_id", "complete", "score"
         )
+        decisions = decisions.withColumn("decision", decision(cutoff=forest.spec.cutoff))
         outcomes = storage.materialize(decisions, folder).groupBy("decision").agg(F.count("*"))
         write_summary(spark, folder, "decide_applications", model=model_path, decisions=dict(outcomes.collect()))
     return spark.read.schema(decisions.schema).parquet(output_path)

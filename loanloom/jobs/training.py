@@ -16,6 +16,7 @@ from loanloom.models.experiments import evaluate_side_by_side, score_held_out
 from loanloom.models.forest import Forest, ForestSpec, modelling_table
 from loanloom.models.logistic import Logistic
 from loanloom.operators.features import TEST, TRAIN, drop_incomplete, split_side
+from loanloom.operators.keys import counted_copies
 from loanloom.operators.metrics import evaluate
 from loanloom.schema import LABEL, LOAN_TYPES, TEXT_FEATURES
 from loanloom.sources import storage
@@ -32,37 +33,40 @@ def _published_scores(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.read.parquet(f"{output_path}/scores")
 
 
-def evaluate_forest(spark: SparkSession, csv_path: str, spec: ForestSpec, output_path: str) -> DataFrame:
+def evaluate_forest(
+    spark: SparkSession, csv_path: str, spec: ForestSpec, output_path: str, line_breaks: bool = False, empty_text: bool = False
+) -> DataFrame:
     """From CSV with a header to metrics: train on three quarters of the loans and score the rest.
 
     Publishes and returns `scores`, with a row for every usable loan. The test loans predicted to
     default go to `predicted_defaulters`; the input's shape, the loans left out, the importances and
-    the metrics go to the summary.
+    the metrics go to the summary. The two flags describe the files, as for `read_csv_inferred`.
     """
     storage.require_absent(spark, output_path)
-    rows = read_csv_inferred(spark, csv_path, keep_as_text=TEXT_FEATURES)
+    rows = read_csv_inferred(spark, csv_path, TEXT_FEATURES, line_breaks, empty_text)
     # Inference gives small ids 32 bits and empty columns text; the split and the forest must not care.
     typed = rows.withColumns(
         {name: F.col(name).cast(LOAN_TYPES[name]) for name in ("loan_id", "user_id", LABEL)}
         | {name: F.col(name).try_cast("double") for name in spec.numbers}
     ).withColumn("usable", spec.can_use())
-    columns = ["user_id", "usable", *spec.features]
-    with storage.publishing(spark, output_path) as folder, modelling_table(typed, columns) as table:
+    distinct = counted_copies(typed, "loan_id", LABEL, "user_id", "usable", *spec.features)
+    with storage.publishing(spark, output_path) as folder, storage.temporary_table(distinct) as table:
+        row_count, left_out = table.agg(F.sum("copies"), F.count_if(~F.col("usable"))).first()
         loans, is_test = table.where("usable").withColumn("split", split_side()), F.col("split") == TEST
-        forest = Forest.train(loans.where(F.col("split") == TRAIN), spec)
+        forest = Forest.train(loans.where(F.col("split") == TRAIN), spec, allow_empty=True)
         scores = forest.score(loans, only=is_test).select("loan_id", "user_id", LABEL, "split", "score")
-        scores = scores.withColumn("prediction", predicts_default().cast("int"))
+        scores = scores.withColumn("prediction", predicts_default(cutoff=spec.cutoff).cast("int"))
         scores = storage.materialize(scores, f"{folder}/scores")
         scores.where(F.col("prediction") == 1).write.parquet(f"{folder}/predicted_defaulters")
-        metrics = evaluate(scores.where(is_test)).withColumn("auc_percent", format_percent("auc"))
+        metrics = evaluate(scores.where(is_test), cutoff=spec.cutoff).withColumn("auc_percent", format_percent("auc"))
         write_summary(
             spark,
             folder,
             "evaluate_forest",
-            rows=rows.count(),
+            rows=row_count or 0,
             columns=len(rows.columns),
             schema=dict(rows.dtypes),
-            loans_left_out=table.where("NOT usable").count(),
+            loans_left_out=left_out,
             forest=asdict(spec),
             importances=forest.importances(),
             metrics=metrics.first().asDict(),
@@ -102,7 +106,8 @@ def backtest_forest(loans: DataFrame, spec: ForestSpec, test_from: datetime.date
     issued = F.col("issued")
     dated = loans.where(spec.can_use()).withColumn("issued", parse_date("issue_date"))
     with storage.publishing(spark, output_path) as folder, modelling_table(dated, ["issued", *spec.features]) as table:
-        scores = Forest.train(table.where(issued < test_from), spec).score(table.where(issued >= test_from))
+        forest = Forest.train(table.where(issued < test_from), spec, allow_empty=True)
+        scores = forest.score(table.where(issued >= test_from))
         scores = scores.select("loan_id", month_label(issued).alias("issue_month"), LABEL, "score")
         scores = storage.materialize(scores, f"{folder}/scores")
         levels = scores.groupBy("issue_month").agg(
@@ -116,12 +121,17 @@ def backtest_forest(loans: DataFrame, spec: ForestSpec, test_from: datetime.date
 def fit_baseline(loans: DataFrame, features: Sequence[str], output_path: str) -> DataFrame:
     """Fit the logistic baseline on all complete loans; publish and return their `scores`.
 
-    The summary holds the whole model and says whether the fit converged.
+    The summary holds the whole model and says whether the fit converged. Its intercept is null if
+    only one label occurs, and without any complete loan there is no model.
     """
     spark = loans.sparkSession
     complete = drop_incomplete(loans, features)
     with storage.publishing(spark, output_path) as folder, modelling_table(complete, features) as table:
-        model = Logistic.fit(table, features)
-        model.score(table).select("loan_id", LABEL, "score").write.parquet(f"{folder}/scores")
-        write_summary(spark, folder, "fit_baseline", **asdict(model))
+        if table.isEmpty():
+            scores, figures = table.withColumn("score", F.lit(None).cast("double")), {}
+        else:
+            model = Logistic.fit(table, features)
+            scores, figures = model.score(table), asdict(model)
+        scores.select("loan_id", LABEL, "score").write.parquet(f"{folder}/scores")
+        write_summary(spark, folder, "fit_baseline", **figures)
     return _published_scores(spark, output_path)

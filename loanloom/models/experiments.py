@@ -16,8 +16,8 @@ from loanloom.models.forest import Forest, ForestSpec
 from loanloom.operators.features import TEST, TRAIN, fold_number, split_side
 from loanloom.operators.metrics import CONFUSION_COLUMNS, confusion_counts, evaluate, with_confusion_ratios
 from loanloom.schema import LABEL
-from loanloom.sources.storage import materialize, temporary_table
-from loanloom.sources.tables import literal_table
+from loanloom.sources.storage import temporary_table
+from loanloom.sources.tables import evaluated, literal_table
 
 # While one fit chooses the splits of its next level, the tasks of another keep the executors busy.
 CONCURRENT_FITS = 3
@@ -27,6 +27,10 @@ Task = TypeVar("Task")
 Outcome = TypeVar("Outcome")
 
 
+def _train(loans: DataFrame, spec: ForestSpec) -> Forest:
+    return Forest.train(loans, spec, allow_empty=True)
+
+
 def _side_by_side(spark: SparkSession, work: Callable[[Task], Outcome], tasks: Iterable[Task]) -> list[Outcome]:
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), task) for task in tasks]
@@ -37,7 +41,7 @@ def score_held_out(table: DataFrame, specs: Mapping[str, ForestSpec]) -> DataFra
     """Add the `split` and, under each given name, that forest's scores for the test side."""
     loans = table.withColumn("split", split_side())
     training = loans.where(F.col("split") == TRAIN)
-    forests = _side_by_side(table.sparkSession, lambda spec: Forest.train(training, spec), specs.values())
+    forests = _side_by_side(table.sparkSession, lambda spec: _train(training, spec), specs.values())
     for name, forest in zip(specs, forests):
         loans = forest.score(loans, name, only=F.col("split") == TEST)
     return loans
@@ -56,7 +60,7 @@ def _scores_by_size(training: DataFrame, held_out: DataFrame, spec: ForestSpec,
     """
     votes, forests = F.lit(0.0), []
     for grown, size in pairwise([0, *sorted(set(sizes))]):
-        addition = Forest.train(training, replace(spec, trees=size - grown, seed=spec.seed + grown))
+        addition = _train(training, replace(spec, trees=size - grown, seed=spec.seed + grown))
         held_out = addition.score(held_out, f"up_to_{size}")
         votes += F.col(f"up_to_{size}") * (size - grown)
         forests.append(F.struct(F.lit(size).alias("trees"), (votes / size).alias("score")))
@@ -82,13 +86,16 @@ def cross_validate(
         depth, fold = task
         held_out = F.col("fold") == fold
         scores = _scores_by_size(loans.where(~held_out), loans.where(held_out), replace(spec, depth=depth), sizes)
-        return materialize(
+        return evaluated(
             scores.withColumns({"max_depth": F.lit(depth), "cutoff_percent": F.explode(F.lit(list(cutoff_percents)))})
             .groupBy(*setting)
             .agg(*confusion_counts(predicts_default(cutoff=F.col("cutoff_percent") / 100)))
         )
 
     per_fold = _side_by_side(table.sparkSession, count_fold, product(sorted(depths, reverse=True), range(folds)))
+    # Zero counts make sure that every setting has its row even if there are no loans.
+    zeros = [(*chosen, 0, 0, 0, 0) for chosen in product(sizes, depths, cutoff_percents)]
+    per_fold.append(literal_table(table.sparkSession, zeros, per_fold[0].schema))
     tp, fp, fn, tn = (F.col(name) for name in CONFUSION_COLUMNS)
     place = F.row_number().over(Window.orderBy(F.desc("f1_score"), "max_depth", "trees", "cutoff_percent"))
     return (
@@ -104,7 +111,7 @@ def cross_validate(
 def _stored_auc(scores: DataFrame, by: str) -> DataFrame:
     """The `auc` of each group. The forests score once, and the result outlives the modelling table."""
     with temporary_table(scores.select(by, LABEL, "score")) as stored:
-        return materialize(evaluate(stored, [by]).select(by, "auc"))
+        return evaluated(evaluate(stored, [by]).select(by, "auc"))
 
 
 def eliminate_features(table: DataFrame, spec: ForestSpec, steps: int, drop_per_step: int) -> DataFrame:
@@ -115,7 +122,7 @@ def eliminate_features(table: DataFrame, spec: ForestSpec, steps: int, drop_per_
     training, test = (loans.where(split_side() == side) for side in (TRAIN, TEST))
     size, lists, scores = loans.count(), [], []
     for step in range(1, steps + 1):
-        forest = Forest.train(training, spec)
+        forest = _train(training, spec)
         ranked = list(forest.importances())
         lists.append((step, len(ranked), size, ",".join(ranked)))
         scores.append(forest.score(test).withColumn("round_no", F.lit(step)))
@@ -155,7 +162,7 @@ def permutation_importances(table: DataFrame, spec: ForestSpec) -> DataFrame:
     if spec.categories:
         raise ValueError("only numeric features can be shuffled")
     training, test = (table.where(spec.can_use() & (split_side() == side)) for side in (TRAIN, TEST))
-    scores = Forest.train(training, spec).score(_with_each_feature_shuffled(test, spec.features))
+    scores = _train(training, spec).score(_with_each_feature_shuffled(test, spec.features))
     found = _stored_auc(scores, "feature")
     unshuffled = found.where(F.col("feature").isNull()).select("auc").scalar()
     return found.dropna(subset="feature").withColumn("auc_loss", unshuffled - F.col("auc"))

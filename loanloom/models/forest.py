@@ -1,6 +1,6 @@
 """The random forest that predicts default, together with the preparation of its features."""
 
-import math
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -11,21 +11,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import all_finite, finite_or
-from loanloom.functions.scores import vector_element
+from loanloom.functions.scores import DEFAULT_CUTOFF, vector_element
 from loanloom.operators.categories import CategoryIndex, index_name
 from loanloom.operators.features import SEED, assemble, feature_means
 from loanloom.operators.keys import distinct_loans
 from loanloom.schema import ALL_FEATURES, CORE_FEATURES, LABEL, TEXT_FEATURES
-from loanloom.session import megabytes_per_task
 from loanloom.sources import storage
 
 
 @dataclass(frozen=True)
 class ForestSpec:
-    """What to train.
+    """What to train. The same loans and the same spec give the same forest on any cluster.
 
     `missing` says what happens to a loan that lacks a numeric feature: `drop` neither learns from it
     nor scores it, `mean` fills in the training mean. `balanced` gives both classes equal total weight.
+    A score above `cutoff` predicts default.
+
+    MLlib draws its samples per partition and its features per pass, so these are part of the spec too.
+    Training uses `partitions` and one more for every `loans_per_partition` loans, of which MLlib caches
+    about a kilobyte each. One pass keeps at most `histogram_megabytes` of statistics in a task.
     """
 
     features: tuple[str, ...]
@@ -34,11 +38,17 @@ class ForestSpec:
     bins: int = 32
     missing: Literal["drop", "mean"] = "drop"
     balanced: bool = False
+    cutoff: float = DEFAULT_CUTOFF
     seed: int = SEED
+    partitions: int = 8
+    loans_per_partition: int = 250_000
+    histogram_megabytes: int = 32
 
     def __post_init__(self) -> None:
         if self.missing not in ("drop", "mean"):
             raise ValueError(f"missing must be 'drop' or 'mean', not {self.missing!r}")
+        if self.trees < 1 or not 0 <= self.depth <= 30 or not 0 <= self.cutoff <= 1:
+            raise ValueError("a forest needs at least one tree, a depth from 0 to 30 and a cutoff from 0 to 1")
 
     @property
     def categories(self) -> list[str]:
@@ -58,8 +68,7 @@ FULL_FOREST = ForestSpec(ALL_FEATURES, trees=50, depth=5, bins=700)
 # The forest for experiments that train many and compare them with each other.
 TRIAL_FOREST = ForestSpec(CORE_FEATURES, trees=50, depth=5)
 PRESETS = {"numeric": NUMERIC_FOREST, "full": FULL_FOREST, "trial": TRIAL_FOREST}
-# MLlib caches about a kilobyte for each loan, far more than the stored size by which scans are split.
-TRAINING_ROWS_PER_TASK = 250_000
+NO_LOANS = "there are no loans to learn from"
 
 
 def _nominal(column: str, values: int, name: str) -> Column:
@@ -67,19 +76,6 @@ def _nominal(column: str, values: int, name: str) -> Column:
     return F.col(column).cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
 
 
-def _in_cacheable_parts(examples: DataFrame, size: int) -> DataFrame:
-    """Cut a large training set into partitions that fit in memory, each in a repeatable order."""
-    parts = math.ceil(size / TRAINING_ROWS_PER_TASK)
-    if parts <= examples.sparkSession.sparkContext.defaultParallelism:
-        return examples
-    return examples.repartition(parts, "loan_id").sortWithinPartitions("loan_id")
-
-
-def _histogram_megabytes(spark: SparkSession) -> int:
-    """What a task may spend on the histograms of one pass. Less means more passes, but small heaps survive."""
-    return min(max(megabytes_per_task(spark) // 6, 16), 256)
-
-
 @dataclass(frozen=True)
 class FeatureEncoder:
     """What was learned from the training loans to turn any loan into the vector `features`."""
@@ -112,23 +108,29 @@ class FeatureEncoder:
 
 @dataclass(frozen=True)
 class Forest:
-    """A trained forest with everything it needs to score loans."""
+    """A trained forest with everything it needs to score loans. A loaded one has the `saved_id` of its folder."""
 
     encoder: FeatureEncoder
-    model: RandomForestClassificationModel
+    model: RandomForestClassificationModel | None
+    saved_id: str | None = None
 
     @property
     def spec(self) -> ForestSpec:
         return self.encoder.spec
 
     @classmethod
-    def train(cls, loans: DataFrame, spec: ForestSpec) -> Self:
-        """Learn `is_default` from all usable rows. They are read several times; see `modelling_table`."""
+    def train(cls, loans: DataFrame, spec: ForestSpec, allow_empty: bool = False) -> Self:
+        """Learn `is_default` from all usable rows. They are read several times; see `modelling_table`.
+
+        Having none is an error. With `allow_empty` it becomes one only when a loan needs a score.
+        """
         training = loans.where(spec.can_use())
         size, defaults = training.agg(F.count("*"), F.sum(LABEL)).first()
-        if not size:
-            raise ValueError("there are no loans to learn from")
+        if not size and not allow_empty:
+            raise ValueError(NO_LOANS)
         encoder = FeatureEncoder.fit(training, spec)
+        if not size:
+            return cls(encoder, None)
         # MLlib refuses more categories than rows, which only the unused reserved number can bring about.
         arities = {name: min(arity, size) for name, arity in encoder.arities().items()}
         classifier = RandomForestClassifier(
@@ -140,10 +142,14 @@ class Forest:
             # Each row remembers its node, so no level sends the trees to the tasks and walks them again.
             cacheNodeIds=True,
             checkpointInterval=-1,
-            maxMemoryInMB=_histogram_megabytes(loans.sparkSession),
+            maxMemoryInMB=spec.histogram_megabytes,
+        )
+        examples = (
+            encoder.transform(training, arities)
+            .repartition(spec.partitions + size // spec.loans_per_partition, "loan_id")
+            .sortWithinPartitions("loan_id")
+            .select("features", _nominal(LABEL, 2, LABEL))
         )
-        examples = _in_cacheable_parts(encoder.transform(training, arities).select("loan_id", "features", LABEL), size)
-        examples = examples.select("features", _nominal(LABEL, 2, LABEL))
         if spec.balanced:
             class_size = F.when(F.col(LABEL) == 1, defaults).otherwise(size - defaults)
             examples = examples.withColumn("weight", size / 2 / class_size)
@@ -154,36 +160,44 @@ class Forest:
     def score(self, loans: DataFrame, name: str = "score", only: Column | None = None) -> DataFrame:
         """Add the probability of default: null for unusable loans and those that do not meet `only`."""
         wanted = self.spec.can_use() if only is None else only & self.spec.can_use()
+        if self.model is None:
+            return loans.withColumn(name, F.when(wanted, F.raise_error(F.lit(NO_LOANS)).cast("double")))
         scored = self.model.transform(self.encoder.transform(loans))
         return scored.select(*loans.columns, F.when(wanted, vector_element("probability", 1)).alias(name))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in Gini impurity: highest first, ties in feature order."""
+        if self.model is None:
+            return dict.fromkeys(self.spec.features, 0.0)
         shares = zip(self.spec.features, self.model.featureImportances.toArray().tolist(), strict=True)
         return dict(sorted(shares, key=lambda share: -share[1]))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Publish the trees, the feature list and the fitted preparation as one new folder."""
+        """Publish the trees, the spec and the fitted preparation as one new folder with an id of its own."""
         with storage.publishing(spark, path) as folder:
-            self.model.save(f"{folder}/trees")
+            if self.model is not None:
+                self.model.save(f"{folder}/trees")
             if self.encoder.index:
                 self.encoder.index.save(f"{folder}/categories")
-            storage.write_json(spark, f"{folder}/forest.json", {"spec": asdict(self.spec), "means": self.encoder.means})
+            facts = {"id": uuid.uuid4().hex, "has_trees": self.model is not None, "means": self.encoder.means}
+            storage.write_json(spark, f"{folder}/forest.json", facts | {"spec": asdict(self.spec)})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        stored = storage.read_json(spark, f"{path}/forest.json")
-        spec = ForestSpec(**stored["spec"] | {"features": tuple(stored["spec"]["features"])})
+        stored, spec = storage.read_json(spark, f"{path}/forest.json"), saved_spec(spark, path)
         index = CategoryIndex.load(spark, f"{path}/categories") if spec.categories else None
-        return cls(FeatureEncoder(spec, stored["means"], index), RandomForestClassificationModel.load(f"{path}/trees"))
+        model = RandomForestClassificationModel.load(f"{path}/trees") if stored["has_trees"] else None
+        return cls(FeatureEncoder(spec, stored["means"], index), model, stored["id"])
+
+
+def saved_spec(spark: SparkSession, path: str) -> ForestSpec:
+    """The spec of a saved forest, without loading its trees."""
+    stored = storage.read_json(spark, f"{path}/forest.json")["spec"]
+    return ForestSpec(**stored | {"features": tuple(stored["features"])})
 
 
 @contextmanager
 def modelling_table(loans: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
-    """Each loan once with its label and the given columns, stored for as long as the block runs.
-
-    Bootstrap samples depend on the order of rows. In a stored table that order is fixed, so a
-    partition that is recomputed after the loss of an executor draws the same sample as before.
-    """
-    with storage.temporary_table(distinct_loans(loans, LABEL, *columns).sortWithinPartitions("loan_id")) as table:
+    """Each loan once with its label and the given columns, stored for as long as the block runs."""
+    with storage.temporary_table(distinct_loans(loans, LABEL, *columns)) as table:
         yield table

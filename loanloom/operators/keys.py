@@ -35,6 +35,12 @@ def without_copies(df: DataFrame, key: Sequence[str], *columns: str) -> DataFram
     return _one_per_key(rows, key, F.first)
 
 
+def counted_copies(df: DataFrame, key: str, *columns: str) -> DataFrame:
+    """`without_copies`, with the number of rows that each key had as `copies`."""
+    once = df.groupBy(key).agg(F.first(F.struct(*columns)).alias("_row"), F.count("*").alias("copies"))
+    return once.select(key, "_row.*", "copies")
+
+
 def distinct_loans(loans: DataFrame, *columns: str) -> DataFrame:
     """Each `loan_id` once, with the named columns or else with all."""
     return without_copies(loans, ["loan_id"], *columns)

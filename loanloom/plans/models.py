@@ -4,12 +4,21 @@ import datetime
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import format_percent
 from loanloom.jobs import training
-from loanloom.jobs.decisions import decide_applications, train_model
-from loanloom.models.experiments import cross_validate, eliminate_features, permutation_importances
-from loanloom.models.forest import FULL_FOREST, NUMERIC_FOREST, TRIAL_FOREST, Forest, ForestSpec, modelling_table
+from loanloom.jobs.decisions import Search, decide_applications, train_model
+from loanloom.models.experiments import eliminate_features, permutation_importances
+from loanloom.models.forest import (
+    FULL_FOREST,
+    NUMERIC_FOREST,
+    TRIAL_FOREST,
+    Forest,
+    ForestSpec,
+    modelling_table,
+    saved_spec,
+)
 from loanloom.operators.features import TRAIN, drop_incomplete, split_side
 from loanloom.operators.keys import distinct_loans
 from loanloom.operators.metrics import evaluator_auc
@@ -28,8 +37,9 @@ def _complete_loans(spark: SparkSession, data_dir: str, features: tuple[str, ...
 
 def _evaluate_on_export(spark: SparkSession, data_dir: str, spec: ForestSpec) -> DataFrame:
     with temporary_folder(spark) as work:
-        write_csv_table(read_table(spark, data_dir, "loans"), f"{work}/loans")
-        return training.evaluate_forest(spark, f"{work}/loans", spec, scratch_path(spark, "forest_evaluation"))
+        write_csv_table(read_table(spark, data_dir, "loans"), f"{work}/loans", empty_text=True)
+        output = scratch_path(spark, "forest_evaluation")
+        return training.evaluate_forest(spark, f"{work}/loans", spec, output, line_breaks=True, empty_text=True)
 
 
 def default_forest_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +67,7 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     loans = _complete_loans(spark, data_dir).where(split_side() == TRAIN)
     with modelling_table(loans, CORE_FEATURES) as table:
-        shares = Forest.train(table, NUMERIC_FOREST).importances()
+        shares = Forest.train(table, NUMERIC_FOREST, allow_empty=True).importances()
     rows = [(name, CORE_FEATURES.index(name), share, rank) for rank, (name, share) in enumerate(shares.items(), 1)]
     return literal_table(spark, rows, "feature string, slot int, importance double, importance_rank int")
 
@@ -78,7 +88,7 @@ def application_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     that lacks a feature gets no score and goes to review.
     """
     folder = scratch_path(spark, "application_decisions")
-    train_model(read_table(spark, data_dir, "loans"), NUMERIC_FOREST, f"{folder}/model")
+    train_model(read_table(spark, data_dir, "loans"), NUMERIC_FOREST, f"{folder}/model", allow_empty=True)
     applications = read_table(spark, data_dir, "loan_applications")
     return decide_applications(applications, f"{folder}/model", f"{folder}/decisions")
 
@@ -90,7 +100,22 @@ def forest_tuning_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     seen it. `chosen` marks the one best setting.
     """
     with modelling_table(_complete_loans(spark, data_dir), CORE_FEATURES) as table:
-        return cross_validate(table, NUMERIC_FOREST, sizes=(50, 100), depths=(5, 10), cutoff_percents=(20, 30, 40, 50))
+        return Search().run(table, NUMERIC_FOREST)
+
+
+def tuned_decisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune the forest for F1, save it with its size, depth and cutoff, and decide every application with those.
+
+    The search is that of `forest_tuning_f1`, and the decisions follow `application_decisions` but for the
+    cutoff. Every row shows the saved setting; the model's summary gives the F1 of all that were tried.
+    """
+    folder = scratch_path(spark, "tuned_decisions")
+    train_model(read_table(spark, data_dir, "loans"), NUMERIC_FOREST, f"{folder}/model", Search(), allow_empty=True)
+    applications, spec = read_table(spark, data_dir, "loan_applications"), saved_spec(spark, f"{folder}/model")
+    setting = {"trees": spec.trees, "max_depth": spec.depth, "cutoff_percent": round(100 * spec.cutoff)}
+    shown = [F.lit(value).alias(name) for name, value in setting.items()]
+    decisions = decide_applications(applications, f"{folder}/model", f"{folder}/decisions")
+    return decisions.select("loan_id", "submission_id", "user_id", "complete", *shown, "score", "decision")
 
 
 def forest_preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

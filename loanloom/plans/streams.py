@@ -84,7 +84,7 @@ def stream_application_decisions(spark: SparkSession, data_dir: str) -> DataFram
     decided one by one.
     """
     folder = scratch_path(spark, "live_decisions")
-    train_model(read_table(spark, data_dir, "loans"), NUMERIC_FOREST, f"{folder}/model")
+    train_model(read_table(spark, data_dir, "loans"), NUMERIC_FOREST, f"{folder}/model", allow_empty=True)
     return _replay_applications(ApplicationDecisions(spark, f"{folder}/decisions", f"{folder}/model"), data_dir)
 
 

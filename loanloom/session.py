@@ -22,12 +22,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or fetch the session. Without a `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("loanloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def megabytes_per_task(spark: SparkSession) -> int:
-    """The share of an executor's heap that each of its concurrent tasks can count on."""
-    context = spark.sparkContext
-    if context.master.partition("[")[0] == "local":
-        return spark._jvm.Runtime.getRuntime().maxMemory() // 2**20 // context.defaultParallelism
-    heap = spark._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g")
-    return heap // int(spark.conf.get("spark.executor.cores", "1"))

@@ -79,6 +79,14 @@ def test_importances_point_to_rate_and_debt(run):
     assert rank["interest"] <= 8 and rank["debt_loan_ratio"] <= 8 and rank["post_code"] > 5
 
 
+def test_shuffling_a_telling_feature_costs_auc_and_a_constant_one_none(run):
+    found = run(models.forest_permutation_importances).set_index("feature")
+    assert sorted(found.index) == sorted(CORE_FEATURES)
+    assert found.auc_loss["policy_code"] == 0 and found.auc["policy_code"] > 0.8
+    assert (found.auc + found.auc_loss).tolist() == pytest.approx([found.auc["policy_code"]] * len(found))
+    assert found.auc_loss["interest"] > 0.01 > abs(found.auc_loss["post_code"])
+
+
 def test_six_features_are_enough(run):
     steps = run(models.forest_feature_elimination).sort_values("round_no")
     lists = [names.split(",") for names in steps.features]
