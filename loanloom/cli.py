@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.jobs import decisions, handover, reports, tables, training
 from loanloom.jobs.book import BATCHES, LoanBook
-from loanloom.models.forest import PRESETS
+from loanloom.models.forest import PRESETS, ForestSpec
 from loanloom.plans.catalog import QUERIES
 from loanloom.schema import TABLE_SCHEMAS
 from loanloom.session import build_session
@@ -52,6 +53,14 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.write.parquet(folder)
 
 
+def _chosen_settings(args: argparse.Namespace) -> dict[str, float]:
+    return {name: vars(args)[name] for name in ("trees", "depth", "cutoff") if vars(args)[name] is not None}
+
+
+def _forest_spec(args: argparse.Namespace) -> ForestSpec:
+    return replace(PRESETS[args.preset], **_chosen_settings(args))
+
+
 def _describe(name: str | None) -> str:
     if name:
         return inspect.getdoc(QUERIES[name])
@@ -91,7 +100,7 @@ def merge_book(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the deliveries that the stored loan book has not seen yet."""
     book = LoanBook(spark, args.book)
     if args.opening and not book.exists():
-        book.create(_read(spark, args.opening, "loans"))
+        book.create(_read(spark, args.opening, "loans"), args.buckets)
     lines, files = _read(spark, args.lines, "loan_lines"), _read(spark, args.files, "loan_files")
     book.merge(lines, files, args.batches, args.compact)
 
@@ -103,12 +112,15 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a forest on three quarters of the loans in CSV files and judge it on the rest."""
-    training.evaluate_forest(spark, args.csv, PRESETS[args.preset], args.output)
+    training.evaluate_forest(spark, args.csv, _forest_spec(args), args.output, args.line_breaks, args.empty_text)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a forest on all usable loans and save it."""
-    decisions.train_model(_read(spark, args.loans, "loans"), PRESETS[args.preset], args.model)
+    if args.tune and _chosen_settings(args):
+        raise ValueError("--tune chooses the trees, the depth and the cutoff itself")
+    search = decisions.Search() if args.tune else None
+    decisions.train_model(_read(spark, args.loans, "loans"), _forest_spec(args), args.model, search)
 
 
 def decide(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -167,12 +179,20 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--text", action="store_true", help="read CSV files instead of a table of their lines")
     command = add(merge_book, "book", "lines", "files")
     command.add_argument("--opening", metavar="LOANS", help="the loans to create the book from if there is none")
+    command.add_argument("--buckets", type=int, help="the tasks that each merge into a new book will have")
     command.add_argument("--batches", type=int, default=BATCHES, help="commits to spread the deliveries over")
     command.add_argument("--no-compact", dest="compact", action="store_false", help="do not rewrite the whole book")
     add(export, "loans", "output")
 
-    for command in (add(evaluate, "csv", "output"), add(train, "loans", "model")):
+    evaluating, training_only = add(evaluate, "csv", "output"), add(train, "loans", "model")
+    for command in (evaluating, training_only):
         command.add_argument("--preset", choices=list(PRESETS), default="numeric", help="the forest to train")
+        command.add_argument("--trees", type=int, help="the number of trees, in place of the preset's")
+        command.add_argument("--depth", type=int, help="the depth of the trees, in place of the preset's")
+        command.add_argument("--cutoff", type=float, help="the score above which default is predicted; 0.5 if not given")
+    evaluating.add_argument("--line-breaks", action="store_true", help="fields may hold line breaks: one task a file")
+    evaluating.add_argument("--empty-text", action="store_true", help='read "" as empty text and not as missing')
+    training_only.add_argument("--tune", action="store_true", help="choose trees, depth and cutoff for the best F1")
     add(decide, "applications", "model", "output")
 
     command = add(stream, "inbox", "output", names=list(STREAMS))

@@ -1,7 +1,5 @@
 """The stored loan book, and the merging of deliveries into it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -16,16 +14,28 @@ from loanloom.sources.commits import Commits, KeyedTable
 
 # Where a row came from, in the order that decides which row of a loan wins. Null in the opening book.
 _ORIGIN = (StructField("exported_at", INSTANT), StructField("file_id", BIGINT), StructField("line_no", BIGINT))
-_REJECT_SCHEMA = "file_id bigint, line_no bigint, reason string, bad_column string, line string"
+_REJECT_SCHEMA = "file_id bigint, line_no bigint, reason string, bad_column string, line string, commit_no int"
+_APPLIED_SCHEMA = "file_id bigint, lines bigint, digest bigint, first_line bigint, last_line bigint, commit_no int"
 _TABLE_BY_STATUS = {VALID: "rows", HEADER: "headers", QUARANTINED: "rejected"}
 BATCHES = 3
 
 
+def _contents(lines: DataFrame) -> DataFrame:
+    """What there is of each file: the number of its lines, a digest of them, and the first and the last."""
+    return lines.groupBy("file_id").agg(
+        F.count("*").alias("lines"),
+        F.bit_xor(F.xxhash64("line_no", "line")).alias("digest"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+    )
+
+
 class LoanBook:
     """One row per loan, in which the newest export wins whatever the order of delivery.
 
-    A batch stores its valid rows, its rejected lines and the ids of its files in one commit. After
-    a stop the book is readable, and the next `merge` picks up the files that are not yet recorded.
+    A batch stores its valid rows, its rejected lines and a digest of each of its files in one commit. After
+    a stop the book is readable, and the next `merge` picks up the files that are not yet recorded. So it
+    does with a file that has changed since, such as one that was still being copied.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -37,29 +47,37 @@ class LoanBook:
     def exists(self) -> bool:
         return bool(self._table.snapshots.numbers())
 
-    def create(self, loans: DataFrame) -> None:
-        """Store the opening book, with repeated rows collapsed."""
+    def create(self, loans: DataFrame, buckets: int | None = None) -> None:
+        """Store the opening book, with repeated rows collapsed.
+
+        Every later merge runs one task for each of the `buckets`, by default the session's shuffle partitions.
+        """
         no_origin = {field.name: F.lit(None).cast(field.dataType) for field in _ORIGIN}
-        with self._table.snapshots.commit(0) as folder:
-            distinct_loans(loans).withColumns(no_origin).write.parquet(f"{folder}/rows")
+        buckets = buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        self._table.create(distinct_loans(loans).withColumns(no_origin), buckets)
 
     def read(self) -> DataFrame:
         """The current book; `source_file_id` is the file of a delivered row, null for an untouched one."""
         return self._table.read().select(*LOAN_COLUMNS, F.col("file_id").alias("source_file_id"))
 
     def rejected_lines(self) -> DataFrame:
-        """The invalid lines of all applied files."""
-        return self._table.changes.read("rejected", _REJECT_SCHEMA)
+        """The invalid lines of all applied files, as they were when they were last applied."""
+        rejected, again = (
+            self._table.changes.read(name, schema).alias(name)
+            for name, schema in (("rejected", _REJECT_SCHEMA), ("files", _APPLIED_SCHEMA))
+        )
+        later = "files.commit_no > rejected.commit_no AND line_no BETWEEN first_line AND last_line"
+        return rejected.join(again, F.expr(f"files.file_id = rejected.file_id AND {later}"), "left_anti").drop("commit_no")
 
     def unlisted_lines(self) -> DataFrame:
         """The lines that the last merge set aside because the delivery log lacked their file."""
         return self._unlisted.read_latest("lines", LINE_SCHEMA)
 
     def applied_files(self) -> DataFrame:
-        return self._table.changes.read("files", "file_id bigint")
+        return self._table.changes.read("files", "file_id bigint").distinct()
 
     def merge(self, lines: DataFrame, files: DataFrame, batches: int = BATCHES, compact: bool = True) -> None:
-        """Apply the listed files that the book has not seen, in batches by their time of arrival.
+        """Apply the listed files that the book has not seen as they are now, in batches by their time of arrival.
 
         With `compact` the run ends by storing the book as one plain table. Frequent small merges can
         leave that to a later run; they then cost nothing in proportion to the book.
@@ -77,7 +95,9 @@ class LoanBook:
 
     def _sort_into_batches(self, lines: DataFrame, files: DataFrame, batches: int, work: str) -> DataFrame:
         """Store the lines still to be applied by `batch`, null if unlisted, so each batch reads only its own."""
-        log = files.join(self.applied_files().withColumn("applied", F.lit(True)), "file_id", "left")
+        applied = self._table.changes.read("files", _APPLIED_SCHEMA)
+        unchanged = _contents(lines).join(applied, ["file_id", "lines", "digest"], "left_semi")
+        log = files.join(unchanged.select("file_id", F.lit(True).alias("applied")), "file_id", "left")
         is_pending = F.col("applied").isNull()
         batch = batch_number(log.where(is_pending), F.unix_micros("delivered_at"), batches)
         log = storage.materialize(log.select("file_id", "exported_at", "applied", batch.alias("batch")), f"{work}/log")
@@ -85,21 +105,18 @@ class LoanBook:
         return storage.materialize(pending, f"{work}/lines", partition_by="batch")
 
     def _set_aside(self, lines: DataFrame) -> None:
-        with self._unlisted.commit(_next(self._unlisted.numbers())) as folder:
+        with self._unlisted.commit(self._unlisted.next_number()) as folder:
             stored = storage.materialize(lines.select(*LINE_SCHEMA.names), f"{folder}/lines")
             write_summary(self._spark, folder, "merge_book", unlisted_lines=stored.count())
 
     def _apply(self, lines: DataFrame) -> None:
-        table, account = self._table, Observation()
+        number, account = self._table.changes.next_number(), Observation()
         counts = [F.count_if(F.col("status") == status).alias(f"{status}_lines") for status in _TABLE_BY_STATUS]
-        with table.changes.commit(_next(table.changes.numbers() + table.snapshots.numbers())) as folder:
-            parse_lines(lines).observe(account, *counts).write.parquet(folder, partitionBy="status")
+        with self._table.changes.commit(number) as folder:
+            parsed = parse_lines(lines).withColumn("commit_no", F.lit(number))
+            parsed.observe(account, *counts).write.parquet(folder, partitionBy="status")
             for status, name in _TABLE_BY_STATUS.items():
                 storage.make_folder(self._spark, f"{folder}/status={status}")
                 storage.rename(self._spark, f"{folder}/status={status}", f"{folder}/{name}")
-            lines.select("file_id").distinct().write.parquet(f"{folder}/files")
+            _contents(lines).withColumn("commit_no", F.lit(number)).write.parquet(f"{folder}/files")
             write_summary(self._spark, folder, "merge_book", **account.get)
-
-
-def _next(numbers: Sequence[int]) -> int:
-    return max(numbers, default=0) + 1

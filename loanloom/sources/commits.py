@@ -13,8 +13,18 @@ from pyspark.sql.types import StructType
 
 from loanloom.operators.keys import few_enough_to_broadcast, matching, newest_per_key
 from loanloom.sources import storage
+from loanloom.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from loanloom.sources.tables import literal_table
 
+FOLD_AFTER_BATCHES = 20
+SEGMENT_LEVELS = 4
+# A lookup of up to this many keys names them in its filter, and a larger one names their range.
+LISTED_KEYS = 2_000
+
+
+def _read_paths(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else literal_table(spark, [], schema)
+
 
 class Commits:
     """A folder of numbered batches, each holding one or more named Parquet tables."""
@@ -22,9 +32,13 @@ class Commits:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._publisher = storage.Publisher(spark)
 
     def numbers(self) -> list[int]:
-        return sorted(int(name) for name in storage.list_names(self.spark, self.root) if name.isdigit())
+        return storage.list_numbers(self.spark, self.root)
+
+    def next_number(self) -> int:
+        return max(self.numbers(), default=0) + 1
 
     def path(self, number: int) -> str:
         return f"{self.root}/{number:08d}"
@@ -34,24 +48,102 @@ class Commits:
 
     def commit(self, number: int) -> AbstractContextManager[str]:
         """Yield the folder to write the batch's tables to; they all appear when the block ends."""
-        return storage.publishing(self.spark, self.path(number))
+        return self._publisher.publishing(self.path(number))
+
+    def retire(self, before: int) -> None:
+        """Remove the batches below a number that this object committed. Those of other runs are left alone."""
+        self._publisher.withdraw(lambda path: int(path.rpartition("/")[2]) < before)
 
     def read(self, table: str, schema: StructType | str, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of one table in the given batches, by default in all."""
-        paths = [f"{self.path(n)}/{table}" for n in (self.numbers() if numbers is None else numbers)]
-        if not paths:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        numbers = self.numbers() if numbers is None else numbers
+        return _read_paths(self.spark, [f"{self.path(number)}/{table}" for number in numbers], schema)
 
     def read_latest(self, table: str, schema: StructType | str) -> DataFrame:
         return self.read(table, schema, self.numbers()[-1:])
 
 
+class BatchLog:
+    """The `rows` of the many small batches of a stream, in a bounded number of folders.
+
+    `fold` joins every `fold_after` batches in `changes` into a segment, as many segments into a larger one,
+    and so on, so that a row is copied only a few times in its life. A segment has the number of its last
+    batch. What it covers is no longer read, and is retired at the next fold, when readers have had time to finish.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, fold_after: int = FOLD_AFTER_BATCHES):
+        self.spark, self.schema, self.fold_after = spark, schema, fold_after
+        self.changes = Commits(spark, f"{root}/changes")
+        self._levels = [self.changes, *(Commits(spark, f"{root}/segments/{n + 1}") for n in range(SEGMENT_LEVELS))]
+
+    def _live(self) -> dict[Commits, list[int]]:
+        covered, live = -1, {}
+        for level in reversed(self._levels):
+            live[level] = [number for number in level.numbers() if number > covered]
+            covered = max([covered, *live[level]])
+        return live
+
+    def rows(self) -> DataFrame:
+        paths = [f"{level.path(number)}/rows" for level, numbers in self._live().items() for number in numbers]
+        return _read_paths(self.spark, paths, self.schema)
+
+    def _segment(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def fold(self) -> None:
+        for lower, upper in zip(self._levels, self._levels[1:]):
+            numbers = self._live()[lower]
+            if len(numbers) < self.fold_after:
+                return
+            with upper.commit(numbers[-1]) as folder:
+                self._segment(lower.read("rows", self.schema, numbers)).write.parquet(f"{folder}/rows")
+            lower.retire(before=numbers[0])
+
+
+class KeyedLog(BatchLog):
+    """A log in which the row with the highest version of each key is current. Segments are sorted by key."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        version: Sequence[str],
+        fold_after: int = FOLD_AFTER_BATCHES,
+    ):
+        super().__init__(spark, root, schema, fold_after)
+        self.key, self.version = list(key), list(version)
+
+    def _segment(self, rows: DataFrame) -> DataFrame:
+        return newest_per_key(rows, self.key, self.version).orderBy(*self.key)
+
+    def read(self) -> DataFrame:
+        return newest_per_key(self.rows(), self.key, self.version)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first key column has one of the values in `wanted`.
+
+        The values are pushed into the scan, which then skips the files and pages that hold none of them.
+        """
+        column, wanted = F.col(self.key[0]), wanted.select(self.key[0])
+        values = [value for (value,) in wanted.distinct().limit(LISTED_KEYS + 1).collect()]
+        if len(values) <= LISTED_KEYS:
+            listed = column.isin([value for value in values if value is not None])
+            rows = self.rows().where(listed | column.isNull() if None in values else listed)
+        else:
+            in_range = column.between(*wanted.agg(F.min(column), F.max(column)).first()) | column.isNull()
+            wanted = F.broadcast(wanted) if few_enough_to_broadcast(wanted) else wanted.distinct()
+            rows = matching(self.rows().where(in_range), wanted)
+        return newest_per_key(rows, self.key, self.version)
+
+
 class KeyedTable:
-    """A table with one row per key, in which the row with the highest version wins.
+    """A large table with one row per key, in which the row with the highest version wins.
 
     A batch stores only its own rows, as the table `rows` of a commit in `changes`. `compact` folds
-    them into a plain table under `snapshots`, after which earlier rows are no longer read.
+    them into a plain table under `snapshots`, after which earlier rows are no longer read. Snapshots
+    are bucketed by key, so that changes are sent to their buckets and stored rows are never shuffled.
     """
 
     def __init__(
@@ -59,36 +151,33 @@ class KeyedTable:
     ):
         self.changes = Commits(spark, f"{root}/changes")
         self.snapshots = Commits(spark, f"{root}/snapshots")
-        self.schema, self.key, self.version = schema, list(key), list(version)
+        self.spark, self.schema, self.key, self.version = spark, schema, list(key), list(version)
 
-    def _live_commits(self) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.numbers()[-1:]
-        return snapshot, [number for number in self.changes.numbers() if [number] > snapshot]
+    def _live(self) -> tuple[str, list[int]]:
+        """The path of the last snapshot's rows, and the batches since."""
+        snapshot = self.snapshots.numbers()[-1]
+        return f"{self.snapshots.path(snapshot)}/rows", [n for n in self.changes.numbers() if n > snapshot]
 
-    def _stored(self, snapshot: list[int], recent: list[int]) -> tuple[DataFrame, DataFrame]:
-        return self.snapshots.read("rows", self.schema, snapshot), self.changes.read("rows", self.schema, recent)
+    def create(self, rows: DataFrame, buckets: int) -> None:
+        """Store the first snapshot, with one row per key. The table keeps its number of buckets for good."""
+        with self.snapshots.commit(0) as folder:
+            write_bucketed(rows.repartition(buckets, *self.key), f"{folder}/rows", self.key, buckets)
 
     def read(self) -> DataFrame:
-        """The current row of every key. While changes are few, untouched rows are not shuffled."""
-        snapshot, recent = self._live_commits()
-        base, changed = self._stored(snapshot, recent)
+        """The current row of every key."""
+        path, recent = self._live()
+        stored = read_bucketed(self.spark, path, self.schema, self.key)
         if not recent:
-            return base
-        if not snapshot or not few_enough_to_broadcast(changed.select(*self.key)):
-            return newest_per_key(base.unionByName(changed), self.key, self.version)
-        touched = F.broadcast(changed.select(*self.key))
-        contested = matching(base, touched).unionByName(changed)
-        return matching(base, touched, keep=False).unionByName(newest_per_key(contested, self.key, self.version))
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of `wanted`, which holds some or all of the key columns."""
-        base, changed = self._stored(*self._live_commits())
-        wanted = F.broadcast(wanted) if few_enough_to_broadcast(wanted) else wanted.distinct()
-        return newest_per_key(matching(base.unionByName(changed), wanted), self.key, self.version)
-
-    def compact(self, after_batches: int = 1) -> None:
-        """Store a new snapshot if at least `after_batches` batches have come since the last one."""
-        _, recent = self._live_commits()
-        if len(recent) >= after_batches:
+            return stored
+        changed = newest_per_key(self.changes.read("rows", self.schema, recent), self.key, self.version)
+        # A union of tables that are partitioned alike keeps that partitioning.
+        together = stored.unionByName(changed.repartition(bucket_count(self.spark, path), *self.key))
+        return newest_per_key(together, self.key, self.version)
+
+    def compact(self) -> None:
+        """Store a new snapshot if batches have come since the last one, and retire those before the last."""
+        path, recent = self._live()
+        if recent:
             with self.snapshots.commit(recent[-1]) as folder:
-                self.read().write.parquet(f"{folder}/rows")
+                write_bucketed(self.read(), f"{folder}/rows", self.key, bucket_count(self.spark, path))
+            self.snapshots.retire(before=self.snapshots.numbers()[-2])

@@ -26,8 +26,8 @@ class InterestQuotes(StreamJob):
 class ApplicationDecisions(StreamJob):
     """Appends a saved forest's decision on each submission to a table.
 
-    The job records its model when it first starts and refuses to resume with another one, so that
-    the table never mixes the scores of two models.
+    The job records its model's id when it first starts and refuses to resume with another model, even
+    at the same path, so that the table never mixes the scores of two. The cutoff is the model's own.
     """
 
     schema = "submission_id bigint, loan_id bigint, complete boolean, score double, decision string"
@@ -37,7 +37,7 @@ class ApplicationDecisions(StreamJob):
         super().__init__(spark, path)
         self.forest = Forest.load(spark, model_path)
         self.inputs = ("submission_id", "loan_id", *self.forest.spec.features)
-        binding = {"model": storage.qualified(spark, model_path)}
+        binding = {"model": self.forest.saved_id}
         if not storage.exists(spark, f"{path}/model.json"):
             with storage.publishing(spark, f"{path}/model.json") as draft:
                 storage.write_json(spark, draft, binding)
@@ -47,4 +47,4 @@ class ApplicationDecisions(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         # Scoring comes first, so that the state holds a score and not all the features.
         scores = assess(stream, self.forest).select("submission_id", "loan_id", "complete", "score")
-        return first_arrivals(scores, "submission_id").withColumn("decision", decision())
+        return first_arrivals(scores, "submission_id").withColumn("decision", decision(cutoff=self.forest.spec.cutoff))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.sources import storage
-from loanloom.sources.commits import Commits, KeyedTable
+from loanloom.sources.commits import FOLD_AFTER_BATCHES, BatchLog, KeyedLog
 
 # State with a row per submission is kept off the heap, and each batch uploads only its changes.
 # Keeping count of the rows would cost a further lookup for every one that is stored.
@@ -20,7 +20,6 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-COMPACT_AFTER_BATCHES = 20
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -29,6 +28,9 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     There is no watermark, because a copy may come any time later. Streaming `dropDuplicates` would
     send all copies of a key to one task; an aggregation combines them before the shuffle. It keeps
     the first and the last batch time of each key, and these are equal only in the first batch.
+
+    Batch times need not rise, but they must differ: a copy would pass if the clock were set back so that
+    its batch began in the very millisecond in which the key's only earlier batch did.
     """
     values = [F.first(name).alias(name) for name in stream.columns if name != key]
     is_new = F.min("_batch_time") == F.max("_batch_time")
@@ -53,7 +55,7 @@ class StreamJob(ABC):
     """A streaming query that lives in one folder and takes effect exactly once.
 
     Each batch is published as the commit of its own number. Spark repeats the last batch after a
-    stop, and a repeated batch that finds its commit stores nothing.
+    stop, and a repeated batch that finds its commit stores nothing. Old commits are folded into segments.
 
     A job names the columns that it reads as `inputs`, and those that it stores as `schema`.
     """
@@ -63,10 +65,14 @@ class StreamJob(ABC):
     output_mode = "update"
     settings: Mapping[str, str] = {}
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fold_after: int = FOLD_AFTER_BATCHES):
         self.spark = spark
         self.path = path
-        self.commits = Commits(spark, f"{path}/changes")
+        self.log = self._open_log(fold_after)
+        self.commits = self.log.changes
+
+    def _open_log(self, fold_after: int) -> BatchLog:
+        return BatchLog(self.spark, self.path, self.schema, fold_after)
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -78,7 +84,11 @@ class StreamJob(ABC):
 
     def result(self) -> DataFrame:
         """What the job has published so far."""
-        return self.commits.read("rows", self.schema)
+        return self.log.rows()
+
+    def tidy(self, batch_id: int) -> None:
+        """Keep the number of folders bounded."""
+        self.log.fold()
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in self.commits:
@@ -87,6 +97,7 @@ class StreamJob(ABC):
             return
         with self.commits.commit(batch_id) as folder:
             self.write(batch, batch_id, folder)
+        self.tidy(batch_id)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. The query ends when it has caught up, unless it is to run `every` interval."""
@@ -112,20 +123,14 @@ class StreamJob(ABC):
 
 
 class KeyedStreamJob(StreamJob):
-    """A job whose batches replace rows of a keyed table, which it compacts now and then."""
+    """A job whose batches replace earlier rows by key."""
 
     key: tuple[str, ...]
     version: tuple[str, ...] = ("batch_id",)
+    log: KeyedLog
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER_BATCHES):
-        super().__init__(spark, path)
-        self.table = KeyedTable(spark, path, self.schema, self.key, self.version)
-        self.commits = self.table.changes
-        self.compact_after = compact_after
-
-    def commit(self, batch: DataFrame, batch_id: int) -> None:
-        super().commit(batch, batch_id)
-        self.table.compact(self.compact_after)
+    def _open_log(self, fold_after: int) -> KeyedLog:
+        return KeyedLog(self.spark, self.path, self.schema, self.key, self.version, fold_after)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("batch_id")
+        return self.log.read().drop("batch_id")

@@ -32,6 +32,9 @@ class IndustryRanking(StreamJob):
         with storage.temporary_table(batch) as counts:
             with_rank(counts).write.parquet(f"{folder}/rows")
 
+    def tidy(self, batch_id: int) -> None:
+        self.commits.retire(before=batch_id - self.log.fold_after)
+
     def result(self) -> DataFrame:
         return self.commits.read_latest("rows", self.schema)
 
@@ -39,7 +42,7 @@ class IndustryRanking(StreamJob):
 class AmountHistogram(KeyedStreamJob):
     """From applications: how many currently ask for an amount in each band.
 
-    The keyed table holds each application's current submission. A batch looks up the applications it
+    The keyed log holds each application's current submission. A batch looks up the applications it
     touches, takes them out of their old bands and puts them into their new ones.
     """
 
@@ -53,7 +56,7 @@ class AmountHistogram(KeyedStreamJob):
         return stream.select(*self.key, *self.version, amount_bucket().alias("bucket_lo"))
 
     def write(self, batch: DataFrame, batch_id: int, folder: str) -> None:
-        before = storage.materialize(self.table.lookup(batch.select(*self.key)), f"{folder}/replaced")
+        before = storage.materialize(self.log.lookup(batch.select(*self.key)), f"{folder}/replaced")
         after = storage.materialize(newest_per_key(before.unionByName(batch), self.key, self.version), f"{folder}/rows")
         moves = (
             self.result()
@@ -92,7 +95,7 @@ class DailyEmployerShare(KeyedStreamJob):
         )
         added = storage.materialize(added, f"{folder}/added")
         days = (
-            added.unionByName(self.table.lookup(added.select("submitted_day")).select(*added.columns))
+            added.unionByName(self.log.lookup(added.select("submitted_day")).select(*added.columns))
             .groupBy(*self.key)
             .agg(*(F.sum(name).alias(name) for name in ("submissions", "late_submissions")))
             .transform(with_share, ["submitted_day"], "submissions")

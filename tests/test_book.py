@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from loanloom.jobs import book as book_job
@@ -5,7 +7,7 @@ from loanloom.jobs.book import LoanBook
 from loanloom.jobs.summary import read_summary
 from loanloom.operators import keys
 from loanloom.operators.records import parse_lines
-from tests.compare import assert_same_rows, files_below
+from tests.compare import assert_same_rows, executed_plan, files_below
 from tests.rows import HEADER, delivery, frame, line, listed, loan
 
 # File 3 arrives last but was exported first; files 1 and 2 were exported together; file 9 is unlisted.
@@ -26,8 +28,8 @@ def book(spark, tmp_path):
     return book
 
 
-def _merge(spark, book, files=FILES, **options):
-    book.merge(frame(spark, "loan_lines", LINES), frame(spark, "loan_files", files), **options)
+def _merge(spark, book, files=FILES, lines=LINES, **options):
+    book.merge(frame(spark, "loan_lines", lines), frame(spark, "loan_files", files), **options)
 
 
 def _contents(book):
@@ -71,6 +73,27 @@ def test_a_stop_leaves_a_readable_book_and_a_restart_completes_it(spark, book, t
     assert_same_rows(restarted.applied_files().collect(), [(1,), (2,), (3,)])
 
 
+@pytest.mark.parametrize("resent_from", [0, 2], ids=["all of it", "the rest"])
+def test_a_file_merged_while_it_was_cut_short_is_completed_later(spark, book, resent_from):
+    whole = delivery(1, line(1, use=11), line(2, use="many"), line(6, use=16), line(7, use=17), "junk")
+    _merge(spark, book, lines=[*whole[:2], whole[2] | {"line": whole[2]["line"][:30]}], batches=1)
+    _merge(spark, book, lines=whole[resent_from:], batches=1)
+    assert_same_rows(_contents(book), [(1, 11, 1), (2, 1, None), (3, 1, None), (4, 1, None), (6, 16, 1), (7, 17, 1)])
+    assert_same_rows(book.rejected_lines().drop("line").collect(), [(1, 2, "value", "use"), (1, 5, "shape", None)])
+
+
+def test_the_stored_book_is_never_shuffled(spark, book, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "BROADCAST_BYTES", 0)
+    _merge(spark, book, batches=1, compact=False)
+    above_snapshot, below = re.split(r"FileScan parquet .*Bucketed: true", executed_plan(book.read()))
+    assert "Exchange" not in above_snapshot and "Exchange" in below
+
+    _merge(spark, book)
+    buckets = [re.search(r"_(\d+)\.c000", part.name)[1] for part in tmp_path.glob("snapshots/00000001/rows/part-*")]
+    assert len(buckets) == len(set(buckets)) > 1 and not [t for t in spark.catalog.listTables() if not t.isTemporary]
+    assert_same_rows(_contents(book), MERGED)
+
+
 def test_a_merge_without_batches_is_refused(spark, book):
     with pytest.raises(ValueError, match="at least one batch"):
         _merge(spark, book, batches=0)

@@ -5,7 +5,9 @@ import pytest
 
 from loanloom.cli import main
 from loanloom.jobs.book import LoanBook
+from loanloom.models.forest import ForestSpec, saved_spec
 from loanloom.plans.catalog import QUERIES
+from loanloom.schema import CORE_FEATURES
 from tests.rows import HEADER, delivery, line, listed, loan, submission, write_file, write_tables
 
 
@@ -67,7 +69,9 @@ def test_a_model_goes_from_evaluation_to_live_decisions(spark, run, tmp_path, ca
 
     assert run("export", loans, tmp_path / "csv") == 0
     assert run("evaluate", tmp_path / "csv", tmp_path / "evaluation", "--preset", "trial") == 0
-    assert run("train", loans, model, "--preset", "trial") == 0
+    assert run("train", loans, model, "--tune", "--trees", 5) == run("train", loans, model, "--cutoff", 2) == 1
+    assert run("train", loans, model, "--trees", 5, "--depth", 2, "--cutoff", 0.3) == 0
+    assert saved_spec(spark, str(model)) == ForestSpec(CORE_FEATURES, trees=5, depth=2, cutoff=0.3)
     assert run("decide", inbox, model, tmp_path / "decided") == 0
     assert spark.read.parquet(str(tmp_path / "decided")).first().decision == "decline"
     assert run("stream", "decisions", inbox, tmp_path / "live") == 1

@@ -1,10 +1,11 @@
+import math
 from types import SimpleNamespace
 
 import pytest
 
 from loanloom.operators import keys
-from loanloom.sources import storage
-from loanloom.sources.commits import KeyedTable
+from loanloom.sources import commits, storage
+from loanloom.sources.commits import BatchLog, KeyedLog, KeyedTable
 from loanloom.sources.tables import literal_table
 from tests.compare import assert_same_rows
 
@@ -34,21 +35,76 @@ def test_a_name_taken_in_the_meantime_is_left_alone(spark, tmp_path):
     assert list(tmp_path.rglob("*")) == [tmp_path / "out"]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [keys.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
-def test_a_keyed_table_keeps_the_highest_version_of_each_key(spark, tmp_path, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(keys, "BROADCAST_BYTES", broadcast_bytes)
-    table = KeyedTable(spark, str(tmp_path), "k string, version int", ["k"], ["version"])
+def test_documents_are_valid_json_whatever_their_numbers(spark, tmp_path):
+    storage.write_json(spark, str(tmp_path / "a.json"), {"values": [math.inf, -math.inf, math.nan, 0.1]})
+    assert storage.read_json(spark, str(tmp_path / "a.json")) == {"values": [None, None, None, 0.1]}
+
+
+KEYED = "k string, version int"
+FIRST, SECOND = [("kept", 5), ("untouched", 1), (None, None)], [("kept", 4), (None, 2), ("new", 1), ("new", 3)]
+CURRENT = [("kept", 5), ("untouched", 1), (None, 2), ("new", 3)]
+
 
-    def commit(number, rows):
-        with table.changes.commit(number) as folder:
-            literal_table(spark, rows, table.schema).write.parquet(f"{folder}/rows")
+def _commit(table, number, rows):
+    with table.changes.commit(number) as folder:
+        literal_table(table.spark, rows, table.schema).write.parquet(f"{folder}/rows")
 
+
+def test_a_keyed_table_keeps_the_highest_version_of_each_key(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "it's a table"), KEYED, ["k"], ["version"])
+    table.create(literal_table(spark, [], KEYED), buckets=3)
     assert table.read().collect() == []
-    commit(0, [("kept", 5), ("untouched", 1), (None, None)])
+    _commit(table, 1, FIRST)
     table.compact()
-    commit(1, [("kept", 4), (None, 2), ("new", 1), ("new", 3)])
-    expected = [("kept", 5), ("untouched", 1), (None, 2), ("new", 3)]
-    assert_same_rows(table.read().collect(), expected)
-    assert table.lookup(literal_table(spark, [(None,), ("absent",)], "k string")).collect() == [(None, 2)]
+    _commit(table, 2, SECOND)
+    assert_same_rows(table.read().collect(), CURRENT)
     table.compact()
-    assert_same_rows(spark.read.parquet(f"{table.snapshots.path(1)}/rows").collect(), expected)
+    assert_same_rows(spark.read.parquet(f"{table.snapshots.path(2)}/rows").collect(), CURRENT)
+    assert table.snapshots.numbers() == [1, 2]
+
+
+@pytest.mark.parametrize(("listed", "broadcast_bytes"), [(10, 0), (1, 1000), (1, 0)], ids=["listed", "broadcast", "shuffled"])
+def test_a_keyed_log_finds_the_highest_version_of_each_key(spark, tmp_path, monkeypatch, listed, broadcast_bytes):
+    monkeypatch.setattr(commits, "LISTED_KEYS", listed)
+    monkeypatch.setattr(keys, "BROADCAST_BYTES", broadcast_bytes)
+    log = KeyedLog(spark, str(tmp_path), KEYED, ["k"], ["version"], fold_after=2)
+    assert log.read().collect() == []
+    for number, rows in enumerate([FIRST, SECOND[2:], SECOND]):
+        _commit(log, number, rows)
+        log.fold()
+    assert_same_rows(log.read().collect(), CURRENT)
+    wanted = literal_table(spark, [(None,), ("absent",), ("new",)], "k string")
+    assert_same_rows(log.lookup(wanted).collect(), [(None, 2), ("new", 3)])
+    assert log.lookup(wanted.limit(0)).collect() == []
+
+
+def test_a_small_lookup_reads_a_small_part_of_the_history(spark, tmp_path):
+    log, size = KeyedLog(spark, str(tmp_path), "k bigint, version int", ["k"], ["version"], fold_after=2), 500_000
+    for number in range(2):
+        with log.changes.commit(number) as folder:
+            spark.range(size).selectExpr(f"id * 7919 % {size} AS k", f"{number} AS version").write.parquet(f"{folder}/rows")
+    log.fold()
+    log.spark = spark.newSession()
+    log.spark.conf.set("spark.sql.adaptive.enabled", "false")
+    found = log.lookup(literal_table(spark, [(5,), (size - 5,)], "k bigint"))
+    assert_same_rows(found.collect(), [(5, 1), (size - 5, 1)])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < size / 10
+
+
+def test_many_batches_leave_few_folders(spark, tmp_path):
+    log, folders = BatchLog(spark, str(tmp_path), "n int", fold_after=3), []
+    for number in range(29):
+        _commit(log, number, [(number,)])
+        log.fold()
+        folders.append(len(list(tmp_path.rglob("rows"))))
+    assert sorted(n for (n,) in log.rows().collect()) == list(range(29))
+    assert max(folders) <= 12 and len({path.rpartition("/")[0] for path in log.rows().inputFiles()}) == 3
+
+
+def test_batches_of_an_earlier_run_are_folded_but_not_removed(spark, tmp_path):
+    earlier, later = (BatchLog(spark, str(tmp_path), "n int", fold_after=2) for _ in range(2))
+    for number, log in enumerate([earlier, later, later, later]):
+        _commit(log, number, [(number,)])
+        log.fold()
+    assert later.changes.numbers() == [0, 2, 3] and sorted(n for (n,) in later.rows().collect()) == [0, 1, 2, 3]

@@ -62,9 +62,9 @@ def test_stored_batches_without_their_checkpoint_are_not_resumed(spark, feed, ho
         feed(job, "loan_applications", [submission(1, 7)])
 
 
-@pytest.mark.parametrize("step", ["write", "commit"])
+@pytest.mark.parametrize("step", ["write", "commit", "tidy"])
 def test_a_submission_is_quoted_once_despite_copies_and_crashes(spark, feed, home, step):
-    job, first, second = InterestQuotes(spark, home), submission(1, 7), submission(2, 7, total_loan=None)
+    job, first, second = InterestQuotes(spark, home, fold_after=2), submission(1, 7), submission(2, 7, total_loan=None)
     assert feed(job, "loan_applications", [first, first]) == [(1, 7, 7, 3846.0)]
     feed(job, "loan_applications", [first, second], crash_after=step)
     assert_same_rows(feed(job, "loan_applications", [first, second]), [(1, 7, 7, 3846.0), (2, 7, 7, None)])
@@ -72,7 +72,7 @@ def test_a_submission_is_quoted_once_despite_copies_and_crashes(spark, feed, hom
 
 @pytest.mark.parametrize("step", ["write", "commit"])
 def test_an_amendment_moves_its_application_unless_it_is_older(spark, feed, home, step):
-    job = AmountHistogram(spark, home, compact_after=2)
+    job = AmountHistogram(spark, home, fold_after=2)
     opening = [submission(1, 7, submitted=5, total_loan=500.0), submission(2, 8, submitted=None, total_loan=None)]
     assert_same_rows(feed(job, "loan_applications", opening), [("[0,1000)", 0, 1), ("other", None, 1)])
     amended = [submission(3, 7, submitted=5, total_loan=2000.0), submission(0, 8, submitted=1, total_loan=2500.0)]
@@ -115,3 +115,17 @@ def test_live_decisions_stay_with_one_model_and_match_its_batch_scores(spark, fe
     forest.save(spark, other)
     with pytest.raises(ValueError, match="another model"):
         ApplicationDecisions(spark, home, other)
+
+
+def test_a_model_retrained_at_the_same_path_is_refused_and_a_saved_cutoff_is_used(spark, feed, home, tmp_path):
+    book, model = frame(spark, "loans", [loan(n, is_default=int(n % 4 == 0)) for n in range(200)]), tmp_path / "model"
+    spec = ForestSpec(("f0",), trees=3, depth=1, cutoff=0.1)
+    train_model(book, spec, str(model))
+    (decided,) = feed(ApplicationDecisions(spark, home, str(model)), "loan_applications", [submission(1, 1)])
+    assert decided.score < 0.5 and decided.decision == "decline"
+
+    archived = model.rename(tmp_path / "archived")
+    train_model(book, spec, str(model))
+    with pytest.raises(ValueError, match="another model"):
+        ApplicationDecisions(spark, home, str(model))
+    assert ApplicationDecisions(spark, home, str(archived)).result().count() == 1
