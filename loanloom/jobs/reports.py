@@ -46,12 +46,13 @@ class Listing:
     fields: tuple[str, ...]
     build: Callable[[DataFrame], DataFrame]
     schema: str
+    empty_text: bool = False
 
     def write(self, records: DataFrame, folder: str, one_file: bool) -> None:
-        write_csv(self.build(records), folder, one_part=one_file)
+        write_csv(self.build(records), folder, one_part=one_file, empty_text=self.empty_text)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        return read_csv(spark, folder, self.schema, line_breaks=False)
+        return read_csv(spark, folder, self.schema, line_breaks=False, empty_text=self.empty_text)
 
 
 Report = Summary | Listing
@@ -89,13 +90,21 @@ LONG_TENURE = Listing(
     reports.long_tenure_listing,
     "user_id string, censor_status string, years int",
 )
+LONG_TENURE_TEXT_RULE = Listing(
+    "long_tenure_text_rule_job",
+    LONG_TENURE.fields,
+    reports.text_rule_listing,
+    "user_id string, censor_status string, years_text string",
+    empty_text=True,
+)
 
 PORTFOLIO = (AMOUNT_HISTOGRAM, EMPLOYER_SHARE, INTEREST_DUE, LONG_TENURE)
-REPORTS = (INDUSTRY_RANKING, *PORTFOLIO, TENURE_STATUS_SHARE)
+REPORTS = (INDUSTRY_RANKING, *PORTFOLIO, TENURE_STATUS_SHARE, LONG_TENURE_TEXT_RULE)
 
 
-def _publish(spark: SparkSession, input_path: str, folders: Mapping[Report, str], one_file: bool) -> None:
-    """Publish each report to its folder, with an account of the input."""
+def _publish(spark: SparkSession, input_path: str, folders: Mapping[Report, str], one_file: bool, **facts: str) -> None:
+    """Publish each report to its folder, with an account of the input and any further `facts` about it."""
+    facts["input"] = storage.qualified(spark, input_path)
     fields = list(dict.fromkeys(name for report in folders for name in report.fields))
     lines = flag_records(read_lines(spark, input_path), fields).drop("line")
     only_summaries = all(isinstance(report, Summary) for report in folders)
@@ -113,7 +122,7 @@ def _publish(spark: SparkSession, input_path: str, folders: Mapping[Report, str]
         for report, path in folders.items():
             with storage.publishing(spark, path) as folder:
                 report.write(extract, folder, one_file)
-                write_summary(spark, folder, report.name, input=storage.qualified(spark, input_path), **account.get)
+                write_summary(spark, folder, report.name, **facts, **account.get)
 
 
 def publish_report(
@@ -128,17 +137,19 @@ def publish_report(
 def publish_portfolio(spark: SparkSession, input_path: str, output_path: str, one_file: bool = False) -> DataFrame:
     """Publish those of the four portfolio reports that `output_path` lacks, and count the rows of all.
 
-    Running it again after a stop finishes the work. It refuses to mix reports of different inputs.
+    Running it again after a stop finishes the work. It refuses to mix reports of different inputs, and an
+    input is different as soon as one of its files has been added, removed or changed.
     """
     if not input_path:
         raise ValueError("usage: publish_portfolio(spark, INPUT_PATH, OUTPUT_PATH)")
     folders = {report: f"{output_path}/{report.name}" for report in PORTFOLIO}
     pending = {report: folder for report, folder in folders.items() if not storage.exists(spark, folder)}
+    fingerprint = storage.fingerprint(spark, input_path)
     for report in folders.keys() - pending.keys():
-        if read_summary(spark, folders[report])["input"] != storage.qualified(spark, input_path):
+        if read_summary(spark, folders[report]).get("input_files") != fingerprint:
             raise FileExistsError(f"{folders[report]} was made from another input")
     if pending:
-        _publish(spark, input_path, pending, one_file)
+        _publish(spark, input_path, pending, one_file, input_files=fingerprint)
 
     stored_counts = (
         report.read(spark, folder).agg(

@@ -12,7 +12,7 @@ from loanloom.functions.money import interest_due
 from loanloom.functions.numbers import plain_decimal
 from loanloom.operators.distributions import count_by, with_band_position, with_share
 from loanloom.operators.ordering import with_row_number
-from loanloom.operators.portfolio import long_tenure
+from loanloom.operators.portfolio import long_tenure, long_tenure_by_text
 from loanloom.schema import PRICE_COLUMNS
 
 
@@ -56,3 +56,10 @@ def interest_listing(records: DataFrame) -> DataFrame:
 def long_tenure_listing(records: DataFrame) -> DataFrame:
     """The borrower, review status and years of work of each record with long tenure."""
     return long_tenure(records).select("user_id", "censor_status", "years")
+
+
+def text_rule_listing(records: DataFrame) -> DataFrame:
+    """The long-tenure listing as it used to be published: chosen by text, without spaces or controls around a value."""
+    blanks = F.lit("".join(map(chr, range(0x21))))
+    columns = ("user_id", "censor_status", "years_text")
+    return long_tenure_by_text(records).select(*(F.btrim(name, blanks).alias(name) for name in columns))

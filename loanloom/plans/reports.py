@@ -99,6 +99,22 @@ def long_tenure_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 LONG_TENURE_LISTING_JOB_SQL = f"SELECT user_id, censor_status, {sql.YEARS} AS years FROM {sql.RECORDS} WHERE years > 5"
 
 
+def long_tenure_text_rule_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the long-tenure listing as it used to be made from delivered records, to reproduce an old one.
+
+    Tenure is compared as text, which loses `10+ years` and keeps `n/a`. `years_text` is the tenure less its
+    last five characters. Values are trimmed, and one that is left empty stays apart from a missing one.
+    """
+    return _publish(spark, data_dir, reports.LONG_TENURE_TEXT_RULE)
+
+
+_TRIMMED = r"regexp_replace({column}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS {column}"
+LONG_TENURE_TEXT_RULE_JOB_SQL = f"""
+    SELECT {sql.for_each(_TRIMMED, ["user_id", "censor_status", "years_text"], ", ")}
+    FROM (SELECT *, left(work_year, -5) AS years_text FROM {sql.RECORDS})
+    WHERE work_year <> '< 1 year' AND work_year > '5 years'"""
+
+
 def tenure_status_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the mix of review statuses among borrowers with more than five years of work.
 

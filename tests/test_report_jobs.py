@@ -132,6 +132,25 @@ def test_a_stopped_portfolio_run_is_finished_by_the_next(spark, text, tmp_path,
         reports.publish_portfolio(spark, f"{text}/unix.csv", str(out))
 
 
+@pytest.mark.parametrize("name", ["arrived.csv", "unix.csv"])
+def test_a_portfolio_run_is_not_resumed_on_a_folder_that_has_changed(spark, text, tmp_path, monkeypatch, name):
+    with monkeypatch.context() as patch:
+        patch.setattr(reports, "PORTFOLIO", reports.PORTFOLIO[:1])
+        reports.publish_portfolio(spark, text, str(tmp_path / "out"))
+    (tmp_path / "input" / name).write_text(line(9))
+    with pytest.raises(FileExistsError, match="another input"):
+        reports.publish_portfolio(spark, text, str(tmp_path / "out"))
+
+
+def test_the_text_rule_listing_trims_values_and_keeps_empty_apart_from_missing(spark, tmp_path):
+    tenures = ["8 years", "n/a", "<1 year", "10+ years", "< 1 year", "5 years", ""]
+    lines = [line(n, user_id=f" {n}\t", work_year=tenure, censor_status=" " * n) for n, tenure in enumerate(tenures)]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    listing = reports.publish_report(spark, reports.LONG_TENURE_TEXT_RULE, f"{tmp_path}/in.csv", f"{tmp_path}/out")
+    assert sorted(listing.collect()) == [("0", None, "8"), ("1", "", ""), ("2", "", "<1")]
+    assert _lines_in(tmp_path / "out", "*.csv") == ["0,,8", '1,"",""', '2,"",<1']
+
+
 def test_lines_survive_a_trip_through_text_files(spark, tmp_path):
     texts = ["plain", "", "inner\rreturn", "final return\r", "\r"]
     write_lines(frame(spark, "loan_lines", delivery(1, *texts)), str(tmp_path / "text"))
