@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.jobs import decisions, handover, reports, tables, training
 from loanloom.jobs.book import BATCHES, LoanBook
+from loanloom.jobs.refresh import ModelRegistry, refresh_model
+from loanloom.models.explanation import explain_scores
 from loanloom.models.forest import PRESETS, ForestSpec
 from loanloom.plans.catalog import QUERIES
 from loanloom.schema import TABLE_SCHEMAS
@@ -128,6 +130,19 @@ def decide(spark: SparkSession, args: argparse.Namespace) -> None:
     decisions.decide_applications(_read(spark, args.applications, "loan_applications"), args.model, args.output)
 
 
+def explain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Explain a saved forest's score of every complete submission by its features."""
+    _deliver(explain_scores(_read(spark, args.applications, "loan_applications"), args.model), args.output)
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge deliveries into the book, retrain the forest, and put it in service if it is better."""
+    lines, files = _read(spark, args.lines, "loan_lines"), _read(spark, args.files, "loan_files")
+    registry = ModelRegistry(spark, args.models)
+    refresh_model(LoanBook(spark, args.book), lines, files, registry, _forest_spec(args), args.output)
+    logger.info("the model in service is %s", registry.model_path(registry.in_service()))
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job on the Parquet files that arrive in a folder."""
     kind, table = STREAMS[args.name]
@@ -185,7 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(export, "loans", "output")
 
     evaluating, training_only = add(evaluate, "csv", "output"), add(train, "loans", "model")
-    for command in (evaluating, training_only):
+    for command in (evaluating, training_only, add(refresh, "book", "lines", "files", "models", "output")):
         command.add_argument("--preset", choices=list(PRESETS), default="numeric", help="the forest to train")
         command.add_argument("--trees", type=int, help="the number of trees, in place of the preset's")
         command.add_argument("--depth", type=int, help="the depth of the trees, in place of the preset's")
@@ -194,6 +209,7 @@ def build_parser() -> argparse.ArgumentParser:
     evaluating.add_argument("--empty-text", action="store_true", help='read "" as empty text and not as missing')
     training_only.add_argument("--tune", action="store_true", help="choose trees, depth and cutoff for the best F1")
     add(decide, "applications", "model", "output")
+    add(explain, "applications", "model", "output")
 
     command = add(stream, "inbox", "output", names=list(STREAMS))
     command.add_argument("--model", help="the saved forest that makes the decisions")

@@ -4,7 +4,7 @@ import json
 import logging
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.sources import storage
 
@@ -14,6 +14,12 @@ SUMMARY_FILE = "_summary.json"
 logger = logging.getLogger(__name__)
 
 
+def by_name(summary: DataFrame, key: str) -> dict[str, dict[str, Any]]:
+    """A summary with one row per model or month, in the form of a JSON document."""
+    rows = (row.asDict() for row in summary.collect())
+    return dict(sorted((row.pop(key), row) for row in rows))
+
+
 def write_summary(spark: SparkSession, folder: str, job: str, **figures: Any) -> None:
     logger.info("%s: %s", job, json.dumps(figures, ensure_ascii=False))
     storage.write_json(spark, f"{folder}/{SUMMARY_FILE}", {"job": job, **figures})

@@ -1,4 +1,4 @@
-"""Jobs that publish one table: the typed ingest, the CSV export and the inputs of modelling."""
+"""Jobs that publish one table: the typed ingest, the CSV export, the inputs of modelling and two summaries."""
 
 from collections.abc import Sequence
 
@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import all_finite
 from loanloom.jobs.summary import CountMismatch, write_summary
+from loanloom.operators.calibration import calibrate, fit_calibration
 from loanloom.operators.categories import CategoryIndex, index_name
 from loanloom.operators.distributions import count_by
 from loanloom.operators.features import assemble, drop_incomplete, missing_features
 from loanloom.operators.keys import distinct_loans
+from loanloom.operators.portfolio import can_be_scheduled, repayments_by_month
 from loanloom.operators.records import REJECT_COLUMNS, STATUSES, VALID, parse_lines
-from loanloom.schema import LABEL, TEXT_FEATURES
+from loanloom.schema import LABEL, PRICE_COLUMNS, TEXT_FEATURES
 from loanloom.sources import storage
 from loanloom.sources.csv import read_csv, write_csv_table
 
@@ -81,3 +83,21 @@ def store_vectors(loans: DataFrame, features: Sequence[str], output_path: str) -
         vectors.write.parquet(f"{folder}/vectors")
         write_summary(spark, folder, "feature_vectors", features=list(features))
     return spark.read.schema(vectors.schema).parquet(f"{output_path}/vectors")
+
+
+def publish_repayment_calendar(loans: DataFrame, output_path: str) -> DataFrame:
+    """Publish and return what falls due in each month; the summary counts the loans that cannot be scheduled."""
+    spark = loans.sparkSession
+    terms = distinct_loans(loans, *PRICE_COLUMNS, "interest", "issue_date")
+    with storage.publishing(spark, output_path) as folder, storage.temporary_table(terms) as table:
+        repayments_by_month(table.where(can_be_scheduled())).write.parquet(folder)
+        write_summary(spark, folder, "repayment_calendar", loans_left_out=table.where(~can_be_scheduled()).count())
+    return spark.read.parquet(output_path)
+
+
+def recalibrate(scored: DataFrame, maps_path: str) -> DataFrame:
+    """Publish each model's calibration, for `calibrate` to apply to later scores, and apply it to these."""
+    spark = scored.sparkSession
+    with storage.publishing(spark, maps_path) as folder:
+        fit_calibration(scored).write.parquet(folder)
+    return calibrate(scored, spark.read.parquet(maps_path))

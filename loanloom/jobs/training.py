@@ -3,7 +3,6 @@
 import datetime
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.dates import month_label, parse_date
 from loanloom.functions.numbers import all_finite, format_percent
 from loanloom.functions.scores import predicts_default
-from loanloom.jobs.summary import write_summary
+from loanloom.jobs.summary import by_name, write_summary
 from loanloom.models.experiments import evaluate_side_by_side, score_held_out
 from loanloom.models.forest import Forest, ForestSpec, modelling_table
 from loanloom.models.logistic import Logistic
@@ -23,12 +22,6 @@ from loanloom.sources import storage
 from loanloom.sources.csv import read_csv_inferred
 
 
-def _by_name(summary: DataFrame, key: str) -> dict[str, dict[str, Any]]:
-    """A summary with one row per model or month, in the form of a JSON document."""
-    rows = (row.asDict() for row in summary.collect())
-    return dict(sorted((row.pop(key), row) for row in rows))
-
-
 def _published_scores(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.read.parquet(f"{output_path}/scores")
 
@@ -92,7 +85,7 @@ def compare_forests(loans: DataFrame, specs: Mapping[str, ForestSpec], output_pa
             folder,
             "compare_forests",
             share_scored=scores.where(F.col("split") == TEST).agg(*shares).first().asDict(),
-            metrics=_by_name(evaluate_side_by_side(scores, list(specs)), "model"),
+            metrics=by_name(evaluate_side_by_side(scores, list(specs)), "model"),
         )
     return _published_scores(spark, output_path)
 
@@ -114,7 +107,7 @@ def backtest_forest(loans: DataFrame, spec: ForestSpec, test_from: datetime.date
             F.count("*").alias("loans"), F.avg("score").alias("mean_score"), F.avg(LABEL).alias("default_rate")
         )
         months = levels.join(evaluate(scores, ["issue_month"]).select("issue_month", "auc"), "issue_month")
-        write_summary(spark, folder, "backtest_forest", months=_by_name(months, "issue_month"))
+        write_summary(spark, folder, "backtest_forest", months=by_name(months, "issue_month"))
     return _published_scores(spark, output_path)
 
 

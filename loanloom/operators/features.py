@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import all_finite, finite, finite_or
 from loanloom.operators.distributions import with_share
+from loanloom.operators.keys import join_lookup
 from loanloom.schema import LABEL
 
 TRAIN, TEST = "train", "test"
 TRAIN_FRACTION = 0.75
 SEED = 42
+# An account with more loans than this stands for many people.
+POOLED_LOANS = 100
 
 
 def drop_incomplete(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -69,6 +72,16 @@ def split_side(key: str = "loan_id", fraction: float = TRAIN_FRACTION, seed: int
     return F.when(_uniform(key, seed) < fraction, TRAIN).otherwise(TEST)
 
 
+def split_by_borrower(loans: DataFrame, pooled_loans: int = POOLED_LOANS, seed: int = SEED) -> DataFrame:
+    """Add a `split` that keeps each borrower on one side, to a table with one row per loan.
+
+    The loans of a `pooled` account, one with more than `pooled_loans`, are split one by one.
+    """
+    pooled = loans.groupBy("user_id").agg((F.count("*") > pooled_loans).alias("pooled")).where("pooled")
+    side = F.when(F.col("pooled"), split_side(seed=seed)).otherwise(split_side("user_id", seed=seed + 1))
+    return join_lookup(loans, pooled, "user_id", spread_by="loan_id").fillna({"pooled": False}).withColumn("split", side)
+
+
 def fold_number(folds: int, key: str = "loan_id", seed: int = SEED) -> Column:
     """One of `folds` equally likely numbers from 0, as stable as `split_side`."""
     return F.floor(_uniform(key, seed) * folds).cast("int")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanloom.functions.dates import month_number, parse_date
 from loanloom.functions.money import annuity, interest_due, money_sum
 from loanloom.functions.numbers import all_finite, finite
 from loanloom.functions.tenure import LONG_TENURE_YEARS, long_by_text, strip_suffix, tenure_years
@@ -89,3 +90,35 @@ def totals_by_grade_and_term(loans: DataFrame) -> DataFrame:
         .agg(level.alias("row_level"), F.sum("loans").alias("loans"), *_money_totals())
         .select("row_level", *terms.columns, F.try_divide("total_money", "principal").alias("interest_per_unit"))
     )
+
+
+def can_be_scheduled() -> Column:
+    """Whether a loan has a positive amount and instalment, a plausible rate and term, and a readable date. Never null."""
+    priced = (finite("total_loan") > 0) & (finite("monthly_payment") > 0) & F.col("interest").between(0, 100)
+    return (priced & F.col("year_of_loan").between(1, 100) & parse_date("issue_date").isNotNull()).eqNullSafe(True)
+
+
+def repayments_by_month(loans: DataFrame) -> DataFrame:
+    """What falls due in each calendar month on loans that `can_be_scheduled`, and what they owe afterwards.
+
+    A loan pays its instalment, or all that it owes if that is less or its term ends. Its balance has a
+    closed form, so its months are independent rows that are added up before any shuffle.
+    """
+    principal, instalment, rate = F.col("total_loan"), F.col("monthly_payment"), F.col("interest") / 1200
+    term, elapsed, opening = 12 * F.col("year_of_loan"), F.col("elapsed"), F.col("opening")
+    growth = F.when(rate == 0, elapsed).otherwise(F.expm1(elapsed * F.log1p(rate)) / rate)
+    owed = opening + opening * rate
+    payment = F.when(elapsed == term - 1, owed).otherwise(F.least(instalment, owed))
+    months = (
+        loans.withColumn("issued", month_number(parse_date("issue_date")))
+        .withColumn("elapsed", F.explode(F.sequence(F.lit(0), term - 1)))
+        .withColumn("opening", F.greatest(principal + (principal * rate - instalment) * growth, F.lit(0.0)))
+        .groupBy((F.col("issued") + elapsed).alias("due_month"))
+        .agg(
+            F.count("*").alias("loans"),
+            F.sum(payment).alias("payments_due"),
+            F.sum(opening * rate).alias("interest_due"),
+            F.sum(owed - payment).alias("balance"),
+        )
+    )
+    return months.withColumn("due_month", F.expr("format_string('%04d-%02d', due_month div 12, due_month % 12 + 1)"))

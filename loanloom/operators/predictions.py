@@ -27,6 +27,11 @@ def distinct_predictions(log: DataFrame) -> DataFrame:
     return without_copies(judged_predictions(log), PREDICTION_KEY, "score", LABEL)
 
 
+def valid_scores(log: DataFrame) -> DataFrame:
+    """Each model's loans with a `score` in [0, 1], each once, whatever their outcome."""
+    return without_copies(log.withColumn("score", default_score()).dropna(subset="score"), PREDICTION_KEY, LABEL, "score")
+
+
 def flagged_loans(log: DataFrame) -> DataFrame:
     """The loans that each model expects to default, each once, whatever their outcome."""
     flagged = log.withColumn("score", default_score()).where(predicts_default())

@@ -7,10 +7,12 @@ all judged rows count, repeated ones too.
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.numbers import format_percent
+from loanloom.jobs.tables import recalibrate
 from loanloom.operators import metrics, predictions
 from loanloom.operators.keys import distinct_loans
 from loanloom.operators.predictions import BY_MODEL
 from loanloom.plans import sql_parts as sql
+from loanloom.sources.storage import scratch_path
 from loanloom.sources.tables import read_table
 
 CUTOFF_PERCENTS = range(5, 101, 5)
@@ -142,6 +144,15 @@ SCORE_DECILE_REPORT_SQL = f"""
     GROUP BY model_name, decile"""
 
 
+def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each model's scores into observed default rates, so that one cutoff means the same risk for all.
+
+    The map is the best non-decreasing fit to the model's judged loans, each taken once, and is stored for
+    later scores. Loans without an outcome are mapped too, unless their model has no judged loan at all.
+    """
+    return recalibrate(predictions.valid_scores(_log(spark, data_dir)), scratch_path(spark, "calibration"))
+
+
 def metrics_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion counts, F1 and AUC per industry; unknown loans join the null industry.
 

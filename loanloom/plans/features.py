@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.jobs.tables import keep_complete_loans, store_vectors
 from loanloom.operators.categories import CategoryIndex
-from loanloom.operators.features import borrower_overlap, fill_with_own_means, label_balance, split_side, unpack
+from loanloom.operators.features import (
+    borrower_overlap,
+    fill_with_own_means,
+    label_balance,
+    split_by_borrower,
+    split_side,
+    unpack,
+)
 from loanloom.operators.keys import distinct_loans, without_copies
 from loanloom.operators.metrics import screen_features
 from loanloom.operators.profiling import correlations, numeric_drift
@@ -132,6 +139,16 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_loans(read_table(spark, data_dir, "loans"), "user_id", LABEL).withColumn("split", split_side())
 
 
+def borrower_grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the book about three to one with all loans of a borrower on the same side.
+
+    A model is then never tested on a borrower it has learned from. An account with over 100 loans is
+    `pooled` and split loan by loan. Sides are hashes of ids, so they stay as loans are added.
+    """
+    loans = distinct_loans(read_table(spark, data_dir, "loans"), "user_id", LABEL)
+    return split_by_borrower(loans).select(*loans.columns, "pooled", "split")
+
+
 def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How defaults and repaid loans are represented on the two sides of the split.
 

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import format_percent
 from loanloom.jobs import training
+from loanloom.jobs.book import LoanBook
 from loanloom.jobs.decisions import Search, decide_applications, train_model
+from loanloom.jobs.refresh import ModelRegistry, refresh_model
 from loanloom.models.experiments import eliminate_features, permutation_importances
+from loanloom.models.explanation import explain_scores
 from loanloom.models.forest import (
     FULL_FOREST,
     NUMERIC_FOREST,
@@ -20,7 +23,7 @@ from loanloom.models.forest import (
     saved_spec,
 )
 from loanloom.operators.features import TRAIN, drop_incomplete, split_side
-from loanloom.operators.keys import distinct_loans
+from loanloom.operators.keys import distinct_loans, without_copies
 from loanloom.operators.metrics import evaluator_auc
 from loanloom.plans import sql_parts as sql
 from loanloom.schema import CORE_FEATURES, LABEL, NUMERIC_FEATURES
@@ -93,6 +96,32 @@ def application_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return decide_applications(applications, f"{folder}/model", f"{folder}/decisions")
 
 
+def application_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the default model, then explain the score of every complete submission by its features.
+
+    The base score and the features' effects add up to the score. `main_reason` is the feature that raises it
+    most, which is what an applicant can be told.
+    """
+    model_path = scratch_path(spark, "explained_model")
+    train_model(read_table(spark, data_dir, "loans"), NUMERIC_FOREST, model_path, allow_empty=True)
+    applications = read_table(spark, data_dir, "loan_applications")
+    submissions = without_copies(applications, ["submission_id"], "loan_id", *CORE_FEATURES)
+    return explain_scores(submissions, model_path).drop(*CORE_FEATURES)
+
+
+def model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the deliveries into the book, retrain the default model, and promote it only if it is better.
+
+    The old and the new forest score a quarter of the newly delivered loans, which neither has learned from.
+    Returns every complete loan of the merged book with its side, both scores and the verdict.
+    """
+    folder = scratch_path(spark, "model_refresh")
+    book, registry = LoanBook(spark, f"{folder}/book"), ModelRegistry(spark, f"{folder}/models")
+    book.create(read_table(spark, data_dir, "loans"))
+    lines, files = (read_table(spark, data_dir, name) for name in ("loan_lines", "loan_files"))
+    return refresh_model(book, lines, files, registry, NUMERIC_FOREST, f"{folder}/comparison")
+
+
 def forest_tuning_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search forest size, depth and cutoff for the best F1 by three-fold cross-validation.
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.tenure import long_by_number, long_by_text, tenure_years
+from loanloom.jobs.tables import publish_repayment_calendar
 from loanloom.operators import portfolio
 from loanloom.operators.distributions import count_by
 from loanloom.operators.reports import tenure_status_share
 from loanloom.plans import sql_parts as sql
+from loanloom.sources.storage import scratch_path
 from loanloom.sources.tables import read_table
 
 
@@ -73,6 +75,15 @@ INSTALMENT_AUDIT_SQL = f"""
     WHERE abs(monthly_payment - expected_payment) > abs(expected_payment) * 0.01"""
 
 
+def repayment_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each calendar month, the instalments that fall due, the interest in them and the principal still owed.
+
+    Every loan runs from the month after its issue to the end of its term, as agreed, whatever became of
+    it. Loans without sound terms or a readable issue date are left out and counted in the run's summary.
+    """
+    return publish_repayment_calendar(read_table(spark, data_dir, "loans"), scratch_path(spark, "repayment_calendar"))
+
+
 def long_tenure_mortgage_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of mortgage statuses among the book's rows with more than five years of work."""
     counted = count_by(read_table(spark, data_dir, "loans"), "work_year", "house_loan_status")

@@ -124,3 +124,22 @@ def test_batch_and_stream_decide_alike_and_riskier_grades_score_higher(run, ask)
 
     batch = run(models.application_decisions).set_index("submission_id").drop(columns="user_id")
     assert sorted(batch.loan_id) == sorted(set(live.loan_id)) and batch.equals(live.loc[batch.index])
+
+
+def test_effects_add_up_to_the_score_and_rise_with_rate_and_debt(run, ask):
+    found = run(models.application_score_reasons).sort_values("submission_id")
+    facts = ask(f"SELECT submission_id, interest, debt_loan_ratio FROM {sql.SUBMISSIONS} WHERE {sql.all_finite(CORE_FEATURES)}")
+    ids, interest, debt = zip(*sorted(facts))
+    effects = found.filter(like="_effect")
+    assert tuple(found.submission_id) == ids and list(effects) == [f"{name}_effect" for name in CORE_FEATURES]
+    assert (found.base_score + effects.sum(axis=1) - found.score).abs().max() < 1e-9 and not found.policy_code_effect.any()
+    correlations = found.assign(interest=interest, debt=debt).corr(numeric_only=True)
+    assert correlations.interest.interest_effect > 0 and correlations.debt.debt_loan_ratio_effect > 0
+
+
+def test_both_models_of_a_refresh_rank_the_new_loans(run):
+    found = run(models.model_refresh_job)
+    test = found.query("split == 'test'")
+    old, new = (pairwise_auc(test.is_default, test[name]) for name in ("score_current", "score_candidate"))
+    assert found.loan_id.is_unique and test.is_new.all() and abs(len(test) / found.is_new.sum() - 0.25) < 0.03
+    assert min(old, new) > 0.8 and set(found.promoted) == {new > old}
