@@ -1,6 +1,7 @@
 """A Spark session set up for these jobs. They also run in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or fetch the session. Without a `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("loanloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for as long as the block runs."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,13 +1,13 @@
 """What all streaming jobs share: a checkpoint, one commit per batch, and removal of redeliveries."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanloom.session import unless_chosen
 from loanloom.sources import storage
 from loanloom.sources.commits import FOLD_AFTER_BATCHES, BatchLog, KeyedLog
 
@@ -38,19 +38,6 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return seen.where("_is_new").select(*stream.columns)
 
 
-@contextmanager
-def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as the block runs."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A streaming query that lives in one folder and takes effect exactly once.
 
@@ -110,7 +97,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", checkpoint)
             .foreachBatch(self.commit)
         )
-        with _unless_chosen(self.spark, self.settings):
+        with unless_chosen(self.spark, self.settings):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, stream: DataFrame) -> None:
