@@ -176,21 +176,11 @@ _ANY_NUMBER = "|".join(number.pattern for number in _NUMBERS.values())
 _CANDIDATE = rf"{_EMAIL.pattern}|(?=[\d+(])(?<!\w)(?<!\d\.)(?:{_ANY_NUMBER})(?:(?!\w|\.\d)|(?=T\d\d:))"
 
 
-def pseudonymise(
-    docs: DataFrame, key: str, text: str = "text", kinds: Collection[str] = tuple(FORMATS), inverse: bool = False
-) -> DataFrame:
-    """Add `pseudonymised`, the text with its personal data replaced, and `replaced`, the kind of each value in turn.
-
-    The text keeps its length, and whatever is not a valid value of the chosen `kinds` stays as it is. With
-    `inverse` and the same key, pseudonyms turn back into the values.
-
-    A null text stays null and an empty one empty, with nothing replaced. Long texts are treated whole.
-    Repeated rows get the same result, an empty table gives an empty one, and input columns named like
-    the two outputs are replaced.
-    """
+def with_pseudonyms(text: Column, key: str, kinds: Collection[str] = tuple(FORMATS), inverse: bool = False) -> Column:
+    """A struct of the `pseudonymised` text and the kind of each value `replaced`; see `pseudonymise`."""
     if not key or not kinds or not set(kinds) <= FORMATS.keys():
         raise ValueError(f"a key and some of the kinds {', '.join(FORMATS)} are needed")
-    cipher, content = Feistel(key, inverse), F.col("text")
+    cipher = Feistel(key, inverse)
 
     def judged(value: Column) -> Column:
         options = (
@@ -200,14 +190,30 @@ def pseudonymise(
             )
             for kind in kinds
         )
-        return F.coalesce(*options)
+        return F.struct(value.alias("old"), F.coalesce(*options).alias("new"))
+
+    def rewritten(found: Column) -> Column:
+        pseudonyms = F.transform(found, lambda value: F.coalesce(value["new"]["pseudonym"], value["old"]))
+        valid = F.filter(found["new"], lambda new: new["pseudonym"].isNotNull())
+        new_text = replace_all(text, _CANDIDATE, pseudonyms)
+        return F.struct(new_text.alias("pseudonymised"), valid["kind"].alias("replaced"))
 
     # Every format has a digit or an at sign, which are much cheaper to look for.
-    values = F.when(content.rlike(r"[\d@]"), find_all(content, _CANDIDATE)).otherwise(F.array())
-    rows = stow(docs, text=text).withColumn("values", values).withColumn("judged", F.transform("values", judged))
-    pseudonyms = F.zip_with("judged", "values", lambda result, value: F.coalesce(result["pseudonym"], value))
-    outputs = {
-        "pseudonymised": replace_all(content, _CANDIDATE, pseudonyms),
-        "replaced": F.filter("judged", lambda result: result["pseudonym"].isNotNull())["kind"],
-    }
-    return unstow(rows.withColumns(outputs), docs, *outputs)
+    values = F.when(text.rlike(r"[\d@]"), find_all(text, _CANDIDATE)).otherwise(F.array())
+    return let(F.transform(values, judged), rewritten)
+
+
+def pseudonymise(
+    docs: DataFrame, key: str, text: str = "text", kinds: Collection[str] = tuple(FORMATS), inverse: bool = False
+) -> DataFrame:
+    """Add `pseudonymised`, the text with its personal data replaced, and `replaced`, the kind of each value in turn.
+
+    The text keeps its length, and whatever is not a valid value of the chosen `kinds` stays as it is. With
+    `inverse` and the same key, pseudonyms turn back into the values.
+
+    A null text stays null and an empty one empty, with nothing replaced. Long texts are treated whole.
+    Repeated rows get the same result, an empty table gives an empty one, and input columns named like
+    the two outputs are replaced.
+    """
+    rows = stow(docs, result=with_pseudonyms(F.col(text), key, kinds, inverse)).select("*", "result.*")
+    return unstow(rows, docs, "pseudonymised", "replaced")
