@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.expressions import word_count
-from loanloom.llm.frames import own_columns, stow, unstow
+from loanloom.llm.frames import stow, unstow, workspace
 from loanloom.llm.jaccard import drop_near_duplicates
 from loanloom.llm.mixing import repeat_rows
-from loanloom.llm.pseudonyms import pseudonymise
+from loanloom.llm.pseudonyms import with_pseudonyms
 from loanloom.llm.queries import judged_quality, pseudonym_key, read_corpus, tokenized, training_mix
 from loanloom.sources.storage import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts. Those without words go."""
-    rows = stow(docs, **{name: name for name in ("doc_id", "text", "source", "lang")})
+    rows = stow(docs, doc_id="doc_id", text="text", source="source", lang="lang")
     return unstow(judged_quality(rows, read_corpus(spark, sf_dir, "labels")).where("keep"), docs)
 
 
@@ -29,8 +29,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with pseudonyms in its text, which keeps its length; null stays null."""
-    hidden = pseudonymise(stow(docs, text="text"), pseudonym_key(spark))
-    return unstow(hidden.withColumn(own_columns(docs)[docs.columns.index("text")], F.col("pseudonymised")), docs)
+    return docs.withColumn("text", with_pseudonyms(F.col("text"), pseudonym_key(spark))["pseudonymised"])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +55,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each one's result is stored in the shared checkpoint folder for the next."""
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with workspace(spark) as store:
+        for stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
