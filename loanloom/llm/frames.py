@@ -57,8 +57,12 @@ def block_number(blocks: Column | int, *columns: Column | str) -> Column:
 
 
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """At most `rows` rows, chosen by a hash of `key`, so the choice does not depend on the partitioning."""
-    return df.orderBy(F.xxhash64(key), key).limit(rows)
+    """At most `rows` rows, chosen by a hash of the unique `key`, so the choice does not depend on the partitioning.
+
+    A limit alone would gather that many rows from every partition in one task, so a filter thins them first.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
+    return df.where(draw * df.count() < 2 * rows + 100).orderBy(draw, key).limit(rows)
 
 
 def _size(value: Column, kind: DataType) -> Column:
