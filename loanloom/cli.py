@@ -204,7 +204,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--preset", choices=list(PRESETS), default="numeric", help="the forest to train")
         command.add_argument("--trees", type=int, help="the number of trees, in place of the preset's")
         command.add_argument("--depth", type=int, help="the depth of the trees, in place of the preset's")
-        command.add_argument("--cutoff", type=float, help="the score above which default is predicted; 0.5 if not given")
+        command.add_argument("--cutoff", type=float, help="the score above which default is predicted, in place of 0.5")
     evaluating.add_argument("--line-breaks", action="store_true", help="fields may hold line breaks: one task a file")
     evaluating.add_argument("--empty-text", action="store_true", help='read "" as empty text and not as missing')
     training_only.add_argument("--tune", action="store_true", help="choose trees, depth and cutoff for the best F1")

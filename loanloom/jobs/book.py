@@ -67,7 +67,8 @@ class LoanBook:
             for name, schema in (("rejected", _REJECT_SCHEMA), ("files", _APPLIED_SCHEMA))
         )
         later = "files.commit_no > rejected.commit_no AND line_no BETWEEN first_line AND last_line"
-        return rejected.join(again, F.expr(f"files.file_id = rejected.file_id AND {later}"), "left_anti").drop("commit_no")
+        superseded = F.expr(f"files.file_id = rejected.file_id AND {later}")
+        return rejected.join(again, superseded, "left_anti").drop("commit_no")
 
     def unlisted_lines(self) -> DataFrame:
         """The lines that the last merge set aside because the delivery log lacked their file."""

@@ -38,7 +38,8 @@ def train_model(
     spark, usable, figures = loans.sparkSession, loans.where(spec.can_use()), {}
     with storage.publishing(spark, model_path) as folder, modelling_table(usable, spec.features) as table:
         if search:
-            tried = search.run(table, spec).select("trees", "max_depth", "cutoff_percent", "f1_score", "chosen").collect()
+            reported = ("trees", "max_depth", "cutoff_percent", "f1_score", "chosen")
+            tried = search.run(table, spec).select(*reported).collect()
             (best,) = (setting for setting in tried if setting.chosen)
             spec = replace(spec, trees=best.trees, depth=best.max_depth, cutoff=best.cutoff_percent / 100)
             figures["search"] = [setting.asDict() for setting in sorted(tried)]

@@ -83,5 +83,6 @@ def refresh_model(
         promoted = new_auc is not None and new_auc > old_auc
         if promoted:
             registry.put_in_service(candidate)
-        write_summary(spark, folder, "refresh_model", current=current, candidate=candidate, promoted=promoted, metrics=metrics)
+        versions = {"current": current, "candidate": candidate}
+        write_summary(spark, folder, "refresh_model", **versions, promoted=promoted, metrics=metrics)
     return spark.read.parquet(f"{output_path}/scores").withColumn("promoted", F.lit(promoted))

@@ -27,7 +27,12 @@ def _published_scores(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def evaluate_forest(
-    spark: SparkSession, csv_path: str, spec: ForestSpec, output_path: str, line_breaks: bool = False, empty_text: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    spec: ForestSpec,
+    output_path: str,
+    line_breaks: bool = False,
+    empty_text: bool = False,
 ) -> DataFrame:
     """From CSV with a header to metrics: train on three quarters of the loans and score the rest.
 

@@ -21,7 +21,8 @@ CELLS = 1024
 def _pooled(groups: GroupedData) -> DataFrame:
     def pool(tallies: pa.Table) -> pa.Table:
         tallies, pools = tallies.sort_by("low"), []
-        for low, high, defaults, loans in zip(*(tallies[name].to_pylist() for name in ("low", "high", "defaults", "loans"))):
+        rows = zip(*(tallies[name].to_pylist() for name in ("low", "high", "defaults", "loans")))
+        for low, high, defaults, loans in rows:
             while pools and pools[-1][2] * loans >= defaults * pools[-1][3]:
                 low, _, earlier_defaults, earlier_loans = pools.pop()
                 defaults, loans = defaults + earlier_defaults, loans + earlier_loans
@@ -37,7 +38,7 @@ def fit_calibration(scored: DataFrame) -> DataFrame:
     labelled = scored.where(F.col(LABEL).isin(0, 1))
     tallies = tally_scores(labelled, ["model_name"]).withColumn("slice", slice_number(labelled, [F.col("score")]))
     tallies = tallies.selectExpr(
-        "model_name", "slice", "score AS low", "score AS high", "positives AS defaults", "positives + negatives AS loans"
+        "*", "score AS low", "score AS high", "positives AS defaults", "positives + negatives AS loans"
     )
     return _pooled(_pooled(tallies.groupBy("model_name", "slice")).groupBy("model_name"))
 

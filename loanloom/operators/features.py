@@ -79,7 +79,8 @@ def split_by_borrower(loans: DataFrame, pooled_loans: int = POOLED_LOANS, seed:
     """
     pooled = loans.groupBy("user_id").agg((F.count("*") > pooled_loans).alias("pooled")).where("pooled")
     side = F.when(F.col("pooled"), split_side(seed=seed)).otherwise(split_side("user_id", seed=seed + 1))
-    return join_lookup(loans, pooled, "user_id", spread_by="loan_id").fillna({"pooled": False}).withColumn("split", side)
+    marked = join_lookup(loans, pooled, "user_id", spread_by="loan_id").fillna({"pooled": False})
+    return marked.withColumn("split", side)
 
 
 def fold_number(folds: int, key: str = "loan_id", seed: int = SEED) -> Column:

@@ -55,7 +55,9 @@ def tally_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def evaluate_tallies(tallies: DataFrame, by: Sequence[str], slices: Column, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+def evaluate_tallies(
+    tallies: DataFrame, by: Sequence[str], slices: Column, cutoff: float = DEFAULT_CUTOFF
+) -> DataFrame:
     """Class sizes, confusion counts and ratios, and the exact `auc` of each group of tallies.
 
     A default wins against every repaid loan with a lower score, and half against one that ties. Wins

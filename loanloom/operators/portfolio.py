@@ -93,7 +93,7 @@ def totals_by_grade_and_term(loans: DataFrame) -> DataFrame:
 
 
 def can_be_scheduled() -> Column:
-    """Whether a loan has a positive amount and instalment, a plausible rate and term, and a readable date. Never null."""
+    """Whether amount and instalment are positive, rate and term plausible and the date readable. Never null."""
     priced = (finite("total_loan") > 0) & (finite("monthly_payment") > 0) & F.col("interest").between(0, 100)
     return (priced & F.col("year_of_loan").between(1, 100) & parse_date("issue_date").isNotNull()).eqNullSafe(True)
 

@@ -29,7 +29,8 @@ def distinct_predictions(log: DataFrame) -> DataFrame:
 
 def valid_scores(log: DataFrame) -> DataFrame:
     """Each model's loans with a `score` in [0, 1], each once, whatever their outcome."""
-    return without_copies(log.withColumn("score", default_score()).dropna(subset="score"), PREDICTION_KEY, LABEL, "score")
+    scored = log.withColumn("score", default_score()).dropna(subset="score")
+    return without_copies(scored, PREDICTION_KEY, LABEL, "score")
 
 
 def flagged_loans(log: DataFrame) -> DataFrame:

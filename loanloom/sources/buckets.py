@@ -29,7 +29,8 @@ def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int)
     """Write a new folder. Rows that are already partitioned like the buckets give one file for each."""
     spark = rows.sparkSession
     with _passing_name(spark) as name:
-        rows.write.bucketBy(buckets, *key).sortBy(*key).saveAsTable(name, "parquet", path=storage.qualified(spark, path))
+        writer = rows.write.bucketBy(buckets, *key).sortBy(*key)
+        writer.saveAsTable(name, "parquet", path=storage.qualified(spark, path))
     storage.write_json(spark, f"{path}/{LAYOUT_FILE}", {"buckets": buckets})
 
 

@@ -49,7 +49,12 @@ def _reader(spark: SparkSession, header: bool, line_breaks: bool, empty_text: bo
     # The parser turns an empty field into the null marker. A marker that no file holds leaves `""` as it is.
     null_marker = uuid.uuid4().hex if empty_text else ""
     return spark.read.options(
-        **DIALECT, mode="FAILFAST", header=header, enforceSchema=not header, multiLine=line_breaks, nullValue=null_marker
+        **DIALECT,
+        mode="FAILFAST",
+        header=header,
+        enforceSchema=not header,
+        multiLine=line_breaks,
+        nullValue=null_marker,
     )
 
 
@@ -70,7 +75,11 @@ def read_csv(
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, keep_as_text: Collection[str] = (), line_breaks: bool = False, empty_text: bool = False
+    spark: SparkSession,
+    path: str,
+    keep_as_text: Collection[str] = (),
+    line_breaks: bool = False,
+    empty_text: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header, inferring types from all rows. Large files are split between tasks.
 

@@ -92,7 +92,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
-    """Store a small document, such as a run's summary, as a new file. JSON lacks NaN and infinity, so they become null."""
+    """Store a small document, such as a run's summary, as a new file. NaN and infinity become null."""
     finite = json.loads(json.dumps(document), parse_constant=lambda _: None)
     write_bytes(spark, path, json.dumps(finite, ensure_ascii=False, indent=2).encode() + b"\n")
 

@@ -41,8 +41,11 @@ def test_the_calendar_of_the_sample_matches_a_month_by_month_account(spark, smal
 def test_a_loan_may_clear_early_or_end_with_a_balloon(spark, tmp_path):
     terms = [(1000.0, 300.0, 0.0, 1, 2020, 12), (1000.0, 600.0, 12.0, 1, 2021, 3), (1000.0, 1.0, 24.0, 2, 2030, 1)]
     names = ("total_loan", "monthly_payment", "interest", "year_of_loan")
-    rows = [loan(n, issue_date=f"{year}/{month}/28", **dict(zip(names, rest))) for n, (*rest, year, month) in enumerate(terms)]
-    faults = [{"total_loan": math.inf}, {"monthly_payment": 0.0}, {"interest": math.nan}, {"year_of_loan": None}, {"issue_date": "x"}]
+    rows = [
+        loan(n, issue_date=f"{year}/{month}/28", **dict(zip(names, rest)))
+        for n, (*rest, year, month) in enumerate(terms)
+    ]
+    faults = [{name: value} for name, value in zip([*names, "issue_date"], [math.inf, 0.0, math.nan, None, "x"])]
     rows += [loan(10 + n, **fault) for n, fault in enumerate(faults)]
     _assert_calendar(publish_repayment_calendar(frame(spark, "loans", rows * 2), f"{tmp_path}/out"), terms)
     assert read_summary(spark, f"{tmp_path}/out")["loans_left_out"] == 5

@@ -128,11 +128,13 @@ def test_batch_and_stream_decide_alike_and_riskier_grades_score_higher(run, ask)
 
 def test_effects_add_up_to_the_score_and_rise_with_rate_and_debt(run, ask):
     found = run(models.application_score_reasons).sort_values("submission_id")
-    facts = ask(f"SELECT submission_id, interest, debt_loan_ratio FROM {sql.SUBMISSIONS} WHERE {sql.all_finite(CORE_FEATURES)}")
+    complete = f"{sql.SUBMISSIONS} WHERE {sql.all_finite(CORE_FEATURES)}"
+    facts = ask(f"SELECT submission_id, interest, debt_loan_ratio FROM {complete}")
     ids, interest, debt = zip(*sorted(facts))
     effects = found.filter(like="_effect")
     assert tuple(found.submission_id) == ids and list(effects) == [f"{name}_effect" for name in CORE_FEATURES]
-    assert (found.base_score + effects.sum(axis=1) - found.score).abs().max() < 1e-9 and not found.policy_code_effect.any()
+    assert (found.base_score + effects.sum(axis=1) - found.score).abs().max() < 1e-9
+    assert not found.policy_code_effect.any()
     correlations = found.assign(interest=interest, debt=debt).corr(numeric_only=True)
     assert correlations.interest.interest_effect > 0 and correlations.debt.debt_loan_ratio_effect > 0
 

@@ -27,22 +27,26 @@ def test_the_only_telling_feature_explains_the_whole_score(spark, tmp_path):
     book = frame(spark, "loans", [loan(n, f0=float(n % 4 == 0), is_default=int(n % 4 == 0)) for n in range(100)])
     train_model(book, ONE_TREE, f"{tmp_path}/model")
     write_tables(tmp_path, loan_applications=[submission(n, n, f0=f0) for n, f0 in enumerate([0.0, 0.5, 1.0, None])])
-    assert main(["explain", f"{tmp_path}/loan_applications.parquet", f"{tmp_path}/model", f"{tmp_path}/out"], spark) == 0
-    found = spark.read.parquet(f"{tmp_path}/out").select("f0", "score", "base_score", "main_reason", "interest_effect", "f0_effect")
-    expected = [(0.0, 0.0, 0.25, None, 0.0, -0.25), (0.5, 0.0, 0.25, None, 0.0, -0.25), (1.0, 1.0, 0.25, "f0", 0.0, 0.75)]
+    paths = [f"{tmp_path}/{name}" for name in ("loan_applications.parquet", "model", "out")]
+    assert main(["explain", *paths], spark) == 0
+    shown = ("f0", "score", "base_score", "main_reason", "interest_effect", "f0_effect")
+    found = spark.read.parquet(paths[-1]).select(*shown)
+    expected = [(f0, 0.0, 0.25, None, 0.0, -0.25) for f0 in (0.0, 0.5)] + [(1.0, 1.0, 0.25, "f0", 0.0, 0.75)]
     assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [keys.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
-def test_scores_out_of_order_are_pooled_and_the_stored_map_serves_new_scores(spark, tmp_path, monkeypatch, broadcast_bytes):
+def test_scores_out_of_order_are_pooled_and_the_map_serves_new_ones(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(keys, "BROADCAST_BYTES", broadcast_bytes)
     outcomes = [(0.1, 0), (0.2, 1), (0.4, 0), (0.4, 0), (0.8, 1), (0.6, None), (0.0, 2), (1.5, 1)]
-    log = [prediction(n, *outcome) for n, outcome in enumerate(outcomes)] + [prediction(1, 0.2, 1), prediction(9, 0.5, None, "elm")]
+    log = [prediction(n, *outcome) for n, outcome in enumerate(outcomes)] + [prediction(1, 0.2, 1)]
+    log.append(prediction(9, 0.5, None, "elm"))
     found = recalibrate(valid_scores(frame(spark, "loan_scores", log)), f"{tmp_path}/maps")
     expected = [*enumerate([0.0, 1 / 3, 1 / 3, 1 / 3, 1.0, 2 / 3, 0.0]), (9, None)]
     assert_same_rows(found.select("loan_id", "calibrated_score").collect(), expected)
 
-    later = valid_scores(frame(spark, "loan_scores", [prediction(n, score, None) for n, score in enumerate([0.15, 0.3, 1.0])]))
+    log = [prediction(n, score, None) for n, score in enumerate([0.15, 0.3, 1.0])]
+    later = valid_scores(frame(spark, "loan_scores", log))
     found = calibrate(later, spark.read.parquet(f"{tmp_path}/maps"))
     assert_same_rows(found.select("loan_id", "calibrated_score").collect(), enumerate([1 / 6, 1 / 3, 1.0]))
 
@@ -67,7 +71,8 @@ def test_a_candidate_enters_service_only_if_it_is_better_and_a_stop_keeps_the_ol
 
     def run(file_id):
         new = [line(n, f0=n % 2, is_default=n % 2) for n in range(100 * file_id, 100 * file_id + 100)]
-        lines, files = frame(spark, "loan_lines", delivery(file_id, *new)), frame(spark, "loan_files", [listed(file_id)])
+        lines = frame(spark, "loan_lines", delivery(file_id, *new))
+        files = frame(spark, "loan_files", [listed(file_id)])
         return refresh_model(book, lines, files, registry, ONE_TREE, f"{tmp_path}/run{file_id}").collect()
 
     def stop(*_):

@@ -63,7 +63,7 @@ def test_a_keyed_table_keeps_the_highest_version_of_each_key(spark, tmp_path):
     assert table.snapshots.numbers() == [1, 2]
 
 
-@pytest.mark.parametrize(("listed", "broadcast_bytes"), [(10, 0), (1, 1000), (1, 0)], ids=["listed", "broadcast", "shuffled"])
+@pytest.mark.parametrize(("listed", "broadcast_bytes"), [(10, 0), (1, 1000), (1, 0)])
 def test_a_keyed_log_finds_the_highest_version_of_each_key(spark, tmp_path, monkeypatch, listed, broadcast_bytes):
     monkeypatch.setattr(commits, "LISTED_KEYS", listed)
     monkeypatch.setattr(keys, "BROADCAST_BYTES", broadcast_bytes)
@@ -82,7 +82,8 @@ def test_a_small_lookup_reads_a_small_part_of_the_history(spark, tmp_path):
     log, size = KeyedLog(spark, str(tmp_path), "k bigint, version int", ["k"], ["version"], fold_after=2), 500_000
     for number in range(2):
         with log.changes.commit(number) as folder:
-            spark.range(size).selectExpr(f"id * 7919 % {size} AS k", f"{number} AS version").write.parquet(f"{folder}/rows")
+            rows = spark.range(size).selectExpr(f"id * 7919 % {size} AS k", f"{number} AS version")
+            rows.write.parquet(f"{folder}/rows")
     log.fold()
     log.spark = spark.newSession()
     log.spark.conf.set("spark.sql.adaptive.enabled", "false")

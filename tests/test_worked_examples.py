@@ -70,7 +70,12 @@ EXAMPLES = {
     ),
     "borrower_interest_totals": (
         "true",
-        [(10, 2, 2, 1, 2000.0, 400.0), (9, 1, 1, 0, 2000.0, 400.0), (20, 1, 1, 1, 120.01, -0.01), (30, 1, 0, 0, None, None)],
+        [
+            (10, 2, 2, 1, 2000.0, 400.0),
+            (9, 1, 1, 0, 2000.0, 400.0),
+            (20, 1, 1, 1, 120.01, -0.01),
+            (30, 1, 0, 0, None, None),
+        ],
     ),
     "top_borrowers_by_region": ("true", [(1, 1, 9, 1, 400.0), (1, 2, 10, 2, 400.0), (None, 1, 20, 1, -0.01)]),
     "interest_by_grade_and_term": (
@@ -204,5 +209,6 @@ def test_the_fullest_and_then_the_latest_copy_is_recounted(spark, tmp_path):
 
 
 def test_raw_fields_are_cut_at_every_comma(spark, tmp_path):
-    found = QUERIES["line_field_value_counts"](spark, write_tables(tmp_path, loan_lines=delivery(1, '"a,b",', "", ",A")))
+    folder = write_tables(tmp_path, loan_lines=delivery(1, '"a,b",', "", ",A"))
+    found = QUERIES["line_field_value_counts"](spark, folder)
     assert_same_rows(found.collect(), [(0, '"a', 1), (0, "", 2), (1, 'b"', 1), (1, "A", 1), (2, "", 1)])
