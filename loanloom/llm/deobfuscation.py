@@ -130,7 +130,7 @@ class CharacterModel:
 
 
 def fit_character_model(docs: DataFrame, text: str = "text") -> CharacterModel:
-    """Count the grams of all texts, of which there are at most 2**20 kinds, and smooth each order with the one below."""
+    """Count the grams of all texts, of which there are at most 2**20 kinds, and smooth each order with the next."""
     partial = docs.select(text).mapInArrow(_count_grams, "gram bigint, count bigint")
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros([2**BITS] * ORDER)

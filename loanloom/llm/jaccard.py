@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.components import connected_components
-from loanloom.llm.frames import Store, attach, block_number, stow, unstow, workspace
+from loanloom.llm.frames import Store, attach, block_number, own_columns, stow, unstow, workspace
 from loanloom.llm.shingles import BLOCK_BYTES, Similarity, shingle_profiles
 from loanloom.sources import storage
 
@@ -27,7 +27,8 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     top, bottom = similarity.threshold.as_integer_ratio()
     postings = sets.select("id", "size", "shared_size", F.posexplode("prefix").alias("position", "shingle"))
     rest = F.col("shared_size") - F.col("position")
-    return postings.select("shingle", "id", "size", (F.floor(rest * (top + bottom) / top) - F.col("size")).alias("reach"))
+    reach = F.floor(rest * (top + bottom) / top) - F.col("size")
+    return postings.select("shingle", "id", "size", reach.alias("reach"))
 
 
 def _side(df: DataFrame, suffix: str, *same: str) -> DataFrame:
@@ -57,7 +58,7 @@ def _crossing_candidates(postings: DataFrame, components: DataFrame, store: Stor
     postings = postings.withColumn("component", F.coalesce("component", "id"))
     cells = postings.groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
     cells = store(cells)
-    contested = cells.groupBy("shingle").agg(F.count("*").alias("cells"), F.count_if(F.expr("reach >= size")).alias("open"))
+    contested = cells.groupBy("shingle").agg(F.count("*").alias("cells"), F.expr("count_if(reach >= size) AS open"))
     tiles = F.ceil(F.col("cells") / CELLS_PER_TILE).cast("int").alias("tiles")
     contested = store(contested.where("cells > 1 AND open > 0").select("shingle", tiles))
     cells = attach(cells, contested, "shingle", spread_by="component", how="inner")
@@ -141,5 +142,6 @@ def drop_near_duplicates(
     untouched = unstow(rows.where("stays IS NULL"), docs)
     if exceptions.where("stays").isEmpty():
         return untouched
-    chosen = rows.where("stays").groupBy("id").agg(F.max_by(F.struct(*stow(docs).columns), F.struct("text")).alias("row"))
+    last_text = F.max_by(F.struct(*own_columns(docs)), F.struct("text"))
+    chosen = rows.where("stays").groupBy("id").agg(last_text.alias("row"))
     return untouched.union(unstow(chosen.select("row.*"), docs))

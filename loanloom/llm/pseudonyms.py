@@ -76,7 +76,8 @@ def _card(value: Column, cipher: Feistel) -> Column:
 
     def replaced(digits: Column) -> Column:
         payload = F.slice(digits, 1, F.size(digits) - 1)
-        new = let(cipher.permute_digits(payload, F.lit(1), "card"), lambda moved: F.array_append(moved, _luhn_digit(moved)))
+        moved = cipher.permute_digits(payload, F.lit(1), "card")
+        new = let(moved, lambda bound: F.array_append(bound, _luhn_digit(bound)))
         valid = digits[0].between(2, 6) & (F.element_at(digits, -1) == _luhn_digit(payload))
         return F.when(valid, _with_digits(value, new))
 

@@ -34,7 +34,7 @@ MARGIN = 1e-6
 
 
 def _signals(texts: pa.Array) -> np.ndarray:
-    """A row for each text: its number of words on a log scale, their lengths and repetition, and its kinds of characters."""
+    """A row for each text: the logarithm of its word count, its word lengths, repetition and kinds of characters."""
     words, (data, sizes) = Words.split(pc.ascii_lower(texts)), utf8_bytes(texts)
     owners, codes = words.owners, words.codes.astype(np.int64)
     lengths = pc.binary_length(words.vocabulary).to_numpy()[codes]
@@ -91,7 +91,8 @@ class QualityModel:
         @F.arrow_udf("double")
         def classify(texts: pa.Array) -> pa.Array:
             signals = text_signals(texts)
-            return pa.array(sigmoid(_ramps(signals, self.knots) @ self.weights + self.intercept), mask=signals[:, 0] == 0)
+            chances = sigmoid(_ramps(signals, self.knots) @ self.weights + self.intercept)
+            return pa.array(chances, mask=signals[:, 0] == 0)
 
         return classify(text)
 
@@ -153,7 +154,12 @@ def _logit(probability: Column) -> Column:
 
 
 def score_quality(
-    docs: DataFrame, model: QualityModel, host: Column | str, path: Column | str, text: str = "text", cutoff: float = 0.5
+    docs: DataFrame,
+    model: QualityModel,
+    host: Column | str,
+    path: Column | str,
+    text: str = "text",
+    cutoff: float = 0.5,
 ) -> DataFrame:
     """Add the classifier's `text_score`, the `site_prior`, their combined `score`, and `keep` from `cutoff` on.
 

@@ -17,7 +17,12 @@ from loanloom.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from loanloom.sources import storage
 from loanloom.sources.tables import literal_table, table_path
 
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 TOKENIZER_FILE = "word_bpe_49k.json"
 FOLDS = 5
 QUERY_EVERY = 20
@@ -115,7 +120,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the text that they decode to."""
     tokens = tokenized(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
-    return tokens.select("doc_id", "n_tokens", *(F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")))
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
+    return tokens.select("doc_id", "n_tokens", *digests)
 
 
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,9 +50,11 @@ def _bytes_of(name: str) -> bytes:
 def _require_plain_byte_level(spec: dict) -> None:
     model = spec["model"]
     options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
-    options += [token[name] for token in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip", "normalized")]
+    token_options = ("single_word", "lstrip", "rstrip", "normalized")
+    options += [token[name] for token in spec["added_tokens"] for name in token_options]
     decoder = (spec["decoder"] or {"type": "ByteLevel"})["type"]
-    if model["type"] != "BPE" or any(options) or "ByteLevel" not in str(spec["pre_tokenizer"]) or decoder != "ByteLevel":
+    byte_level = "ByteLevel" in str(spec["pre_tokenizer"]) and decoder == "ByteLevel"
+    if model["type"] != "BPE" or any(options) or not byte_level:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
 
 
@@ -107,7 +109,8 @@ class Tokenizer:
         symbols[starts[1:] - 1] = self._last_byte_ids[data[starts[1:] - 1]]
         merged = np.full(len(symbols), -1)
         for word in np.flatnonzero(lengths > LONGEST_BATCHED_WORD):
-            merged[starts[word] : starts[word + 1]] = self._merge_long(symbols[starts[word] : starts[word + 1]].tolist())
+            span = slice(starts[word], starts[word + 1])
+            merged[span] = self._merge_long(symbols[span].tolist())
         places, rows = np.empty(0, np.int64), np.empty((0, LONGEST_BATCHED_WORD), np.int64)
         for width in range(LONGEST_BATCHED_WORD, 0, -1):
             fresh = starts[:-1][lengths == width]
@@ -129,7 +132,8 @@ class Tokenizer:
         before, after, waiting = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1)), []
 
         def offer(left: int) -> None:
-            if left >= 0 and after[left] < len(symbols) and (pair := symbols[left] << 32 | symbols[after[left]]) in self._pairs:
+            has_neighbour = left >= 0 and after[left] < len(symbols)
+            if has_neighbour and (pair := symbols[left] << 32 | symbols[after[left]]) in self._pairs:
                 heapq.heappush(waiting, (self._pairs.get_loc(pair), left, after[left], pair))
 
         for place in range(len(symbols)):

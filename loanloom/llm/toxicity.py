@@ -104,7 +104,8 @@ def _examples(sample: DataFrame, characters: CharacterModel) -> DataFrame:
         return pa.StructArray.from_arrays([plain.combine_chunks(), families], ["plain", "family"])
 
     texts = sample.select("id", "label", prepared("text").alias("text"))
-    return texts.groupBy("label", "text.family").agg(F.min("id").alias("id"), F.min_by("text.plain", "id").alias("plain"))
+    first = F.min("id").alias("id"), F.min_by("text.plain", "id").alias("plain")
+    return texts.groupBy("label", "text.family").agg(*first)
 
 
 def _count_cues(examples: DataFrame) -> Cues:
@@ -115,7 +116,8 @@ def _count_cues(examples: DataFrame) -> Cues:
     held = examples.select("label", F.explode(F.array_distinct(F.flatten(F.transform(words, cues_of)))).alias("cue"))
     counts = held.groupBy("cue").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
     weight = _weight(F.col("toxic"), F.col("texts"))
-    strongest = counts.where(F.col("toxic") >= FEWEST_TOXIC_TEXTS).orderBy(weight.desc(), "cue").limit(MOST_CUES).toArrow()
+    ranked = counts.where(F.col("toxic") >= FEWEST_TOXIC_TEXTS).orderBy(weight.desc(), "cue")
+    strongest = ranked.limit(MOST_CUES).toArrow()
     return Cues(strongest["cue"].combine_chunks(), strongest["texts"].to_numpy(), strongest["toxic"].to_numpy())
 
 

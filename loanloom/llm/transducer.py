@@ -26,7 +26,7 @@ def compile_transducer(lexicon: Mapping[bytes, Sequence[int]]) -> bytes:
     states: dict[tuple, int] = {(): 0}
 
     def state_after(group: list[tuple[bytes, tuple]], depth: int, emitted: int) -> int:
-        """The state of the words that agree in `depth` bytes. One with the same arcs as an earlier state is that state."""
+        """The state of the words that agree in `depth` bytes. States with the same arcs are one and the same."""
         arcs = []
         for byte, members in itertools.groupby(group, lambda entry: entry[0][depth]):
             members = list(members)
@@ -51,7 +51,7 @@ class Transducer:
         self.labels, self.targets, self.bounds, self.outputs = np.split(content[2:], [arcs, 2 * arcs, 3 * arcs + 1])
 
     def look_up(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Walk words side by side. Returns the ids of the known ones, end to end, and how many each has: 0 if unknown."""
+        """Walk words side by side. Returns the ids of the known ones, end to end, and how many each has, or 0."""
         ended = np.insert(data, np.cumsum(lengths), END)
         starts, taken = offsets_of(lengths + 1)[:-1], np.full(len(ended), -1)
         places, states = starts, np.full(len(starts), self.start)

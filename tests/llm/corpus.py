@@ -37,6 +37,10 @@ def column(folder, table, name):
     return pq.read_table(f"{folder}/{table}.parquet", columns=[name])[name].to_pylist()
 
 
+def texts_of(folder):
+    return dict(zip(column(folder, "documents", "doc_id"), column(folder, "documents", "text"), strict=True))
+
+
 def components_of(nodes, links):
     """The smallest node that each node reaches, by plain search."""
     neighbours = {node: set() for node in nodes}

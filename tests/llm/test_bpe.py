@@ -14,7 +14,7 @@ from loanloom.llm.bpe import compile_codec, decode, encode, load_tokenizer, word
 from loanloom.llm.queries import TOKENIZER_FILE, token_digests
 from loanloom.llm.transducer import Transducer, compile_transducer
 from loanloom.sources.tables import literal_table
-from tests.llm.corpus import DOCUMENTS, by_id, column, numbered, physical_plan, prose
+from tests.llm.corpus import DOCUMENTS, by_id, numbered, physical_plan, prose, texts_of
 
 
 def library(name=TOKENIZER_FILE):
@@ -36,19 +36,22 @@ def test_the_sample_matches_the_library(spark, data_dir):
     tokenizer, query = library(), token_digests(spark, data_dir)
     assert "Exchange" not in physical_plan(query)
     result = by_id(query)
-    for doc_id, text in zip(column(data_dir, "documents", "doc_id"), column(data_dir, "documents", "text"), strict=True):
+    for doc_id, text in texts_of(data_dir).items():
         count, ids, decoded = round_trip(tokenizer, text)
-        assert result[doc_id][1:] == (count, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
+        assert result[doc_id][1:] == (count, *(hashlib.sha256(data).hexdigest() for data in (ids, decoded.encode())))
 
 
-@pytest.mark.parametrize(("name", "lexicon_words"), [(TOKENIZER_FILE, 0), (TOKENIZER_FILE, 500), ("byte_bpe_50k.json", 500)])
+@pytest.mark.parametrize(
+    ("name", "lexicon_words"), [(TOKENIZER_FILE, 0), (TOKENIZER_FILE, 500), ("byte_bpe_50k.json", 500)]
+)
 def test_odd_texts_match_the_library_whatever_the_lexicon_holds(spark, name, lexicon_words):
     rng = random.Random(10)
     texts = [None, "", " \n", "It's 2024, they'LL say ''twas!'s", "ΟΔΟΣ İstanbul é Å ǅ ½ ٣", "a\x00b\x1cc　d"]
     texts += ["a<|endoftext|>b <|startoftext|><|ENDOFTEXT|> <|endoftext|", "漢字かな \U0001f600‍\U0001f600", "same", "same"]
     texts += [prose(rng, 100_000), "a" * 30_001, "!" * 49, "".join(rng.choices("etaoin", k=20_000))]
     texts += [f"a{chr(code)}b {chr(code)}{chr(code)}!" for code in [*range(0x400), *range(0x2000, 0x2070)]]
-    texts += ["".join(chr(rng.choice([32, 97, rng.randrange(0xD800), rng.randrange(0xE000, 0x20000)])) for _ in range(9_000))]
+    codes = [rng.choice([32, 97, rng.randrange(0xD800), rng.randrange(0xE000, 0x20000)]) for _ in range(9_000)]
+    texts.append("".join(map(chr, codes)))
     docs, tokenizer, expected = numbered(spark, texts), load_tokenizer(spark, name), library(name)
     encoded = encode(docs, compile_codec(docs, tokenizer, lexicon_words))
     tokens, decoded = by_id(encoded), by_id(decode(encoded, tokenizer))
@@ -73,7 +76,10 @@ def test_clashing_names_unknown_ids_and_an_empty_table(spark):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.text("abé", max_size=5), st.lists(st.integers(0, 3), min_size=1, max_size=4)), st.lists(st.text("abé")))
+@given(
+    st.dictionaries(st.text("abé", max_size=5), st.lists(st.integers(0, 3), min_size=1, max_size=4)),
+    st.lists(st.text("abé")),
+)
 def test_the_transducer_knows_its_lexicon_and_nothing_else(tmp_path_factory, lexicon, others):
     words = [*lexicon, *others]
     found = mapped(tmp_path_factory.mktemp("lexicon"), lexicon).look_up(*utf8_bytes(pa.array(words, pa.string())))
@@ -82,5 +88,5 @@ def test_the_transducer_knows_its_lexicon_and_nothing_else(tmp_path_factory, lex
 
 def test_words_with_equal_endings_share_their_states(tmp_path):
     stems, endings = {"walk": 1, "jump": 2, "kick": 3}, {"ing": 8, "ed": 9}
-    transducer = mapped(tmp_path, {stem + ending: [stems[stem], endings[ending]] for stem in stems for ending in endings})
+    transducer = mapped(tmp_path, {stem + end: [stems[stem], endings[end]] for stem in stems for end in endings})
     assert len(transducer.labels) == sum(map(len, ["wal", "kic", "k", "jump", "ing", "ed"])) + 1

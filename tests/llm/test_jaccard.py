@@ -10,13 +10,14 @@ from loanloom.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from loanloom.llm.queries import text_duplicates
 from loanloom.llm.shingles import Similarity, shingle_profiles
 from loanloom.sources.tables import literal_table
-from tests.llm.corpus import DOCUMENTS, column, components_of, numbered, physical_plan, prose
+from tests.llm.corpus import DOCUMENTS, components_of, numbered, physical_plan, prose, texts_of
 
 
 def brute_force(texts, similarity=Similarity()):
     def shingles(text):
         words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]+", lambda run: run[0].lower(), text or ""))
-        return {tuple(words[i : i + similarity.width]) for i in range(max(len(words) - similarity.width + 1, bool(words)))}
+        starts = range(max(len(words) - similarity.width + 1, bool(words)))
+        return {tuple(words[i : i + similarity.width]) for i in starts}
 
     sets = {key: shingles(text) for key, text in texts.items()}
     links = [
@@ -35,8 +36,7 @@ def edited(rng, text, edits):
 
 
 def test_the_sample_matches_brute_force(spark, data_dir):
-    texts = dict(zip(column(data_dir, "documents", "doc_id"), column(data_dir, "documents", "text"), strict=True))
-    assert sorted(map(tuple, text_duplicates(spark, data_dir).collect())) == brute_force(texts)
+    assert sorted(map(tuple, text_duplicates(spark, data_dir).collect())) == brute_force(texts_of(data_dir))
 
 
 def test_groups_chains_shared_passages_and_odd_texts(spark, either_join):
@@ -45,13 +45,14 @@ def test_groups_chains_shared_passages_and_odd_texts(spark, either_join):
     texts = [original] * 60 + [edited(rng, original, rng.randint(1, 4)) for _ in range(150)]
     texts += itertools.accumulate(range(40), lambda text, _: edited(rng, text, 2), initial=prose(rng, 100))
     texts += [f"{passage} {prose(rng, rng.randint(1, 25))}" for _ in range(80)] + [long, edited(rng, long, 900)]
-    texts += [None, None, "", " \t\n", "One two", "one\x0bTWO ", "one two two", "É", "é", "a\u00a0b", "a b", "x " * 9, "x " * 5]
+    texts += [None, None, "", " \t\n", "One two", "one\x0bTWO ", "one two two"]
+    texts += ["É", "é", "a b", "a b", "x " * 9, "x " * 5]
     rng.shuffle(texts)
     found = near_duplicate_groups(numbered(spark, texts), block_bytes=100_000).collect()
     assert sorted(map(tuple, found)) == brute_force(dict(enumerate(texts)))
 
 
-@pytest.mark.parametrize("similarity", [Similarity(1, Fraction(4, 5)), Similarity(1, 0.7, orders=1), Similarity(2, 0.4, 5)])
+@pytest.mark.parametrize("similarity", [Similarity(1, Fraction(4, 5)), Similarity(1, 0.7, 1), Similarity(2, 0.4, 5)])
 def test_dense_overlaps_need_the_pass_across_components(spark, monkeypatch, similarity):
     monkeypatch.setattr(jaccard, "CELLS_PER_TILE", 10)
     rng = random.Random(6)

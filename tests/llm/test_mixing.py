@@ -51,7 +51,8 @@ def test_odd_texts_and_sources_meet_their_targets(spark, tmp_path, either_join):
     sources = ["hot"] * 6 + [None, "", "B", "a", "\uffff", "\U0001f600"]
     docs = [(i, "w\u00a0x\t" * rng.randint(0, 30), rng.choice(sources)) for i in range(300)]
     docs += [(300, None, "a"), (301, "", "silent"), (302, "long " * 100_000, "hot")]
-    literal_table(spark, docs, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    table = literal_table(spark, docs, "doc_id bigint, text string, source string")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
     assert_production_mix(by_id(source_mix(spark, str(tmp_path))), docs)
 
 
@@ -74,7 +75,7 @@ def test_the_choice_follows_the_seed_and_not_the_partitioning(spark):
 
 
 def test_nulls_repeats_missing_weights_and_clashing_names(spark):
-    rows = [(None, "a", 5, 1, 9), (None, "a", 5, 1, 9), (1, "a", None, 1, 9), (2, "unlisted", 7, 1, 9), (3, "off", 7, 1, 9)]
+    rows = [*[(None, "a", 5, 1, 9)] * 2, (1, "a", None, 1, 9), (2, "unlisted", 7, 1, 9), (3, "off", 7, 1, 9)]
     docs = literal_table(spark, rows, f"{SIZED}, draw int, copies int")
     weights = weights_of(spark, [("a", 1.0), ("a", None), ("off", float("nan")), ("absent", 4.0)])
     mixed = mix_sources(docs, weights, budget=10, max_epochs=3)

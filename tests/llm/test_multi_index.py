@@ -52,7 +52,7 @@ def test_cells_are_walked_by_summed_distance():
 
 def test_few_candidates_ties_and_unusable_rows(spark, either_join):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (4, [-1.0, 1.0]), (None, [9.0, 9.0])]
-    rows += [(20, None), (40, [0.0, 0.0]), (60, [1.0, None]), (7, [float("nan"), 1.0]), (8, [float("inf"), 1.0]), (9, [])]
+    rows += [(20, None), (40, [0.0, 0.0]), (60, [1.0, None]), (7, [np.nan, 1.0]), (8, [np.inf, 1.0]), (9, [])]
     table = literal_table(spark, [(*row, "x", 1) for row in rows], f"{EMBEDDINGS}, cell string, rank int")
     found = nearest_neighbours(build_index(table), table.where("vec_id % 20 = 0"), recall=0.3)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 4, -1.0)]

@@ -20,7 +20,8 @@ def write_corpus(spark, folder, rows, labels):
 def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     rng = random.Random(16)
     texts = [prose(rng, 100) for _ in range(90)] + [prose(rng, 50_000), f"{prose(rng, 100)} {CARD}"]
-    texts += [texts[0], texts[1] + " More."] + [prose(rng, 100).upper().replace(" ", "!! ") for _ in range(20)] + [None, ""]
+    junk = [prose(rng, 100).upper().replace(" ", "!! ") for _ in range(20)]
+    texts += [texts[0], texts[1] + " More.", *junk, None, ""]
     rows = [(i, text, None, ["a", "b", None][i % 3], len(text or ""), "own", -1, -2) for i, text in enumerate(texts)]
     folder = write_corpus(spark, tmp_path, [*rows, rows[5]], [(i, int(i < 94)) for i in range(114)])
 

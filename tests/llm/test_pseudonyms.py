@@ -7,7 +7,7 @@ import pytest
 from loanloom.llm.pseudonyms import pseudonymise
 from loanloom.llm.queries import pseudonymised_documents
 from loanloom.sources.tables import literal_table
-from tests.llm.corpus import by_id, column, numbered, physical_plan, runs_python
+from tests.llm.corpus import by_id, numbered, physical_plan, runs_python, texts_of
 
 # The key and all personal data in this file are made up for the tests.
 KEY = "made-up key"
@@ -77,7 +77,8 @@ def test_the_mapping_is_a_keyed_permutation(spark, pseudonyms):
 
 def test_invalid_values_and_other_numbers_are_left_alone(spark):
     clean = ["2021-02-30", "13/01/2020", "0001-01-01", "256.1.1.1", "1.2.3.4.5", "000-12-3456", "666-12-3456"]
-    clean += ["1700000000000", "4111111111111112", "3.4111111111111111", "a4111111111111111f", "version 2.0.", "me@home"]
+    clean += ["1700000000000", "4111111111111112", "3.4111111111111111", "a4111111111111111f"]
+    clean += ["version 2.0.", "me@home"]
     rows = pseudonymise(numbered(spark, clean), KEY).collect()
     assert [row.text for row in rows if row.pseudonymised != row.text or row.replaced] == []
 
@@ -101,7 +102,7 @@ def test_the_sample_loses_its_personal_data_and_nothing_else(spark, data_dir):
     query = pseudonymised_documents(spark, data_dir)
     assert not runs_python(query) and "Exchange" not in physical_plan(query)
     result = by_id(query)
-    for doc_id, text in zip(column(data_dir, "documents", "doc_id"), column(data_dir, "documents", "text"), strict=True):
+    for doc_id, text in texts_of(data_dir).items():
         row, found = result[doc_id], personal.findall(text)
         values = [value for value in found if not value.isdigit() or passes_luhn(value)]
         assert all(number in row.text for number in found if number not in values)

@@ -55,7 +55,8 @@ def test_held_out_accuracy_on_the_sample(spark, data_dir):
 
 def test_host_and_path_decide_a_doubtful_text_and_sparse_sites_shrink(spark, either_join):
     doubtful = [(0.5, *site) for site in (("good", "a"), ("bad", "a"), ("good", "ads"), ("good", "new"), ("new", "a"))]
-    evidence = [*doubtful, (0.5, "sparse", "a"), (0.999, "bad", "a"), (0.1, "sparse", "a"), *[(0.1, "good", "ads")] * 20]
+    evidence = [*doubtful, (0.5, "sparse", "a"), (0.999, "bad", "a"), (0.1, "sparse", "a")]
+    evidence += [(0.1, "good", "ads")] * 20
     evidence += [(p, host, path) for p, host in ((0.9, "good"), (0.1, "bad"), (0.7, None)) for path in ["a", None] * 40]
     good, bad, ads, new_path, new_host, sparse, excellent, *_ = scored(spark, evidence)
     assert [row.keep for row in (good, bad, ads, new_path, excellent)] == [True, False, False, True, True]
@@ -76,7 +77,8 @@ def test_nulls_long_texts_repeats_and_clashing_names(spark, model):
     rng = random.Random(15)
     start = prose(rng, 300)
     texts = [None, "", " \n", start, start, prose(rng, 400_000), f"{start} {'BUY!! ' * 100_000}"]
-    docs = literal_table(spark, [(None, text, None, None, "mine", 1) for text in texts], f"{PLACED}, site string, keep int")
+    rows = [(None, text, None, None, "mine", 1) for text in texts]
+    docs = literal_table(spark, rows, f"{PLACED}, site string, keep int")
     result = score_quality(docs, model, "host", "path")
     assert result.columns == [*docs.columns[:-1], "text_score", "site_prior", "score", "keep"]
     rows = result.collect()
@@ -93,6 +95,7 @@ def test_no_labels_and_an_empty_table(spark):
 
 def test_the_training_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = literal_table(spark, [(i % 50, "text") for i in range(100)], DOCUMENTS)
-    labels = literal_table(spark, [(None, 1), (0, None), (1, 2), (2, 0), *((i, 1) for i in range(2, 50)), (3, 1)], LABELS)
+    unusable = [(None, 1), (0, None), (1, 2), (2, 0)]
+    labels = literal_table(spark, [*unusable, *((i, 1) for i in range(2, 50)), (3, 1)], LABELS)
     assert labelled_sample(docs, labels, "quality", 10, "doc_id", "text").count() == 10
     assert sorted(by_id(labelled_sample(docs, labels, "quality", 99, "doc_id", "text"))) == list(range(3, 50))

@@ -30,7 +30,7 @@ LABELS = "doc_id bigint, toxic int"
 def model(spark):
     rng = random.Random(11)
     toxic = [int(i % 5 == 0) for i in range(600)]
-    texts = [" ".join([prose(rng, 30), *rng.sample(INSULTS, label * rng.randint(1, 3)), prose(rng, 30)]) for label in toxic]
+    texts = [" ".join([prose(rng, 30), *rng.sample(INSULTS, bad * rng.randint(1, 3)), prose(rng, 30)]) for bad in toxic]
     return fit_toxicity(numbered(spark, texts), numbered(spark, toxic, LABELS))
 
 
@@ -54,7 +54,8 @@ def test_held_out_accuracy_on_the_sample(spark, data_dir):
 def test_held_out_labels_do_not_enter_a_score(spark, small_dir, tmp_path):
     spark.read.parquet(f"{small_dir}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
     flipped = "IF(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic"
-    spark.read.parquet(f"{small_dir}/labels.parquet").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.read.parquet(f"{small_dir}/labels.parquet")
+    labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert by_id(toxicity_scores(spark, str(tmp_path))) == by_id(toxicity_scores(spark, small_dir))
 
 
@@ -76,7 +77,8 @@ def test_decoding_finds_the_cheapest_path_of_the_lattice(model, stretch):
         return total
 
     lattice = [deobfuscation._readings(stretch, i, len(stretch.rstrip(b"!"))) for i in range(len(stretch))]
-    assert model.characters.decode(stretch) == b"".join(reading for reading, _ in min(itertools.product(*lattice), key=cost))
+    cheapest = min(itertools.product(*lattice), key=cost)
+    assert model.characters.decode(stretch) == b"".join(reading for reading, _ in cheapest)
 
 
 def test_disguised_insults_are_caught_and_clean_texts_pass(spark, model):
@@ -92,7 +94,8 @@ def test_an_insult_at_the_end_of_a_very_long_text_counts(spark, model):
 
 
 def test_nulls_repeats_clashing_names_and_an_empty_table(spark, model):
-    docs = literal_table(spark, [(None, None, "x"), (1, "", "x"), *[(2, "idiot", None)] * 2], f"{DOCUMENTS}, score string")
+    rows = [(None, None, "x"), (1, "", "x"), *[(2, "idiot", None)] * 2]
+    docs = literal_table(spark, rows, f"{DOCUMENTS}, score string")
     rows = score_toxicity(docs, model).collect()
     assert [row.predicted for row in rows] == [0, 0, 1, 1] and rows[0].score == rows[1].score and rows[2] == rows[3]
     untrained = fit_toxicity(docs.limit(0), literal_table(spark, [(None, 1), (1, None)], LABELS))

@@ -47,21 +47,27 @@ def test_colliding_hash_prefixes_are_settled_by_the_full_digest(spark, either_jo
     rng = random.Random(3)
 
     def site():
-        return ".".join(rng.choices("abcde", k=rng.randint(1, 4))), "/" + "".join(rng.choices("xyz/", k=rng.randint(2, 5)))
+        host = ".".join(rng.choices("abcde", k=rng.randint(1, 4)))
+        return host, "/" + "".join(rng.choices("xyz/", k=rng.randint(2, 5)))
 
     rules = [(*place, rng.choice(["allow", "block"])) for place in sorted({site() for _ in range(600)})]
     urls = ["http://" + "".join(site()) for _ in range(400)] + ["http://a.b/xy"] * 200
 
     def expected(url):
         host, path = re.match("http://([^/]*)(.*)", url).groups()
-        fitting = [(len(h + p), len(h), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(h + p), len(h), h + p, verdict)
+            for h, p, verdict in rules
+            if f".{host}".endswith(f".{h}") and path.startswith(p)
+        ]
         return host, path, *max(fitting, default=(0, 0, None, "review"))[2:]
 
     assert judged(spark, urls, rules, prefix_bytes=1, default="review") == [expected(url) for url in urls]
 
 
 def test_contradicting_incomplete_and_missing_rules(spark):
-    rules = [("A.org", None, "allow"), ("a.org", "", "block"), (None, "/", "block"), ("", "", "block"), ("b.org", "", None)]
+    rules = [("A.org", None, "allow"), ("a.org", "", "block")]
+    rules += [(None, "/", "block"), ("", "", "block"), ("b.org", "", None)]
     verdicts = [row[2:] for row in judged(spark, ["x://a.org", "x://b.org/", None], rules)]
     assert verdicts == [("a.org", "block"), (None, "allow"), (None, "allow")]
     assert judged(spark, ["x://a.org/"], []) == [("a.org", "/", None, "allow")]
