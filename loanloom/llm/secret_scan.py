@@ -8,16 +8,19 @@ version that the ledger lacks, and joins the findings back to all paths. Only bu
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.expressions import locate_all
-from loanloom.llm.frames import attach, fits_broadcast, row_digest, stow, unstow
+from loanloom.llm.frames import attach, row_digest, stow, unstow
 from loanloom.sources import storage
 from loanloom.sources.commits import Commits
 
 _SCANS = "blob binary, rules array<string>, found array<struct<rule: string, start: int, end: int>>"
+# The 64-bit words of the Bloom filter. With a million blobs to scan, it lets about 1% of the others through.
+FILTER_WORDS = 2**18
 
 
 @dataclass(frozen=True)
@@ -68,6 +71,16 @@ DEFAULT_RULES = (
 )
 
 
+def _likely_among(texts: DataFrame, pending: DataFrame) -> DataFrame:
+    """Pass the texts through a Bloom filter of fixed size, so that few but the pending ones are shuffled."""
+    code = F.xxhash64("blob", "place")
+    word = F.pmod(code, F.lit(FILTER_WORDS)).alias("word")
+    one = F.lit(1).cast("bigint")
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, F.hash(code, F.lit(n)) % 64) for n in range(3)))
+    words = pending.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+    return texts.withColumn("word", word).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(bits) == bits)
+
+
 class BlobLedger:
     """The scans done so far, in a folder. It holds digests and offsets, never a secret.
 
@@ -109,12 +122,12 @@ class BlobLedger:
         with storage.temporary_table(blobs.where(F.size(unseen) > 0)) as pending:
             if pending.isEmpty():
                 return
-            pending = F.broadcast(pending) if fits_broadcast(pending) else pending.hint("shuffle_hash")
             found = [
                 F.when(F.array_contains("rules", rule.version), rule.find(F.col("text"))).otherwise(F.array())
                 for rule in rules
             ]
-            scans = texts.join(pending, ["blob", "place"]).withColumn("rules", unseen)
+            scans = _likely_among(texts, pending).join(pending.hint("shuffle_hash"), ["blob", "place"])
+            scans = scans.withColumn("rules", unseen)
             with self._commits.commit(max(self._commits.numbers(), default=0) + 1) as folder:
                 scans.select("blob", "rules", F.concat(*found).alias("found")).distinct().write.parquet(f"{folder}/scans")
 
