@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.expressions import locate_all
-from loanloom.llm.frames import attach, row_digest, stow, unstow
+from loanloom.llm.frames import attach, row_digest, stow, unstow, workspace
 from loanloom.sources import storage
 from loanloom.sources.commits import Commits
 
@@ -25,7 +25,10 @@ FILTER_WORDS = 2**18
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: the matches of a Java `pattern` whose `group` has at least `min_length` characters."""
+    """A kind of secret: the `group` of each match of a Java `pattern`, if it has at least `min_length` characters.
+
+    Group 0 is the whole match; any other group must stand at the end of the pattern.
+    """
 
     kind: str
     pattern: str
@@ -39,16 +42,15 @@ class Rule:
         return f"{self.kind}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
 
     def find(self, text: Column) -> Column:
-        """Where the rule finds a secret; each span covers the whole match."""
-
-        def long_enough(match: Column) -> Column:
-            secret = F.regexp_extract(match["value"], self.pattern, self.group) if self.group else match["value"]
-            return F.length(secret) >= self.min_length
+        """Where the rule's secrets lie in a text."""
 
         def span(match: Column) -> Column:
-            return F.struct(F.lit(self.version).alias("rule"), match["start"].alias("start"), match["end"].alias("end"))
+            secret = F.regexp_extract(match["value"], self.pattern, self.group) if self.group else match["value"]
+            start = match["end"] - F.length(secret)
+            return F.struct(F.lit(self.version).alias("rule"), start.alias("start"), match["end"].alias("end"))
 
-        return F.transform(F.filter(locate_all(text, self.pattern), long_enough), span)
+        spans = F.transform(locate_all(text, self.pattern), span)
+        return F.filter(spans, lambda found: found["end"] - found["start"] >= self.min_length)
 
 
 # Values given to a name that suggests a secret, cloud access key ids, and long hexadecimal keys.
@@ -107,29 +109,31 @@ class BlobLedger:
         places = versions.drop(text)
         addressed = stow(versions, without=text, text=F.coalesce(text, F.lit("")))
         addressed = addressed.withColumns({"blob": F.unhex(F.sha2("text", 256)), "place": row_digest(places)})
-        manifest = storage.materialize(addressed.drop("text"))
-        self._record_unseen(manifest, addressed.select("blob", "place", "text"), rules)
-
-        found = attach(manifest, storage.materialize(self._findings(rules)), "blob", spread_by="place")
-        found = found.withColumns({"blob": F.lower(F.hex("blob")), "findings": F.coalesce("findings", F.array())})
+        with workspace(versions.sparkSession) as store:
+            manifest = store(addressed.drop("text"))
+            self._record(store(self._unseen(manifest, rules)), addressed.select("blob", "place", "text"), rules)
+            found = attach(manifest, store(self._findings(rules)), "blob", spread_by="place")
+            found = found.withColumns({"blob": F.lower(F.hex("blob")), "findings": F.coalesce("findings", F.array())})
+            found = storage.materialize(found.drop("place"))
         return unstow(found, places, "blob", "findings")
 
-    def _record_unseen(self, manifest: DataFrame, texts: DataFrame, rules: Sequence[Rule]) -> None:
-        """Scan each blob with the rules it has not met, at one of its places, so that copies never meet in a task."""
+    def _unseen(self, manifest: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        """The `rules` that each blob has not met, and one `place` to read it at, so that copies are never gathered."""
         seen = self.scans().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         unseen = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
         blobs = manifest.groupBy("blob").agg(F.min("place").alias("place")).join(seen, "blob", "left")
-        with storage.temporary_table(blobs.where(F.size(unseen) > 0)) as pending:
-            if pending.isEmpty():
-                return
-            found = [
-                F.when(F.array_contains("rules", rule.version), rule.find(F.col("text"))).otherwise(F.array())
-                for rule in rules
-            ]
-            scans = _likely_among(texts, pending).join(pending.hint("shuffle_hash"), ["blob", "place"])
-            scans = scans.withColumn("rules", unseen)
-            with self._commits.commit(max(self._commits.numbers(), default=0) + 1) as folder:
-                scans.select("blob", "rules", F.concat(*found).alias("found")).distinct().write.parquet(f"{folder}/scans")
+        return blobs.select("blob", "place", unseen.alias("rules")).where(F.size("rules") > 0)
+
+    def _record(self, pending: DataFrame, texts: DataFrame, rules: Sequence[Rule]) -> None:
+        if pending.isEmpty():
+            return
+        found = [
+            F.when(F.array_contains("rules", rule.version), rule.find(F.col("text"))).otherwise(F.array())
+            for rule in rules
+        ]
+        blobs = _likely_among(texts, pending).join(pending.hint("shuffle_hash"), ["blob", "place"])
+        with self._commits.commit(self._commits.next_number()) as folder:
+            blobs.select("blob", "rules", F.concat(*found).alias("found")).distinct().write.parquet(f"{folder}/scans")
 
     def _findings(self, rules: Sequence[Rule]) -> DataFrame:
         """What these versions of the rules have found, for the blobs that hold anything."""
