@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from loanloom.session import unless_chosen
 from loanloom.sources import storage
 
 BROADCAST_BYTES = 16 * 1024 * 1024
@@ -16,6 +17,8 @@ ROW_OVERHEAD_BYTES = 48
 ROWS_PER_SALT = 50_000
 # Keys beyond the most frequent ones need no salt: each has less than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
+# Once a table is stored, nothing needs the shuffles that made it. Spark would keep them until a garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -47,8 +50,13 @@ def row_digest(original: DataFrame) -> Column:
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """Yield a function that stores a table in the shared checkpoint folder until the block ends."""
     numbers = itertools.count()
+
+    def store(df: DataFrame) -> DataFrame:
+        with unless_chosen(spark, FREE_SHUFFLES):
+            return storage.materialize(df, f"{folder}/{next(numbers)}")
+
     with storage.temporary_folder(spark) as folder:
-        yield lambda df: storage.materialize(df, f"{folder}/{next(numbers)}")
+        yield store
 
 
 def block_number(blocks: Column | int, *columns: Column | str) -> Column:
