@@ -1,9 +1,13 @@
 """Group near-duplicate embeddings by random-hyperplane hashing.
 
 Each table hashes a vector to the sides of its hyperplanes. Vectors that share a bucket are verified by
-their exact cosine, and the links are joined into components. Equal vectors are reduced to one first, and
-only vectors in a bucket with company are sent anywhere. A large bucket is cut into tiles of bounded size,
-each of which gives back link counts and a spanning forest, never its pairs.
+their exact cosine, and the links are joined into components. Only vectors in a bucket with company are
+sent anywhere. A large bucket is cut into tiles of bounded size, each of which gives back link counts and
+a spanning forest, never its pairs.
+
+Groups of copies are not compared pair by pair. Equal vectors are reduced to one. The vectors within half
+the linking angle of a crowded bucket's centre form a ball, in which all are linked by the triangle
+inequality; they are only compared with vectors outside it.
 """
 
 import math
@@ -25,6 +29,11 @@ from loanloom.sources import storage
 # Tiles are handed to Python in packs of about so many vector components, and multiplied so many cosines at a time.
 COMPONENTS_PER_PACK = 1_000_000
 COSINES_AT_ONCE = 1_000_000
+# The largest buckets of the first table get a ball, if they are crowded. Any other group is left to the tiles.
+MOST_BALLS = 1_024
+CROWDED = 64
+# A ball is so much narrower than it could be, so that rounding never links a pair below the threshold.
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -73,6 +82,36 @@ def _signatures(hashing: Hashing, dimensions: int) -> Column:
     return hash_vectors("vector")
 
 
+def _crowd_centres(hashed: DataFrame, dimensions: int, store: Store) -> np.ndarray:
+    """The mean direction of each crowded bucket, from the largest bucket down."""
+    code = F.col("signatures")[0].alias("code")
+    crowded = hashed.groupBy(code).count().where(F.col("count") >= CROWDED)
+    crowded = store(crowded.orderBy(F.desc("count"), "code").limit(MOST_BALLS))
+    scale = F.greatest(F.array_max("vector"), -F.array_min("vector")).alias("scale")
+    members = hashed.withColumn("code", code).join(F.broadcast(crowded), "code").withColumn("scale", scale)
+    parts = members.select("code", "count", "scale", F.posexplode("vector").alias("place", "value"))
+    sums = parts.groupBy("count", "code", "place").agg(F.sum(F.col("value") / F.col("scale")).alias("sum")).toArrow()
+    buckets, row = np.unique(np.column_stack([-sums["count"].to_numpy(), sums["code"]]), axis=0, return_inverse=True)
+    centres = np.zeros((len(buckets), dimensions))
+    centres[row, sums["place"].to_numpy()] = sums["sum"].to_numpy()
+    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
+
+
+def _with_balls(hashed: DataFrame, threshold: float, dimensions: int, store: Store) -> DataFrame:
+    """Add the number of the first `ball` that holds the vector; null if none does."""
+    centres, rim = _crowd_centres(hashed, dimensions, store), math.cos(math.acos(threshold) / 2) + ROUNDING
+    if not len(centres):
+        return hashed.withColumn("ball", F.lit(None).cast("bigint"))
+
+    @F.arrow_udf("bigint")
+    def first_ball(batch: pa.Array) -> pa.Array:
+        vectors = _scaled(batch, dimensions)
+        inside = vectors @ centres.T >= rim * np.linalg.norm(vectors, axis=1, keepdims=True)
+        return pa.array(inside.argmax(axis=1), mask=~inside.any(axis=1))
+
+    return store(hashed.withColumn("ball", first_ball("vector")))
+
+
 def _tile_stacks(starts: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
     """Matrices of row numbers, a line for each tile, so that tiles of one size are multiplied together."""
     for size in np.unique(sizes[sizes > 1]).tolist():
@@ -87,7 +126,7 @@ def _verify(pack: pa.Table, threshold: float, dimensions: int) -> pa.Table:
     bucket, low, high, block, ids, copies = (
         pack[name].to_numpy() for name in ("bucket", "low", "high", "block", "id", "copies")
     )
-    vectors = _scaled(pack["vector"], dimensions)
+    vectors, ball = _scaled(pack["vector"], dimensions), pack["ball"].fill_null(-1).to_numpy()
     squares = np.square(vectors).sum(axis=1)
     signatures = pc.list_flatten(pack["signatures"]).to_numpy().reshape(len(pack), -1).T.copy()
     table, starts = bucket >> 32, run_starts(bucket, low, high)
@@ -96,8 +135,8 @@ def _verify(pack: pa.Table, threshold: float, dimensions: int) -> pa.Table:
         cosines = vectors[rows] @ vectors[rows].mT / np.sqrt(squares[rows][:, :, None] * squares[rows][:, None, :])
         tile, i, j = np.nonzero(np.triu(cosines >= threshold, 1))
         a, b = rows[tile, i], rows[tile, j]
-        # A pair counts once: in the tile of its own two blocks, and in the first table in which it meets.
-        here = (low[a] == high[a]) | (block[a] != block[b])
+        # A pair counts once: with its ball, or else in the tile of its two blocks in the first table in which it meets.
+        here = ((low[a] == high[a]) | (block[a] != block[b])) & ((ball[a] != ball[b]) | (ball[a] < 0))
         a, b = a[here], b[here]
         for earlier, codes in enumerate(signatures[: table[a].max(initial=0)]):
             new = (table[a] <= earlier) | (codes[a] != codes[b])
@@ -107,18 +146,32 @@ def _verify(pack: pa.Table, threshold: float, dimensions: int) -> pa.Table:
     return pa.table({"a": ids, "b": ids[root], "links": links.astype(np.int64)}).filter(links > 0)
 
 
+def _buckets(places: DataFrame, block_size: int) -> DataFrame:
+    """The buckets with pairs to verify. The vectors outside the `main_ball` fill `outer` blocks, and it `inner` ones."""
+    in_balls = places.dropna(subset="ball").groupBy("bucket", "ball").count()
+    main = in_balls.groupBy("bucket").agg(F.max(F.struct("count", "ball")).alias("main"))
+    size, inside = F.col("count"), F.coalesce("main.count", F.lit(0))
+    buckets = places.groupBy("bucket").count().where(size > 1).join(main, "bucket", "left").where(size > inside)
+    outer, inner = (F.ceil(vectors / block_size).cast("int") for vectors in (size - inside, inside))
+    tile_rows = (size - inside) * (outer + inner) + inside * outer
+    buckets = buckets.select("bucket", "main.ball", outer, inner, tile_rows)
+    return buckets.toDF("bucket", "main_ball", "outer", "inner", "tile_rows")
+
+
 def _tile_links(distinct: DataFrame, hashing: Hashing, dimensions: int, store: Store) -> DataFrame:
-    places = distinct.select("id", F.posexplode("signatures").alias("table", "code"))
-    places = places.select("id", (F.shiftleft(F.col("table").cast("bigint"), 32) + F.col("code")).alias("bucket"))
-    buckets = places.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = store(buckets.withColumn("blocks", F.ceil(F.col("size") / hashing.block_size).cast("int")))
-    tile_rows = buckets.agg(F.sum(F.col("size") * F.col("blocks"))).first()[0] or 1
-    packs = math.ceil(tile_rows * dimensions / COMPONENTS_PER_PACK)
+    """Verify every pair of blocks of a bucket, except the pairs of two inner ones."""
+    places = distinct.select("id", "ball", F.posexplode("signatures").alias("table", "code"))
+    places = places.withColumn("bucket", F.shiftleft(F.col("table").cast("bigint"), 32) + F.col("code"))
+    buckets = store(_buckets(places, hashing.block_size))
+    packs = math.ceil((buckets.agg(F.sum("tile_rows")).first()[0] or 1) * dimensions / COMPONENTS_PER_PACK)
+    outer, inner, is_inner = F.col("outer"), F.col("inner"), F.col("ball") == F.col("main_ball")
+    block = F.when(is_inner, outer + block_number(inner, "id")).otherwise(block_number(outer, "id"))
+    partners = F.when(is_inner, outer).otherwise(outer + inner)
     tiles = (
-        attach(places, buckets.drop("size"), "bucket", spread_by="id", how="inner")
+        attach(places.select("id", "bucket"), buckets.drop("tile_rows"), "bucket", spread_by="id", how="inner")
         .join(distinct, "id")
-        .withColumn("block", block_number(F.col("blocks"), "id"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .withColumn("pack", block_number(packs, "bucket", "low", "high"))
     )
@@ -145,13 +198,18 @@ def near_duplicate_vectors(
         vectors = store(one_per_id(embeddings, key, vector))
         dimensions = longest(vectors)
         distinct = vectors.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        distinct = store(distinct.withColumn("signatures", _signatures(hashing, dimensions)))
+        hashed = store(distinct.withColumn("signatures", _signatures(hashing, dimensions)))
+        distinct = _with_balls(hashed, hashing.threshold, dimensions, store)
         found = store(_tile_links(distinct, hashing, dimensions, store))
+
+        balls = distinct.groupBy("ball").agg(F.min("id").alias("first"), F.sum("copies").alias("in_ball"))
+        distinct = distinct.join(F.broadcast(balls), "ball", "left")
+        components = connected_components(found.select("a", "b").union(distinct.select("id", "first")), store)
         degrees = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-        linked = degrees.join(connected_components(found, store), "node").withColumnRenamed("node", "id")
+        linked = components.join(degrees, "node", "left").withColumnRenamed("node", "id")
         groups = distinct.join(linked, "id", "left").select(
             "vector",
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+            (F.coalesce("in_ball", "copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
             F.coalesce("component", "id").alias("component"),
         )
         component = F.coalesce("component", "id")
