@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.frames import attach, stow, unstow, workspace
+from loanloom.llm.frames import Store, attach, stow, unstow, workspace
 from loanloom.operators.ordering import running_totals, with_row_number
 from loanloom.sources import storage
 
@@ -43,13 +43,21 @@ def _water_level(sources: DataFrame, budget: float) -> float:
         level, clamped_before = max(level, (budget - (taken or 0.0)) / open_weight), clamped
 
 
-def _last_draws(draws: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each source, the draw up to which documents come nearest to the fraction of an epoch it still needs."""
-    slices = F.shiftright("draw", 64 - SLICE_BITS)
-    partial = attach(draws, targets.where("fraction > 0").select("group", "fraction"), "group", "draw", how="inner")
-    running = running_totals(partial, ["group"], [F.col("draw")], ["size"], slices)
-    chosen = running.where(F.col("running_size") - F.col("size") / 2 <= F.col("fraction"))
-    return chosen.groupBy("group").agg(F.max("draw").alias("last_draw"))
+def _fractions(draws: DataFrame, targets: DataFrame, store: Store) -> DataFrame:
+    """Which documents make up the fraction of an epoch that each source still needs.
+
+    They are all that fit, in the order of their draws up to `last_draw`, and the one that best closes the gap.
+    """
+    draw, size, gap = F.col("draw"), F.col("size"), F.col("gap")
+    partial = attach(draws, targets.where("fraction > 0").select("group", "fraction"), "group", draw, how="inner")
+    running = running_totals(partial, ["group"], [draw], ["size"], slices=F.shiftright(draw, 64 - SLICE_BITS))
+    fits = F.col("running_size") <= F.col("fraction")
+    left_over = F.max("fraction") - F.sum(F.when(fits, size).otherwise(0))
+    fitting = store(running.groupBy("group").agg(F.max(F.when(fits, draw)).alias("last_draw"), left_over.alias("gap")))
+
+    rest = attach(draws, fitting, "group", draw, how="inner").where("last_draw IS NULL OR draw > last_draw")
+    best = F.min_by(draw, F.struct(F.abs(size - gap), draw)).alias("closing_draw")
+    return fitting.join(rest.where(size < 2 * gap).groupBy("group").agg(best), "group", "left")
 
 
 def mix_sources(
@@ -94,8 +102,8 @@ def mix_sources(
             .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
             .withColumn("fraction", F.col("target") - F.col("epochs") * F.col("source_size"))
         )
-        plan = storage.materialize(targets.join(_last_draws(draws, targets), "group", "left"))
-    copies = F.col("epochs") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
+        plan = storage.materialize(targets.join(_fractions(draws, targets, store), "group", "left"))
+    copies = F.col("epochs") + F.when(F.expr("draw <= last_draw OR draw = closing_draw"), 1).otherwise(0)
     mixed = attach(rows, plan, "group", spread_by="draw").withColumn("copies", copies.cast("int"))
     return unstow(mixed, docs, "source_size", "target", "copies")
 

@@ -65,6 +65,12 @@ def test_excess_cascades_from_source_to_source(spark):
     assert epochs == {("a", 0): 10, ("a", 1): 10, ("b", 0): 30, ("b", 1): 30, ("c", 0): 60, ("c", 1): 10}
 
 
+def test_a_small_document_closes_the_gap_that_large_ones_would_overshoot(spark):
+    docs = literal_table(spark, [(i, "a", 1_000 if i else 240) for i in range(11)], SIZED)
+    mixed = mix_sources(docs, weights_of(spark, [("a", 1.0)]), budget=1_240 / 10_240)
+    assert sum(row.size * row.copies for row in mixed.collect()) == 1_240
+
+
 def test_the_choice_follows_the_seed_and_not_the_partitioning(spark):
     docs, weights = literal_table(spark, [(i, "a", 1) for i in range(200)], SIZED), weights_of(spark, [("a", 1.0)])
 
