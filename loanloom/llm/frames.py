@@ -29,7 +29,7 @@ def own_columns(df: DataFrame) -> list[str]:
 
 
 def stow(df: DataFrame, without: str | None = None, **working: Column | str) -> DataFrame:
-    """Add working columns and move the table's own, perhaps `without` one, out of their way, whatever they are called."""
+    """Add working columns, and rename the table's own, perhaps `without` one, so that no names can clash."""
     kept = df.drop(without) if without else df
     own = (F.col(f"`{name.replace('`', '``')}`") for name in kept.columns)
     return df.select(*own, *working.values()).toDF(*own_columns(kept), *working)

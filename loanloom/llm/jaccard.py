@@ -4,8 +4,8 @@ Two sets that are similar enough share a shingle in their prefixes under every g
 come from the prefixes by rising frequency. They must also meet under each further order, and only those
 left are verified on their whole sets.
 
-A group of near copies has quadratically many links, nearly all of them redundant. So equal sets are
-first reduced to one, and each set is tried against just one hub per prefix shingle. That connects
+Equal sets are reduced to one first. A group of near copies still has quadratically many links, of which
+grouping needs few. So it tries each set against just one hub per prefix shingle, which connects
 almost all of a group. A second pass tries every candidate whose two sides are still in different
 components, so the components are exactly those of the full join.
 """
@@ -48,14 +48,12 @@ def _hub_candidates(postings: DataFrame, store: Store) -> DataFrame:
     return _within_reach(pairs).where("id_a != id_b").select("id_a", "id_b").distinct()
 
 
-def _crossing_candidates(postings: DataFrame, components: DataFrame, store: Store) -> DataFrame:
+def _crossing_candidates(postings: DataFrame, store: Store) -> DataFrame:
     """All candidates between different components, without enumerating the pairs inside one.
 
     The postings of one shingle and component form a cell, and cells are paired by the best of their members.
     The smaller set of a link reaches at least its own size, which rules out most sets on that side.
     """
-    postings = postings.join(components.withColumnRenamed("node", "id"), "id", "left")
-    postings = postings.withColumn("component", F.coalesce("component", "id"))
     cells = postings.groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
     cells = store(cells)
     contested = cells.groupBy("shingle").agg(F.count("*").alias("cells"), F.expr("count_if(reach >= size) AS open"))
@@ -68,11 +66,15 @@ def _crossing_candidates(postings: DataFrame, components: DataFrame, store: Stor
     paired = _side(smaller, "a", "shingle", "tile").join(_side(larger, "b", "shingle", "tile"), ["shingle", "tile"])
     paired = _within_reach(paired).where("component_a != component_b")
 
-    # One side is opened first, so that only its members within reach meet those of the other side.
-    half_open = paired.drop("size_b", "reach_b").join(_side(postings, "b", "shingle"), ["shingle", "component_b"])
-    members = _side(postings.where("reach >= size"), "a", "shingle")
-    pairs = _within_reach(half_open).drop("size_a", "reach_a").join(members, ["shingle", "component_a"])
-    return _within_reach(pairs).where("(size_a, id_a) < (size_b, id_b)").select("id_a", "id_b").distinct()
+    def opened(pairs: DataFrame, side: str, members: DataFrame) -> DataFrame:
+        """The pairs with each member within reach in the place of one side's cell."""
+        cell = F.struct("shingle", f"component_{side}")
+        pairs = store(pairs.withColumn("cell", cell).drop(f"component_{side}", f"size_{side}", f"reach_{side}"))
+        members = _side(members, side, "shingle").withColumn("cell", cell).drop("shingle", f"component_{side}")
+        return _within_reach(attach(members, pairs, "cell", spread_by=f"id_{side}", how="inner"))
+
+    pairs = opened(opened(paired, "b", postings), "a", postings.where("reach >= size"))
+    return pairs.where("(size_a, id_a) < (size_b, id_b)").select("id_a", "id_b").distinct()
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -83,28 +85,58 @@ def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) ->
     pairs = attach(pairs, _side(sets, "b"), "id_b", spread_by="id_a", how="inner")
     meetings = F.zip_with("other_prefixes_a", "other_prefixes_b", F.arrays_overlap)
     common = F.size(F.array_intersect("shared_a", "shared_b")).cast("bigint")
-    similar = common * (top + bottom) >= (F.col("size_a") + F.col("size_b")) * top
-    return pairs.where(F.forall(meetings, lambda met: met) & similar).select("id_a", "id_b").toDF("a", "b")
+    sizes = F.col("size_a") + F.col("size_b")
+    linked = pairs.where(F.forall(meetings, lambda met: met) & (common * (top + bottom) >= sizes * top))
+    return linked.select("id_a", "id_b", common / (sizes - common)).toDF("a", "b", "similarity")
 
 
-def _components(profiles: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _distinct_sets(profiles: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each set that may have a link once, under its smallest `id`, and the links from that id to its copies."""
     suspects = profiles.where("digest IS NOT NULL AND id IS NOT NULL")
     content = [F.first(name).alias(name) for name in ("size", "shared", "prefix", "other_prefixes")]
     sets = suspects.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), *content)
     sets = store(sets.withColumn("shared_size", F.size("shared").cast("bigint")))
-    originals = sets.where("copies > 1").select("digest", F.col("id").alias("b"))
-    copies = attach(suspects.select("digest", F.col("id").alias("a")), originals, "digest", "a", how="inner")
+    originals = sets.where("copies > 1").select("digest", F.col("id").alias("a"))
+    copies = attach(suspects.select("digest", F.col("id").alias("b")), originals, "digest", "b", how="inner")
+    return sets, copies.select("a", "b")
 
+
+def _components(profiles: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    sets, copies = _distinct_sets(profiles, store)
     postings = _postings(sets, similarity)
     around_hubs = connected_components(_verified(store(_hub_candidates(postings, store)), sets, similarity), store)
-    crossing = store(_crossing_candidates(postings, around_hubs, store))
-    links = around_hubs.toDF("a", "b").union(copies.select("a", "b"))
+    postings = postings.join(around_hubs.withColumnRenamed("node", "id"), "id", "left")
+    crossing = store(_crossing_candidates(postings.withColumn("component", F.coalesce("component", "id")), store))
+    links = around_hubs.toDF("a", "b").union(copies)
     if not crossing.isEmpty():
         involved = store(crossing.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct())
-        links = links.union(_verified(crossing, store(attach(sets, involved, "id", "digest", how="inner")), similarity))
+        sets = store(attach(sets, involved, "id", spread_by="digest", how="inner"))
+        links = links.union(_verified(crossing, sets, similarity).drop("similarity"))
     return connected_components(links, store)
 
 
+def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).cast("string").alias("text"))
+
+
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The links of the join, as keys `a` < `b` with their `similarity`.
+
+    The smallest key stands for all documents with an equal set, and has a link of similarity 1 to each of
+    the others. All links between different sets are listed, so n near copies give about n * n / 2 rows;
+    `near_duplicate_groups` avoids that, and says how odd rows are treated here too.
+    """
+    with workspace(docs.sparkSession) as store:
+        sets, copies = _distinct_sets(store(shingle_profiles(_texts(docs, key, text), similarity)), store)
+        unconnected = _postings(sets, similarity).withColumn("component", F.col("id"))
+        candidates = store(_crossing_candidates(unconnected, store))
+        links = _verified(candidates, sets, similarity).union(copies.withColumn("similarity", F.lit(1.0)))
+        ordered = links.where("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        return storage.materialize(ordered.agg(F.max("similarity").alias("similarity")))
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -120,9 +152,8 @@ def near_duplicate_groups(
     component; a row without a key links with nothing and has a null component. An empty table gives an
     empty one. Other columns are ignored.
     """
-    texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     with workspace(docs.sparkSession) as store:
-        profiles = store(shingle_profiles(texts, similarity, block_bytes))
+        profiles = store(shingle_profiles(_texts(docs, key, text), similarity, block_bytes))
         components = _components(profiles, similarity, store).withColumnRenamed("node", "id")
         groups = profiles.join(components, "id", "left").select("id", "size", F.coalesce("component", "id"))
         return storage.materialize(groups.toDF(key, "n_shingles", "component_id"))

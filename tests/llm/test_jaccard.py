@@ -6,25 +6,29 @@ from fractions import Fraction
 import pytest
 
 from loanloom.llm import jaccard
-from loanloom.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from loanloom.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from loanloom.llm.queries import text_duplicates
 from loanloom.llm.shingles import Similarity, shingle_profiles
 from loanloom.sources.tables import literal_table
 from tests.llm.corpus import DOCUMENTS, components_of, numbered, physical_plan, prose, texts_of
 
 
-def brute_force(texts, similarity=Similarity()):
+def sets_and_links(texts, similarity):
     def shingles(text):
         words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]+", lambda run: run[0].lower(), text or ""))
         starts = range(max(len(words) - similarity.width + 1, bool(words)))
-        return {tuple(words[i : i + similarity.width]) for i in starts}
+        return frozenset(tuple(words[i : i + similarity.width]) for i in starts)
 
     sets = {key: shingles(text) for key, text in texts.items()}
-    links = [
+    return sets, [
         (a, b)
         for (a, first), (b, second) in itertools.combinations(sets.items(), 2)
         if (common := len(first & second)) and common >= similarity.threshold * (len(first) + len(second) - common)
     ]
+
+
+def brute_force(texts, similarity=Similarity()):
+    sets, links = sets_and_links(texts, similarity)
     return sorted((key, len(sets[key]), component) for key, component in components_of(sets, links).items())
 
 
@@ -62,6 +66,20 @@ def test_dense_overlaps_need_the_pass_across_components(spark, monkeypatch, simi
     assert sorted(map(tuple, found)) == expected and 20 < len({row[2] for row in expected}) < 345
 
 
+def test_the_join_lists_every_link_between_different_sets_and_ties_copies_to_their_first(spark):
+    rng = random.Random(18)
+    originals = [prose(rng, 100) for _ in range(4)]
+    texts = [None, "", *(edited(rng, rng.choice(originals), rng.randint(0, 2)) for _ in range(150))]
+    sets, links = sets_and_links(dict(enumerate(texts)), Similarity())
+    firsts = set({shingles: key for key, shingles in reversed(sets.items())}.values())
+    expected = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in links
+        if a in firsts and (b in firsts or sets[a] == sets[b])
+    ]
+    assert sorted(map(tuple, similar_pairs(numbered(spark, texts)).collect())) == expected and len(expected) > 300
+
+
 def test_a_similarity_right_at_the_threshold_links(spark):
     texts = ["a b c d e f g h", "a b c d e f g h i", "j k l m n o p", "j k l m n o p q"]
     assert sorted(map(tuple, near_duplicate_groups(numbered(spark, texts)).collect())) == [
