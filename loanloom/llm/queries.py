@@ -13,9 +13,9 @@ from loanloom.llm.pseudonyms import pseudonymise
 from loanloom.llm.quality import fit_quality, score_quality
 from loanloom.llm.secret_scan import BASE_RULES, BlobLedger
 from loanloom.llm.toxicity import fit_toxicity, score_toxicity
-from loanloom.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
+from loanloom.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from loanloom.sources import storage
-from loanloom.sources.tables import literal_table, table_path
+from loanloom.sources.tables import table_path
 
 URL_RULES = (
     ("net", "/", BLOCK),
@@ -108,7 +108,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule."""
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, literal_table(spark, URL_RULES, RULE_SCHEMA)).drop("url")
+    return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

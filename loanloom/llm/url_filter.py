@@ -6,15 +6,15 @@ then confirms a hit, and the longest rule wins. Only built-in functions are used
 """
 
 import string
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.frames import attach, row_digest, stow, unstow
 from loanloom.sources import storage
 
 ALLOW, BLOCK = "allow", "block"
-RULE_SCHEMA = "host string, path string, verdict string"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -32,6 +32,12 @@ def url_path(url: Column | str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
+def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str | None, str]]) -> DataFrame:
+    """A few rules of `host`, `path` and `verdict` as a table."""
+    listed = spark.range(1).select(F.explode(F.lit([list(rule) for rule in rules]).cast("array<array<string>>")))
+    return listed.selectExpr("col[0] AS host", "col[1] AS path", "col[2] AS verdict")
+
+
 def _digest(host: Column, path: Column) -> Column:
     # No host holds a question mark, so it keeps the two parts apart.
     return F.unhex(F.sha2(F.concat(host, F.lit("?"), path), 256))
@@ -71,7 +77,7 @@ def judge_urls(
 ) -> DataFrame:
     """Add each URL's `host` and `path`, the `rule` that decides it and its `verdict`.
 
-    `rules` has the columns of `RULE_SCHEMA`. A rule fits its host and all subdomains if the URL's path
+    `rules` has the columns of `rule_table`. A rule fits its host and all subdomains if the URL's path
     starts with the rule's; a null path fits every path. The longest rule wins, then the one with the longer
     host. A URL that no rule fits has a null `rule` and the `default` verdict. Rules without a host or a
     known verdict are ignored.

@@ -4,7 +4,7 @@ import re
 import duckdb
 
 from loanloom.llm.queries import URL_RULES, URL_VERDICTS_SQL, url_verdicts
-from loanloom.llm.url_filter import RULE_SCHEMA, judge_urls
+from loanloom.llm.url_filter import judge_urls, rule_table
 from loanloom.sources.tables import literal_table
 from tests.llm.corpus import by_id, numbered, runs_python
 
@@ -12,7 +12,7 @@ PAGES = "page_id bigint, url string"
 
 
 def judged(spark, urls, rules=URL_RULES, **options):
-    result = by_id(judge_urls(numbered(spark, urls, PAGES), literal_table(spark, rules, RULE_SCHEMA), **options))
+    result = by_id(judge_urls(numbered(spark, urls, PAGES), rule_table(spark, rules), **options))
     return [tuple(result[i][2:]) for i in range(len(urls))]
 
 
@@ -75,7 +75,7 @@ def test_contradicting_incomplete_and_missing_rules(spark):
 
 def test_repeats_clashing_names_and_an_empty_table(spark):
     pages = literal_table(spark, [("x://a.net/", "mine", "old")] * 2, "url string, site string, verdict string")
-    rules = literal_table(spark, URL_RULES, RULE_SCHEMA)
+    rules = rule_table(spark, URL_RULES)
     expected = {"url": "x://a.net/", "site": "mine", "host": "a.net", "path": "/", "rule": "net/", "verdict": "block"}
     assert [row.asDict() for row in judge_urls(pages, rules).collect()] == [expected] * 2
     assert judge_urls(pages.limit(0), rules).collect() == []
