@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, pseudonymise, mix and encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables. All but the last
-return the columns of `documents`.
+return the columns of `documents`. Every stage reads texts whole however long they are, passes further
+columns through unchanged, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +18,45 @@ from loanloom.sources.storage import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts. Those without words go."""
+    """The documents that the quality classifier accepts.
+
+    Null, empty and blank texts go. A null source or language is a group of its own, a row without an id is
+    judged like any other, and repeated rows all stay or all go.
+    """
     rows = stow(docs, doc_id="doc_id", text="text", source="source", lang="lang")
     return unstow(judged_quality(rows, read_corpus(spark, sf_dir, "labels")).where("keep"), docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates. A repeated row stays once."""
+    """The document with the smallest id of each group of near duplicates.
+
+    A repeated row stays once. A row without words or without an id is in no group and stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document with pseudonyms in its text, which keeps its length; null stays null."""
+    """Every document with pseudonyms in its text, which keeps its length.
+
+    Null and empty texts stay as they are, and repeated rows get the same pseudonyms.
+    """
     return docs.withColumn("text", with_pseudonyms(F.col("text"), pseudonym_key(spark))["pseudonymised"])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the training mix takes it: twice, once or not at all."""
+    """Each document as often as the training mix takes it: twice, once or not at all.
+
+    Null is a source of its own and a null text has no words. Rows of a source with equal or null ids go together.
+    """
     rows = stow(docs, doc_id="doc_id", source="source", size=word_count("text"))
     return unstow(repeat_rows(training_mix(rows)), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row with `n_tokens`, its packed `ids` and their `decoded` text in place of the text."""
+    """Every row with `n_tokens`, its packed `ids` and their `decoded` text in place of the text.
+
+    A null text counts as empty, repeated rows stay repeated, and columns named like the three outputs are replaced.
+    """
     return tokenized(docs)
 
 
