@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from loanloom.sources.storage import materialize
 from loanloom.sources.tables import literal_table
@@ -41,5 +43,24 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert sorted(corpus_pipeline.run(spark, folder).collect(), key=lambda row: row.doc_id) == results["tokens"]
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality", {"no id": 1, "twice": 2, "tie": 1}),
+        ("near_duplicates", {None: 1, "no id": 1, "empty": 1, "twice": 1}),
+        ("pseudonyms", {None: 1, "no id": 1, "empty": 1, "twice": 2, "tie": 1}),
+        ("mix", {None: 1, "no id": 1, "empty": 2, "twice": 4, "tie": 2}),
+        ("tokens", {None: 1, "no id": 1, "empty": 1, "twice": 2, "tie": 1}),
+    ],
+)
+def test_each_stage_on_its_own_takes_odd_rows(spark, tmp_path, name, expected):
+    odd = [(None, None, None, None), (None, "six words in a row here", None, "no id"), (1, "", "a", "empty")]
+    odd += [*[(2, "same text", "a", "twice")] * 2, (3, "Same text", "a", "tie")]
+    rows = [(doc_id, text, None, source, None, note, None, None) for doc_id, text, source, note in odd]
+    folder = write_corpus(spark, tmp_path, rows, [(None, 1), (2, None)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert Counter(row.score for row in result.collect()) == expected
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
