@@ -157,6 +157,8 @@ def _routes(index: MultiIndex, queries: DataFrame, visits: int) -> DataFrame:
             stops.append(pa.StructArray.from_arrays(fields, ["shard", "cells"]))
         return list_array(pa.concat_arrays(stops), np.array([len(stop) for stop in stops]))
 
+    # A walk costs far more than reading its query, so the size of the table says little about the tasks it needs.
+    queries = queries.repartition(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
     return queries.select(F.col("id").alias("query_id"), F.col("vector").alias("query"), F.inline(route("vector")))
 
 
