@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.llm.arrays import Words, chunk_bounds, list_array, offsets_of, spans, text_chunks, utf8_bytes
-from loanloom.llm.frames import stow, unstow
+from loanloom.llm.frames import stow, unstow, workspace
 from loanloom.llm.tokenizer import Tokenizer
 from loanloom.llm.transducer import Transducer, compile_transducer
 from loanloom.sources import storage
@@ -60,11 +60,22 @@ def word_counts(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> Da
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def compile_codec(docs: DataFrame, tokenizer: Tokenizer, lexicon_words: int = LEXICON_WORDS, text: str = "text") -> Codec:
-    """Compile the special tokens and the `lexicon_words` most frequent short words, and ship the file."""
+def _most_frequent(counts: DataFrame, most: int) -> pa.Array:
+    """The words above the lowest count that leaves no more than `most`. There are few different counts to look at."""
+    tallies = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    so_far = itertools.accumulate(words for _, words in tallies)
+    too_low = next((count for (count, _), words in zip(tallies, so_far, strict=True) if words > most), 0)
+    return counts.where(F.col("count") > too_low).toArrow()["word"].combine_chunks()
+
+
+def compile_codec(
+    docs: DataFrame, tokenizer: Tokenizer, lexicon_words: int = LEXICON_WORDS, text: str = "text"
+) -> Codec:
+    """Compile the special tokens and up to `lexicon_words` of the most frequent short words, and ship the file."""
     spark = docs.sparkSession
     counts = word_counts(docs, tokenizer, text).where(F.octet_length("word") <= LONGEST_LEXICON_WORD)
-    frequent = counts.orderBy(F.desc("count"), "word").limit(lexicon_words).toArrow()["word"].combine_chunks()
+    with workspace(spark) as store:
+        frequent = _most_frequent(store(counts), lexicon_words)
     ids = list_array(*tokenizer.merge(*utf8_bytes(frequent))).to_pylist()
     lexicon = dict(zip(frequent.to_pylist(), ids, strict=True)) | {name: [n] for name, n in tokenizer.special.items()}
     path = storage.qualified(spark, storage.scratch_path(spark, "lexicon"))
