@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.llm.arrays import Words, chunk_bounds, list_array, offsets_of, spans, text_chunks, utf8_bytes
+from loanloom.llm.expressions import valid_text
 from loanloom.llm.frames import stow, unstow, workspace
 from loanloom.llm.tokenizer import Tokenizer
 from loanloom.llm.transducer import Transducer, compile_transducer
@@ -56,7 +57,7 @@ def word_counts(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> Da
             for words in (_words(tokenizer, chunk) for chunk in text_chunks(batch.column(0))):
                 yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
 
-    partial = docs.select(text).mapInArrow(count_words, "word string, count bigint")
+    partial = docs.select(valid_text(text)).mapInArrow(count_words, "word string, count bigint")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -122,7 +123,8 @@ def encode(docs: DataFrame, codec: Codec, text: str = "text", decoded: bool = Fa
         packed = pa.array([part.tobytes() for part in np.split(ids, np.cumsum(counts)[:-1])], pa.binary())
         return [pa.array(counts), packed, *([codec.tokenizer.spell(ids, counts)] if decoded else [])]
 
-    return _converted(docs, text, "n_tokens bigint, ids binary" + (", decoded string" if decoded else ""), convert)
+    outputs = "n_tokens bigint, ids binary" + (", decoded string" if decoded else "")
+    return _converted(docs.withColumn(text, valid_text(text)), text, outputs, convert)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFrame:

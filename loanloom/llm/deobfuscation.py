@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import text_chunks, utf8_bytes
+from loanloom.llm.expressions import valid_text
 
 # The letters that a digit or sign commonly stands for.
 STAND_INS = {
@@ -126,12 +127,12 @@ class CharacterModel:
         def restore_texts(texts: pa.Array) -> pa.Array:
             return pa.array([text for chunk in text_chunks(texts) for text in self.restore(chunk)], pa.string())
 
-        return restore_texts(text)
+        return restore_texts(valid_text(text))
 
 
 def fit_character_model(docs: DataFrame, text: str = "text") -> CharacterModel:
     """Count the grams of all texts, of which there are at most 2**20 kinds, and smooth each order with the next."""
-    partial = docs.select(text).mapInArrow(_count_grams, "gram bigint, count bigint")
+    partial = docs.select(valid_text(text)).mapInArrow(_count_grams, "gram bigint, count bigint")
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros([2**BITS] * ORDER)
     counts.flat[totals["gram"].to_numpy()] = totals["count"].to_numpy()

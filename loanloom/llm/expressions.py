@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loanloom.functions.numbers import as_column
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -13,6 +15,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def valid_text(text: Column | str) -> Column:
+    """The value as a string in which bytes that are not UTF-8, as crawled text can hold, become U+FFFD."""
+    return F.make_valid_utf8(as_column(text).cast("string"))
+
+
 def word_count(text: Column | str) -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")

@@ -11,7 +11,6 @@ How many cells a query visits is not guessed: it is measured against brute force
 import heapq
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -115,10 +114,12 @@ def build_index(
     centroids: int = 64,
     training_rows: int = 20_000,
     shard_size: int = 16_384,
+    path: str | None = None,
 ) -> MultiIndex:
     """Index every usable vector, with up to `centroids` for each half fitted on at most `training_rows` of them.
 
     More centroids make smaller cells and so a more selective search; about a thousand suit a billion vectors.
+    The entries are stored in the new folder `path`, by default in scratch space.
     """
     spark = embeddings.sparkSession
     with storage.temporary_table(one_per_id(embeddings, key, vector).dropna()) as vectors:
@@ -131,7 +132,7 @@ def build_index(
         def cell_of(batch: pa.Array) -> pa.Array:
             return pa.array(codebooks.cell_of(matrix(batch, dimensions)), pa.int32())
 
-        entries = storage.materialize(vectors.withColumn("cell", cell_of("vector")))
+        entries = storage.materialize(vectors.withColumn("cell", cell_of("vector")), path)
     counted = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(codebooks.cells, np.int64)
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.numbers import as_column
 from loanloom.llm.arrays import Words, list_array, run_starts, scramble, sorted_distinct, text_chunks, utf8_bytes
 from loanloom.llm.frames import attach, row_digest, stow, unstow, workspace
 from loanloom.llm.learning import TRAINING_ROWS, fit_logistic, labelled_sample, sigmoid
@@ -168,8 +169,8 @@ def score_quality(
     does not count for its site. Long texts are read whole. Repeated rows stay repeated and all count. An
     empty table gives an empty one, and input columns named like the four outputs are replaced.
     """
-    host, path = (F.col(level) if isinstance(level, str) else level for level in (host, path))
-    rows = stow(docs, site=F.struct(host.alias("host"), path.alias("path")), text_score=model.probability(text))
+    site = F.struct(as_column(host).alias("host"), as_column(path).alias("path"))
+    rows = stow(docs, site=site, text_score=model.probability(text))
     own, count, total = F.col("text_score"), F.col("path_docs").cast("double"), F.col("path_total")
     with workspace(docs.sparkSession) as store:
         paths = rows.groupBy("site").agg(

@@ -114,7 +114,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings, by inner product, for those whose id is a multiple of 20."""
     embeddings = read_corpus(spark, data_dir, "embeddings")
-    return nearest_neighbours(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    with storage.temporary_folder(spark) as folder:
+        return nearest_neighbours(build_index(embeddings, path=f"{folder}/index"), queries, NEIGHBOURS)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

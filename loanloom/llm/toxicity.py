@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import Words, list_array, sorted_distinct, text_chunks
 from loanloom.llm.deobfuscation import CharacterModel, fit_character_model
+from loanloom.llm.expressions import valid_text
 from loanloom.llm.frames import stow, unstow, workspace
 from loanloom.llm.learning import TRAINING_ROWS, fit_logistic, labelled_sample, sigmoid
 from loanloom.llm.shingles import Similarity, shingle_sets
@@ -88,7 +89,7 @@ class ToxicityModel:
             worst = [self.cues.worst_words(_plain(self.characters, chunk)) for chunk in text_chunks(texts)]
             return pa.array(sigmoid(np.vstack(worst) @ self.weights + self.intercept))
 
-        return score(text)
+        return score(valid_text(text))
 
 
 def _examples(sample: DataFrame, characters: CharacterModel) -> DataFrame:
@@ -103,7 +104,7 @@ def _examples(sample: DataFrame, characters: CharacterModel) -> DataFrame:
         families = pa.array([shingles[:1].sum() for shingles in shingle_sets(plain, Similarity.width)], pa.int64())
         return pa.StructArray.from_arrays([plain.combine_chunks(), families], ["plain", "family"])
 
-    texts = sample.select("id", "label", prepared("text").alias("text"))
+    texts = sample.select("id", "label", prepared(valid_text("text")).alias("text"))
     first = F.min("id").alias("id"), F.min_by("text.plain", "id").alias("plain")
     return texts.groupBy("label", "text.family").agg(*first)
 
