@@ -16,8 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import list_array, run_starts
@@ -36,30 +35,46 @@ CROWDED = 64
 ROUNDING = 1e-9
 
 
+@dataclass(frozen=True)
+class Tables:
+    """`count` tables of `bits` random hyperplanes each, which every task draws anew from the seed."""
+
+    count: int
+    bits: int
+    dimensions: int
+    seed: int
+
+    def buckets(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """The bucket of each vector, table by table. A bucket's remainder by `count` is its table."""
+        random = np.random.default_rng(self.seed)
+        for table in range(self.count):
+            sides = vectors @ random.standard_normal((self.dimensions, self.bits)) > 0
+            yield sides @ (1 << np.arange(self.bits)) * self.count + table
+
+
 @dataclass(frozen=True)
 class Hashing:
-    """Link at a cosine of `threshold`, with `bits` hyperplanes a table.
+    """Link at a cosine of `threshold`, missing a pair right on it with a chance of at most `miss_rate`.
 
-    There are as many tables as it takes to miss a pair right at the threshold with a chance of at most
-    `miss_rate`; closer pairs are missed far less often. More bits mean fewer chance meetings and more
-    tables, so raise them towards the binary logarithm of the number of vectors. A bucket is cut into blocks
-    of about `block_size` vectors.
+    Closer pairs are missed far less often. A table has `spare_bits` more hyperplanes than it takes to number
+    the vectors, so that chance meetings stay rare at every size, and there are as many tables as the miss rate
+    then calls for. A bucket is cut into blocks of about `block_size` vectors.
     """
 
     threshold: float = 0.95
-    bits: int = 20
     miss_rate: float = 1e-4
+    spare_bits: int = 6
     block_size: int = 512
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1 and 1 <= self.bits <= 31):
-            raise ValueError("threshold and miss rate lie strictly between 0 and 1, and bits between 1 and 31")
+        if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1 and 1 <= self.spare_bits <= 10):
+            raise ValueError("threshold and miss rate lie strictly between 0 and 1, and spare bits between 1 and 10")
 
-    @property
-    def tables(self) -> int:
-        meets = (1 - math.acos(self.threshold) / math.pi) ** self.bits
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-meets))
+    def tables_for(self, vectors: int, dimensions: int) -> Tables:
+        bits = vectors.bit_length() + self.spare_bits
+        meets = (1 - math.acos(self.threshold) / math.pi) ** bits
+        return Tables(math.ceil(math.log(self.miss_rate) / math.log1p(-meets)), bits, dimensions, self.seed)
 
 
 def _scaled(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -68,27 +83,24 @@ def _scaled(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _signatures(hashing: Hashing, dimensions: int) -> Column:
-    """The bucket of `vector` in each table."""
+def _hashed(distinct: DataFrame, tables: Tables) -> DataFrame:
+    """Add the `buckets` of each vector, one for each table."""
 
-    @F.arrow_udf("array<int>")
-    def hash_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables = np.random.default_rng(hashing.seed).standard_normal((hashing.tables, dimensions, hashing.bits))
-        for batch in batches:
-            vectors = _scaled(batch, dimensions)
-            codes = np.stack([(vectors @ planes > 0) @ (1 << np.arange(hashing.bits)) for planes in tables], axis=1)
-            yield list_array(codes.astype(np.int32).ravel(), np.full(len(batch), len(tables)))
+    @F.arrow_udf("array<bigint>")
+    def hash_vectors(batch: pa.Array) -> pa.Array:
+        buckets = np.column_stack(list(tables.buckets(_scaled(batch, tables.dimensions))))
+        return list_array(buckets.ravel(), np.full(len(batch), tables.count))
 
-    return hash_vectors("vector")
+    return distinct.withColumn("buckets", hash_vectors("vector"))
 
 
 def _crowd_centres(hashed: DataFrame, dimensions: int, store: Store) -> np.ndarray:
     """The mean direction of each crowded bucket, from the largest bucket down."""
-    code = F.col("signatures")[0].alias("code")
-    crowded = hashed.groupBy(code).count().where(F.col("count") >= CROWDED)
+    hashed = hashed.withColumn("code", F.col("buckets")[0])
+    crowded = hashed.groupBy("code").count().where(F.col("count") >= CROWDED)
     crowded = store(crowded.orderBy(F.desc("count"), "code").limit(MOST_BALLS))
-    scale = F.greatest(F.array_max("vector"), -F.array_min("vector")).alias("scale")
-    members = hashed.withColumn("code", code).join(F.broadcast(crowded), "code").withColumn("scale", scale)
+    scale = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+    members = hashed.join(F.broadcast(crowded), "code").withColumn("scale", scale)
     parts = members.select("code", "count", "scale", F.posexplode("vector").alias("place", "value"))
     sums = parts.groupBy("count", "code", "place").agg(F.sum(F.col("value") / F.col("scale")).alias("sum")).toArrow()
     buckets, row = np.unique(np.column_stack([-sums["count"].to_numpy(), sums["code"]]), axis=0, return_inverse=True)
@@ -120,16 +132,18 @@ def _tile_stacks(starts: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
         yield from (rows[first : first + step] for first in range(0, len(rows), step))
 
 
-def _verify(pack: pa.Table, threshold: float, dimensions: int) -> pa.Table:
+def _verify(pack: pa.Table, threshold: float, tables: Tables) -> pa.Table:
     """The number of `links` that each vector has in each tile of the pack, and a vector it is connected with."""
     pack = pack.sort_by([("bucket", "ascending"), ("low", "ascending"), ("high", "ascending")])
     bucket, low, high, block, ids, copies = (
         pack[name].to_numpy() for name in ("bucket", "low", "high", "block", "id", "copies")
     )
-    vectors, ball = _scaled(pack["vector"], dimensions), pack["ball"].fill_null(-1).to_numpy()
+    vectors, ball = _scaled(pack["vector"], tables.dimensions), pack["ball"].fill_null(-1).to_numpy()
     squares = np.square(vectors).sum(axis=1)
-    signatures = pc.list_flatten(pack["signatures"]).to_numpy().reshape(len(pack), -1).T.copy()
-    table, starts = bucket >> 32, run_starts(bucket, low, high)
+    # Hashing the vectors again is cheaper than shuffling all their buckets along with every copy.
+    _, first_rows, numbers = np.unique(ids, return_index=True, return_inverse=True)
+    everywhere = [buckets[numbers] for buckets in tables.buckets(vectors[first_rows])]
+    table, starts = bucket % tables.count, run_starts(bucket, low, high)
     links, root = np.zeros(len(pack)), np.arange(len(pack))
     for rows in _tile_stacks(starts, np.diff(starts, append=len(pack))):
         cosines = vectors[rows] @ vectors[rows].mT / np.sqrt(squares[rows][:, :, None] * squares[rows][:, None, :])
@@ -138,8 +152,8 @@ def _verify(pack: pa.Table, threshold: float, dimensions: int) -> pa.Table:
         # A pair counts once: with its ball, or else in the tile of its two blocks in the first table in which it meets.
         here = ((low[a] == high[a]) | (block[a] != block[b])) & ((ball[a] != ball[b]) | (ball[a] < 0))
         a, b = a[here], b[here]
-        for earlier, codes in enumerate(signatures[: table[a].max(initial=0)]):
-            new = (table[a] <= earlier) | (codes[a] != codes[b])
+        for earlier, buckets in enumerate(everywhere[: table[a].max(initial=0)]):
+            new = (table[a] <= earlier) | (buckets[a] != buckets[b])
             a, b = a[new], b[new]
         links += np.bincount(a, copies[b], len(pack)) + np.bincount(b, copies[a], len(pack))
         root = np.minimum(root, smallest_connected(a, b, len(pack)))
@@ -147,7 +161,7 @@ def _verify(pack: pa.Table, threshold: float, dimensions: int) -> pa.Table:
 
 
 def _buckets(places: DataFrame, block_size: int) -> DataFrame:
-    """The buckets with pairs to verify. The vectors outside the `main_ball` fill `outer` blocks, and it `inner` ones."""
+    """The buckets with pairs to verify. The `main_ball` fills `inner` blocks, and the other vectors `outer` ones."""
     in_balls = places.dropna(subset="ball").groupBy("bucket", "ball").count()
     main = in_balls.groupBy("bucket").agg(F.max(F.struct("count", "ball")).alias("main"))
     size, inside = F.col("count"), F.coalesce("main.count", F.lit(0))
@@ -158,18 +172,18 @@ def _buckets(places: DataFrame, block_size: int) -> DataFrame:
     return buckets.toDF("bucket", "main_ball", "outer", "inner", "tile_rows")
 
 
-def _tile_links(distinct: DataFrame, hashing: Hashing, dimensions: int, store: Store) -> DataFrame:
+def _tile_links(distinct: DataFrame, hashing: Hashing, tables: Tables, store: Store) -> DataFrame:
     """Verify every pair of blocks of a bucket, except the pairs of two inner ones."""
-    places = distinct.select("id", "ball", F.posexplode("signatures").alias("table", "code"))
-    places = places.withColumn("bucket", F.shiftleft(F.col("table").cast("bigint"), 32) + F.col("code"))
+    places = distinct.select("id", "ball", F.explode("buckets").alias("bucket"))
     buckets = store(_buckets(places, hashing.block_size))
-    packs = math.ceil((buckets.agg(F.sum("tile_rows")).first()[0] or 1) * dimensions / COMPONENTS_PER_PACK)
+    components = (buckets.agg(F.sum("tile_rows")).first()[0] or 0) * tables.dimensions
+    packs = components // COMPONENTS_PER_PACK + int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     outer, inner, is_inner = F.col("outer"), F.col("inner"), F.col("ball") == F.col("main_ball")
     block = F.when(is_inner, outer + block_number(inner, "id")).otherwise(block_number(outer, "id"))
     partners = F.when(is_inner, outer).otherwise(outer + inner)
     tiles = (
         attach(places.select("id", "bucket"), buckets.drop("tile_rows"), "bucket", spread_by="id", how="inner")
-        .join(distinct, "id")
+        .join(distinct.drop("buckets"), "id")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -177,7 +191,7 @@ def _tile_links(distinct: DataFrame, hashing: Hashing, dimensions: int, store: S
     )
 
     def verify(pack: pa.Table) -> pa.Table:
-        return _verify(pack, hashing.threshold, dimensions)
+        return _verify(pack, hashing.threshold, tables)
 
     return tiles.groupBy("pack").applyInArrow(verify, "a bigint, b bigint, links bigint")
 
@@ -196,11 +210,10 @@ def near_duplicate_vectors(
     """
     with workspace(embeddings.sparkSession) as store:
         vectors = store(one_per_id(embeddings, key, vector))
-        dimensions = longest(vectors)
+        tables = hashing.tables_for(vectors.count(), longest(vectors))
         distinct = vectors.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        hashed = store(distinct.withColumn("signatures", _signatures(hashing, dimensions)))
-        distinct = _with_balls(hashed, hashing.threshold, dimensions, store)
-        found = store(_tile_links(distinct, hashing, dimensions, store))
+        distinct = _with_balls(store(_hashed(distinct, tables)), hashing.threshold, tables.dimensions, store)
+        found = store(_tile_links(distinct, hashing, tables, store))
 
         balls = distinct.groupBy("ball").agg(F.min("id").alias("first"), F.sum("copies").alias("in_ball"))
         distinct = distinct.join(F.broadcast(balls), "ball", "left")
