@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Texts are worked on in runs of about this size, which bounds a task's memory whatever Spark's batch size is.
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
 
 
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:

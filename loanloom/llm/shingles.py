@@ -31,7 +31,7 @@ from loanloom.llm.arrays import (
 )
 from loanloom.llm.frames import block_number
 
-BLOCK_BYTES = 6 * 1024 * 1024
+BLOCK_BYTES = 4 * 1024 * 1024
 # What a document costs in a block apart from its text.
 ROW_BYTES = 64
 
