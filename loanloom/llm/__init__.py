@@ -5,4 +5,5 @@ import sys
 from pyspark import cloudpickle
 
 # The few functions that run in Python tasks travel with the job, so executors need not have this package.
+# For that, they and their classes must not refer to the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

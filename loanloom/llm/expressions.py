@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanloom.functions.numbers import as_column
-
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -17,7 +15,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def valid_text(text: Column | str) -> Column:
     """The value as a string in which bytes that are not UTF-8, as crawled text can hold, become U+FFFD."""
-    return F.make_valid_utf8(as_column(text).cast("string"))
+    return F.make_valid_utf8((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
 def word_count(text: Column | str) -> Column:

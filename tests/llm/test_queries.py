@@ -1,6 +1,9 @@
 """The named queries on tables that are empty or full of odd rows. The damaged texts are made up for the tests."""
 
+import types
+
 import pytest
+from pyspark.cloudpickle import Pickler
 from pyspark.sql import functions as F
 
 from loanloom.llm import queries
@@ -44,9 +47,25 @@ def folders(spark, tmp_path_factory):
     return str(odd), str(empty)
 
 
+@pytest.fixture
+def sent_to_tasks(monkeypatch):
+    """The names of the modules whose functions and classes go into Python tasks."""
+    modules, reduce = set(), Pickler.reducer_override
+
+    def watched(pickler, value):
+        if isinstance(value, type | types.FunctionType | types.ModuleType):
+            modules.add(getattr(value, "__module__", None) or value.__name__)
+        return reduce(pickler, value)
+
+    monkeypatch.setattr(Pickler, "reducer_override", watched)
+    return modules
+
+
 @pytest.mark.parametrize("query", RESULTS, ids=lambda query: query.__name__)
-def test_odd_and_empty_tables_give_the_usual_columns(spark, folders, query):
+def test_odd_and_empty_tables_give_the_usual_columns(spark, folders, sent_to_tasks, query):
     columns, rows = RESULTS[query]
     odd, empty = (query(spark, folder) for folder in folders)
     assert odd.columns == columns.split() and odd.dtypes == empty.dtypes
     assert (len(odd.collect()), empty.collect()) == (rows, [])
+    # Only this subpackage travels with a job; executors may lack the rest of the library.
+    assert [name for name in sent_to_tasks if name.startswith("loanloom") and ".llm" not in name] == []
