@@ -2,8 +2,9 @@
 
 A text is toxic because of a few of its words, however long it is. The model therefore learns cues, whole
 words and their stems, each weighted by how surely the texts that hold it are toxic. A logistic regression
-turns the weights of a text's worst words into its score. It is fitted on weights that leave the text's
-own label out, so that they are as strong as those of a text it has never seen.
+turns the weights of a text's worst words into its score, allowing for the chance hits that come with a
+larger vocabulary. It is fitted on weights that leave the text's own label out, so that they are as
+strong as those of a text it has never seen.
 """
 
 import string
@@ -26,7 +27,7 @@ from loanloom.llm.shingles import Similarity, shingle_sets
 CUE_LENGTHS = (4, 5, 6, 40)
 MOST_CUES = 20_000
 FEWEST_TOXIC_TEXTS = 2
-# A cue's weight is the lower end of the Wilson interval, so many standard errors wide, for its share of toxic texts.
+# A cue's share of toxic texts is taken at the lower end of its Wilson interval, of so many standard errors.
 CAUTION = 2.0
 WORST_WORDS = 3
 RIDGE = 0.01
@@ -41,7 +42,7 @@ def _plain(characters: CharacterModel, texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(letters, _WIDE_PUNCTUATION, " ")
 
 
-def _weight(toxic: np.ndarray | Column, texts: np.ndarray | Column) -> np.ndarray | Column:
+def _sure_share(toxic: np.ndarray | Column, texts: np.ndarray | Column) -> np.ndarray | Column:
     spread = CAUTION * (toxic * (texts - toxic) / texts + CAUTION**2 / 4) ** 0.5
     return (toxic + CAUTION**2 / 2 - spread) / (texts + CAUTION**2)
 
@@ -53,41 +54,52 @@ class Cues:
     cues: pa.Array
     texts: np.ndarray
     toxic: np.ndarray
+    base_rate: float
 
     def weights(self, without: int | None = None) -> np.ndarray:
-        """The weight of each cue, optionally `without` one text of that label, and a last 0 for all other words."""
+        """How far each cue's share exceeds the base rate, optionally `without` one text of that label; then a 0."""
         texts = np.maximum(self.texts - (without is not None), 1)
         toxic = np.minimum(self.toxic - (without == 1), texts)
-        return np.append(np.where(toxic >= FEWEST_TOXIC_TEXTS, _weight(toxic, texts), 0), 0)
+        excess = np.maximum(_sure_share(toxic, texts) - self.base_rate, 0)
+        return np.append(np.where(toxic >= FEWEST_TOXIC_TEXTS, excess, 0), 0)
 
-    def worst_words(self, plain: pa.Array, without: int | None = None) -> np.ndarray:
-        """For each text, the weights of its worst different words, falling. A word weighs as its worst cue does."""
+    def evidence(self, plain: pa.Array, without: int | None = None) -> np.ndarray:
+        """For each text, the weights of its worst different words, falling, and the size of its vocabulary.
+
+        A word weighs as its worst cue does. The size is on a log scale that ends near 1.
+        """
         words, weights = Words.split(plain), self.weights(without)
         ended = pc.binary_join_element_wise(words.vocabulary, "", " ")
         found = (pc.index_in(pc.utf8_slice_codeunits(ended, 0, length), self.cues) for length in CUE_LENGTHS)
         by_word = np.max([weights[places.fill_null(-1).to_numpy()] for places in found], axis=0)
-        owners, codes = np.divmod(sorted_distinct((words.owners << 32 | words.codes)[by_word[words.codes] > 0]), 2**32)
-        falling = by_word[codes[np.lexsort((-by_word[codes], owners))]]
+        owners, codes = np.divmod(sorted_distinct(words.owners << 32 | words.codes), 2**32)
+        sizes = np.log1p(np.bincount(owners, minlength=len(plain))) / 10
+
+        owners, held = owners[by_word[codes] > 0], by_word[codes[by_word[codes] > 0]]
         place = np.arange(len(owners)) - np.searchsorted(owners, owners)
         worst, top = np.zeros((len(plain), WORST_WORDS)), place < WORST_WORDS
-        worst[owners[top], place[top]] = falling[top]
-        return worst
+        worst[owners[top], place[top]] = held[np.lexsort((-held, owners))][top]
+        return np.column_stack([worst, sizes])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model that restores texts, the cues, and the regression on a text's worst words."""
+    """The character model that restores texts, the cues, and the regression on their evidence.
+
+    Evidence is held within the `bounds` that were seen in training, so that the regression never extrapolates.
+    """
 
     characters: CharacterModel
     cues: Cues
+    bounds: tuple[np.ndarray, np.ndarray]
     weights: np.ndarray
     intercept: float
 
     def probability(self, text: Column | str) -> Column:
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
-            worst = [self.cues.worst_words(_plain(self.characters, chunk)) for chunk in text_chunks(texts)]
-            return pa.array(sigmoid(np.vstack(worst) @ self.weights + self.intercept))
+            evidence = np.vstack([self.cues.evidence(_plain(self.characters, chunk)) for chunk in text_chunks(texts)])
+            return pa.array(sigmoid(evidence.clip(*self.bounds) @ self.weights + self.intercept))
 
         return score(valid_text(text))
 
@@ -116,10 +128,11 @@ def _count_cues(examples: DataFrame) -> Cues:
     words = F.array_remove(F.array_distinct(F.split("plain", " ")), "")
     held = examples.select("label", F.explode(F.array_distinct(F.flatten(F.transform(words, cues_of)))).alias("cue"))
     counts = held.groupBy("cue").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
-    weight = _weight(F.col("toxic"), F.col("texts"))
-    ranked = counts.where(F.col("toxic") >= FEWEST_TOXIC_TEXTS).orderBy(weight.desc(), "cue")
+    share = _sure_share(F.col("toxic"), F.col("texts"))
+    ranked = counts.where(F.col("toxic") >= FEWEST_TOXIC_TEXTS).orderBy(share.desc(), "cue")
     strongest = ranked.limit(MOST_CUES).toArrow()
-    return Cues(strongest["cue"].combine_chunks(), strongest["texts"].to_numpy(), strongest["toxic"].to_numpy())
+    texts, toxic = strongest["texts"].to_numpy(), strongest["toxic"].to_numpy()
+    return Cues(strongest["cue"].combine_chunks(), texts, toxic, examples.agg(F.avg("label")).first()[0] or 0.0)
 
 
 def fit_toxicity(
@@ -142,22 +155,23 @@ def fit_toxicity(
         @F.arrow_udf("array<double>")
         def as_if_unseen(plain: pa.Array, toxic: pa.Array) -> pa.Array:
             clean_view, toxic_view = (
-                np.vstack([cues.worst_words(chunk, without) for chunk in text_chunks(plain)]) for without in (0, 1)
+                np.vstack([cues.evidence(chunk, without) for chunk in text_chunks(plain)]) for without in (0, 1)
             )
-            worst = np.where(toxic.to_numpy()[:, None] == 1, toxic_view, clean_view)
-            return list_array(worst.ravel(), np.full(len(plain), WORST_WORDS))
+            rows = np.where(toxic.to_numpy()[:, None] == 1, toxic_view, clean_view)
+            return list_array(rows.ravel(), np.full(len(rows), rows.shape[1]))
 
-        seen = examples.select("id", "label", as_if_unseen("plain", "label").alias("worst")).toArrow().sort_by("id")
-    # One more example says that a text without any cue is clean.
-    worst = np.append(pc.list_flatten(seen["worst"]).to_numpy(), np.zeros(WORST_WORDS)).reshape(-1, WORST_WORDS)
-    return ToxicityModel(characters, cues, *fit_logistic(worst, np.append(seen["label"].to_numpy(), 0), RIDGE))
+        seen = examples.select("id", "label", as_if_unseen("plain", "label").alias("evidence")).toArrow().sort_by("id")
+    # One more example says that a text without words is clean.
+    evidence = np.pad(pc.list_flatten(seen["evidence"]).to_numpy().reshape(-1, WORST_WORDS + 1), [(0, 1), (0, 0)])
+    regression = fit_logistic(evidence, np.append(seen["label"].to_numpy(), 0), RIDGE)
+    return ToxicityModel(characters, cues, (evidence.min(axis=0), evidence.max(axis=0)), *regression)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", cutoff: float = 0.5) -> DataFrame:
     """Add `score`, the chance that the text is toxic, and `predicted`, which is 1 from `cutoff` on and else 0.
 
-    Nothing but the text enters a score. A null or empty text scores like one without any cue. Long texts
-    are read whole, and their length does not dilute an insult. Repeated rows get the same score, an empty
+    Nothing but the text enters a score. A null or empty text scores as one without cues or words. Long
+    texts are read whole, and an insult counts wherever it stands. Repeated rows get the same score, an empty
     table gives an empty one, and input columns named like the two outputs are replaced.
     """
     scored = stow(docs, score=model.probability(text)).withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
