@@ -1,5 +1,7 @@
 """The corpus operators with their production parameters, each as a function of `(spark, data_dir)`."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,8 @@ FROM urls u LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND sta
 QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY length(r.host || r.path) DESC) = 1
 """
 
+logger = logging.getLogger(__name__)
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables `documents`, `labels`, `pages` and `embeddings`."""
@@ -57,7 +61,10 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_PSEUDONYM_KEY)
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_PSEUDONYM_KEY)
+    if key == TRIAL_PSEUDONYM_KEY:
+        logger.warning("%s is not set, so anyone can reverse these pseudonyms", PSEUDONYM_KEY_SETTING)
+    return key
 
 
 def held_out() -> Column:

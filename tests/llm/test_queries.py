@@ -7,6 +7,7 @@ from pyspark.cloudpickle import Pickler
 from pyspark.sql import functions as F
 
 from loanloom.llm import queries
+from loanloom.llm.__main__ import main
 from loanloom.sources.tables import literal_table
 
 CLASHING = ("id", "size", "score", "vector", "ids", "host", "blob", "label", "group", "result", "_own0", "_salt")
@@ -69,3 +70,11 @@ def test_odd_and_empty_tables_give_the_usual_columns(spark, folders, sent_to_tas
     assert (len(odd.collect()), empty.collect()) == (rows, [])
     # Only this subpackage travels with a job; executors may lack the rest of the library.
     assert [name for name in sent_to_tasks if name.startswith("loanloom") and ".llm" not in name] == []
+
+
+def test_a_query_is_published_once_from_the_command_line(spark, folders, tmp_path):
+    command = ["url_verdicts", folders[0], f"{tmp_path}/out"]
+    main(command, spark)
+    assert spark.read.parquet(f"{tmp_path}/out").where("verdict = 'block'").count() == 2
+    with pytest.raises(FileExistsError):
+        main(command, spark)
