@@ -48,11 +48,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def list_numbers(spark: SparkSession, folder: str) -> list[int]:
     """The sorted numbers that name entries of a folder, fetched from the JVM in one piece."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    if not len(entries):
         return []
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
     listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return sorted(map(int, re.findall(re.escape(qualified(spark, folder)) + "/([0-9]+)[,}]", listing)))
+    return sorted(map(int, re.findall(re.escape(paths[0].getParent().toString()) + "/([0-9]+)[,}]", listing)))
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
