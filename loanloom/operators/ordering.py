@@ -16,6 +16,8 @@ SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
 # Cutting at only every few of the chosen keys evens out the sizes of the slices.
 KEYS_PER_SLICE = 4
+# Any start of a text makes a valid cut, and a short one keeps the list of cuts small.
+CUT_CHARACTERS = 64
 
 
 def slice_number(df: DataFrame, order: Sequence[Column]) -> Column:
@@ -28,6 +30,8 @@ def slice_number(df: DataFrame, order: Sequence[Column]) -> Column:
     slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     parts = [part.alias(f"part{i}") for i, part in enumerate(order)]
     keys = df.select(*parts)
+    texts = [name for name, kind in keys.dtypes if kind == "string"]
+    keys = keys.withColumns({name: F.left(name, F.lit(CUT_CHARACTERS)) for name in texts})
     draw = F.xxhash64(*keys.columns)
     hash_class = F.pmod(draw, F.lit(slices * KEYS_PER_SLICE))
     chosen = keys.groupBy(hash_class).agg(*(F.min_by(name, draw).alias(name) for name in keys.columns))

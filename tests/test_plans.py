@@ -4,8 +4,10 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loanloom.operators import keys, metrics
+from loanloom.operators.ordering import slice_number, with_row_number
 from loanloom.plans.catalog import QUERIES
 from loanloom.sources import storage
 from loanloom.sources.tables import read_table
@@ -64,3 +66,10 @@ def test_nothing_but_the_result_is_left_in_scratch_space(spark, small_dir, tmp_p
     monkeypatch.setattr(storage, "scratch_root", lambda _: str(tmp_path))
     rows = QUERIES[name](spark, small_dir).count()
     assert sum(pq.read_metadata(part).num_rows for part in tmp_path.rglob("*.parquet")) <= rows
+
+
+def test_long_texts_are_numbered_in_order_from_short_cuts(spark):
+    texts = spark.range(300).selectExpr("id", "concat(id % 3, repeat('x', 5000), lpad(id, 3, '0')) AS text")
+    assert len(str(slice_number(texts, [F.col("text")]))) < 5000
+    numbered = with_row_number(texts, "place", [F.col("text")]).orderBy("place").select("id").collect()
+    assert [row.id for row in numbered] == sorted(range(300), key=lambda n: (n % 3, n))
