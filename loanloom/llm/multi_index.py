@@ -11,6 +11,7 @@ How many cells a query visits is not guessed: it is measured against brute force
 import heapq
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -147,20 +148,19 @@ def _routes(index: MultiIndex, queries: DataFrame, visits: int) -> DataFrame:
     """Each query once for every shard it has to go to, with the `cells` to visit there."""
     codebooks, first_shard, shards = index.codebooks, index.first_shard, index.shards
 
-    @F.arrow_udf("array<struct<shard: int, cells: array<int>>>")
-    def route(batch: pa.Array) -> pa.Array:
-        stops = []
-        for query in matrix(batch, codebooks.dimensions):
-            cells = codebooks.walk(query, visits).astype(np.int32)
-            shard, cells = spans(first_shard[cells], shards[cells]), np.repeat(cells, shards[cells])
-            names, lengths = np.unique(shard, return_counts=True)
-            fields = [pa.array(names, pa.int32()), list_array(cells[np.lexsort((cells, shard))], lengths)]
-            stops.append(pa.StructArray.from_arrays(fields, ["shard", "cells"]))
-        return list_array(pa.concat_arrays(stops), np.array([len(stop) for stop in stops]))
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, query in enumerate(matrix(batch["query"], codebooks.dimensions)):
+                cells = codebooks.walk(query, visits).astype(np.int32)
+                shard, cells = spans(first_shard[cells], shards[cells]), np.repeat(cells, shards[cells])
+                stops, lengths = np.unique(shard.astype(np.int32), return_counts=True)
+                repeated = batch.take(np.full(len(stops), row)).append_column("shard", pa.array(stops))
+                yield repeated.append_column("cells", list_array(cells[np.lexsort((cells, shard))], lengths))
 
     # A walk costs far more than reading its query, so the size of the table says little about the tasks it needs.
     queries = queries.repartition(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
-    return queries.select(F.col("id").alias("query_id"), F.col("vector").alias("query"), F.inline(route("vector")))
+    queries = queries.toDF("query_id", "query")
+    return queries.mapInArrow(route, f"{queries.schema.toDDL()}, shard int, cells array<int>")
 
 
 def _rerank(routes: pa.Table, entries: pa.Table, k: int, dimensions: int) -> pa.Table:
