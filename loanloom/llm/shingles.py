@@ -32,6 +32,10 @@ from loanloom.llm.arrays import (
 from loanloom.llm.frames import block_number
 
 BLOCK_BYTES = 4 * 1024 * 1024
+# Every block sends a parcel to every bucket. In a huge corpus blocks grow, up to the limit, so that a parcel
+# still holds the shingles of about this much text.
+PARCEL_BYTES = 200
+LARGEST_BLOCK_BYTES = 128 * 1024 * 1024
 # What a document costs in a block apart from its text.
 ROW_BYTES = 64
 
@@ -154,8 +158,8 @@ def shingle_profiles(texts: DataFrame, similarity: Similarity, block_bytes: int
     `other_prefixes` under independent random orders. These four are null if the prefixes hold no shared
     shingle, as in most documents, for then no other set can be similar enough.
     """
-    total = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0]
-    blocks = math.ceil((total or 1) / block_bytes)
+    total = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 1
+    blocks = math.ceil(total / max(block_bytes, min(math.sqrt(total * PARCEL_BYTES), LARGEST_BLOCK_BYTES)))
     texts = texts.withColumn("block", block_number(blocks, "id", "text"))
 
     def profile_block(block: pa.Table, answers: pa.Table) -> pa.Table:
