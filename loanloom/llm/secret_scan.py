@@ -25,10 +25,7 @@ FILTER_WORDS = 2**18
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: the `group` of each match of a Java `pattern`, if it has at least `min_length` characters.
-
-    Group 0 is the whole match; any other group must stand at the end of the pattern.
-    """
+    """A kind of secret: the matches of a Java `pattern` whose `group` has at least `min_length` characters."""
 
     kind: str
     pattern: str
@@ -42,15 +39,16 @@ class Rule:
         return f"{self.kind}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
 
     def find(self, text: Column) -> Column:
-        """Where the rule's secrets lie in a text."""
+        """The spans of the rule's whole matches in a text."""
 
-        def span(match: Column) -> Column:
+        def long_enough(match: Column) -> Column:
             secret = F.regexp_extract(match["value"], self.pattern, self.group) if self.group else match["value"]
-            start = match["end"] - F.length(secret)
-            return F.struct(F.lit(self.version).alias("rule"), start.alias("start"), match["end"].alias("end"))
+            return F.length(secret) >= self.min_length
+
+        def span(match: Column) -> Column:
+            return F.struct(F.lit(self.version).alias("rule"), match["start"].alias("start"), match["end"].alias("end"))
 
-        spans = F.transform(locate_all(text, self.pattern), span)
-        return F.filter(spans, lambda found: found["end"] - found["start"] >= self.min_length)
+        return F.transform(F.filter(locate_all(text, self.pattern), long_enough), span)
 
 
 # Values given to a name that suggests a secret, cloud access key ids, and long hexadecimal keys.
