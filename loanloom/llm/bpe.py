@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.llm.arrays import Words, chunk_bounds, list_array, offsets_of, spans, text_chunks, utf8_bytes
 from loanloom.llm.expressions import valid_text
-from loanloom.llm.frames import stow, unstow, workspace
+from loanloom.llm.frames import limit_text_batches, stow, unstow, workspace
 from loanloom.llm.tokenizer import Tokenizer
 from loanloom.llm.transducer import Transducer, compile_transducer
 from loanloom.sources import storage
@@ -57,6 +57,7 @@ def word_counts(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> Da
             for words in (_words(tokenizer, chunk) for chunk in text_chunks(batch.column(0))):
                 yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
 
+    limit_text_batches(docs.sparkSession)
     partial = docs.select(valid_text(text)).mapInArrow(count_words, "word string, count bigint")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -106,6 +107,7 @@ def _converted(df: DataFrame, column: str, outputs: str, convert: Callable[[pa.A
             for chunk in (batch.slice(*bounds) for bounds in chunk_bounds(batch["value"])):
                 yield pa.record_batch(chunk.columns[:-1] + convert(chunk["value"].fill_null("")), schema.names)
 
+    limit_text_batches(df.sparkSession)
     return unstow(rows.mapInArrow(convert_batches, schema), df.drop(column), *added.names)
 
 

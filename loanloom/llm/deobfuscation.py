@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import text_chunks, utf8_bytes
 from loanloom.llm.expressions import valid_text
+from loanloom.llm.frames import limit_text_batches
 
 # The letters that a digit or sign commonly stands for.
 STAND_INS = {
@@ -132,6 +133,7 @@ class CharacterModel:
 
 def fit_character_model(docs: DataFrame, text: str = "text") -> CharacterModel:
     """Count the grams of all texts, of which there are at most 2**20 kinds, and smooth each order with the next."""
+    limit_text_batches(docs.sparkSession)
     partial = docs.select(valid_text(text)).mapInArrow(_count_grams, "gram bigint, count bigint")
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros([2**BITS] * ORDER)

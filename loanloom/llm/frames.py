@@ -19,6 +19,7 @@ ROWS_PER_SALT = 50_000
 HOT_KEYS = 10_000
 # Once a table is stored, nothing needs the shuffles that made it. Spark would keep them until a garbage collection.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+TEXT_BATCH_BYTES = 4 * 1024 * 1024
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -59,6 +60,17 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         yield store
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python tasks in small batches, unless the session has chosen a size.
+
+    Both processes hold several copies of a batch outside the heap. The setting has to outlast the call,
+    because Spark reads it only when a result is computed.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(TEXT_BATCH_BYTES))
+
+
 def block_number(blocks: Column | int, *columns: Column | str) -> Column:
     """Deal rows evenly and repeatably into blocks numbered from 0."""
     return F.pmod(F.xxhash64(*columns), F.lit(blocks)).cast("int")

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.frames import bounded_sample
+from loanloom.llm.frames import bounded_sample, limit_text_batches
 from loanloom.sources import storage
 
 TRAINING_ROWS = 20_000
@@ -16,6 +16,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, k
 
     Only labels of 0 and 1 count, and a key with both is left out. Of several texts with one key, one is taken.
     """
+    limit_text_batches(docs.sparkSession)
     known = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     agreed = known.dropna().groupBy("id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
     chosen = storage.materialize(bounded_sample(agreed.where("label = highest").drop("highest"), "id", rows))

@@ -29,7 +29,7 @@ from loanloom.llm.arrays import (
     string_hashes,
     text_chunks,
 )
-from loanloom.llm.frames import block_number
+from loanloom.llm.frames import block_number, limit_text_batches
 
 BLOCK_BYTES = 4 * 1024 * 1024
 # Every block sends a parcel to every bucket. In a huge corpus blocks grow, up to the limit, so that a parcel
@@ -158,6 +158,7 @@ def shingle_profiles(texts: DataFrame, similarity: Similarity, block_bytes: int
     `other_prefixes` under independent random orders. These four are null if the prefixes hold no shared
     shingle, as in most documents, for then no other set can be similar enough.
     """
+    limit_text_batches(texts.sparkSession)
     total = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 1
     blocks = math.ceil(total / max(block_bytes, min(math.sqrt(total * PARCEL_BYTES), LARGEST_BLOCK_BYTES)))
     texts = texts.withColumn("block", block_number(blocks, "id", "text"))

@@ -1,10 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loanloom.llm.components import connected_components
-from loanloom.llm.frames import attach, fits_broadcast, stow, unstow, workspace
+from loanloom.llm.frames import TEXT_BATCH_BYTES, attach, fits_broadcast, limit_text_batches, stow, unstow, workspace
 from loanloom.sources.tables import literal_table
 from tests.llm.corpus import components_of, physical_plan
 
@@ -21,6 +22,16 @@ def test_nested_values_count_towards_the_broadcast_budget(spark):
     assert not fits_broadcast(spark.range(20).select("id", F.array(F.struct(megabyte)).alias("large")))
 
 
+def test_texts_reach_a_task_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    session = spark.newSession()
+    limit_text_batches(session)
+    texts = session.range(2_000, numPartitions=1).select(F.repeat(F.lit("x"), 10_000))
+    assert max(texts.mapInArrow(sizes, "bytes bigint").collect()).bytes < 1.1 * TEXT_BATCH_BYTES
+
+
 def test_a_hot_key_is_salted_and_loses_no_row(spark, no_broadcast):
     rows = spark.range(90).withColumn("key", F.when(F.col("id") < 60, 0).when(F.col("id") < 89, F.col("id")))
     joined = attach(rows, literal_table(spark, [(0, "hot"), (70, "cold")], "key bigint, value string"), "key", "id")
