@@ -104,17 +104,25 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.agg(F.sum(row)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def split_off(rows: DataFrame, few_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with one of the keys, and the others, without a shuffle. The caller bounds the number of keys."""
+    listed = F.broadcast(few_keys)
+    return rows.join(listed, listed.columns, "left_semi"), rows.join(listed, listed.columns, "left_anti")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "left") -> DataFrame:
     """Join a stored table with few rows per key to rows among which one key may dominate.
 
     A lookup that measures small enough is broadcast. Otherwise the rows of each hot key are dealt by
     `spread_by` into as many parts as their number calls for, and only those keys' lookup rows are copied.
+    Rows that agree in `spread_by` too are dealt by the partition they come from, which a retried task keeps.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     parts = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts"))
     hot = F.broadcast(storage.materialize(parts.where("_salts > 1").orderBy(F.desc("_salts")).limit(HOT_KEYS)))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot, key, "left").withColumn("_salt", block_number(salts, spread_by)).drop("_salts")
+    salt = block_number(salts, spread_by, F.spark_partition_id())
+    spread = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
     copied = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt")

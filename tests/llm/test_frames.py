@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -39,6 +40,15 @@ def test_a_hot_key_is_salted_and_loses_no_row(spark, no_broadcast):
     assert dict(joined.groupBy("value").count().collect()) == {"hot": 60, "cold": 1, None: 29}
 
 
+def test_repeats_of_a_whole_row_do_not_meet_in_one_task(spark, no_broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(160, numPartitions=16).select(F.floor(F.col("id") / 160).alias("key"))
+    joined = attach(rows, literal_table(session, [(0, "hot")], "key bigint, value string"), "key", spread_by="key")
+    loads = Counter(task for task, _ in joined.select(F.spark_partition_id(), "value").collect())
+    assert loads.total() == 160 and max(loads.values()) <= 80
+
+
 @pytest.mark.parametrize("links_per_block", [60, 10_000])
 def test_components_of_a_chain_a_hub_and_random_links(spark, links_per_block):
     rng = random.Random(1)
