@@ -129,7 +129,7 @@ def similar_pairs(
     `near_duplicate_groups` avoids that, and says how odd rows are treated here too.
     """
     with workspace(docs.sparkSession) as store:
-        sets, copies = _distinct_sets(store(shingle_profiles(_texts(docs, key, text), similarity)), store)
+        sets, copies = _distinct_sets(store(shingle_profiles(_texts(docs, key, text), similarity, store)), store)
         unconnected = _postings(sets, similarity).withColumn("component", F.col("id"))
         candidates = store(_crossing_candidates(unconnected, store))
         links = _verified(candidates, sets, similarity).union(copies.withColumn("similarity", F.lit(1.0)))
@@ -153,9 +153,10 @@ def near_duplicate_groups(
     empty one. Other columns are ignored.
     """
     with workspace(docs.sparkSession) as store:
-        profiles = store(shingle_profiles(_texts(docs, key, text), similarity, block_bytes))
-        components = _components(profiles, similarity, store).withColumnRenamed("node", "id")
-        groups = profiles.join(components, "id", "left").select("id", "size", F.coalesce("component", "id"))
+        profiles = store(shingle_profiles(_texts(docs, key, text), similarity, store, block_bytes))
+        components = store(_components(profiles, similarity, store).withColumnRenamed("node", "id"))
+        groups = attach(profiles.select("id", "size"), components, "id", spread_by="size")
+        groups = groups.select("id", "size", F.coalesce("component", "id"))
         return storage.materialize(groups.toDF(key, "n_shingles", "component_id"))
 
 

@@ -29,7 +29,7 @@ from loanloom.llm.arrays import (
     string_hashes,
     text_chunks,
 )
-from loanloom.llm.frames import block_number, limit_text_batches
+from loanloom.llm.frames import Store, block_number, limit_text_batches, split_off
 
 BLOCK_BYTES = 4 * 1024 * 1024
 # Every block sends a parcel to every bucket. In a huge corpus blocks grow, up to the limit, so that a parcel
@@ -151,7 +151,29 @@ def _profile(shingles: np.ndarray, frequencies: np.ndarray, similarity: Similari
     }
 
 
-def shingle_profiles(texts: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def deal_into_blocks(texts: DataFrame, block_bytes: int, store: Store) -> tuple[DataFrame, int]:
+    """Each row of `id` and `text` with its `block`, the same in every pass, and the number of blocks.
+
+    A row's hash names its block. A row whose repeats would overfill that block is dealt repeat by repeat
+    instead, and the outcome is stored. There are fewer such rows than blocks.
+    """
+    row = F.xxhash64("id", "text").alias("row")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    loads = texts.groupBy(row).agg(F.sum(size).alias("bytes"), (F.sum(size) - F.max(size)).alias("repeated"))
+    total, most_repeated = (value or 1 for value in loads.agg(F.sum("bytes"), F.max("repeated")).first())
+    block_bytes = max(block_bytes, min(math.sqrt(total * PARCEL_BYTES), LARGEST_BLOCK_BYTES))
+    blocks = math.ceil(total / block_bytes)
+    by_hash = block_number(blocks, "id", "text")
+    if most_repeated <= block_bytes:
+        return texts.withColumn("block", by_hash), blocks
+    crowds, rest = split_off(texts.select("*", row), store(loads.where(F.col("repeated") > block_bytes).select("row")))
+    crowds = store(crowds.withColumn("block", block_number(blocks, F.monotonically_increasing_id())))
+    return rest.withColumn("block", by_hash).unionByName(crowds).drop("row"), blocks
+
+
+def shingle_profiles(
+    texts: DataFrame, similarity: Similarity, store: Store, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """For each row of `id` and `text`, the `size` of its set and what is needed to compare it with others.
 
     That is a `digest` of the set, its `shared` shingles, its `prefix` with the rarest first, and its
@@ -159,9 +181,7 @@ def shingle_profiles(texts: DataFrame, similarity: Similarity, block_bytes: int
     shingle, as in most documents, for then no other set can be similar enough.
     """
     limit_text_batches(texts.sparkSession)
-    total = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 1
-    blocks = math.ceil(total / max(block_bytes, min(math.sqrt(total * PARCEL_BYTES), LARGEST_BLOCK_BYTES)))
-    texts = texts.withColumn("block", block_number(blocks, "id", "text"))
+    texts, blocks = deal_into_blocks(texts, block_bytes, store)
 
     def profile_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         sets = shingle_sets(block["text"], similarity.width)

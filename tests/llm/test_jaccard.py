@@ -1,14 +1,16 @@
 import itertools
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 
 import pytest
 
 from loanloom.llm import jaccard
+from loanloom.llm.frames import workspace
 from loanloom.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from loanloom.llm.queries import text_duplicates
-from loanloom.llm.shingles import Similarity, shingle_profiles
+from loanloom.llm.shingles import Similarity, deal_into_blocks, shingle_profiles
 from loanloom.sources.tables import literal_table
 from tests.llm.corpus import DOCUMENTS, components_of, numbered, physical_plan, prose, texts_of
 
@@ -92,12 +94,29 @@ def test_a_similarity_right_at_the_threshold_links(spark):
 
 def test_texts_are_shuffled_once_and_unrelated_ones_carry_no_shingles(spark, data_dir):
     texts = spark.read.parquet(f"{data_dir}/documents.parquet").selectExpr("doc_id AS id", "text")
-    profiles = shingle_profiles(texts, Similarity(), 500_000)
-    rows = profiles.collect()
+    with workspace(spark) as store:
+        profiles = shingle_profiles(texts, Similarity(), store, 500_000)
+        rows = profiles.collect()
     assert "ReusedExchange" in physical_plan(profiles)
     assert sum(row.shared is None for row in rows) > 0.6 * len(rows)
 
 
+def test_a_row_that_is_a_third_of_the_table_fills_no_block_and_keeps_its_links(spark, either_join):
+    rng = random.Random(19)
+    texts = dict(enumerate(prose(rng, 100) for _ in range(300)))
+    texts[300] = edited(rng, texts[7], 1)
+    docs = literal_table(spark, [*texts.items(), *[(300, texts[300]), (None, texts[8])] * 300], DOCUMENTS)
+    with workspace(spark) as store:
+        dealt, blocks = deal_into_blocks(docs.toDF("id", "text"), 50_000, store)
+        loads = Counter(row.block for row in dealt.collect())
+    assert loads.total() == 901 and max(loads.values()) < 2 * 901 / blocks < 300
+
+    expected = brute_force(texts)
+    expected += [expected[300], (None, expected[8][1], None)] * 300
+    assert expected[300][2] == 7
+    assert Counter(map(tuple, near_duplicate_groups(docs, block_bytes=50_000).collect())) == Counter(expected)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(5, "same text", "x"), (3, "Same text", "y"), (3, "Same text", "y"), (None, "same text", "z")]
     rows += [(8, None, None), (9, None, None), (10, "alone", "w"), (11, "tie a", "v"), (11, "tie b", "v")]
