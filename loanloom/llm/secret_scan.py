@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.expressions import locate_all
-from loanloom.llm.frames import attach, row_digest, stow, unstow, workspace
+from loanloom.llm.frames import HOT_KEYS, Store, attach, row_digest, split_off, stow, unstow, workspace
 from loanloom.sources import storage
 from loanloom.sources.commits import Commits
 
 _SCANS = "blob binary, rules array<string>, found array<struct<rule: string, start: int, end: int>>"
 # The 64-bit words of the Bloom filter. With a million blobs to scan, it lets about 1% of the others through.
 FILTER_WORDS = 2**18
+# A row whose repeats hold more text than this is reduced to one before it is shuffled.
+REPEATED_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,17 @@ def _likely_among(texts: DataFrame, pending: DataFrame) -> DataFrame:
     return texts.withColumn("word", word).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(bits) == bits)
 
 
+def _without_heavy_repeats(texts: DataFrame, manifest: DataFrame, store: Store) -> DataFrame:
+    """Repeats of a whole row share their place as well as their blob, and would all be scanned in one task."""
+    loads = manifest.groupBy("blob", "place").agg((F.sum("bytes") - F.max("bytes")).alias("repeated"))
+    heavy = loads.where(F.col("repeated") > REPEATED_BYTES).orderBy(F.desc("repeated")).limit(HOT_KEYS)
+    heavy = store(heavy.select("blob", "place"))
+    if heavy.isEmpty():
+        return texts
+    repeats, rest = split_off(texts, heavy)
+    return rest.unionByName(repeats.distinct())
+
+
 class BlobLedger:
     """The scans done so far, in a folder. It holds digests and offsets, never a secret.
 
@@ -108,11 +121,12 @@ class BlobLedger:
         addressed = stow(versions, without=text, text=F.coalesce(text, F.lit("")))
         addressed = addressed.withColumns({"blob": F.unhex(F.sha2("text", 256)), "place": row_digest(places)})
         with workspace(versions.sparkSession) as store:
-            manifest = store(addressed.drop("text"))
-            self._record(store(self._unseen(manifest, rules)), addressed.select("blob", "place", "text"), rules)
+            manifest = store(addressed.withColumn("bytes", F.octet_length("text")).drop("text"))
+            texts = _without_heavy_repeats(addressed.select("blob", "place", "text"), manifest, store)
+            self._record(store(self._unseen(manifest, rules)), texts, rules)
             found = attach(manifest, store(self._findings(rules)), "blob", spread_by="place")
             found = found.withColumns({"blob": F.lower(F.hex("blob")), "findings": F.coalesce("findings", F.array())})
-            found = storage.materialize(found.drop("place"))
+            found = storage.materialize(found.drop("place", "bytes"))
         return unstow(found, places, "blob", "findings")
 
     def _unseen(self, manifest: DataFrame, rules: Sequence[Rule]) -> DataFrame:
