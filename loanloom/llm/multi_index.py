@@ -26,6 +26,8 @@ from loanloom.llm.vectors import longest, matrix, one_per_id
 from loanloom.sources import storage
 
 KMEANS_PASSES = 15
+# With the most centroids there are about a million cells, which bounds the layout that every task gets.
+FEWEST_CENTROIDS, MOST_CENTROIDS = 64, 1_024
 QUERIES_PER_TILE = 4_096
 # A cell's entries are scored so many at a time, and the shortlist is cut back when it has grown by so many pairs.
 ENTRIES_AT_ONCE = 32
@@ -108,23 +110,28 @@ def _layout(sizes: np.ndarray, shard_size: int) -> tuple[np.ndarray, np.ndarray]
     return first, shards.astype(np.int32)
 
 
+def centroids_for(vectors: int) -> int:
+    """The cube root of the number of vectors, so that cells stay small: a thousand entries each for a billion."""
+    return min(max(round(math.cbrt(vectors)), FEWEST_CENTROIDS), MOST_CENTROIDS)
+
+
 def build_index(
     embeddings: DataFrame,
     key: str = "vec_id",
     vector: str = "embedding",
-    centroids: int = 64,
+    centroids: int | None = None,
     training_rows: int = 20_000,
     shard_size: int = 16_384,
     path: str | None = None,
 ) -> MultiIndex:
     """Index every usable vector, with up to `centroids` for each half fitted on at most `training_rows` of them.
 
-    More centroids make smaller cells and so a more selective search; about a thousand suit a billion vectors.
+    More centroids make smaller cells and so a more selective search; the default is `centroids_for` the table.
     The entries are stored in the new folder `path`, by default in scratch space.
     """
     spark = embeddings.sparkSession
     with storage.temporary_table(one_per_id(embeddings, key, vector).dropna()) as vectors:
-        dimensions = max(longest(vectors), 2)
+        dimensions, centroids = max(longest(vectors), 2), centroids or centroids_for(vectors.count())
         sample = matrix(bounded_sample(vectors, "id", training_rows).toArrow()["vector"], dimensions)
         halves = np.hsplit(sample if len(sample) else np.zeros((1, dimensions)), [dimensions // 2])
         codebooks = Codebooks(*(_kmeans(half, centroids) for half in halves))

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from loanloom.llm import multi_index
-from loanloom.llm.multi_index import Codebooks, build_index, nearest_neighbours
+from loanloom.llm.multi_index import Codebooks, build_index, centroids_for, nearest_neighbours
 from loanloom.llm.queries import embedding_neighbours
 from loanloom.sources.tables import literal_table
 from tests.llm.corpus import EMBEDDINGS, column, numbered
@@ -42,6 +42,13 @@ def test_recall_holds_beyond_the_trial_queries_with_uneven_lengths_and_a_crowded
     assert 0.9 <= measured_recall(rows, range(3_000), vectors, range(0, 3_000, 10), 10) < 1
 
 
+def test_the_codebooks_grow_with_the_table_within_bounds(spark, monkeypatch):
+    assert [centroids_for(vectors) for vectors in (0, 10**5, 10**6, 10**9, 10**12)] == [64, 64, 100, 1_000, 1_024]
+    monkeypatch.setattr(multi_index, "FEWEST_CENTROIDS", 2)
+    table = numbered(spark, np.random.default_rng(3).normal(size=(125, 4)).tolist(), EMBEDDINGS)
+    assert build_index(table).codebooks.cells == 25
+
+
 def test_cells_are_walked_by_summed_distance():
     rng = np.random.default_rng(9)
     codebooks, query = Codebooks(rng.normal(size=(5, 2)), rng.normal(size=(7, 3))), rng.normal(size=5)
