@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,20 +22,26 @@ LARGE_STATE_SETTINGS = {
 }
 
 
+def _batch_token(spark: SparkSession) -> Column:
+    """A random number that all rows of a batch share, because Spark runs a subquery once per batch.
+
+    The JVM draws it: inside a subquery, `uuid` and `rand` would keep their seed from batch to batch.
+    """
+    return spark.range(1).select(F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))).scalar()
+
+
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Each key's row in the batch in which it first arrives, for a query in update mode.
 
     There is no watermark, because a copy may come any time later. Streaming `dropDuplicates` would
     send all copies of a key to one task; an aggregation combines them before the shuffle. It keeps
-    the first and the last batch time of each key, and these are equal only in the first batch.
-
-    Batch times need not rise, but they must differ: a copy would pass if the clock were set back so that
-    its batch began in the very millisecond in which the key's only earlier batch did.
+    the lowest and the highest batch token of each key, and these are equal only in the first batch.
+    No clock takes part, so one that stands still or is set back does no harm.
     """
     values = [F.first(name).alias(name) for name in stream.columns if name != key]
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(key).agg(is_new.alias("_is_new"), *values)
-    return seen.where("_is_new").select(*stream.columns)
+    is_new = F.min("_batch") == F.max("_batch")
+    marked = stream.withColumn("_batch", _batch_token(stream.sparkSession))
+    return marked.groupBy(key).agg(is_new.alias("_is_new"), *values).where("_is_new").select(*stream.columns)
 
 
 class StreamJob(ABC):

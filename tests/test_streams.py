@@ -1,5 +1,6 @@
 import datetime
 import itertools
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,6 +71,42 @@ def test_a_submission_is_quoted_once_despite_copies_and_crashes(spark, feed, hom
     assert_same_rows(feed(job, "loan_applications", [first, second]), [(1, 7, 7, 3846.0), (2, 7, 7, None)])
 
 
+def test_a_copy_is_dropped_when_its_batch_has_the_time_of_the_first(spark, tmp_path, home, monkeypatch):
+    def offsets(batch):
+        return tmp_path / "job" / "checkpoint" / "offsets" / str(batch)
+
+    def crash(*_):
+        raise InterruptedError
+
+    inbox, job = tmp_path / "inbox", InterestQuotes(spark, home)
+    inbox.mkdir()
+    write_file("loan_applications", [submission(1, 7)], inbox / "0.parquet")
+    stream = watch_folder(spark, str(inbox), TABLE_SCHEMAS["loan_applications"])
+    job.catch_up(stream)
+    write_file("loan_applications", [submission(1, 7), submission(2, 7)], inbox / "1.parquet")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(job, "write", crash)
+        job.catch_up(stream)
+
+    # The second batch is planned and will be repeated. Give it the first one's time, as a clock set back would.
+    batch_time = re.compile(r'"batchTimestampMs":\d+')
+    offsets(1).write_text(batch_time.sub(batch_time.search(offsets(0).read_text())[0], offsets(1).read_text()))
+    offsets(1).with_name(".1.crc").unlink()
+    job.catch_up(stream)
+    assert sorted(row.submission_id for row in job.result().collect()) == [1, 2]
+
+
+def test_copies_are_dropped_across_the_batches_of_one_run(spark, tmp_path, home):
+    inbox, job = tmp_path / "inbox", InterestQuotes(spark, home)
+    inbox.mkdir()
+    for number in range(6):
+        write_file("loan_applications", [submission(0, 7), submission(number, 7)], inbox / f"{number}.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS["loan_applications"]).option("maxFilesPerTrigger", 2)
+    job.catch_up(reader.parquet(str(inbox)))
+    assert job.commits.numbers() == [0, 1, 2]
+    assert sorted(row.submission_id for row in job.result().collect()) == list(range(6))
+
+
 @pytest.mark.parametrize("step", ["write", "commit"])
 def test_an_amendment_moves_its_application_unless_it_is_older(spark, feed, home, step):
     job = AmountHistogram(spark, home, fold_after=2)
