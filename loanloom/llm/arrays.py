@@ -7,7 +7,6 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 # Texts are worked on in runs of about this size, which bounds a task's memory whatever Spark's batch size is.
 CHUNK_BYTES = 1024 * 1024
@@ -17,9 +16,11 @@ def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A pseudo-random permutation of the 64-bit integers, another for each seed."""
     # The increment, shifts and multipliers of the SplitMix64 generator.
     x = values.view(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    x = (x ^ (x >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> 27)) * np.uint64(0x94D049BB133111EB)
-    return (x ^ (x >> 31)).view(np.int64)
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x ^= x >> shift
+        x *= np.uint64(multiplier)
+    x ^= x >> 31
+    return x.view(np.int64)
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -70,8 +71,28 @@ def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
-    hashes = map(xxhash.xxh3_64_intdigest, strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
-    return np.fromiter(hashes, np.uint64, len(strings)).view(np.int64)
+    """A 64-bit hash of each string: the sum of its pieces of eight bytes, each scrambled with a key for its place.
+
+    The last piece has fewer bytes, perhaps none, and a set bit marks its end.
+    """
+    data, lengths = utf8_bytes(strings)
+    from_each_byte = np.ndarray(len(data) + 1, "<i8", np.pad(data, (0, 8)), strides=(1,))
+    counts = (lengths >> 3) + 1
+    bounds, places = offsets_of(counts), spans(np.zeros_like(counts), counts)
+    pieces = from_each_byte[np.repeat(offsets_of(lengths)[:-1], counts) + 8 * places]
+    last, end_mark = bounds[1:] - 1, 1 << 8 * (lengths & 7)
+    pieces[last] = pieces[last] & (end_mark - 1) | end_mark
+    pieces ^= scramble(np.arange(counts.max(initial=0)))[places]
+    return np.diff(offsets_of(scramble(pieces))[bounds])
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts without nulls at ASCII white space. Returns the words, end to end, and how many each text has."""
+    pieces = pc.ascii_split_whitespace(texts)
+    words, counts = pieces.flatten(), pc.list_value_length(pieces).to_numpy()
+    is_empty = pc.binary_length(words).to_numpy() == 0
+    owners = np.searchsorted(np.cumsum(counts), np.flatnonzero(is_empty), "right")
+    return words.filter(~is_empty), counts - np.bincount(owners, minlength=len(texts))
 
 
 @dataclass(frozen=True)
@@ -84,11 +105,9 @@ class Words:
 
     @classmethod
     def split(cls, texts: pa.Array) -> Self:
-        """Cut texts without nulls at ASCII white space."""
-        pieces = pc.ascii_split_whitespace(texts)
-        filled = pc.not_equal(pc.binary_length(pieces.flatten()), 0)
-        coded = pieces.flatten().filter(filled).dictionary_encode()
-        counts = np.bincount(pc.list_parent_indices(pieces).filter(filled).to_numpy(), minlength=len(texts))
+        """The words of `split_words`."""
+        words, counts = split_words(texts)
+        coded = words.dictionary_encode()
         return cls(coded.dictionary, coded.indices.to_numpy(), counts)
 
     @property

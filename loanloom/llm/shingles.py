@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanloom.llm.arrays import (
-    Words,
     list_array,
     offsets_of,
     run_starts,
     scramble,
     sorted_distinct,
     spans,
+    split_words,
     string_hashes,
     text_chunks,
 )
@@ -73,14 +73,14 @@ def shingle_sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:
     """The sorted distinct shingles of each text. One with fewer words than `width` has them all as one."""
     sets = []
     for chunk in text_chunks(texts.combine_chunks()):
-        words = Words.split(pc.ascii_lower(chunk))
-        starts = offsets_of(words.counts + width)
+        words, counts = split_words(pc.ascii_lower(chunk))
+        starts = offsets_of(counts + width)
         padded = np.zeros(starts[-1] + width, np.int64)
-        padded[spans(starts[:-1], words.counts)] = string_hashes(words.vocabulary)[words.codes]
+        padded[spans(starts[:-1], counts)] = string_hashes(words)
         hashes = padded[: starts[-1]]
         for step in range(1, width):
             hashes = scramble(hashes) + padded[step : starts[-1] + step]
-        ends = starts[:-1] + np.maximum(words.counts - width + 1, words.counts > 0)
+        ends = starts[:-1] + np.maximum(counts - width + 1, counts > 0)
         sets += [sorted_distinct(hashes[start:end]) for start, end in zip(starts[:-1], ends, strict=True)]
     return sets
 
