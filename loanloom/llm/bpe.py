@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanloom.llm.arrays import Words, chunk_bounds, list_array, offsets_of, spans, text_chunks, utf8_bytes
+from loanloom.llm.arrays import chunk_bounds, list_array, offsets_of, spans, text_chunks, utf8_bytes
 from loanloom.llm.expressions import valid_text
 from loanloom.llm.frames import limit_text_batches, stow, unstow, workspace
 from loanloom.llm.tokenizer import Tokenizer
@@ -43,18 +43,12 @@ def load_tokenizer(spark: SparkSession, name: str, folder: str | None = None) ->
     return Tokenizer(storage.read_json(spark, f"{folder}/{name}"))
 
 
-def _words(tokenizer: Tokenizer, texts: pa.Array) -> Words:
-    cut = [tokenizer.words(text) for text in texts.to_pylist()]
-    coded = pa.array(list(itertools.chain.from_iterable(cut)), pa.string()).dictionary_encode()
-    return Words(coded.dictionary, coded.indices.to_numpy(), np.array([len(words) for words in cut]))
-
-
 def word_counts(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
     """How often each `word`, as the tokenizer cuts them, occurs in all the texts."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in (_words(tokenizer, chunk) for chunk in text_chunks(batch.column(0))):
+            for words in map(tokenizer.cut, text_chunks(batch.column(0))):
                 yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
 
     limit_text_batches(docs.sparkSession)
@@ -88,7 +82,7 @@ def compile_codec(
 
 def _encode(tokenizer: Tokenizer, lexicon: Transducer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of the texts, end to end, and how many each has."""
-    words = _words(tokenizer, texts)
+    words = tokenizer.cut(texts)
     known_ids, sizes = lexicon.look_up(*utf8_bytes(words.vocabulary))
     starts, unseen = offsets_of(sizes)[:-1], sizes == 0
     merged_ids, sizes[unseen] = tokenizer.merge(*utf8_bytes(words.vocabulary.filter(unseen)))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
 
-from loanloom.llm.arrays import list_array, offsets_of
+from loanloom.llm.arrays import Words, list_array, offsets_of, spans, utf8_bytes
 
 # Longer words are merged one at a time, in n log n steps.
 LONGEST_BATCHED_WORD = 48
@@ -41,6 +41,41 @@ _WORD_SPLITTERS = [
 _NOT_LATIN = re.compile(r"[^\x00-\u017f\u2010-\u2027]")
 _LETTERS, _NUMERALS = ("".join(c for c in map(chr, range(0x180)) if unicodedata.category(c)[0] == k) for k in "LN")
 _LATIN_WORD = re.compile(f"[{_LETTERS}]+|{_CONTRACTIONS}|[{_NUMERALS}]|[^\t-\r \x85\xa0{_LETTERS}{_NUMERALS}]+")
+_SPACE, _LETTER, _NUMERAL, _SIGN = range(4)
+
+
+def _latin_kind(character: str) -> int:
+    kinds = {_SPACE: "\t\n\v\f\r \x85\xa0", _LETTER: _LETTERS, _NUMERAL: _NUMERALS}
+    return next((kind for kind, members in kinds.items() if character in members), _SIGN)
+
+
+# The kind of every character of one or two bytes. The longer ones in Latin text are all signs.
+_KINDS = np.array([_latin_kind(chr(point)) for point in range(0x800)], np.uint8)
+
+
+def _cut_latin(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """What `_LATIN_WORD` finds in many texts at once, end to end, and how many words each text has."""
+    data, sizes = utf8_bytes(pa.array([f"{text.lower()} " for text in texts], pa.large_string()))
+    kinds = np.frombuffer(bytearray(data).translate(_KINDS[:256].tobytes()), np.uint8)
+    wide = np.flatnonzero(data >= 0x80)
+    pairs = wide[data[wide] >> 5 == 0b110]
+    kinds[wide] = _SIGN
+    kinds[pairs] = kinds[pairs + 1] = _KINDS[(data[pairs] & 0x1F).astype(np.int64) << 6 | data[pairs + 1] & 0x3F]
+
+    begins = (kinds != np.roll(kinds, 1)) | (kinds == _NUMERAL)
+    begins[pairs + 1] = False
+    apostrophes = np.flatnonzero(begins & (data == ord("'")))
+    for contraction in _CONTRACTIONS.encode().split(b"|"):
+        found = apostrophes
+        for place, byte in enumerate(contraction):
+            found = found[data[found + place] == byte]
+        begins[found + 1], begins[found + len(contraction)] = False, True
+
+    kept = kinds != _SPACE
+    content = data[kept]
+    bounds = np.append(np.flatnonzero(begins[kept]), len(content))
+    words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(content))
+    return words.cast(pa.string()), np.diff(np.searchsorted(np.flatnonzero(begins & kept), offsets_of(sizes)))
 
 
 def _bytes_of(name: str) -> bytes:
@@ -84,6 +119,22 @@ class Tokenizer:
         steps = (spec["normalizer"] or {}).get("normalizers"), spec["pre_tokenizer"].get("pretokenizers")
         self._cuts_words = steps == (_WORD_NORMALIZERS, _WORD_SPLITTERS)
 
+    def cut(self, texts: pa.Array) -> Words:
+        """The `words` of texts without nulls. Latin texts without a special token are cut all at once."""
+        texts = texts.to_pylist()
+        others = {
+            place: self.words(text)
+            for place, text in enumerate(texts)
+            if not self._cuts_words or _NOT_LATIN.search(text) or self._special_pattern.search(text)
+        }
+        latin, counts = _cut_latin(["" if place in others else text for place, text in enumerate(texts)])
+        starts, places = offsets_of(counts)[:-1], list(others)
+        counts[places] = [len(words) for words in others.values()]
+        starts[places] = len(latin) + offsets_of(counts[places])[:-1]
+        rest = pa.array([word for words in others.values() for word in words], pa.string())
+        coded = pa.concat_arrays([latin, rest]).dictionary_encode()
+        return Words(coded.dictionary, coded.indices.to_numpy()[spans(starts, counts)], counts)
+
     def words(self, text: str) -> list[str]:
         """The normalised stretches within which merges happen. A special token is one of its own."""
         words = []
