@@ -1 +1,9 @@
 """Default models, and the experiments that choose between them."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The code that grows and applies trees travels with the job, so executors need not have this package.
+# For that, it must not refer to the rest of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

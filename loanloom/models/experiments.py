@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
-from itertools import pairwise, product
+from itertools import product
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.scores import predicts_default
-from loanloom.models.forest import Forest, ForestSpec
+from loanloom.models.forest import Forest, ForestSpec, binned_loans
 from loanloom.operators.features import TEST, TRAIN, fold_number, split_side
 from loanloom.operators.metrics import CONFUSION_COLUMNS, confusion_counts, evaluate, with_confusion_ratios
 from loanloom.schema import LABEL
@@ -52,19 +52,26 @@ def evaluate_side_by_side(scores: DataFrame, names: Sequence[str]) -> DataFrame:
     return evaluate(scores.dropna(subset=list(names)).unpivot([LABEL], list(names), "model", "score"), ["model"])
 
 
-def _scores_by_size(training: DataFrame, held_out: DataFrame, spec: ForestSpec, sizes: Sequence[int]) -> DataFrame:
-    """The score of each held-out loan under a forest of each size, as `trees` and `score`.
+def _scores_by_setting(
+    training: DataFrame, held_out: DataFrame, spec: ForestSpec, sizes: Sequence[int], depths: Sequence[int]
+) -> DataFrame:
+    """The `score` of each held-out loan under a forest of each size and depth, as `trees` and `max_depth`.
 
-    A forest averages trees that are grown independently. Each size therefore keeps the trees of the
-    size before it and grows only the additional ones, from a seed of their own.
+    Trees are grown independently and from the top, so the largest and deepest forest holds all the others.
     """
-    votes, forests = F.lit(0.0), []
-    for grown, size in pairwise([0, *sorted(set(sizes))]):
-        addition = _train(training, replace(spec, trees=size - grown, seed=spec.seed + grown))
-        held_out = addition.score(held_out, f"up_to_{size}")
-        votes += F.col(f"up_to_{size}") * (size - grown)
-        forests.append(F.struct(F.lit(size).alias("trees"), (votes / size).alias("score")))
-    return held_out.select(LABEL, F.inline(F.array(*forests)))
+    settings = list(product(sorted(set(sizes)), sorted(set(depths))))
+    with binned_loans(training, spec) as binned:
+        largest = binned.train(replace(spec, trees=max(sizes), depth=max(depths)))
+        forests = [
+            largest.reduced(size, depth) if size > 1 else binned.train(replace(spec, trees=1, depth=depth))
+            for size, depth in settings
+        ]
+    scores = [
+        F.struct(F.lit(size).alias("trees"), F.lit(depth).alias("max_depth"), forest.vote(F.lit(True)).alias("score"))
+        for (size, depth), forest in zip(settings, forests)
+    ]
+    scored = largest.encoder.transform(held_out).select(LABEL, F.array(*scores).alias("scores"))
+    return scored.select(LABEL, F.inline_outer("scores"))
 
 
 def cross_validate(
@@ -82,17 +89,16 @@ def cross_validate(
     loans = table.where(spec.can_use()).withColumn("fold", fold_number(folds))
     setting = ("trees", "max_depth", "cutoff_percent")
 
-    def count_fold(task: tuple[int, int]) -> DataFrame:
-        depth, fold = task
+    def count_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        scores = _scores_by_size(loans.where(~held_out), loans.where(held_out), replace(spec, depth=depth), sizes)
+        scores = _scores_by_setting(loans.where(~held_out), loans.where(held_out), spec, sizes, depths)
         return evaluated(
-            scores.withColumns({"max_depth": F.lit(depth), "cutoff_percent": F.explode(F.lit(list(cutoff_percents)))})
+            scores.withColumn("cutoff_percent", F.explode(F.lit(list(cutoff_percents))))
             .groupBy(*setting)
             .agg(*confusion_counts(predicts_default(cutoff=F.col("cutoff_percent") / 100)))
         )
 
-    per_fold = _side_by_side(table.sparkSession, count_fold, product(sorted(depths, reverse=True), range(folds)))
+    per_fold = _side_by_side(table.sparkSession, count_fold, range(folds))
     # Zero counts make sure that every setting has its row even if there are no loans.
     zeros = [(*chosen, 0, 0, 0, 0) for chosen in product(sizes, depths, cutoff_percents)]
     per_fold.append(literal_table(table.sparkSession, zeros, per_fold[0].schema))

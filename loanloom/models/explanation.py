@@ -5,33 +5,15 @@ value changes at every split, and the change is put down to the feature that was
 the trees, the value of the roots and the effects of all features add up to the score.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.models.forest import Forest
-from loanloom.sources.tables import literal_table
-
-_NODE_SCHEMA = "tree int, node int, value double, feature int, threshold double, left int, right int"
-
-
-def _saved_nodes(spark: SparkSession, model_path: str) -> DataFrame:
-    """The nodes of all trees, of which the spec allows only so many. A tree that drew no loan has no vote."""
-    return (
-        spark.read.parquet(f"{model_path}/trees/data")
-        .select("treeID", "nodeData.*")
-        .selectExpr(
-            "treeID AS tree",
-            "id AS node",
-            "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]) AS value",
-            "split.featureIndex AS feature",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-            "leftChild AS left",
-            "rightChild AS right",
-        )
-        .dropna(subset="value")
-    )
+from loanloom.models.trees import pick
 
 
 def explain_scores(loans: DataFrame, model_path: str) -> DataFrame:
@@ -39,35 +21,29 @@ def explain_scores(loans: DataFrame, model_path: str) -> DataFrame:
 
     The main reason is the feature that raises the score most, the first of them on a tie, and null if none does.
     """
-    spark = loans.sparkSession
-    forest = Forest.load(spark, model_path)
+    forest = Forest.load(loans.sparkSession, model_path)
     features = forest.spec.features
     if forest.spec.categories or forest.spec.missing != "drop":
         raise ValueError("only forests on complete numeric features can be explained")
-    nodes = literal_table(spark, [], _NODE_SCHEMA) if forest.model is None else _saved_nodes(spark, model_path)
-    nodes = nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-    _, node, value, feature, threshold, left, right = (column.to_numpy() for column in nodes.columns)
-    roots, width = np.flatnonzero(node == 0), len(features)
+    bins, trees, width = forest.bins, forest.trees, len(features)
 
     @F.arrow_udf("array<double>")
     def effects_of(batch: pa.Array) -> pa.Array:
-        values = batch.flatten().to_numpy().reshape(-1, width)
-        effects = np.zeros_like(values)
-        for root in roots:
-            rows, here = np.arange(len(values)), np.full(len(values), root)
-            while (splits := left[here] >= 0).any():
-                rows, here = rows[splits], here[splits]
-                child = root + np.where(values[rows, feature[here]] <= threshold[here], left[here], right[here])
-                effects[rows, feature[here]] += value[child] - value[here]
-                here = child
-        return pa.FixedSizeListArray.from_arrays(effects.ravel() / len(roots), width).cast(pa.list_(pa.float64()))
+        binned = bins.of(batch)
+        starts, effects = np.arange(0, binned.size, width), np.zeros(binned.size)
+        for tree in trees:
+            # A loan that stays in its leaf adds 0 to the first feature.
+            slots = tree.slots.clip(0).astype(np.intp)
+            for here, child in pairwise(tree.path(binned, starts)):
+                np.add.at(effects, starts + pick(slots, here), pick(tree.values, child) - pick(tree.values, here))
+        return pa.FixedSizeListArray.from_arrays(effects / len(trees), width).cast(pa.list_(pa.float64()))
 
     scored = forest.score(loans.where(forest.spec.can_use()))
     effects, largest = F.col("_effects"), F.array_max("_effects")
     reason = F.element_at(F.lit(list(features)), F.array_position(effects, largest).cast("int"))
     return scored.withColumn("_effects", effects_of(F.array(*features).cast("array<double>"))).select(
         *scored.columns,
-        F.lit(value[roots].mean() if len(roots) else None).cast("double").alias("base_score"),
+        F.lit(np.mean([tree.values[0] for tree in trees]) if trees else None).cast("double").alias("base_score"),
         F.when(largest > 0, reason).alias("main_reason"),
         *(effects[slot].alias(f"{name}_effect") for slot, name in enumerate(features)),
     )

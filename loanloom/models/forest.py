@@ -1,22 +1,35 @@
 """The random forest that predicts default, together with the preparation of its features."""
 
+import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass, replace
 from typing import Literal, Self
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import all_finite, finite_or
-from loanloom.functions.scores import DEFAULT_CUTOFF, vector_element
+from loanloom.functions.scores import DEFAULT_CUTOFF
+from loanloom.models.growing import binned_blocks, grow_trees
+from loanloom.models.trees import Bins, Tree, pick
 from loanloom.operators.categories import CategoryIndex, index_name
 from loanloom.operators.features import SEED, assemble, feature_means
 from loanloom.operators.keys import distinct_loans
 from loanloom.schema import ALL_FEATURES, CORE_FEATURES, LABEL, TEXT_FEATURES
 from loanloom.sources import storage
+from loanloom.sources.tables import literal_table
+
+# The edges of the bins are quantiles of about so many random loans, or 100 a bin. The trees learn from all loans.
+LOANS_FOR_EDGES = 10_000
+_TREE_SCHEMA = (
+    "tree int, levels array<tinyint>, weights array<double>, slots array<smallint>, spans array<int>, "
+    "sides array<boolean>"
+)
 
 
 @dataclass(frozen=True)
@@ -27,9 +40,9 @@ class ForestSpec:
     nor scores it, `mean` fills in the training mean. `balanced` gives both classes equal total weight.
     A score above `cutoff` predicts default.
 
-    MLlib draws its samples per partition and its features per pass, so these are part of the spec too.
-    Training uses `partitions` and one more for every `loans_per_partition` loans, of which MLlib caches
-    about a kilobyte each. One pass keeps at most `histogram_megabytes` of statistics in a task.
+    The last three fields lay out the work and do not change the forest. The binned loans are stored in at least
+    `partitions` files and one more for every `loans_per_partition` loans. A task keeps about
+    `histogram_megabytes` of counts at a time.
     """
 
     features: tuple[str, ...]
@@ -49,6 +62,8 @@ class ForestSpec:
             raise ValueError(f"missing must be 'drop' or 'mean', not {self.missing!r}")
         if self.trees < 1 or not 0 <= self.depth <= 30 or not 0 <= self.cutoff <= 1:
             raise ValueError("a forest needs at least one tree, a depth from 0 to 30 and a cutoff from 0 to 1")
+        if self.bins < 2:
+            raise ValueError("a forest needs at least two bins")
 
     @property
     def categories(self) -> list[str]:
@@ -71,14 +86,9 @@ PRESETS = {"numeric": NUMERIC_FOREST, "full": FULL_FOREST, "trial": TRIAL_FOREST
 NO_LOANS = "there are no loans to learn from"
 
 
-def _nominal(column: str, values: int, name: str) -> Column:
-    """The column under `name`, marked for MLlib as unordered categories numbered from 0."""
-    return F.col(column).cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
-
-
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """What was learned from the training loans to turn any loan into the vector `features`."""
+    """What was learned from the training loans to turn any loan into the array `features`."""
 
     spec: ForestSpec
     means: dict[str, float]
@@ -95,15 +105,15 @@ class FeatureEncoder:
     def arities(self) -> dict[str, int]:
         return {name: self.index.size(name) for name in self.spec.categories}
 
-    def transform(self, loans: DataFrame, arities: Mapping[str, int] | None = None) -> DataFrame:
-        """Add `features`, in which categories declare the given `arities`. The loans' own columns are unchanged."""
+    def transform(self, loans: DataFrame) -> DataFrame:
+        """Add `features`, with categories as their numbers. The loans' own columns are unchanged."""
         slots = {name: F.col(name).alias(f"_{name}") for name in self.spec.features}
         slots |= {name: finite_or(name, mean).alias(f"_{name}") for name, mean in self.means.items()}
-        for name, arity in (arities or self.arities()).items():
-            slots[name] = _nominal(index_name(name), arity, f"_{name}")
+        slots |= {name: F.col(index_name(name)).cast("double").alias(f"_{name}") for name in self.spec.categories}
         encoded = self.index.encode(loans, self.spec.categories) if self.index else loans
         prepared = encoded.select(*loans.columns, *slots.values())
-        return assemble(prepared, [f"_{name}" for name in slots]).select(*loans.columns, "features")
+        vectors = assemble(prepared, [f"_{name}" for name in self.spec.features])
+        return vectors.select(*loans.columns, vector_to_array(F.col("features")).alias("features"))
 
 
 @dataclass(frozen=True)
@@ -111,7 +121,8 @@ class Forest:
     """A trained forest with everything it needs to score loans. A loaded one has the `saved_id` of its folder."""
 
     encoder: FeatureEncoder
-    model: RandomForestClassificationModel | None
+    bins: Bins | None
+    trees: Sequence[Tree]
     saved_id: str | None = None
 
     @property
@@ -124,70 +135,119 @@ class Forest:
 
         Having none is an error. With `allow_empty` it becomes one only when a loan needs a score.
         """
-        training = loans.where(spec.can_use())
-        size, defaults = training.agg(F.count("*"), F.sum(LABEL)).first()
-        if not size and not allow_empty:
-            raise ValueError(NO_LOANS)
-        encoder = FeatureEncoder.fit(training, spec)
-        if not size:
-            return cls(encoder, None)
-        # MLlib refuses more categories than rows, which only the unused reserved number can bring about.
-        arities = {name: min(arity, size) for name, arity in encoder.arities().items()}
-        classifier = RandomForestClassifier(
-            labelCol=LABEL,
-            numTrees=spec.trees,
-            maxDepth=spec.depth,
-            maxBins=max([spec.bins, *arities.values()]),
-            seed=spec.seed,
-            # Each row remembers its node, so no level sends the trees to the tasks and walks them again.
-            cacheNodeIds=True,
-            checkpointInterval=-1,
-            maxMemoryInMB=spec.histogram_megabytes,
-        )
-        examples = (
-            encoder.transform(training, arities)
-            .repartition(spec.partitions + size // spec.loans_per_partition, "loan_id")
-            .sortWithinPartitions("loan_id")
-            .select("features", _nominal(LABEL, 2, LABEL))
-        )
-        if spec.balanced:
-            class_size = F.when(F.col(LABEL) == 1, defaults).otherwise(size - defaults)
-            examples = examples.withColumn("weight", size / 2 / class_size)
-            classifier.setWeightCol("weight")
-        # The copy leaves out the training summary, which holds the session and cannot always be serialised.
-        return cls(encoder, classifier.fit(examples).copy())
+        with binned_loans(loans, spec) as binned:
+            if binned.bins is None and not allow_empty:
+                raise ValueError(NO_LOANS)
+            return binned.train(spec)
+
+    def reduced(self, trees: int, depth: int) -> Self:
+        """The first `trees`, down to `depth`: the forest that training with those two settings gives.
+
+        A lone tree is grown by other rules, so it cannot be taken from a forest.
+        """
+        if not 1 < trees <= self.spec.trees or depth > self.spec.depth:
+            raise ValueError("a reduced forest has at least two trees and lies within the trained one")
+        encoder = replace(self.encoder, spec=replace(self.spec, trees=trees, depth=depth))
+        return Forest(encoder, self.bins, [tree.pruned(depth) for tree in self.trees[:trees]])
+
+    def vote(self, wanted: Column) -> Column:
+        """The trees' mean probability of default for the encoder's `features`; null unless `wanted`."""
+        bins, trees = self.bins, self.trees
+        if not trees:
+            return F.when(wanted, F.raise_error(F.lit(NO_LOANS)).cast("double"))
+
+        @F.arrow_udf("double")
+        def mean_vote(vectors: pa.Array) -> pa.Array:
+            binned, present = bins.of(vectors), vectors.is_valid().to_numpy(zero_copy_only=False)
+            starts, scores = np.arange(0, binned.size, binned.shape[1]), np.zeros(len(vectors))
+            scores[present] = sum(pick(tree.values, tree.leaves(binned, starts)) for tree in trees) / len(trees)
+            return pa.array(scores, mask=~present)
+
+        return mean_vote(F.when(wanted, F.col("features")))
 
     def score(self, loans: DataFrame, name: str = "score", only: Column | None = None) -> DataFrame:
         """Add the probability of default: null for unusable loans and those that do not meet `only`."""
         wanted = self.spec.can_use() if only is None else only & self.spec.can_use()
-        if self.model is None:
-            return loans.withColumn(name, F.when(wanted, F.raise_error(F.lit(NO_LOANS)).cast("double")))
-        scored = self.model.transform(self.encoder.transform(loans))
-        return scored.select(*loans.columns, F.when(wanted, vector_element("probability", 1)).alias(name))
+        encoded = self.encoder.transform(loans) if self.trees else loans
+        return encoded.select(*loans.columns, self.vote(wanted).alias(name))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in Gini impurity: highest first, ties in feature order."""
-        if self.model is None:
+        if not self.trees:
             return dict.fromkeys(self.spec.features, 0.0)
-        shares = zip(self.spec.features, self.model.featureImportances.toArray().tolist(), strict=True)
+        totals = sum(tree.importances(len(self.spec.features)) for tree in self.trees)
+        shares = zip(self.spec.features, (totals / (totals.sum() or 1)).tolist(), strict=True)
         return dict(sorted(shares, key=lambda share: -share[1]))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the trees, the spec and the fitted preparation as one new folder with an id of its own."""
         with storage.publishing(spark, path) as folder:
-            if self.model is not None:
-                self.model.save(f"{folder}/trees")
+            rows = [(number, *(array.ravel() for array in astuple(tree))) for number, tree in enumerate(self.trees)]
+            literal_table(spark, rows, _TREE_SCHEMA).write.parquet(f"{folder}/trees")
             if self.encoder.index:
                 self.encoder.index.save(f"{folder}/categories")
-            facts = {"id": uuid.uuid4().hex, "has_trees": self.model is not None, "means": self.encoder.means}
+            facts = {"id": uuid.uuid4().hex, "means": self.encoder.means, "bins": self.bins and asdict(self.bins)}
             storage.write_json(spark, f"{folder}/forest.json", facts | {"spec": asdict(self.spec)})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         stored, spec = storage.read_json(spark, f"{path}/forest.json"), saved_spec(spark, path)
+        if "bins" not in stored:
+            raise ValueError(f"the forest in {path} was saved in an earlier format and must be trained again")
         index = CategoryIndex.load(spark, f"{path}/categories") if spec.categories else None
-        model = RandomForestClassificationModel.load(f"{path}/trees") if stored["has_trees"] else None
-        return cls(FeatureEncoder(spec, stored["means"], index), model, stored["id"])
+        bins = stored["bins"] and Bins(**stored["bins"])
+        return cls(FeatureEncoder(spec, stored["means"], index), bins, list(_saved_trees(spark, path)), stored["id"])
+
+
+@dataclass(frozen=True)
+class BinnedLoans:
+    """Loans in the form that trees learn from. Without a usable loan there are neither `bins` nor `blocks`."""
+
+    encoder: FeatureEncoder
+    class_sizes: tuple[int, int]
+    bins: Bins | None = None
+    blocks: DataFrame | None = None
+
+    def train(self, spec: ForestSpec) -> Forest:
+        """Grow a forest whose spec prepares the loans as that of the encoder does."""
+        encoder = replace(self.encoder, spec=spec)
+        if self.bins is None:
+            return Forest(encoder, None, [])
+        weights = [sum(self.class_sizes) / 2 / (size or 1) if spec.balanced else 1.0 for size in self.class_sizes]
+        trees = grow_trees(self.blocks, self.bins, spec.trees, spec.depth, spec.seed, weights, spec.histogram_megabytes)
+        return Forest(encoder, self.bins, trees)
+
+
+@contextmanager
+def binned_loans(loans: DataFrame, spec: ForestSpec) -> Iterator[BinnedLoans]:
+    """All usable rows, encoded, binned and stored for as long as the block runs."""
+    training = loans.where(spec.can_use())
+    key = F.xxhash64(F.lit(spec.seed).cast("bigint"), "loan_id", *spec.features).alias("key")
+    keyed = training.select(key, LABEL, *spec.features)
+    totals = keyed.agg(F.count("*"), F.count_if(F.col(LABEL) == 1), F.approx_count_distinct("key"))
+    size, defaults, distinct = totals.first()
+    encoder = FeatureEncoder.fit(training, spec)
+    if not size:
+        yield BinnedLoans(encoder, (0, 0))
+        return
+    some = keyed.where(F.shiftrightunsigned("key", 11) / 2.0**53 * distinct < max(LOANS_FOR_EDGES, 100 * spec.bins))
+    vectors = encoder.transform(some.distinct()).select("features").toArrow()["features"].combine_chunks()
+    bins = Bins.fit(vectors, [encoder.arities().get(name) for name in spec.features], spec.bins)
+    refusal = F.raise_error(F.lit(f"{LABEL} must be 0 or 1 in every loan to learn from"))
+    label = F.when(F.col(LABEL).isin(0, 1), F.col(LABEL)).otherwise(refusal)
+    blocks = binned_blocks(encoder.transform(keyed).withColumn("label", label), bins)
+    # Every level waits for its slowest task, so each core gets the same number of files.
+    cores = loans.sparkSession.sparkContext.defaultParallelism
+    files = cores * math.ceil((spec.partitions + size // spec.loans_per_partition) / cores)
+    with storage.temporary_table(blocks.repartition(files)) as stored:
+        yield BinnedLoans(encoder, (size - defaults, defaults), bins, stored)
+
+
+def _saved_trees(spark: SparkSession, path: str) -> Iterator[Tree]:
+    stored = spark.read.schema(_TREE_SCHEMA).parquet(f"{path}/trees").toArrow().sort_by("tree").drop_columns("tree")
+    for row in zip(*stored.columns):
+        levels, weights, *splits = (cell.values.to_numpy(zero_copy_only=False) for cell in row)
+        yield Tree(levels, weights.reshape(-1, 2), *splits)
 
 
 def saved_spec(spark: SparkSession, path: str) -> ForestSpec:
