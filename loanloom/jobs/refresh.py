@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanloom.jobs.book import LoanBook
 from loanloom.jobs.summary import by_name, write_summary
-from loanloom.models.experiments import evaluate_side_by_side
+from loanloom.models.experiments import evaluate_side_by_side, score_test_side
 from loanloom.models.forest import Forest, ForestSpec
 from loanloom.operators.features import TEST, TRAIN, split_side
 from loanloom.schema import LABEL
@@ -74,9 +74,7 @@ def refresh_model(
                 "score_current": Forest.load(spark, registry.model_path(current)),
                 "score_candidate": Forest.train(table.where(~is_test), spec, allow_empty=True),
             }
-            for name, forest in forests.items():
-                table = forest.score(table, name, only=is_test)
-            scores = storage.materialize(table.drop(*spec.features), f"{folder}/scores")
+            scores = storage.materialize(score_test_side(table, forests).drop(*spec.features), f"{folder}/scores")
         candidate = registry.add(forests["score_candidate"], book.read())
         metrics = by_name(evaluate_side_by_side(scores, list(forests)), "model")
         old_auc, new_auc = (metrics.get(name, {}).get("auc") for name in forests)

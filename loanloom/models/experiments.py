@@ -37,6 +37,17 @@ def _side_by_side(spark: SparkSession, work: Callable[[Task], Outcome], tasks: I
         return [future.result() for future in futures]
 
 
+def score_test_side(loans: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
+    """Add, under each name, that forest's scores for the test side of a stored table's `split`.
+
+    The training side passes by, so that it is neither encoded nor sent to the trees.
+    """
+    test = loans.where(F.col("split") == TEST)
+    for name, forest in forests.items():
+        test = forest.score(test, name)
+    return test.unionByName(loans.where(F.col("split") == TRAIN), allowMissingColumns=True)
+
+
 def score_held_out(table: DataFrame, specs: Mapping[str, ForestSpec]) -> DataFrame:
     """Add the `split` and, under each given name, that forest's scores for the test side."""
     loans = table.withColumn("split", split_side())

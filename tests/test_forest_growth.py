@@ -15,7 +15,9 @@ from loanloom.models.experiments import cross_validate
 from loanloom.models.forest import Forest, ForestSpec
 from loanloom.models.trees import Bins
 from loanloom.operators.features import assemble
-from tests.rows import frame, loan
+from loanloom.plans.catalog import QUERIES
+from loanloom.schema import CORE_FEATURES
+from tests.rows import delivery, frame, line, listed, loan, submission, write_tables
 
 SPEC = ForestSpec(("f0", "f1", "f2"), trees=6, depth=4)
 
@@ -44,6 +46,35 @@ def grown(monkeypatch):
     return calls
 
 
+@pytest.fixture
+def scored(monkeypatch):
+    """The number of loans in every table that a forest is asked to score."""
+    sizes, score = [], Forest.score
+
+    def watched(self, loans, *rest, **named):
+        sizes.append(loans.count())
+        return score(self, loans, *rest, **named)
+
+    monkeypatch.setattr(Forest, "score", watched)
+    return sizes
+
+
+@pytest.fixture(scope="module")
+def tables(tmp_path_factory):
+    """A book, a delivery and a submission in which every feature tells the label, so that one split is enough."""
+
+    def telling(n):
+        return dict.fromkeys([*CORE_FEATURES, "is_default"], n % 2)
+
+    return write_tables(
+        tmp_path_factory.mktemp("telling"),
+        loans=[loan(n, **telling(n)) for n in range(60)],
+        loan_lines=delivery(1, *(line(n, **telling(n)) for n in range(100, 140))),
+        loan_files=[listed(1)],
+        loan_applications=[submission(1, 1, **telling(1))],
+    )
+
+
 @pytest.mark.parametrize("balanced", [False, True])
 def test_a_tree_without_chance_equals_that_of_mllib(spark, balanced):
     rows = _book(3000)
@@ -92,3 +123,9 @@ def test_a_search_grows_one_forest_per_fold(spark, grown):
     found = cross_validate(frame(spark, "loans", _book()), SPEC, sizes=[2, 4], depths=[1, 2], cutoff_percents=[50])
     assert [row.loans for row in found.collect()] == [600] * 4
     assert grown == [(4, 2)] * 3
+
+
+def test_a_refresh_scores_only_its_test_loans(spark, tables, grown, scored):
+    found = QUERIES["model_refresh_job"](spark, tables)
+    assert found.count() == 100 and grown == [(100, 10)] * 2
+    assert scored == [found.where("split = 'test'").count()] * 2
