@@ -129,3 +129,8 @@ def test_a_refresh_scores_only_its_test_loans(spark, tables, grown, scored):
     found = QUERIES["model_refresh_job"](spark, tables)
     assert found.count() == 100 and grown == [(100, 10)] * 2
     assert scored == [found.where("split = 'test'").count()] * 2
+
+
+def test_tuned_decisions_take_one_forest_per_fold_and_the_chosen_one(spark, tables, grown):
+    (found,) = QUERIES["tuned_decisions_job"](spark, tables).collect()
+    assert found.decision == "decline" and grown == [(100, 10)] * 3 + [(found.trees, found.max_depth)]
