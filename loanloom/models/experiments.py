@@ -53,9 +53,7 @@ def score_held_out(table: DataFrame, specs: Mapping[str, ForestSpec]) -> DataFra
     loans = table.withColumn("split", split_side())
     training = loans.where(F.col("split") == TRAIN)
     forests = _side_by_side(table.sparkSession, lambda spec: _train(training, spec), specs.values())
-    for name, forest in zip(specs, forests):
-        loans = forest.score(loans, name, only=F.col("split") == TEST)
-    return loans
+    return score_test_side(loans, dict(zip(specs, forests)))
 
 
 def evaluate_side_by_side(scores: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -134,3 +134,9 @@ def test_a_refresh_scores_only_its_test_loans(spark, tables, grown, scored):
 def test_tuned_decisions_take_one_forest_per_fold_and_the_chosen_one(spark, tables, grown):
     (found,) = QUERIES["tuned_decisions_job"](spark, tables).collect()
     assert found.decision == "decline" and grown == [(100, 10)] * 3 + [(found.trees, found.max_depth)]
+
+
+def test_a_comparison_of_presets_scores_only_its_test_loans(spark, tables, grown, scored):
+    found = QUERIES["forest_preset_comparison"](spark, tables)
+    assert found.count() == 60 and sorted(grown) == [(50, 5), (100, 10)]
+    assert scored == [found.where("split = 'test'").count()] * 2
