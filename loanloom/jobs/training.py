@@ -11,7 +11,7 @@ from loanloom.functions.dates import month_label, parse_date
 from loanloom.functions.numbers import all_finite, format_percent
 from loanloom.functions.scores import predicts_default
 from loanloom.jobs.summary import by_name, write_summary
-from loanloom.models.experiments import evaluate_side_by_side, score_held_out
+from loanloom.models.experiments import evaluate_side_by_side, score_held_out, score_test_side
 from loanloom.models.forest import Forest, ForestSpec, modelling_table
 from loanloom.models.logistic import Logistic
 from loanloom.operators.features import TEST, TRAIN, drop_incomplete, split_side
@@ -52,7 +52,7 @@ def evaluate_forest(
         row_count, left_out = table.agg(F.sum("copies"), F.count_if(~F.col("usable"))).first()
         loans, is_test = table.where("usable").withColumn("split", split_side()), F.col("split") == TEST
         forest = Forest.train(loans.where(F.col("split") == TRAIN), spec, allow_empty=True)
-        scores = forest.score(loans, only=is_test).select("loan_id", "user_id", LABEL, "split", "score")
+        scores = score_test_side(loans, {"score": forest}).select("loan_id", "user_id", LABEL, "split", "score")
         scores = scores.withColumn("prediction", predicts_default(cutoff=spec.cutoff).cast("int"))
         scores = storage.materialize(scores, f"{folder}/scores")
         scores.where(F.col("prediction") == 1).write.parquet(f"{folder}/predicted_defaulters")

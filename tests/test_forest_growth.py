@@ -140,3 +140,9 @@ def test_a_comparison_of_presets_scores_only_its_test_loans(spark, tables, grown
     found = QUERIES["forest_preset_comparison"](spark, tables)
     assert found.count() == 60 and sorted(grown) == [(50, 5), (100, 10)]
     assert scored == [found.where("split = 'test'").count()] * 2
+
+
+def test_an_evaluation_scores_only_its_test_loans(spark, tables, grown, scored):
+    found = QUERIES["default_forest_numeric_job"](spark, tables)
+    assert found.count() == 60 and grown == [(100, 10)]
+    assert scored == [found.where("split = 'test'").count()]
