@@ -146,3 +146,9 @@ def test_an_evaluation_scores_only_its_test_loans(spark, tables, grown, scored):
     found = QUERIES["default_forest_numeric_job"](spark, tables)
     assert found.count() == 60 and grown == [(100, 10)]
     assert scored == [found.where("split = 'test'").count()]
+
+
+def test_reasons_come_from_one_full_forest(spark, tables, grown):
+    (found,) = QUERIES["application_score_reasons"](spark, tables).collect()
+    assert found.score == 1 and grown == [(100, 10)]
+    assert found.base_score + sum(found[f"{name}_effect"] for name in CORE_FEATURES) == pytest.approx(1, abs=1e-12)
