@@ -152,3 +152,8 @@ def test_reasons_come_from_one_full_forest(spark, tables, grown):
     (found,) = QUERIES["application_score_reasons"](spark, tables).collect()
     assert found.score == 1 and grown == [(100, 10)]
     assert found.base_score + sum(found[f"{name}_effect"] for name in CORE_FEATURES) == pytest.approx(1, abs=1e-12)
+
+
+def test_the_stream_decides_with_one_full_forest(spark, tables, grown):
+    (found,) = QUERIES["stream_application_decisions"](spark, tables).collect()
+    assert (found.score, found.decision) == (1, "decline") and grown == [(100, 10)]
