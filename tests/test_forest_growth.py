@@ -157,3 +157,8 @@ def test_reasons_come_from_one_full_forest(spark, tables, grown):
 def test_the_stream_decides_with_one_full_forest(spark, tables, grown):
     (found,) = QUERIES["stream_application_decisions"](spark, tables).collect()
     assert (found.score, found.decision) == (1, "decline") and grown == [(100, 10)]
+
+
+def test_importances_come_from_one_full_forest(spark, tables, grown):
+    found = QUERIES["forest_feature_importances"](spark, tables).collect()
+    assert sum(row.importance for row in found) == pytest.approx(1) and grown == [(100, 10)]
