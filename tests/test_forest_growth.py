@@ -162,3 +162,8 @@ def test_the_stream_decides_with_one_full_forest(spark, tables, grown):
 def test_importances_come_from_one_full_forest(spark, tables, grown):
     found = QUERIES["forest_feature_importances"](spark, tables).collect()
     assert sum(row.importance for row in found) == pytest.approx(1) and grown == [(100, 10)]
+
+
+def test_applications_are_decided_by_one_full_forest(spark, tables, grown):
+    (found,) = QUERIES["application_decisions"](spark, tables).collect()
+    assert (found.score, found.decision) == (1, "decline") and grown == [(100, 10)]
