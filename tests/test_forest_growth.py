@@ -167,3 +167,9 @@ def test_importances_come_from_one_full_forest(spark, tables, grown):
 def test_applications_are_decided_by_one_full_forest(spark, tables, grown):
     (found,) = QUERIES["application_decisions"](spark, tables).collect()
     assert (found.score, found.decision) == (1, "decline") and grown == [(100, 10)]
+
+
+def test_a_comparison_of_policies_scores_only_its_test_loans(spark, tables, grown, scored):
+    found = QUERIES["missing_policy_comparison"](spark, tables)
+    assert found.count() == 60 and grown == [(50, 5)] * 2
+    assert scored == [found.where("split = 'test'").count()] * 2
