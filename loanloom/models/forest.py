@@ -209,13 +209,17 @@ class BinnedLoans:
     blocks: DataFrame | None = None
 
     def train(self, spec: ForestSpec) -> Forest:
-        """Grow a forest whose spec prepares the loans as that of the encoder does."""
-        encoder = replace(self.encoder, spec=spec)
+        """Grow a forest whose spec prepares the loans as that of the encoder does. It may use fewer features."""
+        means = {name: mean for name, mean in self.encoder.means.items() if name in spec.features}
+        encoder = replace(self.encoder, spec=spec, means=means)
         if self.bins is None:
             return Forest(encoder, None, [])
         weights = [sum(self.class_sizes) / 2 / (size or 1) if spec.balanced else 1.0 for size in self.class_sizes]
-        trees = grow_trees(self.blocks, self.bins, spec.trees, spec.depth, spec.seed, weights, spec.histogram_megabytes)
-        return Forest(encoder, self.bins, trees)
+        slots = [self.encoder.spec.features.index(name) for name in spec.features]
+        trees = grow_trees(
+            self.blocks, self.bins, spec.trees, spec.depth, slots, spec.seed, weights, spec.histogram_megabytes
+        )
+        return Forest(encoder, self.bins.only(slots), trees)
 
 
 @contextmanager

@@ -8,7 +8,7 @@ and its node from the splits so far. Counts are whole numbers, so the trees do n
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched, groupby
 
 import numpy as np
@@ -57,15 +57,17 @@ def _random(seed: int, *place: int) -> np.random.Generator:
     return np.random.default_rng(np.random.SeedSequence(seed % 2**64, spawn_key=place))
 
 
-def _open_parcels(trees: Sequence[Tree], level: int, bins: Bins, seed: int, megabytes: int) -> Iterator[_Parcel]:
-    """The nodes of a level that hold both labels. Each draws the root of the features; a lone tree takes them all."""
-    features, widths = len(bins.widths), np.array(bins.widths)
+def _open_parcels(
+    trees: Sequence[Tree], level: int, bins: Bins, slots: Sequence[int], seed: int, megabytes: int
+) -> Iterator[_Parcel]:
+    """The nodes of a level that hold both labels. Of n `slots` each draws the root of n; a lone tree takes all."""
+    features, widths = len(slots), np.array(bins.widths)
     drawn = math.ceil(math.sqrt(features)) if len(trees) > 1 else features
     most = max(1, megabytes * 2**20 // (drawn * int(widths.max()) * 16))
     for number, tree in enumerate(trees):
         nodes = np.flatnonzero((tree.levels == level) & tree.weights.all(axis=1))
         order = _random(seed, number, level).random((len(nodes), features)).argsort()
-        candidates = np.sort(order[:, :drawn]).astype(np.int16)
+        candidates = np.int16(slots)[np.sort(order[:, :drawn])]
         for first in range(0, len(nodes), most):
             some = slice(first, first + most)
             yield _Parcel(number, nodes[some], candidates[some], int(widths[candidates[some]].max()))
@@ -161,18 +163,25 @@ def _deepened(tree: Tree, nodes: np.ndarray, found: Sequence[Row], bins: Bins) -
 
 
 def grow_trees(
-    blocks: DataFrame, bins: Bins, size: int, depth: int, seed: int, class_weights: Sequence[float], megabytes: int
+    blocks: DataFrame,
+    bins: Bins,
+    size: int,
+    depth: int,
+    slots: Sequence[int],
+    seed: int,
+    class_weights: Sequence[float],
+    megabytes: int,
 ) -> list[Tree]:
     """`size` trees, each on a bootstrap sample of all the stored `binned_blocks`; a lone tree takes each loan once.
 
-    A task holds the blocks of its partition and about `megabytes` of counts at a time. A tree that drew no loan
-    has no vote and is left out.
+    The trees use the features in `slots`, and number them in that order. A task holds the blocks of its partition
+    and about `megabytes` of counts at a time. A tree that drew no loan has no vote and is left out.
     """
     root = Tree(np.zeros(1, np.int8), np.ones((1, 2)), np.int16([LEAF]), np.zeros(1, np.int32), np.zeros(0, bool))
     trees = [root] * size
     # The first level also weighs the roots, so even trees without a split need it.
     for level in range(max(depth, 1)):
-        parcels = list(_open_parcels(trees, level, bins, seed, megabytes))
+        parcels = list(_open_parcels(trees, level, bins, slots, seed, megabytes))
         if not parcels:
             break
         found = sorted(_best_splits(blocks, trees, parcels, bins, seed, class_weights).collect())
@@ -180,4 +189,6 @@ def grow_trees(
             rows = list(group)
             nodes = np.concatenate([parcels[row.parcel].nodes for row in rows])
             trees[number] = _deepened(trees[number], nodes, rows, bins)
-    return [tree.pruned(depth) for tree in trees if tree.weights[0].any()]
+    numbers = np.full(len(bins.widths) + 1, LEAF, np.int16)
+    numbers[list(slots)] = range(len(slots))
+    return [replace(tree, slots=numbers[tree.slots]).pruned(depth) for tree in trees if tree.weights[0].any()]

@@ -51,6 +51,9 @@ class Bins:
     def dtype(self) -> np.dtype:
         return np.min_scalar_type(max(self.widths) - 1)
 
+    def only(self, slots: Sequence[int]) -> Self:
+        return Bins([self.edges[slot] for slot in slots], [self.widths[slot] for slot in slots])
+
     def of(self, vectors: pa.Array) -> np.ndarray:
         """One row of bin numbers for each vector that is not null."""
         values = vectors.flatten().to_numpy().reshape(-1, len(self.widths))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.scores import vector_element
 from loanloom.models import forest
-from loanloom.models.experiments import cross_validate
+from loanloom.models.experiments import cross_validate, eliminate_features
 from loanloom.models.forest import Forest, ForestSpec
 from loanloom.models.trees import Bins
 from loanloom.operators.features import assemble
@@ -173,3 +173,12 @@ def test_a_comparison_of_policies_scores_only_its_test_loans(spark, tables, grow
     found = QUERIES["missing_policy_comparison"](spark, tables)
     assert found.count() == 60 and grown == [(50, 5)] * 2
     assert scored == [found.where("split = 'test'").count()] * 2
+
+
+def test_elimination_bins_the_loans_once(spark, monkeypatch, grown):
+    calls, pack = [], forest.binned_blocks
+    monkeypatch.setattr(forest, "binned_blocks", lambda *given: calls.append(given) or pack(*given))
+    loans = frame(spark, "loans", [row | {"is_default": int(row["f2"] > 4)} for row in _book()])
+    last = max(eliminate_features(loans, SPEC, steps=3, drop_per_step=1).collect())
+    assert (last.features, last.auc) == ("f2", 1)
+    assert len(calls) == 1 and grown == [(6, 4)] * 3
