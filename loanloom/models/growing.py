@@ -15,10 +15,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
+from loanloom.models.routing import Router
 from loanloom.models.trees import LEAF, Bins, Tree, gini_decrease, pick
 
 # Enough loans that NumPy's cost per call does not matter, and few enough for the processor's cache.
-BATCHES_PER_BLOCK = 2
+BATCHES_PER_BLOCK = 4
+# Up to so many nodes, masking whole features is faster than looking up the features of each loan.
+FEW_NODES = 4
+# Two features are counted in one step, by their pairs of bins, if that takes no more counts than this.
+PAIRED_COUNTS = 2**15
 _SPLIT_SCHEMA = "parcel int, slots binary, children binary, sides binary"
 # How often a loan is drawn, by the upper 16 bits of its hash: Poisson with mean 1, as in a bootstrap sample.
 _DRAWS = np.searchsorted(
@@ -36,21 +41,41 @@ class _Parcel:
     candidates: np.ndarray
     width: int
 
+    @property
+    def paired(self) -> bool:
+        return len(self.nodes) * 2 * self.width**2 <= PAIRED_COUNTS
+
+    @property
+    def span(self) -> int:
+        """The counts that one histogram has for a node and a label."""
+        return self.width**2 if self.paired else self.width
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The histograms and the counts of each. Loans in other nodes are counted in a spare place at the end."""
+        nodes, drawn = self.candidates.shape
+        return math.ceil(drawn / 2) if self.paired else drawn, (nodes + 1) * 2 * self.span
+
 
 def binned_blocks(examples: DataFrame, bins: Bins) -> DataFrame:
-    """Rows of a hash `key`, a `label` of 0 or 1 and a `features` array, packed into blocks with the features binned."""
+    """Rows of a hash `key`, a `label` of 0 or 1 and a `features` array, packed into blocks with the features binned.
+
+    A block holds its number of `repaid` loans, which come before its defaults, and its `bins` feature by feature.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(batches, BATCHES_PER_BLOCK):
-            keys, labels, vectors = (column.combine_chunks() for column in pa.Table.from_batches(some).columns)
+        parts = ((rows["key"].to_numpy(), rows["label"].to_numpy(), bins.of(rows["features"]).T) for rows in batches)
+        for some in batched(parts, BATCHES_PER_BLOCK):
+            keys, labels, binned = map(np.hstack, zip(*some))
+            order = (labels == 1).argsort(kind="stable")
             block = {
-                "keys": keys.to_numpy().astype(np.uint32),
-                "labels": labels.to_numpy().astype(np.uint8),
-                "bins": bins.of(vectors),
+                "keys": keys[order].astype(np.uint32).tobytes(),
+                "repaid": np.count_nonzero(labels == 0),
+                "bins": binned.take(order, axis=1).tobytes(),
             }
-            yield pa.record_batch({name: [array.tobytes()] for name, array in block.items()})
+            yield pa.RecordBatch.from_pylist([block])
 
-    return examples.select("key", "label", "features").mapInArrow(pack, "keys binary, labels binary, bins binary")
+    return examples.select("key", "label", "features").mapInArrow(pack, "keys binary, repaid bigint, bins binary")
 
 
 def _random(seed: int, *place: int) -> np.random.Generator:
@@ -73,24 +98,83 @@ def _open_parcels(
             yield _Parcel(number, nodes[some], candidates[some], int(widths[candidates[some]].max()))
 
 
-def _count(blocks: Sequence[Sequence[np.ndarray]], tree: Tree, parcel: _Parcel, mixer: int | None) -> np.ndarray:
-    """The drawn loans by candidate, node, label and bin. Without a `mixer`, the tree draws every loan once."""
-    nodes, drawn = parcel.candidates.shape
-    # Loans in other nodes are counted in a spare place at the end.
-    places = np.full(len(tree.slots), nodes * 2)
-    places[parcel.nodes] = np.arange(nodes) * 2
-    candidates = np.zeros((drawn, len(tree.slots)), np.intp)
-    candidates[:, parcel.nodes] = parcel.candidates.T
-    counts = np.zeros((drawn, (nodes + 1) * 2 * parcel.width), np.uint32)
-    for keys, labels, binned in blocks:
-        hashes = keys * np.uint32(mixer) if mixer else np.full_like(keys, _DRAWN_FROM)
-        rows = np.flatnonzero(hashes >= _DRAWN_FROM)
-        times, starts = pick(_DRAWS, pick(hashes, rows) >> 16).astype(np.uint32), rows * binned.shape[1]
-        here = tree.leaves(binned, starts)
-        cells = (pick(places, here) + pick(labels, rows)) * parcel.width
-        for slots, histogram in zip(candidates, counts):
-            np.add.at(histogram, cells + pick(binned, pick(slots, here) + starts), times)
-    return counts[:, : nodes * 2 * parcel.width]
+class _Tally:
+    """A task's counts for one parcel. Without a `mixer`, the tree draws every loan once."""
+
+    def __init__(self, parcel: _Parcel, tree: Tree, exits: np.ndarray, mixer: int | None):
+        self.parcel, self.tree, self.exits, self.mixer = parcel, tree, exits, mixer
+        self.top = int(tree.levels[exits].max())
+        self.counts = np.zeros(parcel.shape, np.uint32)
+        nodes, drawn = parcel.candidates.shape
+        places, candidates = np.full(len(tree.slots), nodes), np.zeros((drawn, len(tree.slots)), np.intp)
+        places[parcel.nodes], candidates[:, parcel.nodes] = range(nodes), parcel.candidates.T
+        # If the top is the whole tree, the turns of a loan stand for its node.
+        known = exits if self.top == tree.depth else slice(None)
+        self.candidates = np.ascontiguousarray(candidates[:, known])
+        self.cells = (places[known] * 2 * parcel.span).astype(np.min_scalar_type(parcel.shape[1]))
+
+    def _masked(self, binned: np.ndarray, turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every loan, where the counts of its node begin, and its bin in each of that node's candidates."""
+        cells = np.zeros(len(turns), self.cells.dtype)
+        values = np.zeros((len(self.candidates), len(turns)), binned.dtype)
+        for turn, (cell, slots) in enumerate(zip(self.cells, self.candidates.T)):
+            here, own = (turns == turn).view(np.uint8), binned[slots]
+            own *= here
+            values |= own
+            cells += here * cell
+        return cells, values
+
+    def _looked_up(self, binned: np.ndarray, turns: np.ndarray, loans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_masked`, for some `loans` and at a cost that does not depend on the number of nodes."""
+        here = pick(turns, loans).astype(np.intp)
+        if self.top < self.tree.depth:
+            here = self.tree.descend(binned, loans, pick(self.exits, here), self.top)
+        values, places = np.empty((len(self.candidates), len(loans)), binned.dtype), np.empty_like(loans)
+        for starts, found in zip(self.candidates * binned.shape[1], values):
+            starts.take(here, out=places, mode="wrap")
+            places += loans
+            binned.take(places, out=found, mode="wrap")
+        return pick(self.cells, here), values
+
+    def add(self, keys: np.ndarray, repaid: int, binned: np.ndarray, turns: np.ndarray) -> None:
+        """Count the loans of a block, given their `turns` in the top of the tree."""
+        hashes = keys * np.uint32(self.mixer) if self.mixer else np.full_like(keys, _DRAWN_FROM)
+        if self.top == self.tree.depth and len(self.exits) <= FEW_NODES:
+            cells, values = self._masked(binned, turns)
+        else:
+            loans = np.flatnonzero(hashes >= _DRAWN_FROM)
+            hashes, repaid = pick(hashes, loans), loans.searchsorted(repaid)
+            cells, values = self._looked_up(binned, turns, loans)
+        times = pick(_DRAWS, hashes >> 16).astype(np.uint32)
+        cells[repaid:] += self.parcel.span
+        if self.parcel.paired:
+            pairs = values[::2] * np.uint16(self.parcel.width)
+            pairs[: len(values) // 2] += values[1::2]
+            values = pairs
+        for histogram, found in zip(self.counts, values):
+            np.add.at(histogram, (cells + found).astype(np.intp), times)
+
+    def result(self) -> np.ndarray:
+        """The drawn loans by candidate, node, label and bin."""
+        (nodes, drawn), width = self.parcel.candidates.shape, self.parcel.width
+        counts = self.counts[:, : nodes * 2 * self.parcel.span]
+        if not self.parcel.paired:
+            return counts
+        pairs = counts.reshape(len(counts), -1, width, width)
+        singles = np.stack([pairs.sum(axis, np.uint32) for axis in (3, 2)], axis=1)
+        return singles.reshape(2 * len(counts), -1)[:drawn]
+
+
+def _sweeps(parcels: Sequence[_Parcel], megabytes: int) -> Iterator[range]:
+    """The numbers of the parcels, in runs whose counts fit in `megabytes` together. A larger parcel runs alone."""
+    first, held = 0, 0
+    for number, parcel in enumerate(parcels):
+        size = 4 * math.prod(parcel.shape)
+        if held and held + size > megabytes * 2**20:
+            yield range(first, number)
+            first, held = number, 0
+        held += size
+    yield range(first, len(parcels))
 
 
 def _choose(counts: np.ndarray, parcel: _Parcel, bins: Bins, class_weights: Sequence[float]) -> dict[str, np.ndarray]:
@@ -124,17 +208,30 @@ def _best_splits(
     bins: Bins,
     seed: int,
     class_weights: Sequence[float],
+    megabytes: int,
 ) -> DataFrame:
     """One row per parcel with the splits of its nodes, chosen on the counts of all loans."""
-    mixers = [2 * int(_random(seed, tree).integers(2**31)) + 1 for tree in range(len(trees))]
+    mixers = [2 * int(_random(seed, n).integers(2**31)) + 1 for n in range(len(trees))] if len(trees) > 1 else [None]
+    sweeps = [(run, Router([trees[parcels[n].tree] for n in run])) for run in _sweeps(parcels, megabytes)]
+
+    def unpack(block: dict[str, bytes | int]) -> tuple[np.ndarray, int, np.ndarray]:
+        binned = np.frombuffer(block["bins"], bins.dtype).reshape(len(bins.widths), -1)
+        return np.frombuffer(block["keys"], np.uint32), block["repaid"], binned
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = (np.uint32, np.uint8, (bins.dtype, (len(bins.widths),)))
-        own = [list(map(np.frombuffer, block.values(), types)) for batch in batches for block in batch.to_pylist()]
-        for number, parcel in enumerate(parcels if own else []):
-            counts = _count(own, trees[parcel.tree], parcel, mixers[parcel.tree] if len(trees) > 1 else None)
-            packed = pa.compress(counts.tobytes(), "zstd", asbytes=True)
-            yield pa.record_batch({"parcel": pa.array([number], pa.int32()), "counts": [packed]})
+        own = [unpack(block) for batch in batches for block in batch.to_pylist()]
+        for run, router in sweeps if own else []:
+            tallies = [
+                _Tally(parcels[number], tree, exits, mixers[parcels[number].tree])
+                for number, tree, exits in zip(run, router.trees, router.exits)
+            ]
+            # All trees visit a block while it is in the processor's cache.
+            for keys, repaid, binned in own:
+                for tally, turns in zip(tallies, router.turns(binned)):
+                    tally.add(keys, repaid, binned, turns)
+            for number, tally in zip(run, tallies):
+                packed = pa.compress(tally.result().tobytes(), "zstd", asbytes=True)
+                yield pa.record_batch({"parcel": pa.array([number], pa.int32()), "counts": [packed]})
 
     def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcel = parcels[key[0].as_py()]
@@ -184,7 +281,7 @@ def grow_trees(
         parcels = list(_open_parcels(trees, level, bins, slots, seed, megabytes))
         if not parcels:
             break
-        found = sorted(_best_splits(blocks, trees, parcels, bins, seed, class_weights).collect())
+        found = sorted(_best_splits(blocks, trees, parcels, bins, seed, class_weights, megabytes).collect())
         for number, group in groupby(found, lambda row: parcels[row.parcel].tree):
             rows = list(group)
             nodes = np.concatenate([parcels[row.parcel].nodes for row in rows])

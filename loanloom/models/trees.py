@@ -95,25 +95,38 @@ class Tree:
         """Each node's share of defaults."""
         return self.weights[:, 1] / self.weights.sum(axis=1)
 
+    @cached_property
+    def left(self) -> np.ndarray:
+        """Each node's left child, which the right one follows. A leaf has itself."""
+        splits = self.slots != LEAF
+        return np.where(splits, 2 * splits.cumsum() - 1, np.arange(len(splits)))
+
     @cached_property
     def _routes(self) -> tuple[np.ndarray, ...]:
         splits = self.slots != LEAF
-        left = np.where(splits, 2 * splits.cumsum() - 1, np.arange(len(splits)))
         first_side = np.where(splits, self.spans.cumsum() - self.spans, len(self.sides))
         # A leaf reads the root's feature and sends all its bins left, which is back to itself.
         slots = np.where(splits, self.slots, self.slots[0]).astype(np.intp)
-        return slots, left, first_side, np.pad(self.sides, (0, self.spans[0]))
+        return slots, first_side, np.pad(self.sides, (0, self.spans[0]))
+
+    def descend(self, binned: np.ndarray, loans: np.ndarray, nodes: np.ndarray, level: int) -> np.ndarray:
+        """The leaves of the `loans`, columns of `binned`, that have come to `nodes` after `level` levels."""
+        slots, first_side, sides = self._routes
+        for _ in range(level, self.depth):
+            side = pick(first_side, nodes) + pick(binned, pick(slots * binned.shape[1], nodes) + loans)
+            nodes = pick(self.left, nodes) + pick(sides, side)
+        return nodes
 
     def path(self, binned: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
         """Level by level, the nodes of the loans whose rows begin at `starts`. A loan in a leaf stays there.
 
         The root, which all loans share, comes as a single number.
         """
-        slots, left, first_side, sides = self._routes
+        slots, first_side, sides = self._routes
         yield (nodes := np.intp(0))
         for _ in range(self.depth):
             side = pick(first_side, nodes) + pick(binned, pick(slots, nodes) + starts)
-            yield (nodes := pick(left, nodes) + pick(sides, side))
+            yield (nodes := pick(self.left, nodes) + pick(sides, side))
 
     def leaves(self, binned: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return deque(self.path(binned, starts), maxlen=1).pop()
