@@ -5,7 +5,7 @@ value changes at every split, and the change is put down to the feature that was
 the trees, the value of the roots and the effects of all features add up to the score.
 """
 
-from itertools import pairwise
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.models.forest import Forest
-from loanloom.models.trees import pick
+from loanloom.models.routing import Router
+from loanloom.models.trees import LEAF, Tree
+
+
+def _effects(tree: Tree, features: int) -> np.ndarray:
+    """For each node, what every feature has added to the value on the way there."""
+    effects, splits = np.zeros((len(tree.slots), features)), np.flatnonzero(tree.slots != LEAF)
+    for level in range(tree.depth):
+        children = np.flatnonzero(tree.levels == level + 1)
+        parents = splits[(children - 1) // 2]
+        effects[children] = effects[parents]
+        effects[children, tree.slots[parents]] += tree.values[children] - tree.values[parents]
+    return effects
+
+
+class _Explainer:
+    """A loan's leaf settles its whole path, so a task sums up each path once and then looks the loans up."""
+
+    def __init__(self, forest: Forest):
+        self.bins, self.router, self.width = forest.bins, Router(forest.trees), len(forest.spec.features)
+
+    @cached_property
+    def _tables(self) -> list[np.ndarray]:
+        return [_effects(tree, self.width) for tree in self.router.trees]
+
+    def effects(self, vectors: pa.Array) -> pa.Array:
+        """Each feature's effect on each vector, averaged over the trees."""
+        totals = np.zeros((len(vectors), self.width))
+        for table, leaves in zip(self._tables, self.router.leaves(self.bins.of(vectors).T)):
+            totals += table.take(leaves, axis=0)
+        means = pa.FixedSizeListArray.from_arrays(totals.ravel() / len(self._tables), self.width)
+        return means.cast(pa.list_(pa.float64()))
 
 
 def explain_scores(loans: DataFrame, model_path: str) -> DataFrame:
@@ -25,25 +56,19 @@ def explain_scores(loans: DataFrame, model_path: str) -> DataFrame:
     features = forest.spec.features
     if forest.spec.categories or forest.spec.missing != "drop":
         raise ValueError("only forests on complete numeric features can be explained")
-    bins, trees, width = forest.bins, forest.trees, len(features)
+    explainer = _Explainer(forest)
+    base_score = np.mean([tree.values[0] for tree in forest.trees]) if forest.trees else None
 
     @F.arrow_udf("array<double>")
     def effects_of(batch: pa.Array) -> pa.Array:
-        binned = bins.of(batch)
-        starts, effects = np.arange(0, binned.size, width), np.zeros(binned.size)
-        for tree in trees:
-            # A loan that stays in its leaf adds 0 to the first feature.
-            slots = tree.slots.clip(0).astype(np.intp)
-            for here, child in pairwise(tree.path(binned, starts)):
-                np.add.at(effects, starts + pick(slots, here), pick(tree.values, child) - pick(tree.values, here))
-        return pa.FixedSizeListArray.from_arrays(effects / len(trees), width).cast(pa.list_(pa.float64()))
+        return explainer.effects(batch)
 
     scored = forest.score(loans.where(forest.spec.can_use()))
     effects, largest = F.col("_effects"), F.array_max("_effects")
     reason = F.element_at(F.lit(list(features)), F.array_position(effects, largest).cast("int"))
     return scored.withColumn("_effects", effects_of(F.array(*features).cast("array<double>"))).select(
         *scored.columns,
-        F.lit(np.mean([tree.values[0] for tree in trees]) if trees else None).cast("double").alias("base_score"),
+        F.lit(base_score).cast("double").alias("base_score"),
         F.when(largest > 0, reason).alias("main_reason"),
         *(effects[slot].alias(f"{name}_effect") for slot, name in enumerate(features)),
     )

@@ -1,9 +1,12 @@
 """The shortcuts that make forests fast give what plain walking and counting give. All loans are made up."""
 
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from loanloom.models import growing, routing
+from loanloom.models import explanation, forest, growing, routing
 from loanloom.models.trees import LEAF, Bins, Tree
 
 FEATURES = ("f0", "f1", "f2", "f3", "f4")
@@ -70,3 +73,20 @@ def test_a_tally_equals_counting_loan_by_loan(monkeypatch, mixer, paired_counts)
 def test_parcels_are_counted_together_only_as_far_as_their_counts_fit():
     parcels = [growing._Parcel(0, np.arange(nodes), np.zeros((nodes, 4)), 32) for nodes in (511, 511, 511, 4000, 511)]
     assert [list(run) for run in growing._sweeps(parcels, 1)] == [[0, 1], [2], [3], [4]]
+
+
+def _model():
+    return forest.Forest(forest.FeatureEncoder(forest.ForestSpec(FEATURES, len(TREES), 11), {}, None), BINS, TREES)
+
+
+def test_effects_are_summed_once_per_tree_and_equal_those_along_each_path(monkeypatch):
+    summed, effects = [], explanation._effects
+    monkeypatch.setattr(explanation, "_effects", lambda tree, width: summed.append(tree) or effects(tree, width))
+    expected = np.zeros(LOANS.shape)
+    for tree in TREES:
+        for own, bins in zip(expected, LOANS):
+            for node, child in pairwise(_path(tree, bins)):
+                own[tree.slots[node]] += (tree.values[child] - tree.values[node]) / len(TREES)
+    explainer = explanation._Explainer(_model())
+    found = [explainer.effects(pa.array(batch.tolist())).to_pylist() for batch in np.split(LOANS.astype(float), 3)]
+    assert np.vstack(found) == pytest.approx(expected, abs=1e-14) and summed == TREES
