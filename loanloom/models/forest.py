@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.numbers import all_finite, finite_or
 from loanloom.functions.scores import DEFAULT_CUTOFF
 from loanloom.models.growing import binned_blocks, grow_trees
+from loanloom.models.routing import Router
 from loanloom.models.trees import Bins, Tree, pick
 from loanloom.operators.categories import CategoryIndex, index_name
 from loanloom.operators.features import SEED, assemble, feature_means
@@ -152,15 +153,15 @@ class Forest:
 
     def vote(self, wanted: Column) -> Column:
         """The trees' mean probability of default for the encoder's `features`; null unless `wanted`."""
-        bins, trees = self.bins, self.trees
-        if not trees:
+        if not self.trees:
             return F.when(wanted, F.raise_error(F.lit(NO_LOANS)).cast("double"))
+        bins, trees, router = self.bins, self.trees, Router(self.trees)
 
         @F.arrow_udf("double")
         def mean_vote(vectors: pa.Array) -> pa.Array:
-            binned, present = bins.of(vectors), vectors.is_valid().to_numpy(zero_copy_only=False)
-            starts, scores = np.arange(0, binned.size, binned.shape[1]), np.zeros(len(vectors))
-            scores[present] = sum(pick(tree.values, tree.leaves(binned, starts)) for tree in trees) / len(trees)
+            scores, present = np.zeros(len(vectors)), vectors.is_valid().to_numpy(zero_copy_only=False)
+            reached = zip(trees, router.leaves(bins.of(vectors).T))
+            scores[present] = sum(pick(tree.values, leaves) for tree, leaves in reached) / len(trees)
             return pa.array(scores, mask=~present)
 
         return mean_vote(F.when(wanted, F.col("features")))

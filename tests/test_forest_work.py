@@ -1,10 +1,12 @@
 """The shortcuts that make forests fast give what plain walking and counting give. All loans are made up."""
 
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from loanloom.models import explanation, forest, growing, routing
 from loanloom.models.trees import LEAF, Bins, Tree
@@ -90,3 +92,19 @@ def test_effects_are_summed_once_per_tree_and_equal_those_along_each_path(monkey
     explainer = explanation._Explainer(_model())
     found = [explainer.effects(pa.array(batch.tolist())).to_pylist() for batch in np.split(LOANS.astype(float), 3)]
     assert np.vstack(found) == pytest.approx(expected, abs=1e-14) and summed == TREES
+
+
+def test_scoring_makes_no_lookup_per_loan_in_the_top_levels(spark, monkeypatch):
+    functions, steps, descend = [], [], Tree.descend
+
+    def watched(tree, binned, loans, nodes, level):
+        steps.append(tree.depth - level)
+        return descend(tree, binned, loans, nodes, level)
+
+    monkeypatch.setattr(Tree, "descend", watched)
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda function: functions.append(function) or F.size)
+    trees = [_tree(5), _tree(10)]
+    replace(_model(), trees=trees).vote(F.lit(True))
+    scores = functions[0](pa.array([None, *LOANS.astype(float).tolist()])).to_pylist()
+    assert scores == [None, *(sum(tree.values[_path(tree, bins)[-1]] for tree in trees) / 2 for bins in LOANS)]
+    assert steps == [0, 2]
