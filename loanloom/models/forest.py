@@ -9,7 +9,6 @@ from typing import Literal, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from loanloom.models.growing import binned_blocks, grow_trees
 from loanloom.models.routing import Router
 from loanloom.models.trees import Bins, Tree, pick
 from loanloom.operators.categories import CategoryIndex, index_name
-from loanloom.operators.features import SEED, assemble, feature_means
+from loanloom.operators.features import SEED, feature_means
 from loanloom.operators.keys import distinct_loans
 from loanloom.schema import ALL_FEATURES, CORE_FEATURES, LABEL, TEXT_FEATURES
 from loanloom.sources import storage
@@ -108,13 +107,11 @@ class FeatureEncoder:
 
     def transform(self, loans: DataFrame) -> DataFrame:
         """Add `features`, with categories as their numbers. The loans' own columns are unchanged."""
-        slots = {name: F.col(name).alias(f"_{name}") for name in self.spec.features}
-        slots |= {name: finite_or(name, mean).alias(f"_{name}") for name, mean in self.means.items()}
-        slots |= {name: F.col(index_name(name)).cast("double").alias(f"_{name}") for name in self.spec.categories}
+        slots = {name: F.coalesce(F.col(name).cast("double"), F.lit(math.nan)) for name in self.spec.numbers}
+        slots |= {name: finite_or(name, mean) for name, mean in self.means.items()}
+        slots |= {name: F.col(index_name(name)).cast("double") for name in self.spec.categories}
         encoded = self.index.encode(loans, self.spec.categories) if self.index else loans
-        prepared = encoded.select(*loans.columns, *slots.values())
-        vectors = assemble(prepared, [f"_{name}" for name in self.spec.features])
-        return vectors.select(*loans.columns, vector_to_array(F.col("features")).alias("features"))
+        return encoded.select(*loans.columns, F.array(*(slots[name] for name in self.spec.features)).alias("features"))
 
 
 @dataclass(frozen=True)

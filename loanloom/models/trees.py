@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 
 LEAF = -1
+# Up to so many edges, comparing a value with all of them is faster than a binary search.
+FEW_EDGES = 64
 
 
 def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -54,12 +56,17 @@ class Bins:
         return Bins([self.edges[slot] for slot in slots], [self.widths[slot] for slot in slots])
 
     def of(self, vectors: pa.Array) -> np.ndarray:
-        """One row of bin numbers for each vector that is not null."""
-        values = vectors.flatten().to_numpy().reshape(-1, len(self.widths))
-        binned = np.empty(values.shape, self.dtype)
-        for slot, edges in enumerate(self.edges):
-            binned[:, slot] = values[:, slot] if edges is None else np.searchsorted(edges, values[:, slot])
-        return binned
+        """One row of bin numbers for each vector that is not null, laid out in memory feature by feature."""
+        features = vectors.flatten().to_numpy().reshape(-1, len(self.widths)).T
+        binned = np.empty(features.shape, self.dtype)
+        for slot, (edges, values) in enumerate(zip(self.edges, features)):
+            if edges is None:
+                binned[slot] = values
+            elif len(edges) <= FEW_EDGES:
+                binned[slot] = len(edges) - (values.copy() <= np.array(edges)[:, None]).sum(axis=0, dtype=np.uint8)
+            else:
+                binned[slot] = np.searchsorted(edges, values)
+        return binned.T
 
 
 def gini_decrease(left: np.ndarray, right: np.ndarray, class_weights: Sequence[float] = (1, 1)) -> np.ndarray:

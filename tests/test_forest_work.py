@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loanloom.models import explanation, forest, growing, routing
 from loanloom.models.trees import LEAF, Bins, Tree
+from tests.rows import frame, loan
 
 FEATURES = ("f0", "f1", "f2", "f3", "f4")
 WIDTH = 6
@@ -108,3 +109,17 @@ def test_scoring_makes_no_lookup_per_loan_in_the_top_levels(spark, monkeypatch):
     scores = functions[0](pa.array([None, *LOANS.astype(float).tolist()])).to_pylist()
     assert scores == [None, *(sum(tree.values[_path(tree, bins)[-1]] for tree in trees) / 2 for bins in LOANS)]
     assert steps == [0, 2]
+
+
+def test_features_are_encoded_without_a_call_per_loan(spark):
+    loans = frame(spark, "loans", [loan(1, f0=1.5, f1=None, f2=0.0, f3=-2.0, f4=np.inf)])
+    encoded = _model().encoder.transform(loans.repartition(2))
+    np.testing.assert_equal(encoded.first().features, [1.5, np.nan, 0.0, -2.0, np.inf])
+    assert "UDF" not in encoded._jdf.queryExecution().analyzed().toString()
+
+
+@pytest.mark.parametrize("size", [0, 1, 64, 65, 300])
+def test_a_value_on_an_edge_is_in_the_lower_bin_however_many_edges_there_are(size):
+    edges, values = np.arange(float(size)).tolist(), [-np.inf, *np.arange(-1, size + 1, 0.5), np.inf, np.nan]
+    binned = Bins([edges], [size + 1]).of(pa.array([[value] for value in values]))
+    assert binned.ravel().tolist() == np.searchsorted(edges, values).tolist()
