@@ -26,6 +26,7 @@ from loanloom.sources.tables import literal_table
 
 # The edges of the bins are quantiles of about so many random loans, or 100 a bin. The trees learn from all loans.
 LOANS_FOR_EDGES = 10_000
+_GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 _TREE_SCHEMA = (
     "tree int, levels array<tinyint>, weights array<double>, slots array<smallint>, spans array<int>, "
     "sides array<boolean>"
@@ -241,10 +242,21 @@ def binned_loans(loans: DataFrame, spec: ForestSpec) -> Iterator[BinnedLoans]:
     # Every level waits for its slowest task, so each core gets the same number of files.
     cores = loans.sparkSession.sparkContext.defaultParallelism
     files = cores * math.ceil((spec.partitions + size // spec.loans_per_partition) / cores)
-    with storage.temporary_table(blocks.repartition(files)) as stored:
+    with storage.temporary_table(_dealt_evenly(blocks, files)) as stored:
         yield BinnedLoans(encoder, (size - defaults, defaults), bins, stored)
 
 
+def _dealt_evenly(blocks: DataFrame, files: int) -> DataFrame:
+    """Every task deals its blocks round the `files`, from starts that multiples of the golden ratio keep far apart.
+
+    `repartition` starts at random, which leaves the files uneven when a task has fewer blocks than there are files.
+    """
+    task = F.spark_partition_id()
+    place = F.monotonically_increasing_id() - F.shiftleft(task.cast("bigint"), 33)
+    file = (F.floor(task * _GOLDEN_RATIO * files) + place) % files
+    return blocks.withColumn("file", file.cast("int")).repartitionById(files, "file").drop("file")
+
+
 def _saved_trees(spark: SparkSession, path: str) -> Iterator[Tree]:
     stored = spark.read.schema(_TREE_SCHEMA).parquet(f"{path}/trees").toArrow().sort_by("tree").drop_columns("tree")
     for row in zip(*stored.columns):

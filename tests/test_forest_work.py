@@ -123,3 +123,9 @@ def test_a_value_on_an_edge_is_in_the_lower_bin_however_many_edges_there_are(siz
     edges, values = np.arange(float(size)).tolist(), [-np.inf, *np.arange(-1, size + 1, 0.5), np.inf, np.nan]
     binned = Bins([edges], [size + 1]).of(pa.array([[value] for value in values]))
     assert binned.ravel().tolist() == np.searchsorted(edges, values).tolist()
+
+
+def test_files_get_about_equally_many_blocks_from_tasks_that_have_few(spark):
+    dealt = forest._dealt_evenly(spark.range(280, numPartitions=8), 56).select("id", F.spark_partition_id()).collect()
+    blocks, files = zip(*dealt)
+    assert sorted(blocks) == list(range(280)) and set(np.bincount(files, minlength=56)) <= {4, 5, 6}
