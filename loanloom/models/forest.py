@@ -225,15 +225,16 @@ class BinnedLoans:
 def binned_loans(loans: DataFrame, spec: ForestSpec) -> Iterator[BinnedLoans]:
     """All usable rows, encoded, binned and stored for as long as the block runs."""
     training = loans.where(spec.can_use())
-    key = F.xxhash64(F.lit(spec.seed).cast("bigint"), "loan_id", *spec.features).alias("key")
-    keyed = training.select(key, LABEL, *spec.features)
+    key = F.xxhash64(F.lit(spec.seed).cast("bigint"), "loan_id", *spec.features)
+    keyed = training.select(key.alias("key"), LABEL, *spec.features)
     totals = keyed.agg(F.count("*"), F.count_if(F.col(LABEL) == 1), F.approx_count_distinct("key"))
     size, defaults, distinct = totals.first()
     encoder = FeatureEncoder.fit(training, spec)
     if not size:
         yield BinnedLoans(encoder, (0, 0))
         return
-    some = keyed.where(F.shiftrightunsigned("key", 11) / 2.0**53 * distinct < max(LOANS_FOR_EDGES, 100 * spec.bins))
+    chosen = F.shiftrightunsigned(key, 11) / 2.0**53 * distinct < max(LOANS_FOR_EDGES, 100 * spec.bins)
+    some = training.where(chosen).select("loan_id", LABEL, *spec.features)
     vectors = encoder.transform(some.distinct()).select("features").toArrow()["features"].combine_chunks()
     bins = Bins.fit(vectors, [encoder.arities().get(name) for name in spec.features], spec.bins)
     refusal = F.raise_error(F.lit(f"{LABEL} must be 0 or 1 in every loan to learn from"))

@@ -129,3 +129,18 @@ def test_files_get_about_equally_many_blocks_from_tasks_that_have_few(spark):
     dealt = forest._dealt_evenly(spark.range(280, numPartitions=8), 56).select("id", F.spark_partition_id()).collect()
     blocks, files = zip(*dealt)
     assert sorted(blocks) == list(range(280)) and set(np.bincount(files, minlength=56)) <= {4, 5, 6}
+
+
+@pytest.mark.parametrize("missing", ["drop", "mean"])
+def test_the_search_for_bin_edges_hashes_a_loan_once(spark, monkeypatch, missing):
+    loans = spark.range(50).selectExpr("id AS loan_id", "int(id % 2) AS is_default", "double(id % 3) AS f0")
+    plans, fetch = [], type(loans).toArrow
+
+    def watched(table):
+        plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        return fetch(table)
+
+    monkeypatch.setattr(type(loans), "toArrow", watched)
+    with forest.binned_loans(loans, forest.ForestSpec(("f0",), trees=2, depth=1, missing=missing)) as binned:
+        assert binned.bins.edges == [[0.5, 1.5]]
+    assert [plan.count("xxhash64") for plan in plans] == [1]
