@@ -11,12 +11,15 @@ from loanloom.operators.records import HEADER, QUARANTINED, VALID, parse_lines
 from loanloom.schema import BIGINT, INSTANT, LINE_SCHEMA, LOAN_COLUMNS, LOAN_SCHEMA
 from loanloom.sources import storage
 from loanloom.sources.commits import Commits, KeyedTable
+from loanloom.sources.tables import literal_table
 
 # Where a row came from, in the order that decides which row of a loan wins. Null in the opening book.
 _ORIGIN = (StructField("exported_at", INSTANT), StructField("file_id", BIGINT), StructField("line_no", BIGINT))
 _REJECT_SCHEMA = "file_id bigint, line_no bigint, reason string, bad_column string, line string, commit_no int"
 _APPLIED_SCHEMA = "file_id bigint, lines bigint, digest bigint, first_line bigint, last_line bigint, commit_no int"
 _TABLE_BY_STATUS = {VALID: "rows", HEADER: "headers", QUARANTINED: "rejected"}
+# The batch of lines whose file is not in the delivery log.
+_UNLISTED = -1
 BATCHES = 3
 
 
@@ -39,7 +42,7 @@ class LoanBook:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self._spark, self._path = spark, path
         schema = StructType([*LOAN_SCHEMA, *_ORIGIN])
         self._table = KeyedTable(spark, path, schema, ["loan_id"], [field.name for field in _ORIGIN])
         self._unlisted = Commits(spark, f"{path}/unlisted")
@@ -85,32 +88,64 @@ class LoanBook:
         """
         if not self.exists():
             raise FileNotFoundError("the book has to be created before deliveries are merged into it")
-        with storage.temporary_folder(self._spark) as work:
-            sorted_lines = self._sort_into_batches(lines, files, batches, work)
-            self._set_aside(sorted_lines.where(F.col("batch").isNull()))
-            for batch in range(batches):
-                if storage.exists(self._spark, f"{work}/lines/batch={batch}"):
-                    self._apply(sorted_lines.where(F.col("batch") == batch).drop("batch"))
+        # The folder lies inside the book, so that what is finished there can be published by a rename.
+        with storage.temporary_folder(self._spark, inside=self._path) as work:
+            log = self._plan_batches(lines, files, batches, work)
+            sorted_lines, unlisted = self._sort_into_batches(lines, log, work)
+            self._set_aside(f"{work}/lines/batch={_UNLISTED}", unlisted)
+            filled = [batch for batch in range(batches) if storage.exists(self._spark, f"{work}/lines/batch={batch}")]
+            if filled:
+                self._file_records(log, filled).write.parquet(f"{work}/files", partitionBy="batch")
+            for batch in filled:
+                self._apply(sorted_lines.where(F.col("batch") == batch).drop("batch"), f"{work}/files/batch={batch}")
         if compact:
             self._table.compact()
 
-    def _sort_into_batches(self, lines: DataFrame, files: DataFrame, batches: int, work: str) -> DataFrame:
-        """Store the lines still to be applied by `batch`, null if unlisted, so each batch reads only its own."""
-        applied = self._table.changes.read("files", _APPLIED_SCHEMA)
-        unchanged = _contents(lines).join(applied, ["file_id", "lines", "digest"], "left_semi")
-        log = files.join(unchanged.select("file_id", F.lit(True).alias("applied")), "file_id", "left")
-        is_pending = F.col("applied").isNull()
-        batch = batch_number(log.where(is_pending), F.unix_micros("delivered_at"), batches)
-        log = storage.materialize(log.select("file_id", "exported_at", "applied", batch.alias("batch")), f"{work}/log")
-        pending = join_lookup(lines, log, "file_id", spread_by="line_no").where(is_pending).drop("applied")
-        return storage.materialize(pending, f"{work}/lines", partition_by="batch")
-
-    def _set_aside(self, lines: DataFrame) -> None:
-        with self._unlisted.commit(self._unlisted.next_number()) as folder:
-            stored = storage.materialize(lines.select(*LINE_SCHEMA.names), f"{folder}/lines")
-            write_summary(self._spark, folder, "merge_book", unlisted_lines=stored.count())
+    def _plan_batches(self, lines: DataFrame, files: DataFrame, batches: int, work: str) -> DataFrame:
+        """The delivery log with each file's contents and `batch`; `applied` is null unless the book has it as it is.
+
+        The log is stored before it is used, so that the lines are digested only once.
+        """
+        version = ["file_id", "lines", "digest"]
+        applied = self._table.changes.read("files", _APPLIED_SCHEMA).select(*version).distinct()
+        log = storage.materialize(
+            files.select("file_id", "exported_at", "delivered_at")
+            .join(_contents(lines), "file_id", "left")
+            .join(applied.withColumn("applied", F.lit(True)), version, "left"),
+            f"{work}/log",
+        )
+        pending = log.where(F.col("applied").isNull())
+        return log.withColumn("batch", batch_number(pending, F.unix_micros("delivered_at"), batches))
+
+    def _sort_into_batches(self, lines: DataFrame, log: DataFrame, work: str) -> tuple[DataFrame, int]:
+        """Store the lines still to be applied by `batch`, so each batch reads only its own, and count the unlisted."""
+        lookup, account = log.select("file_id", "exported_at", "applied", "batch"), Observation()
+        pending = (
+            join_lookup(lines, lookup, "file_id", spread_by="line_no")
+            .where(F.col("applied").isNull())
+            .drop("applied")
+            .fillna({"batch": _UNLISTED})
+            .observe(account, F.count_if(F.col("batch") == _UNLISTED).alias("unlisted"))
+        )
+        stored = storage.materialize(pending, f"{work}/lines", partition_by="batch")
+        return stored, account.get["unlisted"]
 
-    def _apply(self, lines: DataFrame) -> None:
+    def _set_aside(self, lines_path: str, count: int) -> None:
+        with self._unlisted.commit(self._unlisted.next_number()) as folder:
+            if storage.exists(self._spark, lines_path):
+                storage.make_folder(self._spark, folder)
+                storage.rename(self._spark, lines_path, f"{folder}/lines")
+            else:
+                literal_table(self._spark, [], LINE_SCHEMA).write.parquet(f"{folder}/lines")
+            write_summary(self._spark, folder, "merge_book", unlisted_lines=count)
+
+    def _file_records(self, log: DataFrame, batches: list[int]) -> DataFrame:
+        """What each of the batches records of its files, if they are the next to be committed, in this order."""
+        number = self._table.changes.next_number() + F.array_position(F.lit(batches), F.col("batch")) - 1
+        received = log.where(F.col("applied").isNull() & F.col("lines").isNotNull())
+        return received.drop("exported_at", "delivered_at", "applied").withColumn("commit_no", number.cast("int"))
+
+    def _apply(self, lines: DataFrame, files_path: str) -> None:
         number, account = self._table.changes.next_number(), Observation()
         counts = [F.count_if(F.col("status") == status).alias(f"{status}_lines") for status in _TABLE_BY_STATUS]
         with self._table.changes.commit(number) as folder:
@@ -119,5 +154,5 @@ class LoanBook:
             for status, name in _TABLE_BY_STATUS.items():
                 storage.make_folder(self._spark, f"{folder}/status={status}")
                 storage.rename(self._spark, f"{folder}/status={status}", f"{folder}/{name}")
-            _contents(lines).withColumn("commit_no", F.lit(number)).write.parquet(f"{folder}/files")
+            storage.rename(self._spark, files_path, f"{folder}/files")
             write_summary(self._spark, folder, "merge_book", **account.get)

@@ -78,6 +78,18 @@ def executed_plan(result):
     return "\n".join(kept)
 
 
+def counting_reads(table):
+    """The same rows, and a counter of how many of them all later steps have taken."""
+    taken = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            taken.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(count, table.schema), taken
+
+
 def files_below(folder):
     """Each file's path and time of change, to show that nothing was touched."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

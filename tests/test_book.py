@@ -1,4 +1,5 @@
 import re
+from unittest.mock import Mock
 
 import pytest
 
@@ -7,7 +8,7 @@ from loanloom.jobs.book import LoanBook
 from loanloom.jobs.summary import read_summary
 from loanloom.operators import keys
 from loanloom.operators.records import parse_lines
-from tests.compare import assert_same_rows, executed_plan, files_below
+from tests.compare import assert_same_rows, counting_reads, executed_plan, files_below
 from tests.rows import HEADER, delivery, frame, line, listed, loan
 
 # File 3 arrives last but was exported first; files 1 and 2 were exported together; file 9 is unlisted.
@@ -94,6 +95,48 @@ def test_the_stored_book_is_never_shuffled(spark, book, tmp_path, monkeypatch):
     assert_same_rows(_contents(book), MERGED)
 
 
+def test_a_merge_digests_the_lines_once_and_sorts_them_once(spark, book, monkeypatch):
+    _merge(spark, book, FILES[:1], batches=1, compact=False)
+    digest = Mock(wraps=book_job._contents)
+    monkeypatch.setattr(book_job, "_contents", digest)
+    lines, taken = counting_reads(frame(spark, "loan_lines", LINES))
+    book.merge(lines, frame(spark, "loan_files", FILES), compact=False)
+    assert (digest.call_count, taken.value) == (1, 2 * len(LINES))
+    assert_same_rows(_contents(book), MERGED)
+
+
+def test_files_are_recorded_with_their_own_commit_when_a_batch_has_no_lines(spark, book, tmp_path):
+    _merge(spark, book, lines=[row for row in LINES if row["file_id"] != 1], compact=False)
+    for number, record in enumerate([(2, 2, 1, 2, 1), (3, 2, 1, 2, 2)], 1):
+        assert spark.read.parquet(f"{tmp_path}/changes/{number:08d}/files").drop("digest").collect() == [record]
+    assert book.rejected_lines().drop("line").collect() == [(2, 2, "value", "use")]
+    assert not list(tmp_path.rglob("_work*"))
+
+
+def test_nulls_and_repeats_in_the_lines_and_the_log_lose_nothing(spark, book, tmp_path):
+    files = [listed(1, exported=5), listed(1, exported=5), listed(2, exported_at=None, delivered_at=None), listed(None)]
+    unlisted = [*delivery(None, line(4, use=94)), *delivery(9, None), *delivery(9, None)]
+    lines = [*delivery(1, line(1, use=11)) * 2, *delivery(2, line(1, use=21), line(2, use=22), None), *unlisted]
+    _merge(spark, book, files, lines, compact=False)
+    assert_same_rows(_contents(book), [(1, 11, 1), (2, 22, 2), (3, 1, None), (4, 1, None)])
+    assert book.rejected_lines().select("file_id", "line_no").collect() == [(2, 3)]
+    assert_same_rows(book.unlisted_lines().collect(), [row.values() for row in unlisted])
+    assert read_summary(spark, str(tmp_path / "unlisted/00000001"))["unlisted_lines"] == 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+@pytest.mark.parametrize(("files", "lines"), [(FILES, []), ([], LINES), ([], [])])
+def test_a_merge_with_nothing_to_apply_commits_nothing(
+    spark, book, tmp_path, monkeypatch, files, lines, broadcast_bytes
+):
+    monkeypatch.setattr(keys, "BROADCAST_BYTES", broadcast_bytes)
+    _merge(spark, book, files, lines)
+    assert not (tmp_path / "changes").exists()
+    assert book.unlisted_lines().count() == len(lines)
+    assert spark.read.parquet(f"{tmp_path}/unlisted/00000001/lines").count() == len(lines)
+    assert read_summary(spark, str(tmp_path / "unlisted/00000001"))["unlisted_lines"] == len(lines)
+
+
 def test_a_merge_without_batches_is_refused(spark, book):
     with pytest.raises(ValueError, match="at least one batch"):
         _merge(spark, book, batches=0)
