@@ -16,7 +16,7 @@ from loanloom.operators.portfolio import can_be_scheduled, repayments_by_month
 from loanloom.operators.records import REJECT_COLUMNS, STATUSES, VALID, parse_lines
 from loanloom.schema import LABEL, PRICE_COLUMNS, TEXT_FEATURES
 from loanloom.sources import storage
-from loanloom.sources.csv import read_csv, write_csv_table
+from loanloom.sources.csv import read_csv, rows_per_file_by_splits, write_csv_table
 
 
 def ingest_lines(lines: DataFrame, output_path: str) -> DataFrame:
@@ -42,7 +42,7 @@ def export_csv(table: DataFrame, output_path: str) -> DataFrame:
     """Publish a table as CSV files with headers, if they read back as many rows, and return those rows."""
     spark = table.sparkSession
     with storage.publishing(spark, output_path) as folder:
-        written = write_csv_table(table, folder)
+        written = write_csv_table(table, folder, rows_per_file=rows_per_file_by_splits(table))
         read_back = read_csv(spark, folder, table.schema, header=True).count()
         if written != read_back:
             raise CountMismatch(f"{written} rows were written, but {read_back} were read back")

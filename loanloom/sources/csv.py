@@ -8,7 +8,8 @@ import math
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Quotes are escaped by doubling, and white space belongs to the value.
@@ -32,12 +33,28 @@ def write_csv(df: DataFrame, path: str, one_part: bool = False, empty_text: bool
     _write(df.repartition(1) if one_part else df, path, header=False, rows_per_file=0, empty_text=empty_text)
 
 
-def write_csv_table(table: DataFrame, path: str, empty_text: bool = False) -> int:
+def rows_per_file_by_splits(table: DataFrame) -> int:
+    """A limit for `write_csv_table` that is found without reading the stored table.
+
+    Each split is written to files of its own, and Spark makes about one split per core or more unless the
+    table is small. So only a table whose splits leave most cores idle has to be cut into small files.
+    """
+    is_small = 2 * table.rdd.getNumPartitions() <= table.sparkSession.sparkContext.defaultParallelism
+    return FEWEST_ROWS_PER_FILE if is_small else MOST_ROWS_PER_FILE
+
+
+def write_csv_table(table: DataFrame, path: str, empty_text: bool = False, rows_per_file: int | None = None) -> int:
     """Write a stored table as a new folder of CSV files, each with a header, and return its number of rows.
 
     A file with line breaks inside its fields can only be read by one task. The files are therefore kept
-    small, and numerous enough to give every core one to read.
+    small, and numerous enough to give every core one to read. That takes a count beforehand; with a limit
+    of `rows_per_file` given instead, the table is read only once.
     """
+    if rows_per_file is not None:
+        account = Observation()
+        counted = table.observe(account, F.count("*").alias("rows"))
+        _write(counted, path, header=True, rows_per_file=rows_per_file, empty_text=empty_text)
+        return account.get["rows"]
     rows = table.count()
     per_core = math.ceil(rows / table.sparkSession.sparkContext.defaultParallelism)
     rows_per_file = min(max(per_core, FEWEST_ROWS_PER_FILE), MOST_ROWS_PER_FILE)

@@ -1,6 +1,7 @@
 from math import inf, nan
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from loanloom.jobs import handover, tables
@@ -9,7 +10,7 @@ from loanloom.operators.records import parse_lines
 from loanloom.schema import ALL_FEATURES, LOAN_COLUMNS, NUMERIC_FEATURES
 from loanloom.sources import csv, sequencefile
 from loanloom.sources.tables import literal_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, counting_reads
 from tests.rows import HEADER, ODD_TEXTS, delivery, frame, line, loan
 
 # Made-up lines, the last two damaged on purpose.
@@ -49,6 +50,44 @@ def test_export_reads_back_every_value(spark, out, tmp_path):
         tables.export_csv(frame(spark, "loans", rows), out)
 
 
+def test_export_reads_its_table_once(spark, out):
+    table, taken = counting_reads(spark.range(10))
+    assert tables.export_csv(table, out).count() == 10
+    assert taken.value == read_summary(spark, out)["rows"] == 10
+
+
+@pytest.mark.parametrize(("splits", "files"), [(1, 20), (4, 8)])
+def test_export_cuts_the_smallest_files_only_from_few_splits(spark, out, tmp_path, monkeypatch, splits, files):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr(csv, "FEWEST_ROWS_PER_FILE", 2)
+    monkeypatch.setattr(csv, "MOST_ROWS_PER_FILE", 5)
+    assert tables.export_csv(spark.range(40, numPartitions=splits), out).count() == 40
+    assert len(list(tmp_path.glob("out/part-*"))) == files
+
+
+@pytest.mark.parametrize("rows", [[], [loan(1), loan(1), loan(None), dict.fromkeys(LOAN_COLUMNS)]], ids=["none", "odd"])
+def test_export_counts_repeated_and_null_rows_and_an_empty_table(spark, out, rows):
+    assert_same_rows(tables.export_csv(frame(spark, "loans", rows), out).collect(), [row.values() for row in rows])
+    assert read_summary(spark, out)["rows"] == len(rows)
+
+
+def test_export_does_not_count_the_rows_of_a_failed_task(spark, out):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    tables.export_csv(spark.range(30_000, numPartitions=2).mapInArrow(fail_at_first, "id bigint"), out)
+    assert read_summary(spark, out)["rows"] == 30_000
+
+
+def test_export_publishes_nothing_if_a_row_goes_missing(spark, out, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "read_csv", lambda *args, **options: csv.read_csv(*args, **options).limit(1))
+    with pytest.raises(CountMismatch):
+        tables.export_csv(frame(spark, "loans", [loan(1), loan(2)]), out)
+    assert not list(tmp_path.iterdir())
+
+
 def test_csv_is_read_by_position_or_with_inferred_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,rate,issued,grade\n1,2.5,2021-07-01,007\n")
     by_position = csv.read_csv(spark, str(tmp_path))
