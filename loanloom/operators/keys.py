feature_auc_screening: shuffle only the loans that may have copies

Symptom: The screening shuffled over three times its input, mostly to remove repeated loans.
Evidence: On 1.2 million loans it wrote and read 145 MB of shuffle, 118 MB of it to send every loan with all 31 features to the task of its id.
Fix: Count the ids alone first and mark the repeated ones in a Bloom filter of fixed size. Only the rows it lets through are shuffled and reduced, exactly as before. If most ids, or over 8.4 million, are repeated, all rows are still shuffled and the count is an added cost.
Effect: at 1 GB of input CPU 470 -> 461 s, shuffle 1.27 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.70 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 103 MB; at 6 GB of input CPU 1579 -> 1410 s, shuffle 7.78 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 4.16 GB, longest task 24 -> 31 s, peak JVM execution memory of a task 738 -> 168 MB; with hot keys, at 1 GB of input CPU 458 -> 544 s, shuffle 1.27 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.70 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 369 -> 103 MB.

@@ -6,15 +6,22 @@ with a huge number of copies sends only one row per task into the shuffle.
 
 from collections.abc import Callable, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from loanloom.session import unless_chosen
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 # What a row costs in a broadcast hash table, apart from its text.
 ROW_OVERHEAD_BYTES = 48
 SALTS = 32
 NARROW_COLUMNS = 10
+# The 64-bit words of the Bloom filter of repeated keys. With a million such keys, 6% of the others pass for one.
+FILTER_WORDS = 2**18
+# Below two bits for each repeated key, too many others pass.
+MOST_FILTERED_KEYS = FILTER_WORDS * 64 // 2
 
 
 def _one_per_key(df: DataFrame, key: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
@@ -22,13 +29,42 @@ def _one_per_key(df: DataFrame, key: Sequence[str], choose: Callable[[Column], C
     return df.groupBy(*key).agg(choose(row).alias("_row")).select(*key, "_row.*").select(*df.columns)
 
 
-def without_copies(df: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
+def _split_off_copies(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be repeated, and those whose key surely is not, by a Bloom filter of fixed size.
+
+    If most keys are repeated, or more than the filter holds, all rows are returned as the first kind.
+    """
+    word, bit = F.pmod(F.xxhash64(*key), F.lit(FILTER_WORDS)), F.pmod(F.hash(*key), F.lit(64))
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    counts = df.groupBy(*key).agg(F.count("*").alias("_copies"))
+    by_word = counts.groupBy(F.when(F.col("_copies") > 1, word).alias("_word"))
+    # Bare keys compress so well that partitions merged by their bytes would hold too many of them.
+    with unless_chosen(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = by_word.agg(F.bit_or(mark).alias("_bits"), F.count("*").alias("_keys")).toArrow()
+    words = found.drop_null()
+    repeated, total = (pc.sum(table["_keys"], min_count=0).as_py() for table in (words, found))
+    if repeated > min(total / 2, MOST_FILTERED_KEYS):
+        return df, df.limit(0)
+
+    marked = df.join(F.broadcast(df.sparkSession.createDataFrame(words)), word == F.col("_word"), "left")
+    may_repeat = F.getbit("_bits", bit).eqNullSafe(1)
+    return marked.where(may_repeat).select(*df.columns), marked.where(~may_repeat).select(*df.columns)
+
+
+def without_copies(df: DataFrame, key: Sequence[str], *columns: str, few_repeated: bool = False) -> DataFrame:
     """One row per key of a table in which rows with equal keys are copies.
 
     Naming the `columns` that are needed keeps the others out of the shuffle. `dropDuplicates` keeps an
     aggregate for every column, which suits a few numbers; wider rows are carried as a single value.
+
+    With `few_repeated` the keys are counted at once, and only the rows that may have a copy are shuffled. The result
+    is the same for any number of copies. It takes three scans, so it suits a wide stored table in which most keys
+    come once, unless the next step needs the rows shuffled by key anyway.
     """
     rows = df.select(*key, *columns) if columns else df
+    if few_repeated:
+        copies, singles = _split_off_copies(rows, key)
+        return singles.unionByName(without_copies(copies, key))
     carried = [field.dataType for field in rows.schema if field.name not in key]
     if len(carried) <= NARROW_COLUMNS and all(isinstance(kind, NumericType) for kind in carried):
         return rows.dropDuplicates(list(key))
@@ -41,9 +77,9 @@ def counted_copies(df: DataFrame, key: str, *columns: str) -> DataFrame:
     return once.select(key, "_row.*", "copies")
 
 
-def distinct_loans(loans: DataFrame, *columns: str) -> DataFrame:
+def distinct_loans(loans: DataFrame, *columns: str, few_repeated: bool = False) -> DataFrame:
     """Each `loan_id` once, with the named columns or else with all."""
-    return without_copies(loans, ["loan_id"], *columns)
+    return without_copies(loans, ["loan_id"], *columns, few_repeated=few_repeated)
 
 
 def newest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

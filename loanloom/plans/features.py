@@ -191,7 +191,7 @@ def feature_auc_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     The feature's value serves as the score of each loan that has it. An AUC of 0.5 means no signal, and one
     below it a feature that falls with risk.
     """
-    loans = distinct_loans(read_table(spark, data_dir, "loans"), LABEL, *NUMERIC_FEATURES)
+    loans = distinct_loans(read_table(spark, data_dir, "loans"), LABEL, *NUMERIC_FEATURES, few_repeated=True)
     return screen_features(loans, NUMERIC_FEATURES)
 
 

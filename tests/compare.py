@@ -78,6 +78,20 @@ def executed_plan(result):
     return "\n".join(kept)
 
 
+def shuffled_rows(result):
+    """How many rows all shuffles of the plan that ran have written."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def counting_reads(table):
     """The same rows, and a counter of how many of them all later steps have taken."""
     taken = table.sparkSession.sparkContext.accumulator(0)
